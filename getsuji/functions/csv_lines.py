@@ -13,6 +13,7 @@ from getsuji.functions.text import NUMERAL, replace_all, wholly_matches
 _BARE = '[^",]*+'
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = f'(?>"{_INSIDE_QUOTES}"|{_BARE})'
+_PLAIN_FIELD = f'(?>"{_BARE}"|{_BARE})'
 
 
 def lines_of(text: Column) -> Column:
@@ -37,11 +38,11 @@ def is_record(line: Column, width: int) -> Column:
 
 
 def fields_of(line: Column) -> Column:
-    """The fields of a well-formed line without their outer quotes; `unescape` finishes the ones that are used."""
-    field = rf'\G"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 1)
-
-
-def unescape(field: Column) -> Column:
-    """The text of a field: doubled quotes made single."""
-    return replace_all(field, '""', '"')
+    """The texts of a line's fields, without outer quotes and with doubled ones single; null if not well formed."""
+    # In nearly all lines every comma is a separator and every quote an outer one, so plain splitting will do. In
+    # the others the separators first become line feeds, which no line can hold.
+    is_plain = wholly_matches(line, f"{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+")
+    plain = F.split(replace_all(line, '"'), ",")
+    separated = F.regexp_replace(F.concat(F.lit(","), line), rf'\G,(?:"({_INSIDE_QUOTES})"|({_BARE}))', "\n$1$2")
+    careful = F.split(replace_all(F.substr(separated, F.lit(2)), '""', '"'), "\n")
+    return F.when(is_plain, plain).when(is_well_formed(line), careful)

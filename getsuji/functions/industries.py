@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import constant, value_for
 from getsuji.functions.text import after
 
 # The service divisions of the Japan Standard Industrial Classification: letter, lowest and highest code.
@@ -34,8 +35,8 @@ SUB_ROW_MARK = "うち"
 EXCLUDED_SUB_ROWS = ["82aうち社会教育，職業・教育支援施設", "82bうち学習塾，教養・技能教授業"]
 
 # Air transport is published as `4６`, with a full-width second digit.
-AIR_TRANSPORT_AS_READ = 4
-AIR_TRANSPORT = 46
+AIR_TRANSPORT_AS_READ = "4"
+AIR_TRANSPORT = "46"
 
 # Unicode keeps all compatibility forms of Latin letters in its first two planes.
 _LATIN_FORMS_END = 0x20000
@@ -53,13 +54,12 @@ def is_middle_category(industry: Column) -> Column:
 
 def middle_category(industry: Column) -> Column:
     """The number in the label's first one or two ASCII digits; null without any."""
-    first, second = (F.ascii(F.substring(industry, place, 1)) - ord("0") for place in (1, 2))
-    return F.when(
-        has_code(industry),
-        F.when(second.between(0, 9), first * 10 + second)
-        .when(first == AIR_TRANSPORT_AS_READ, AIR_TRANSPORT)
-        .otherwise(first),
+    digits = (
+        F.when(has_code(F.substring(industry, 2, 1)), F.substring(industry, 1, 2))
+        .when(industry.startswith(AIR_TRANSPORT_AS_READ), AIR_TRANSPORT)
+        .otherwise(F.substring(industry, 1, 1))
     )
+    return F.when(has_code(industry), digits).cast("int")
 
 
 def middle_category_name(industry: Column) -> Column:
@@ -74,7 +74,8 @@ def is_categorised(industry: Column) -> Column:
 
 def large_category(code: Column) -> Column:
     """The letter of a middle category; null for codes outside the service divisions."""
-    return F.coalesce(*(F.when(code.between(low, high), letter) for letter, (low, high) in LETTER_RANGES.items()))
+    letters = {each: letter for letter, (low, high) in LETTER_RANGES.items() for each in range(low, high + 1)}
+    return F.get(constant([letters.get(each) for each in range(HIGHEST_CODE + 1)], "array<string>"), code)
 
 
 def report_category(code: Column) -> Column:
@@ -91,6 +92,4 @@ def _letter_spellings() -> dict[str, str]:
 
 def heading_letter(industry: Column) -> Column:
     """The letter of the major category that the label heads, however it is written; else null."""
-    spellings = _letter_spellings()
-    letter = F.translate(F.substring(industry, 1, 1), "".join(spellings), "".join(spellings.values()))
-    return F.when(letter.isin(LETTERS), letter)
+    return F.when(~has_code(industry), value_for(F.substring(industry, 1, 1), _letter_spellings(), "string"))

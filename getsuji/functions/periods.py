@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import value_for
 from getsuji.functions.text import replace_all, wholly_matches
 
 JAPAN = timezone(timedelta(hours=9))
@@ -18,6 +19,9 @@ CLEAN_MONTH = f"{YEAR}年(?:[1-9]|1[0-2])月(?:{PROVISIONAL_MARK})?"
 FIRST_MONTH = date(1900, 1, 1)
 LAST_MONTH = date(2099, 12, 1)
 
+# The two characters after the year, and the month that they mean: `1月` to `9月`, `10` to `12`, then `01` to `09`.
+_MONTH_NUMBERS = {f"{number:0{width}}月"[:2]: number for width in (1, 2) for number in range(1, 13)}
+
 
 def looks_monthly(label: Column) -> Column:
     """The mart's lenient test: `年` and `月` with one or two characters of any kind between them."""
@@ -62,8 +66,7 @@ def named_year(label: Column) -> Column:
 
 def named_month(label: Column) -> Column:
     """First day of the month of a label that is known to name one."""
-    month = F.substring_index(F.substring(label, 6, 2), "月", 1).try_cast("int")
-    return F.make_date(named_year(label), F.when(month.between(1, 12), month), F.lit(1))
+    return F.make_date(named_year(label), value_for(F.substring(label, 6, 2), _MONTH_NUMBERS, "int"), F.lit(1))
 
 
 def month_index(month: Column) -> Column:

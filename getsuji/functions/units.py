@@ -1,8 +1,11 @@
-"""Units of measurement. The functions take a unit label that has been folded."""
+"""Units of measurement."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import value_for
+from getsuji.functions.text import fold
+
 # Unit label: base unit (yen or persons) and how many of those it stands for.
 UNITS = {
     "円": ("円", 1),
@@ -15,9 +18,7 @@ UNITS = {
 
 
 def unit_scale(unit: Column) -> Column:
-    """A struct of `base_unit` and `factor`; null for a unit that is not known."""
-    scales = (
-        F.when(unit == label, F.struct(F.lit(base).alias("base_unit"), F.lit(factor).alias("factor")))
-        for label, (base, factor) in UNITS.items()
-    )
-    return F.coalesce(*scales)
+    """A struct of `base_unit` and `factor` for a unit in any width and spacing; null for one that is not known."""
+    scales = {label: {"base_unit": base, "factor": factor} for label, (base, factor) in UNITS.items()}
+    # Folding is the costly step, and is reached only by labels that are not in the table as they stand.
+    return F.coalesce(*(value_for(key, scales, "struct<base_unit: string, factor: int>") for key in (unit, fold(unit))))

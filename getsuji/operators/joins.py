@@ -1,11 +1,15 @@
-"""Joins on keys with very few values."""
+"""Joining many rows to a smaller table when a few keys hold most of them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from getsuji import settings
+from getsuji.operators.partitions import large_groups
 
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,15 +18,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= settings.limit(rows.sparkSession, settings.BROADCAST_BYTES)
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left join to a dimension whose key has too few values to shuffle by.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join to a table, which should be cheap to read twice.
 
-    The dimension is broadcast if it fits. Otherwise the rows of each key are salted over all tasks, and each
-    task gets its own copy of that key's dimension rows.
+    The table is broadcast if it fits. Otherwise the rows of each crowded key are salted over all tasks, and each
+    task gets its own copy of the table's rows for that key. Rows with a null key are salted too.
     """
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, "left")
-    salts = settings.shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts)))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies.hint("merge"), [key, _SALT], "left").drop(_SALT)
+    keys = list(keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, "left")
+    crowded = large_groups(rows, keys)
+    if crowded is None:
+        return rows.join(table.hint("merge"), keys, "left")
+    tasks = settings.shuffle_partitions(rows.sparkSession)
+    shares = F.broadcast(crowded.withColumn(_SALTS, F.lit(tasks)))
+    has_null_key = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
+    salts = F.when(has_null_key, tasks).otherwise(F.coalesce(_SALTS, F.lit(1)))
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    salted = rows.join(shares, keys, "left").withColumn(_SALT, salt).drop(_SALTS)
+    copies = table.join(shares, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT)

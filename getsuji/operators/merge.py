@@ -8,31 +8,29 @@ from pyspark.sql import functions as F
 from getsuji.sources.warehouse import Batch, Table
 
 
-def stored_like(table: Table, rows: DataFrame, partitions: set[str] | None = None) -> DataFrame:
+def stored_like(table: Table, rows: DataFrame) -> DataFrame:
     """What the table holds or, before its first write, no rows with the columns of `rows`."""
-    return table.read(partitions) if table.exists() else rows.limit(0)
+    return table.read() if table.exists() else rows.limit(0)
 
 
-def _rewrite(
-    table: Table, changes: DataFrame, rewritten: Callable[[DataFrame], DataFrame], batch: Batch | None
-) -> set[str] | None:
-    if table.partition_by is None:
+def _rewrite(table: Table, changes: DataFrame, rewritten: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
+    if table.has_taken(batch):
+        return
+    if table.partition_by is None or not table.exists():
         table.replace(rewritten(stored_like(table, changes)), batch)
-        return None
-    touched = table.partitions_of(changes)
-    table.replace_partitions(rewritten(stored_like(table, changes, touched)), touched, batch)
-    return touched
+    else:
+        touched = table.partitions_of(changes)
+        table.replace_partitions(rewritten(table.read(touched)), touched, batch)
 
 
 def merge(
     table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-) -> set[str] | None:
+) -> None:
     """Store what `combine` makes of the stored rows and the changes together.
 
-    Only the partitions in which the changes fall are read and rewritten. They are returned, or None if the table
-    has no partitions.
+    Only the partitions in which the changes fall are read and rewritten; they are the table's last write.
     """
-    return _rewrite(table, changes, lambda stored: combine(stored.unionByName(changes)), batch)
+    _rewrite(table, changes, lambda stored: combine(stored.unionByName(changes)), batch)
 
 
 def upsert(
@@ -40,6 +38,9 @@ def upsert(
 ) -> None:
     """Put each changed row in the place of the stored one with its key. One that fails `keep` only deletes."""
     kept = changes if keep is None else changes.where(keep)
+    if not table.exists():
+        table.replace(kept, batch)
+        return
     # The changes are computed once and in full, even if the table has taken the batch already: a streaming
     # aggregate saves its state only when its output has been read to the end.
     changes.persist().count()

@@ -1,9 +1,15 @@
-"""Keeping all cores busy."""
+"""Keeping all cores busy, and no core busier than the others."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from getsuji import settings
 
 # By default Spark cuts no scan into tasks smaller than this.
 _TASK_BYTES = 4 * 1024 * 1024
+_HITS_PER_LARGE_GROUP = 100
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -15,3 +21,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scanned_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return rows.repartition(cores, *keys) if scanned_bytes < cores * _TASK_BYTES else rows
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are worth cutting up, if there are any.
+
+    There is at most one per shuffle task, so they can be broadcast: a group outside the largest that many holds
+    less than a task's fair share. The sizes are estimates from a sample, which decides only where rows are
+    processed; every row is.
+    """
+    spark = rows.sparkSession
+    large = settings.limit(spark, settings.LARGE_GROUP_ROWS)
+    fraction = min(1.0, _HITS_PER_LARGE_GROUP / large)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > large * fraction)
+    found = sizes.orderBy(F.desc("count")).limit(settings.shuffle_partitions(spark)).select(*keys).toArrow()
+    return spark.createDataFrame(found) if found.num_rows else None

@@ -14,26 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from getsuji import settings
+from getsuji.operators.partitions import large_groups
 from getsuji.sources.scratch import checkpoint
 
 _SLICE = "_slice"
 _UNCUT = -1
 _CARRY = "_carry"
-_HITS_PER_LARGE_GROUP = 100
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are worth cutting, if there are any.
-
-    There is at most one per shuffle task: a group outside the largest that many holds less than a task's fair
-    share. The sizes are estimates from a sample, which decides only where rows are processed; every row is.
-    """
-    spark = rows.sparkSession
-    large = settings.limit(spark, settings.LARGE_GROUP_ROWS)
-    fraction = min(1.0, _HITS_PER_LARGE_GROUP / large)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > large * fraction)
-    found = sizes.orderBy(F.desc("count")).limit(settings.shuffle_partitions(spark)).select(*keys).toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
 
 
 @dataclass(frozen=True)
@@ -53,7 +39,7 @@ class Sequences:
             once = groups.repartition(*keys).distinct() if drop_copies else groups
             return once.withColumn(_SLICE, F.lit(_UNCUT))
 
-        large = _large_groups(rows, keys)
+        large = large_groups(rows, keys)
         if large is None:
             return cls(uncut(rows), keys, order)
         crowded, others = (rows.join(F.broadcast(large), list(keys), how) for how in ("left_semi", "left_anti"))

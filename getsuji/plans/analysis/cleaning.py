@@ -73,7 +73,7 @@ def find_outliers(facts: DataFrame, reach: int = 6, spreads: float = 10, share:
 def in_base_units(facts: DataFrame) -> DataFrame:
     """Facts with a `unit` as amounts of yen or persons, marking the series that use more than one known unit."""
     scale = F.col("scale")
-    scaled = facts.withColumn("unit", fold(F.col("unit"))).withColumn("scale", unit_scale(F.col("unit")))
+    scaled = facts.withColumn("scale", unit_scale(F.col("unit")))
     return scaled.select(
         *CELL,
         scale["base_unit"].alias("base_unit"),

@@ -1,6 +1,6 @@
 """Each series against its own past. Months are compared by the calendar, so a gap never shifts a comparison."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import periods
@@ -35,7 +35,7 @@ def growth_rates(facts: DataFrame) -> DataFrame:
 def running_totals(facts: DataFrame) -> DataFrame:
     """Each fact with the total of the last twelve months, if none is missing, and of its fiscal year so far."""
     last_twelve = months_around(-11, 0)
-    fiscal_so_far = Window.partitionBy(*SERIES, "fiscal_year").orderBy("month_index")
+    fiscal_so_far = whole_series("fiscal_year").orderBy("month_index")
     dated = by_series(facts).withColumn("fiscal_year", periods.fiscal_year(F.col("month")))
     return dated.select(
         *CELL,
@@ -75,7 +75,7 @@ def find_declines(facts: DataFrame, shortest: int = 3) -> DataFrame:
 def find_troughs(facts: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Per series, its worst month against the same month of the base year, and when it had caught up again."""
     year, level = F.year("month"), F.col("level")
-    same_month = Window.partitionBy(*SERIES, F.month("month"))
+    same_month = whole_series(F.month("month"))
     base = F.max(F.when(year == base_year, F.col("value"))).over(same_month)
     based = by_series(facts.where(year >= base_year)).withColumn("base", base)
     levels = based.where((year > base_year) & (F.col("base") > 0)).withColumn("level", F.col("value") / F.col("base"))

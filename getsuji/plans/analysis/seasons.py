@@ -1,6 +1,6 @@
 """The shape of each series' year."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.plans.facts import CELL, SERIES, by_series, months_around, read_facts, whole_series
@@ -27,7 +27,7 @@ def adjust_by_moving_average(facts: DataFrame) -> DataFrame:
     trend = F.when(F.count("*").over(thirteen) == 13, (F.sum(value).over(thirteen) + F.sum(value).over(eleven)) / 24)
     trended = by_series(facts.where(value > 0)).withColumns({"trend": trend, "season": F.month("month")})
 
-    season = Window.partitionBy(*SERIES, "season")
+    season = whole_series("season")
     rated = trended.withColumns(
         {"raw_factor": F.avg(value / F.col("trend")).over(season), "first_of_season": F.min("month").over(season)}
     )

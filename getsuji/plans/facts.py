@@ -20,6 +20,9 @@ from getsuji.sources.archive import read_table
 SERIES = ["tab_code", "area_code", "middle_category"]
 CELL = [*SERIES, "month"]
 
+# Spark sorts fast on its first key and slowly on the others, so whatever sorts leads with the most varied one.
+_SERIES_BY_AREA = ["area_code", "middle_category", "tab_code"]
+
 
 def clean_months(observations: DataFrame) -> DataFrame:
     """The rows that name a month in the standard way, with `month` and `provisional` added."""
@@ -46,6 +49,11 @@ def newest(rows: DataFrame, keys: Sequence[str | Column], *columns: str) -> Data
     return rows.groupBy(*keys).agg(*(F.max_by(column, "row_id").alias(column) for column in columns))
 
 
+def newest_by_cell(rows: DataFrame, *columns: str) -> DataFrame:
+    """Per cell, the given columns of the statement with the highest `row_id`."""
+    return newest(rows, [*_SERIES_BY_AREA, "month"], *columns).select(*CELL, *columns)
+
+
 def newest_where(condition: Column, column: str = "value") -> Column:
     """Aggregate: the column's value in the last to arrive of the rows that meet the condition."""
     return F.max_by(column, F.when(condition, F.col("row_id")))
@@ -58,7 +66,7 @@ def oldest_where(condition: Column, column: str = "value") -> Column:
 
 def current_cells(observations: DataFrame, *columns: str) -> DataFrame:
     """Each cell with the `value`, possibly null, and further columns of its statement in force."""
-    return newest(statements(observations), CELL, "value", *columns)
+    return newest_by_cell(statements(observations), "value", *columns)
 
 
 def current_facts(observations: DataFrame, *columns: str) -> DataFrame:
@@ -76,9 +84,9 @@ def by_series(facts: DataFrame) -> DataFrame:
     return facts.repartition(*SERIES).withColumn("month_index", periods.month_index(F.col("month")))
 
 
-def whole_series() -> WindowSpec:
-    """All rows of the series."""
-    return Window.partitionBy(*SERIES)
+def whole_series(*part: str | Column) -> WindowSpec:
+    """All rows of the series, or of the part of it that has the same values in some further columns."""
+    return Window.partitionBy(*_SERIES_BY_AREA, *part)
 
 
 def along_series() -> WindowSpec:

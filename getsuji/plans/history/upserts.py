@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from getsuji.functions import periods
 from getsuji.operators.merge import merge
-from getsuji.plans.facts import CELL, current_facts, newest, statements
+from getsuji.plans.facts import CELL, current_facts, newest, newest_by_cell, statements
 from getsuji.plans.loading.records import good_records, read_landed_files
 from getsuji.sources.archive import read_table
+from getsuji.sources.landing import data_lines
 from getsuji.sources.scratch import materialise
 from getsuji.sources.warehouse import Batch, Table, Warehouse
 
@@ -23,13 +24,13 @@ _LABELS = ["tab_code", "area_code", "industry", "period_label"]
 _LANDED = "struct<landed_at: timestamp, file_id: bigint, line_no: int, value: double>"
 
 
-def merge_statements(cells: Table, observations: DataFrame, batch: Batch | None = None) -> set[str] | None:
-    """Merge loaded rows into a table of each cell's statement in force, and return the partitions that they touch.
+def merge_statements(cells: Table, observations: DataFrame, batch: Batch | None = None) -> None:
+    """Merge loaded rows into a table of each cell's statement in force.
 
     The higher `row_id` wins whichever side it is on, so neither the order of batches nor a repeated one matters.
     """
     changes = statements(observations).select(*CELL, *_STATEMENT)
-    return merge(cells, changes, lambda rows: newest(rows, CELL, *_STATEMENT), batch)
+    merge(cells, changes, lambda rows: newest_by_cell(rows, *_STATEMENT), batch)
 
 
 def merge_loads(cells: Table, observations: DataFrame, batches: int = 3) -> None:
@@ -67,7 +68,7 @@ def store_archived_cells(cells: Table, observations: DataFrame) -> None:
 
 def merge_landed_files(cells: Table, files: DataFrame) -> None:
     """Merge landed files into that table. Cells remember which line they hold, so old files cannot undo new ones."""
-    lines = _as_labelled_cells(good_records(files)).groupBy(*_LABELS, "year")
+    lines = _as_labelled_cells(good_records(data_lines(files))).groupBy(*_LABELS, "year")
     last_line = F.max(F.struct("landed_at", "file_id", "line_no", "value")).alias("landed")
     changes = materialise(lines.agg(last_line))
 

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.functions import csv_lines
-from getsuji.functions.text import NUMERAL, wholly_matches
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
 from getsuji.sources.archive import read_table
-from getsuji.sources.landing import newest_versions, read_landing_folder, restore_landing_folder
+from getsuji.sources.landing import data_lines, newest_versions, read_landing_folder, restore_landing_folder
 from getsuji.sources.scratch import materialise, scratch_path
 from getsuji.sources.warehouse import Warehouse
 
@@ -17,18 +15,22 @@ REJECTED_LINES = "rejected_lines"
 REJECTED_FILES = "rejected_files"
 
 
+def _store(warehouse: Warehouse, parsed: DataFrame, append: bool = False) -> DataFrame:
+    target = F.when(F.col("reason").isNull(), RAW).otherwise(REJECTED_LINES)
+    columns = {REJECTED_LINES: records.REJECTION, RAW: records.RECORD}
+    warehouse.distribute(parsed.select(*records.REJECTION, *records.RAW_COLUMNS), target, columns, append)
+    return warehouse.table(RAW).read()
+
+
 def replace_raw(warehouse: Warehouse, landing_folder: str) -> DataFrame:
-    """Make the current objects of the landing folder the whole raw table, and return it."""
-    files = read_landing_folder(warehouse.spark, landing_folder)
-    warehouse.table(REJECTED_LINES).replace(records.bad_lines(files))
-    return warehouse.table(RAW).replace(records.good_records(files)).read()
+    """Make the files of the landing folder the whole raw table, and return it."""
+    return _store(warehouse, records.parse_lines(read_landing_folder(warehouse.spark, landing_folder)))
 
 
 def append_raw(warehouse: Warehouse, landing_folder: str) -> int:
     """Add every file of the landing folder to the raw table, also if it was added before. Returns the table's size."""
-    files = read_landing_folder(warehouse.spark, landing_folder, all_versions=True)
-    warehouse.table(REJECTED_LINES).append(records.bad_lines(files))
-    return warehouse.table(RAW).append(records.good_records(files)).read().count()
+    parsed = records.parse_lines(read_landing_folder(warehouse.spark, landing_folder))
+    return _store(warehouse, parsed, append=True).count()
 
 
 def last_append_by_file(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -66,11 +68,8 @@ def replace_raw_by_header(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in records.HEADER.values()))
     usable = described.where(is_usable).select(*files.columns, places.alias("places"), F.size("names").alias("width"))
-    split = records.with_fields(records.data_lines(usable).where(csv_lines.is_well_formed(F.col("line_text"))))
-    fields = [F.get("fields", F.col("places")[index]) for index in range(len(records.HEADER))]
-    fitting = split.where((F.size("fields") == F.col("width")) & wholly_matches(fields[-1], f"(?:{NUMERAL})?"))
-    rows = fitting.withColumns(records.typed_columns(fields)).drop("fields", "places", "width")
-    return warehouse.table(RAW).replace(rows).read()
+    own_places = [F.col("places")[index] for index in range(len(records.HEADER))]
+    return _store(warehouse, records.parse_lines(data_lines(usable), own_places, F.col("width")))
 
 
 def restore_current_objects(spark: SparkSession, data_dir: str) -> str:
@@ -100,5 +99,5 @@ def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line of any landed file that a load would refuse, so that its sender can be shown where it is."""
-    faulty = records.bad_lines(records.read_landed_files(spark, data_dir))
+    faulty = records.bad_lines(data_lines(records.read_landed_files(spark, data_dir)))
     return Warehouse.scratch(spark).table(REJECTED_LINES).replace(faulty).read()

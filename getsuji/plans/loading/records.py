@@ -1,4 +1,4 @@
-"""Landed files taken apart into records and lines that cannot be loaded. Nothing here shuffles."""
+"""Landed lines taken apart into records, or told why they cannot be. Nothing here shuffles."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import csv_lines
-from getsuji.functions.text import empty_to_null
+from getsuji.functions.compact import once
+from getsuji.functions.text import NUMERAL, empty_to_null, wholly_matches
 from getsuji.operators.partitions import spread
 from getsuji.sources.archive import read_table
 
@@ -23,6 +24,11 @@ HEADER = {
 }
 RAW_COLUMNS = list(HEADER)
 
+# Loaded and rejected lines alike remember where they came from.
+PLACE = ["file_id", "line_no", "object_name"]
+RECORD = [*PLACE, *RAW_COLUMNS]
+REJECTION = [*PLACE, "reason", "line_text"]
+
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of landed files, ready to be parsed on all cores."""
@@ -38,8 +44,7 @@ def content_lines(text: Column) -> Column:
 def header_names(text: Column) -> Column:
     """The names in a file's first line; null if that line is empty or not well formed."""
     header = csv_lines.header_of(text)
-    usable = (header != "") & csv_lines.is_well_formed(header)
-    return F.when(usable, F.transform(csv_lines.fields_of(header), csv_lines.unescape))
+    return F.when(header != "", csv_lines.fields_of(header))
 
 
 def is_loadable(line: Column) -> Column:
@@ -47,39 +52,35 @@ def is_loadable(line: Column) -> Column:
     return csv_lines.is_record(line, len(HEADER))
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header that is not empty: the file's other columns, `line_no` and `line_text`."""
-    lines = files.select("*", F.posexplode(csv_lines.lines_of(F.col("csv_text"))).alias("line_no", "line_text"))
-    numbered = lines.drop("csv_text").withColumn("line_no", F.col("line_no") + 1)
-    return numbered.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-
-
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Well-formed lines with their `fields` in the place of their text."""
-    # Filters do not move past a generator. Under a plain projection each of them would split the line again.
-    fields = F.explode(F.array(csv_lines.fields_of(F.col("line_text"))))
-    return lines.withColumn("fields", fields).drop("line_text")
-
-
-def typed_columns(fields: Sequence[Column]) -> dict[str, Column]:
-    """The raw table's columns from the eight fields that hold them."""
-    columns = {name: empty_to_null(csv_lines.unescape(field)) for name, field in zip(HEADER, fields, strict=True)}
-    return {**columns, "value": columns["value"].try_cast("double")}
+    """The lines with their `fields`, which are null for a line that is not well formed."""
+    return lines.withColumn("fields", once(csv_lines.fields_of(F.col("line_text"))))
+
+
+def parse_lines(
+    lines: DataFrame, places: Sequence[Column | int] = range(len(HEADER)), width: Column | int = len(HEADER)
+) -> DataFrame:
+    """Each line with the raw table's columns. One that cannot be loaded also has a `reason`, and keeps its text.
+
+    Lines have `width` fields, and `places` says which of them, counted from 0, holds each column.
+    """
+    fields, reason = F.col("fields"), F.col("reason")
+    record = {name: empty_to_null(F.get(fields, place)) for name, place in zip(HEADER, places, strict=True)}
+    fault = (
+        F.when(fields.isNull(), "quoting")
+        .when(F.size(fields) != width, "field_count")
+        .when(~wholly_matches(record["value"], NUMERAL), "value")
+    )
+    record["value"] = F.when(reason.isNull(), record["value"]).cast("double")
+    record["line_text"] = F.when(reason.isNotNull(), F.col("line_text"))
+    return with_fields(lines).withColumn("reason", once(fault)).withColumns(record).drop("fields")
 
 
-def good_records(files: DataFrame) -> DataFrame:
-    """The loadable lines as typed rows that know their file and `line_no`. Fields count by position."""
-    split = with_fields(data_lines(files).where(is_loadable(F.col("line_text"))))
-    return split.withColumns(typed_columns([F.col("fields")[place] for place in range(len(HEADER))])).drop("fields")
+def good_records(lines: DataFrame) -> DataFrame:
+    """Only the loadable lines, with the raw table's columns."""
+    return parse_lines(lines).where(F.col("reason").isNull()).drop("reason", "line_text")
 
 
-def bad_lines(files: DataFrame) -> DataFrame:
-    """The other lines as they stand, each with the first thing that is wrong with it."""
-    line = F.col("line_text")
-    reason = (
-        F.when(~csv_lines.is_well_formed(line), "quoting")
-        .when(F.size(csv_lines.fields_of(line)) != len(HEADER), "field_count")
-        .otherwise("value")
-    )
-    faulty = data_lines(files).where(~is_loadable(line))
-    return faulty.select("file_id", "line_no", "object_name", reason.alias("reason"), "line_text")
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Only the other lines as they stand, each with its reason. The loadable ones are never split."""
+    return parse_lines(lines.where(~is_loadable(F.col("line_text")))).select(REJECTION)

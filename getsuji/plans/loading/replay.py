@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from getsuji.operators.joins import look_up
 from getsuji.plans.loading.load import RAW
 from getsuji.plans.loading.records import RAW_COLUMNS
 from getsuji.sources.archive import TRUNCATE, read_table
+from getsuji.sources.scratch import materialise
 from getsuji.sources.warehouse import Warehouse
 
 
@@ -20,8 +22,8 @@ def surviving_rows(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     successful = replacing.join(observations.select("load_id").distinct(), "load_id", "left_semi")
     restarts = successful.groupBy("feed").agg(F.max("turn").alias("restart"))
     surviving = loads.join(restarts, "feed", "left").where(F.col("turn") >= F.coalesce("restart", "turn"))
-    rows = observations.join(surviving.select("load_id", "feed"), "load_id")
-    return rows.select("row_id", "load_id", "feed", *RAW_COLUMNS).distinct()
+    rows = look_up(observations, materialise(surviving.select("load_id", "feed")), ["load_id"])
+    return rows.dropna(subset="feed").select("row_id", "load_id", "feed", *RAW_COLUMNS).distinct()
 
 
 def replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from getsuji.operators.partitions import spread
 from getsuji.plans.mart import transform
 from getsuji.sources.archive import read_table
 from getsuji.sources.warehouse import Warehouse
@@ -43,7 +42,7 @@ def publish_all(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def _read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "observations"), "row_id")
+    return read_table(spark, data_dir, "observations")
 
 
 def stage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def categorise_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the letters and names of the major categories, as the headings of the monthly rows spell them."""
-    rows = transform.category_names(transform.stage(read_table(spark, data_dir, "observations")))
+    rows = transform.category_names(transform.stage(_read_raw(spark, data_dir)))
     return Warehouse.scratch(spark).table(DIMENSION).replace(rows).read()
 
 

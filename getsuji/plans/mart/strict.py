@@ -39,11 +39,10 @@ def judge_periods(observations: DataFrame) -> DataFrame:
 
 def stage_strictly(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     """Replace the table of rows with a real month and the table of quarantined rows, and return both together."""
-    judged = judge_periods(observations)
-    has_month = F.col("month").isNotNull()
-    staged = warehouse.table(STRICTLY_STAGED).replace(judged.where(has_month).distinct())
-    quarantined = warehouse.table(QUARANTINED_PERIODS).replace(judged.where(~has_month).distinct())
-    return staged.read().unionByName(quarantined.read())
+    judged, tables = judge_periods(observations).distinct(), [QUARANTINED_PERIODS, STRICTLY_STAGED]
+    target = F.when(F.col("month").isNull(), QUARANTINED_PERIODS).otherwise(STRICTLY_STAGED)
+    warehouse.distribute(judged, target, dict.fromkeys(tables, judged.columns))
+    return warehouse.table(STRICTLY_STAGED).read().unionByName(warehouse.table(QUARANTINED_PERIODS).read())
 
 
 def usual_category_names(observations: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from getsuji.functions import industries, periods
 from getsuji.functions.text import after, empty_to_null, nfkc
 from getsuji.operators.joins import look_up
 
+STAGED_COLUMNS = ["date", "item", "industry", "area", "value", "unit"]
 MART_COLUMNS = [
     "date",
     "item",
@@ -29,7 +30,7 @@ def stage(raw: DataFrame, *carried: str) -> DataFrame:
     """The monthly rows with their period as `date` text. The `carried` columns are passed through in front."""
     label = F.col("period_label")
     monthly = raw.where(periods.looks_monthly(label))
-    return monthly.select(*carried, periods.date_text(label).alias("date"), "item", "industry", "area", "value", "unit")
+    return monthly.withColumn("date", periods.date_text(label)).select(*carried, *STAGED_COLUMNS)
 
 
 def categorise(staged: DataFrame, *carried: str) -> DataFrame:
@@ -64,4 +65,4 @@ def category_names(staged: DataFrame) -> DataFrame:
 def name_categories(categorised: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:
     """The mart: each categorised row once per name of its letter, or once with a null name."""
     names = dimension.where(F.col("large_category").isin(industries.LETTERS))
-    return look_up(categorised, names, "large_category").select(*carried, *MART_COLUMNS)
+    return look_up(categorised, names, ["large_category"]).select(*carried, *MART_COLUMNS)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.functions import csv_lines
 from getsuji.functions.text import wholly_matches
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
-from getsuji.sources.landing import newest_versions
+from getsuji.sources.landing import data_lines, newest_versions
 from getsuji.sources.scratch import materialise
 
 # Column types from narrowest to widest. A leading zero makes a code, not a number; 18 digits always fit a bigint.
@@ -48,9 +47,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     headed = files.select("file_id", "csv_text", records.header_names(F.col("csv_text")).alias("names"))
     columns = headed.select("file_id", F.posexplode("names").alias("place", "column_name"))
 
-    lines = records.data_lines(headed.select("file_id", "csv_text", F.array_size("names").alias("width")))
-    split = records.with_fields(lines.where(csv_lines.is_well_formed(F.col("line_text"))))
-    complete = split.where(F.size("fields") == F.col("width"))
+    lines = data_lines(headed.select("file_id", "csv_text", F.array_size("names").alias("width")))
+    complete = records.with_fields(lines).where(F.size("fields") == F.col("width"))
     field = F.col("field")
     filled = complete.select("file_id", F.posexplode("fields").alias("place", "field")).where(field != "")
     needs = (

@@ -114,7 +114,7 @@ def match_classes(observations: DataFrame, industry_classes: DataFrame) -> DataF
     industry, digits, best = F.col("industry"), F.col("digits"), F.col("best")
     labels = observations.where(industries.has_code(industry)).groupBy(industry)
     run = F.regexp_extract(industry, "^[0-9]+", 0)
-    repaired = F.when(run == str(industries.AIR_TRANSPORT_AS_READ), str(industries.AIR_TRANSPORT)).otherwise(run)
+    repaired = F.when(run == industries.AIR_TRANSPORT_AS_READ, industries.AIR_TRANSPORT).otherwise(run)
     counted = labels.agg(F.count_distinct("row_id").alias("row_count"), repaired.alias("digits"))
 
     lengths = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.length(digits))))

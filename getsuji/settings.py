@@ -1,13 +1,15 @@
-"""Size limits that choose between physical plans. They never change a result."""
+"""Size limits that choose between physical plans."""
 
 from pyspark.sql import SparkSession
 
 LARGE_GROUP_ROWS = "spark.getsuji.largeGroupRows"
 BROADCAST_BYTES = "spark.getsuji.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.getsuji.wholeFileBytes"
 
 _DEFAULTS = {
     LARGE_GROUP_ROWS: 50_000,
     BROADCAST_BYTES: 32 * 1024 * 1024,
+    WHOLE_FILE_BYTES: 32 * 1024 * 1024,
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,11 +15,9 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -53,17 +53,21 @@ class Location:
         if final.exists() or not self._fs.rename(draft._hadoop_path, final._hadoop_path):
             raise FileExistsError(f"another job has already written {final.path}")
 
-    def new_folder(self) -> OwnFolder:
+    def new_folder(self, label: str) -> OwnFolder:
         """An unused path inside this folder."""
-        return OwnFolder(self)
+        return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-class OwnFolder(Location):
-    """A folder under a name that this process made up, and so the only kind that it may remove."""
 
-    def __init__(self, parent: Location):
-        self.name = uuid4().hex
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+class OwnFolder(Location):
+    """A folder at or below a name that this process made up, and so the only kind that it may remove."""
 
     def remove(self) -> None:
         """Delete the folder and all that was written to it."""

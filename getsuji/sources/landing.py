@@ -1,16 +1,30 @@
-"""Landing folders: the CSV objects that senders deliver, one row per file in the shape of `landed_files`."""
+"""Landing folders: the CSV objects that senders deliver.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+*Files* are rows in the shape of `landed_files`. *Lines* have `line_no` and `line_text` in the place of `csv_text`.
+"""
+
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from getsuji.functions.periods import japan_date
+from getsuji import settings
+from getsuji.functions.csv_lines import lines_of
+from getsuji.operators.joins import look_up
 from getsuji.operators.partitions import spread
 from getsuji.sources.filesystem import Location
+from getsuji.sources.scratch import materialise
 
 _INVENTORY = "inventory.parquet"
 _INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp"
 _VERSIONS = "versions"
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_IDS_PER_FOLDER = 10_000
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_COMPRESSED = r"[.](?:gz|bz2|zst)\z"
 
 
 def newest_versions(files: DataFrame) -> DataFrame:
@@ -19,55 +33,127 @@ def newest_versions(files: DataFrame) -> DataFrame:
     return files.join(newest, "file_id", "left_semi")
 
 
-def read_landing_folder(spark: SparkSession, folder: str, all_versions: bool = False) -> DataFrame:
-    """The files in a landing folder and its subfolders.
+def data_lines(files: DataFrame) -> DataFrame:
+    """The lines of the files without headers and empty lines, which still count in `line_no`."""
+    lines = files.select("*", F.posexplode(lines_of(F.col("csv_text"))).alias("line_no", "line_text"))
+    return lines.drop("csv_text").withColumn("line_no", F.col("line_no") + 1).where(_holds_data())
+
+
+def _holds_data() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
-    In an ordinary folder each file is the current version of the object that its path names. A folder made by
-    `restore_landing_folder` has an inventory, and can hold overwritten versions too.
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of all files in a landing folder and its subfolders.
+
+    A small file is read in one piece, which numbers its lines at no cost. Large and compressed files are read
+    line by line, a plain one by as many tasks as it has blocks.
     """
-    location = Location(spark, folder)
-    if not (location / _INVENTORY).exists():
-        return _described_by_metadata(spark.read.text(folder, **_WHOLE_FILES), location)
-    inventory = spark.read.schema(_INVENTORY_SCHEMA).parquet((location / _INVENTORY).path)
-    texts = spark.read.text((location / _VERSIONS).path, **_WHOLE_FILES).select(
-        F.regexp_extract("_metadata.file_path", "/file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint").alias("file_id"),
-        F.col("value").alias("csv_text"),
-    )
-    return (inventory if all_versions else newest_versions(inventory)).join(texts, "file_id")
+    root, describe = _layout(Location(spark, folder))
+    files = spark.read.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
+    by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    lines = data_lines(describe(_as_texts(files.where(~by_line))))
+    if files.where(by_line).isEmpty():
+        return lines
+    blocks = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).where(by_line)
+    return lines.unionByName(describe(_number_lines(blocks).where(_holds_data())))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of an ordinary landing folder as they arrive. A path is read once, so versions need new names."""
-    texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, **_WHOLE_FILES)
-    return _described_by_metadata(texts, Location(spark, folder))
+    """The plain files of a landing folder as they arrive, each whole. A path is read once: versions need new names."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return _described_by_path(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
 
 
-def _described_by_metadata(texts: DataFrame, folder: Location) -> DataFrame:
-    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    depth = len([part for part in folder.uri().split("/") if part])
-    relative_uri = F.regexp_replace(uri, f"^(?:[^/]+/+){{{depth}}}", "")
-    object_name = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        F.xxhash64(object_name, modified).alias("file_id"),
-        object_name.alias("object_name"),
-        modified.alias("landed_at"),
-        F.col("value").alias("csv_text"),
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("modified")]
+
+
+def _as_texts(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(*_origin(), F.col("content").cast("string").alias("csv_text"))
+
+
+def _number_lines(blocks: DataFrame) -> DataFrame:
+    """Number the lines of a text scan within their files, from the number of lines in each block before theirs."""
+    # A scan gives every task the same blocks in the same order each time, so the running id is the same in both passes.
+    lines = blocks.select(
+        *_origin(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
+    sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
+    shifts = sizes.select("uri", "block", (last_line_no - F.col("last_id")).alias("shift"))
+    line_no = (F.col("id") + F.col("shift")).cast("int").alias("line_no")
+    return look_up(lines, materialise(shifts), ["uri", "block"]).select("uri", "modified", line_no, "line_text")
+
+
+def _layout(folder: Location) -> tuple[Location, Callable[[DataFrame], DataFrame]]:
+    """Where a landing folder keeps its files, and how to get from a file's `uri` to its id, name and time."""
+    if not (folder / _INVENTORY).exists():
+        return folder, lambda rows: _described_by_path(rows, folder)
+    inventory = folder.spark.read.schema(_INVENTORY_SCHEMA).parquet((folder / _INVENTORY).path)
+    return folder / _VERSIONS, lambda rows: _described_by_inventory(rows, inventory)
+
+
+def _described_by_path(rows: DataFrame, folder: Location) -> DataFrame:
+    depth = len([part for part in folder.uri().split("/") if part])
+    relative_uri = F.regexp_replace("uri", f"^(?:[^/]+/+){{{depth}}}", "")
+    name = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
+    described = rows.select(F.xxhash64(name, "modified").alias("file_id"), name.alias("object_name"), "*")
+    return described.withColumnRenamed("modified", "landed_at").drop("uri")
+
+
+def _described_by_inventory(rows: DataFrame, inventory: DataFrame) -> DataFrame:
+    file_id = F.regexp_extract("uri", "/file_id=(-?[0-9]+)[^=]*$", 1).cast("bigint")
+    return inventory.join(rows.withColumn("file_id", file_id), "file_id", "right").drop("uri", "modified")
 
 
 def restore_landing_folder(files: DataFrame, folder: str) -> str:
     """Write archived files to a new landing folder, to repeat a past load or to recover a lost folder.
 
-    Files are stored by day and id. Their names, which senders choose, go to an inventory and never into a path.
+    Files are stored by id. Their names, which senders choose, go to an inventory and never into a path.
     """
-    files.select("file_id", "object_name", "landed_at").write.parquet(f"{folder}/{_INVENTORY}")
-    texts = spread(files, "file_id").select(
-        japan_date(F.col("landed_at")).alias("day"), "file_id", _before_last_line_feed(F.col("csv_text"))
-    )
-    texts.write.partitionBy("day", "file_id").text(f"{folder}/{_VERSIONS}")
+    location = Location(files.sparkSession, folder)
+    if location.names():
+        raise FileExistsError(f"{folder} is not empty")
+    versions = location / _VERSIONS
+    versions.publish("_restored")
+    shelved = spread(files, "file_id").withColumn("shelf", F.floor(F.col("file_id") / _IDS_PER_FOLDER))
+    address = urlparse(versions.uri())
+    if address.scheme == "file":
+        inventory = _write_to_mounted_folder(shelved, Path(unquote(address.path)))
+    else:
+        texts = shelved.select("shelf", "file_id", _before_last_line_feed(F.col("csv_text")))
+        texts.write.mode("append").partitionBy("shelf", "file_id").text(versions.path)
+        inventory = files.drop("csv_text")
+    inventory.write.parquet((location / _INVENTORY).path)
     return folder
 
 
+def _write_to_mounted_folder(shelved: DataFrame, folder: Path) -> DataFrame:
+    """The inventory of the files, each of which is written as its row passes.
+
+    On a mounted folder Hadoop starts several processes to set the permissions of each new file, which costs far
+    more than loading it. A file gets its name only when complete, so a task can be repeated at any point.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft_name = f".{uuid4().hex}"
+        for batch in batches:
+            texts = batch["csv_text"].fill_null("")
+            for shelf, file_id, text in zip(batch["shelf"], batch["file_id"], texts, strict=True):
+                draft = folder / f"shelf={shelf}" / draft_name
+                draft.parent.mkdir(exist_ok=True)
+                draft.write_bytes(text.as_buffer())
+                draft.replace(draft.with_name(f"file_id={file_id}.csv"))
+            yield batch.select(["file_id", "object_name", "landed_at"])
+
+    return shelved.mapInArrow(write, _INVENTORY_SCHEMA)
+
+
 def _before_last_line_feed(text: Column) -> Column:
     """What to hand the text writer, which adds a LF, so that the file has the same lines as the text.
 

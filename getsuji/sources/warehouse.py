@@ -1,14 +1,15 @@
 """Parquet tables that change all at once.
 
 Spark's own overwrite empties a folder before it fills it, so a dashboard can catch a table half written and a
-failed job leaves it so. Here every write goes to a new folder, and only then does a small numbered manifest name
-the folders that make up the table. Readers follow the newest manifest. A table has one writer at a time.
+failed job leaves it so. Here every write goes to a new folder under `data`, and only then does a small numbered
+manifest under `tables` name the folders that make up the table. Readers follow the newest manifest. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,7 +21,10 @@ from pyspark.sql.types import StructType
 from getsuji.sources.filesystem import Location, OwnFolder
 from getsuji.sources.scratch import scratch_path
 
+_DATA = "data"
+_TABLES = "tables"
 _PARTITION = "partition"
+_TARGET = "target"
 
 
 class Batch(NamedTuple):
@@ -42,18 +46,25 @@ class _Manifest:
 class Table:
     """One table, optionally split by a column with few values, such as the month."""
 
-    def __init__(self, location: Location, partition_by: str | None = None):
-        self.location = location
+    def __init__(self, warehouse: Location, name: str, partition_by: str | None = None):
+        self.name = name
         self.partition_by = partition_by
+        self._data = warehouse / _DATA
+        self._manifests = warehouse / _TABLES / name
+        self._last_seen: _Manifest | None = None
         self._own_folders: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
         return self._manifest().schema is not None
 
-    def has_taken(self, batch: Batch) -> bool:
+    def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of the same job, has been written."""
-        return self._manifest().batches.get(batch.job, -1) >= batch.number
+        return batch is not None and self._manifest().batches.get(batch.job, -1) >= batch.number
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the table now, for readers other than this library."""
+        return [(self._data / name).path for name in self._manifest().folders]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, optionally of some partitions only. Later writes do not disturb the result."""
@@ -75,6 +86,10 @@ class Table:
         """The partitions in which these rows belong."""
         return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
 
+    def partitions_of_last_write(self) -> set[str]:
+        """The partitions to which the latest write brought rows."""
+        return {_partition_of(name) for name in self._manifest().last_written}
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         """Make these rows the whole table."""
         return self._write(rows, batch, keep=lambda folder: False)
@@ -93,53 +108,70 @@ class Table:
         while self._own_folders:
             self._own_folders.pop().remove()
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for housekeeping to expire once their readers are done."""
-        in_use = {name.partition("/")[0] for name in self._manifest().folders}
-        data = self.location / "data"
-        return [f"{data.path}/{name}" for name in data.names() if name not in in_use]
-
     def _write(self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool]) -> Table:
-        if batch and self.has_taken(batch):
+        if self.has_taken(batch):
             return self
-        before = self._manifest()
-        kept = [name for name in before.folders if keep(name)]
-        if kept and _columns(StructType.fromJson(before.schema)) != _columns(rows.schema):
-            raise ValueError(f"{rows.schema.simpleString()} does not fit the rows in {self.location.path}")
-        written = self._write_files(rows)
-        batches = {**before.batches, batch.job: batch.number} if batch else before.batches
-        self._publish(_Manifest(before.version + 1, rows.schema.jsonValue(), kept + written, written, batches))
-        return self
-
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        folder = (self.location / "data").new_folder()
-        self._own_folders.append(folder)
+        before, folder = self._manifest(), self._data.new_folder(self.name)
         if self.partition_by is None:
             rows.write.parquet(folder.path)
-            return [folder.name]
-        # Rebalancing gathers a small partition in one file and still spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(folder.path)
-        return [f"{folder.name}/{name}" for name in folder.names()]
+            written = [folder]
+        else:
+            # Rebalancing gathers a small partition in one file and still spreads a large one over many tasks.
+            placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(folder.path)
+            written = [folder / name for name in folder.names()]
+        self._commit(before, rows.schema, written, batch, keep)
+        return self
+
+    def _commit(
+        self,
+        before: _Manifest,
+        schema: StructType,
+        written: list[OwnFolder],
+        batch: Batch | None,
+        keep: Callable[[str], bool],
+    ) -> None:
+        """Publish the version after `before`, which fails if another writer has done so in the meantime."""
+        self._own_folders += written
+        kept = [name for name in before.folders if keep(name)]
+        if kept and _columns(StructType.fromJson(before.schema)) != _columns(schema):
+            raise ValueError(f"{schema.simpleString()} does not fit the rows in table {self.name}")
+        added = [folder.path.removeprefix(f"{self._data.path}/") for folder in written]
+        batches = {**before.batches, batch.job: batch.number} if batch else before.batches
+        self._publish(_Manifest(before.version + 1, schema.jsonValue(), kept + added, added, batches))
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit("none"))
 
     def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.location.path}")
-        spark, schema = self.location.spark, StructType.fromJson(manifest.schema)
+            raise FileNotFoundError(f"there is no table at {self._manifests.path}")
+        spark, schema = self._data.spark, StructType.fromJson(manifest.schema)
         if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-        return spark.read.schema(schema).parquet(*(f"{self.location.path}/data/{name}" for name in folders))
+            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
+            return spark.range(0).select(*nulls).limit(0)
+        return spark.read.schema(schema).parquet(*((self._data / name).path for name in folders))
 
     def _manifest(self) -> _Manifest:
-        manifests = self.location / "manifests"
-        names = manifests.names()
-        return _Manifest(**json.loads((manifests / names[-1]).read_text())) if names else _Manifest()
+        """The newest manifest. Their folder is listed only the first time, because it grows with every batch."""
+        if self._last_seen is None:
+            names = self._manifests.names()
+            self._last_seen = _read_manifest(self._manifests / names[-1]) if names else _Manifest()
+        while (newer := self._manifests / _manifest_name(self._last_seen.version + 1)).exists():
+            self._last_seen = _read_manifest(newer)
+        return self._last_seen
 
     def _publish(self, manifest: _Manifest) -> None:
-        (self.location / "manifests").publish(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+        self._last_seen = manifest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _read_manifest(file: Location) -> _Manifest:
+    return _Manifest(**json.loads(file.read_text()))
 
 
 def _partition_of(folder: str) -> str:
@@ -166,13 +198,41 @@ class Warehouse:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table of that name, which need not exist yet. Only writers have to state the partition column."""
         if (name, partition_by) not in self._tables:
-            self._tables[name, partition_by] = Table(self.location / name, partition_by)
+            self._tables[name, partition_by] = Table(self.location, name, partition_by)
         return self._tables[name, partition_by]
 
+    def tables(self) -> list[Table]:
+        """The tables that exist, by name."""
+        return [table for table in map(self.table, (self.location / _TABLES).names()) if table.exists()]
+
+    def distribute(
+        self,
+        rows: DataFrame,
+        target: Column,
+        columns: Mapping[str, Sequence[str]],
+        append: bool = False,
+        batch: Batch | None = None,
+    ) -> None:
+        """Replace or extend several tables in one pass over the rows, such as those of good and of bad lines.
+
+        `target` names each row's table. `columns` gives the columns of each table, in the order of publishing.
+        """
+        due = {table: table._manifest() for table in map(self.table, columns) if not table.has_taken(batch)}
+        if not due:
+            return
+        folder = (self.location / _DATA).new_folder("-".join(columns))
+        rows.withColumn(_TARGET, target).write.partitionBy(_TARGET).parquet(folder.path)
+        for table, before in due.items():
+            share = folder / f"{_TARGET}={table.name}"
+            schema = StructType([rows.schema[name] for name in columns[table.name]])
+            table._commit(before, schema, [share] if share.exists() else [], batch, keep=lambda folder: append)
+
     def progress(self, job: str) -> Location:
         """Where a job records how far it has come."""
-        return self.location / f"_progress/{job}"
+        return self.location / "progress" / job
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of all tables that no current version needs."""
-        return [folder for name in self.location.names() for folder in self.table(name).obsolete_folders()]
+        """Folders of earlier versions and unfinished writes, for housekeeping to expire once nobody uses them."""
+        in_use = {name.partition("/")[0] for table in self.tables() for name in table._manifest().folders}
+        data = self.location / _DATA
+        return [(data / name).path for name in data.names() if name not in in_use]

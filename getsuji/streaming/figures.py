@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from getsuji.functions.industries import report_category
 from getsuji.functions.periods import microseconds, time_bucket
-from getsuji.operators.merge import append_unseen, upsert
+from getsuji.operators.merge import append_unseen, stored_like, upsert
 from getsuji.plans.facts import CELL, statements
 from getsuji.plans.history.upserts import merge_statements
 from getsuji.sources.archive import NATION, stream_table
@@ -30,18 +30,18 @@ def maintain_category_totals(observations: DataFrame, warehouse: Warehouse, ever
     The months that a batch touches are summed again from their stored cells. Unlike adding and subtracting
     differences, this lets no rounding error build up.
     """
-    cells = warehouse.table(DISTRICT_CELLS, partition_by="month")
-    totals = warehouse.table(CATEGORY_TOTALS, partition_by="month")
+    cells, totals = warehouse.table(DISTRICT_CELLS, partition_by="month"), warehouse.table(CATEGORY_TOTALS)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        months = merge_statements(cells, arrived, batch)
-        facts = cells.read(months).where(F.col("value").isNotNull())
+        merge_statements(cells, arrived, batch)
+        facts = cells.read_last_write().where(F.col("value").isNotNull())
         summed = facts.groupBy("tab_code", report_category(F.col("middle_category")).alias("category"), "month").agg(
             F.count("*").alias("fact_count"),
             F.sum("value").alias("total"),
             F.count_if("provisional").alias("provisional_count"),
         )
-        totals.replace_partitions(summed, months, batch)
+        untouched = ~F.col("month").cast("string").isin(cells.partitions_of_last_write())
+        totals.replace(stored_like(totals, summed).where(untouched).unionByName(summed), batch)
 
     return start(observations.where(F.col("area_code") != NATION), warehouse, CATEGORY_TOTALS, write, every)
 

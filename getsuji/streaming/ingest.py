@@ -1,12 +1,15 @@
 """Staging landed files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from getsuji.functions import periods
 from getsuji.operators.partitions import spread
 from getsuji.plans.loading import records
-from getsuji.plans.mart.transform import stage
+from getsuji.plans.mart.transform import STAGED_COLUMNS
 from getsuji.sources.archive import stream_table
+from getsuji.sources.landing import data_lines
 from getsuji.sources.warehouse import Batch, Warehouse
 from getsuji.streaming.runner import start
 
@@ -18,9 +21,16 @@ def maintain_staged(files: DataFrame, warehouse: Warehouse, every: str | None =
     """Append the monthly rows of a stream of landed files to a staged table, and set their bad lines aside."""
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        arrived = spread(arrived, "file_id")
-        warehouse.table(LIVE_REJECTED_LINES).append(records.bad_lines(arrived), batch)
-        warehouse.table(LIVE_STAGED).append(stage(records.good_records(arrived), "file_id", "line_no"), batch)
+        parsed = records.parse_lines(data_lines(spread(arrived, "file_id")))
+        is_good, label = F.col("reason").isNull(), F.col("period_label")
+        rows = parsed.where(~is_good | periods.looks_monthly(label)).withColumn("date", periods.date_text(label))
+        warehouse.distribute(
+            rows.select(*records.REJECTION, *STAGED_COLUMNS),
+            F.when(is_good, LIVE_STAGED).otherwise(LIVE_REJECTED_LINES),
+            {LIVE_REJECTED_LINES: records.REJECTION, LIVE_STAGED: ["file_id", "line_no", *STAGED_COLUMNS]},
+            append=True,
+            batch=batch,
+        )
 
     return start(files, warehouse, LIVE_STAGED, write, every)
 

@@ -33,11 +33,10 @@ def maintain_label_register(observations: DataFrame, warehouse: Warehouse, every
         first["load_id"].alias("first_load_id"),
         first["area_code"].alias("first_area_code"),
         F.max("loaded_at").alias("last_seen"),
-        has_code(industry).alias("has_code"),
     )
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        upsert(warehouse.table(LABEL_REGISTER), changed, ["industry"], batch)
+        upsert(warehouse.table(LABEL_REGISTER), changed.withColumn("has_code", has_code(industry)), ["industry"], batch)
 
     return start(sightings, warehouse, LABEL_REGISTER, write, every)
 
@@ -69,8 +68,8 @@ def maintain_daily_volume(observations: DataFrame, warehouse: Warehouse, every:
         return words.groupBy(*keys).agg(*(F.bit_or(name).alias(name) for name in bits))
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        months = merge(seen, arrived, combine, batch)
-        volume = seen.read(months).groupBy("window_start").agg(
+        merge(seen, arrived, combine, batch)
+        volume = seen.read_last_write().groupBy("window_start").agg(
             F.sum(F.bit_count("all_bits")).alias("row_count"),
             F.count_distinct("load_id").alias("load_count"),
             F.count_distinct("area_code").alias("area_count"),
