@@ -19,6 +19,16 @@ def clip(value: Column, bound: float) -> Column:
     return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles without nulls."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def squared_distance(left: Column, right: Column) -> Column:
+    """The square of the Euclidean distance between two arrays."""
+    return array_sum(F.zip_with(left, right, lambda one, other: (one - other) * (one - other)))
+
+
 def array_median(values: Column) -> Column:
     """Exact median of a short array without nulls; null if it is empty."""
 

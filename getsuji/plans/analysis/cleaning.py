@@ -38,10 +38,13 @@ def find_gaps(cells: DataFrame) -> DataFrame:
     )
 
 
-def interpolate(facts: DataFrame) -> DataFrame:
-    """Every month from each series' first fact to its last; missing ones lie on the line between their neighbours."""
+def with_missing_months(series: DataFrame, *carried: str) -> DataFrame:
+    """Every month from the first to the last of each prepared series.
+
+    A missing month lies on the line between its neighbours, and takes the `carried` columns from the earlier one.
+    """
     value, offset, span = F.col("value"), F.col("offset"), F.col("span")
-    reaching = by_series(facts).withColumns(
+    reaching = series.withColumns(
         {
             "span": F.coalesce(F.lead("month_index").over(along_series()) - F.col("month_index"), F.lit(1)),
             "next_value": F.lead(value).over(along_series()),
@@ -53,6 +56,7 @@ def interpolate(facts: DataFrame) -> DataFrame:
         F.add_months("month", offset).alias("month"),
         F.when(offset == 0, value).otherwise(value + (F.col("next_value") - value) * offset / span).alias("value"),
         (offset > 0).alias("filled"),
+        *carried,
     )
 
 
@@ -102,7 +106,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every series for tools that need an unbroken run of months, marking what was estimated."""
-    return interpolate(read_facts(spark, data_dir))
+    return with_missing_months(by_series(read_facts(spark, data_dir)))
 
 
 def outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
+from getsuji.functions.units import unit_scale
 from getsuji.sources.archive import read_table
 
 SERIES = ["tab_code", "area_code", "middle_category"]
@@ -79,9 +80,10 @@ def read_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_facts(read_table(spark, data_dir, "observations"), *columns)
 
 
-def by_series(facts: DataFrame) -> DataFrame:
+def by_series(facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Prepare facts for the windows below: number the months, and shuffle once for all windows that follow."""
-    return facts.repartition(*SERIES).withColumn("month_index", periods.month_index(F.col("month")))
+    shuffled = facts.repartition(tasks, *SERIES) if tasks else facts.repartition(*SERIES)
+    return shuffled.withColumn("month_index", periods.month_index(F.col("month")))
 
 
 def whole_series(*part: str | Column) -> WindowSpec:
@@ -102,3 +104,14 @@ def months_around(first: int, last: int) -> WindowSpec:
 def months_earlier(months: int, column: str = "value") -> Column:
     """The series' value exactly that many calendar months before; null across a gap."""
     return F.first(column).over(months_around(-months, -months))
+
+
+def with_unit_size(series: DataFrame) -> DataFrame:
+    """Put `unit_size`, the yen or persons that a value of 1 stands for, in the place of the `unit` of prepared facts.
+
+    A unit that is missing or unknown is taken to be the series' last known one, else its first.
+    """
+    stated = series.withColumn("unit_size", unit_scale(F.col("unit"))["factor"]).drop("unit")
+    whole = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last, first = F.last("unit_size", ignorenulls=True), F.first("unit_size", ignorenulls=True)
+    return stated.withColumn("unit_size", F.coalesce(last.over(along_series()), first.over(whole), F.lit(1)))

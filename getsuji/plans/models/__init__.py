@@ -1 +1 @@
-"""Fitted models, estimates and samples."""
+"""Jobs that estimate, sample or fit. No SQL states their results; they are tested against their guarantees."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
-from getsuji.functions.numbers import within
+from getsuji.functions.numbers import array_sum, within
 from getsuji.functions.text import wholly_matches
 from getsuji.plans.facts import SERIES, clean_months, coded_rows, newest, newest_where
 from getsuji.sources.archive import PERSONS, read_table
@@ -58,7 +58,7 @@ def check_grand_totals(observations: DataFrame) -> DataFrame:
         newest_where(heading == industries.RESIDUAL).alias("residual"),
         F.array_compact(F.array(*(newest_where(heading == letter) for letter in industries.LETTERS))).alias("majors"),
     )
-    majors_sum = F.when(F.size("majors") > 0, F.aggregate("majors", F.lit(0.0), lambda total, each: total + each))
+    majors_sum = F.when(F.size("majors") > 0, array_sum(F.col("majors")))
     service_total = F.col("service_total")
     checks = {
         "majors_ok": within(F.col("majors_sum"), service_total, _MAJORS_TOLERANCE),
