@@ -19,7 +19,7 @@ _TOLERANCE = 1e-9
 _MOST_SWEEPS = 1_000_000
 
 
-def _monthly_factors(series: pa.ListArray, service_totals: pa.ListArray) -> pa.ListArray:
+def _monthly_factors(series: pa.Array, service_totals: pa.Array) -> pa.Array:
     """For each table, the monthly factors under which the months come out right once the years have been made to."""
     table = series.value_parent_indices().to_numpy()
     values = series.flatten().field("months").flatten().to_numpy().reshape(-1, 12)
@@ -76,7 +76,7 @@ def balance_sales(observations: DataFrame) -> DataFrame:
         F.bool_and(_all_positive(F.when(is_total, months).otherwise(F.array_append(months, F.col("yearly"))))).alias("ok"),
     )
     complete = tables.where(F.col("ok") & F.col("service_totals").isNotNull() & (F.size("series") > 0))
-    factors = F.arrow_udf(_monthly_factors, "array<double>", F.ArrowUDFType.SCALAR)("series", "service_totals")
+    factors = F.arrow_udf(_monthly_factors, "array<double>")("series", "service_totals")
     series = complete.withColumn("factors", factors).select("area_code", "year", "factors", F.inline("series"))
     scaled = series.withColumn("scaled", F.zip_with(months, "factors", lambda value, factor: value * factor))
     rescaled = scaled.withColumn("own_factor", F.col("yearly") / array_sum(F.col("scaled")))

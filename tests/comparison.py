@@ -22,7 +22,7 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql_definition(name)).to_arrow_table()
+        return connection.sql(sql_definition(name)).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
