@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +43,8 @@ _PLACES = {
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Land one table and area of the provider's datasets as CSV files."""
-    land_datasets(select_cells(read_table(spark, args.data, "source_cells"), args.tab_code, args.area_code), args.landing)
+    cells = select_cells(read_table(spark, args.data, "source_cells"), args.tab_code, args.area_code)
+    land_datasets(cells, args.landing)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +96,10 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on the input tables, and show its first rows or store them all."""
-    result = QUERIES[args.name](spark, args.data)
+    query = QUERIES[args.name]
+    if args.warehouse and "warehouse" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} stores no tables; use --output to keep its result")
+    result = query(spark, args.data, Warehouse(spark, args.warehouse)) if args.warehouse else query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -148,6 +153,7 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
+    query.add_argument("--warehouse", help="where a query that stores tables keeps them (default: scratch space)")
     command("obsolete", _obsolete, "warehouse")
     return parser
 

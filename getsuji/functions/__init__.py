@@ -1 +1 @@
-"""Column expressions for labels, periods, units and CSV lines. All of them run inside the JVM."""
+"""Column expressions for labels, periods, units and CSV lines, which all run inside the JVM, and the holiday rules."""

@@ -23,8 +23,7 @@ def lines_of(text: Column) -> Column:
 
 def header_of(text: Column) -> Column:
     """The first line of a file, without a byte order mark."""
-    first_line = F.substring_index(F.substring_index(text, "\r\n", 1), "\n", 1)
-    return F.regexp_replace(first_line, r"\A\x{FEFF}", "")
+    return F.regexp_extract(text, r"(?s)\A\x{FEFF}?(.*?)(?:\r?\n|\z)", 1)
 
 
 def is_well_formed(line: Column) -> Column:

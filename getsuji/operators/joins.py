@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from getsuji import settings
-from getsuji.operators.partitions import large_groups
+from getsuji.operators.partitions import large_groups, scanned_bytes
 
 _SALT = "_salt"
 _SALTS = "_salts"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether the rows are small enough to be sent to every executor."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= settings.limit(rows.sparkSession, settings.BROADCAST_BYTES)
+    """Whether stored rows are small enough to be sent to every executor: first as files, then measured unpacked."""
+    limit, unpacked = settings.limit(rows.sparkSession, settings.BROADCAST_BYTES), F.to_json(F.struct("*"))
+    return scanned_bytes(rows) <= limit and (rows.agg(F.sum(F.octet_length(unpacked))).first()[0] or 0) <= limit
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a table, which should be cheap to read twice.
+    """Left join to a stored table.
 
     The table is broadcast if it fits. Otherwise the rows of each crowded key are salted over all tasks, and each
     task gets its own copy of the table's rows for that key. Rows with a null key are salted too.

@@ -13,7 +13,9 @@ def stored_like(table: Table, rows: DataFrame) -> DataFrame:
     return table.read() if table.exists() else rows.limit(0)
 
 
-def _rewrite(table: Table, changes: DataFrame, rewritten: Callable[[DataFrame], DataFrame], batch: Batch | None) -> None:
+def _rewrite(
+    table: Table, changes: DataFrame, rewritten: Callable[[DataFrame], DataFrame], batch: Batch | None
+) -> None:
     if table.has_taken(batch):
         return
     if table.partition_by is None or not table.exists():

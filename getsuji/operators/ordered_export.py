@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from getsuji import settings
-from getsuji.sources.scratch import checkpoint
+from getsuji.functions.compact import constant
 
 # Spark numbers part files with five digits; with more files, name order would no longer be row order.
 _MOST_FILES = 100_000
@@ -16,27 +15,25 @@ _MOST_FILES = 100_000
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows in ascending order, nulls first, with a leading `position` that counts from 1.
+def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Write the rows to a new folder of Parquet files whose name order is the row order, and read them back.
 
-    Each task sorts and counts one range of the order; only the sizes of the ranges are added up in one place.
+    The order is ascending with nulls first, and a leading `position` counts from 1. Each task sorts, counts and
+    writes one range of the order; only the sizes of the ranges are added up in one place.
     """
     spark = rows.sparkSession
     parts = min(settings.shuffle_partitions(spark), _MOST_FILES)
     # The partition that a row came from breaks ties, so that a mass of equal rows can span several ranges.
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(parts, *order, "_origin")
-    ordered = checkpoint(ranges.drop("_origin").sortWithinPartitions(*order)).withColumns(
-        {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)}
-    )
-    sizes = dict(ordered.groupBy("_part").count().collect())
-    first_positions = accumulate((sizes.get(part, 0) for part in range(parts - 1)), initial=1)
-    starts = spark.createDataFrame(pa.table({"_part": list(range(parts)), "_start": list(first_positions)}))
-    position = (F.col("_start") + F.col("_row")).alias("position")
-    return ordered.join(F.broadcast(starts), "_part").select(position, *rows.columns)
-
-
-def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
-    """Write numbered rows to a new folder of Parquet files whose name order is the row order, and read them back."""
-    numbered = number_rows(rows, order)
-    numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
-    return rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    # Caching fixes the bounds of the ranges for both passes. A lost range is rebuilt within the same bounds.
+    ordered = ranges.drop("_origin").sortWithinPartitions(*order).persist()
+    try:
+        sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+        starts = list(accumulate((sizes.get(part, 0) for part in range(parts - 1)), initial=1))
+        start = F.get(constant(starts, "array<bigint>"), F.spark_partition_id())
+        position = start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+        numbered = ordered.select(position.alias("position"), "*")
+        numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
+    finally:
+        ordered.unpersist()
+    return spark.read.schema(numbered.schema).parquet(folder)

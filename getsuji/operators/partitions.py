@@ -9,9 +9,15 @@ from getsuji import settings
 
 # By default Spark cuts no scan into tasks smaller than this.
 _TASK_BYTES = 4 * 1024 * 1024
+_PACKED_TASK_BYTES = 64 * 1024 * 1024
 _HITS_PER_LARGE_GROUP = 100
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of a scan, which it takes from the sizes of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out over all cores before work that costs much more than reading.
 
@@ -19,8 +25,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     task for every core is returned as it is, so large inputs are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scanned_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if scanned_bytes < cores * _TASK_BYTES else rows
+    return rows.repartition(cores, *keys) if scanned_bytes(rows) < cores * _TASK_BYTES else rows
+
+
+def pack(files: DataFrame, *keys: str) -> DataFrame:
+    """Bring a scan of many tiny files together in as many tasks as its bytes deserve, and at least one per core.
+
+    Spark starts a task for every 32 files however small, and each task would write a tiny file in turn. Files of
+    a few hundred kilobytes or more fill their tasks well enough, and are not shuffled.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, scanned_bytes(files) // _PACKED_TASK_BYTES)
+    return files.repartition(tasks, *keys) if files.rdd.getNumPartitions() > 8 * tasks else files
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

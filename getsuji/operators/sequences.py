@@ -1,8 +1,8 @@
 """Ordered window functions over groups of any size.
 
 A window puts a whole group in one task. Here large groups are first cut into slices along their order. Windows
-then run per slice, and one summary row per slice carries what the next slice needs to know. Where no group is
-large the summaries are empty by construction, and the optimiser leaves a plain window.
+then run per slice, and one summary row per slice carries what the other slices need to know. All other groups get
+a plain window.
 """
 
 from __future__ import annotations
@@ -15,47 +15,56 @@ from pyspark.sql import functions as F
 
 from getsuji import settings
 from getsuji.operators.partitions import large_groups
-from getsuji.sources.scratch import checkpoint
+from getsuji.sources.scratch import materialise
 
 _SLICE = "_slice"
-_UNCUT = -1
 _CARRY = "_carry"
+_SO_FAR = Window.unboundedPreceding, Window.currentRow
+_BEFORE = Window.unboundedPreceding, -1
+_WHOLE = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in groups, each group in order. Keys are never null, and the order has no ties that matter."""
+    """Rows in groups, each group in order. Keys are never null, and the order has no ties that matter.
+
+    The `with_` methods can use the columns that the rows had at the start or at the last `where`.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # The rows of ordinary groups, and of large ones, with the columns added so far.
+    whole: DataFrame
+    sliced: DataFrame | None = None
+    # The rows of the large groups as they were last stored, from which the summaries are taken.
+    stored: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False) -> Sequences:
-        """Arrange rows, which should be cheap to read twice. With `drop_copies`, equal rows count once."""
-
-        def uncut(groups: DataFrame) -> DataFrame:
-            # Shuffling by the keys alone lets the removal of copies and the windows share one exchange.
-            once = groups.repartition(*keys).distinct() if drop_copies else groups
-            return once.withColumn(_SLICE, F.lit(_UNCUT))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool = False) -> Sequences:
+        """Arrange rows, which should be cheap to read again.
 
+        No cut can part equal rows. `has_copies` says that there are some and that they mean nothing, so a large
+        group may drop them; elsewhere they follow each other.
+        """
         large = large_groups(rows, keys)
         if large is None:
-            return cls(uncut(rows), keys, order)
+            return cls(keys, order, rows)
         crowded, others = (rows.join(F.broadcast(large), list(keys), how) for how in ("left_semi", "left_anti"))
         tasks = settings.shuffle_partitions(rows.sparkSession)
-        cut = (crowded.distinct() if drop_copies else crowded).repartitionByRange(tasks, *keys, *order)
+        cut = (crowded.distinct() if has_copies else crowded).repartitionByRange(tasks, *keys, *order)
         # Range bounds differ from one evaluation to the next, so the slices are frozen before anything reads them.
-        return cls(checkpoint(cut.withColumn(_SLICE, F.spark_partition_id())).unionByName(uncut(others)), keys, order)
+        stored = materialise(cut.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, others, stored, stored)
 
     @property
     def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        """All rows with the columns added so far."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> Sequences:
         """The rows that meet the condition; later steps see them as neighbours."""
-        return replace(self, sliced=self.sliced.where(condition))
+        stored = None if self.sliced is None else materialise(self.sliced.where(condition))
+        return replace(self, whole=self.whole.where(condition), sliced=stored, stored=stored)
 
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the value of the row before, null for a group's first. Wrap a value that can be null in a struct."""
@@ -67,9 +76,12 @@ class Sequences:
 
     def with_running_total(self, name: str, amount: Column) -> Sequences:
         """Add the sum of the amounts from the group's first row through this one."""
-        earlier_slices = F.sum(_CARRY).over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        so_far = F.sum(amount).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
-        return self._with_carry(name, F.sum(amount), earlier_slices, so_far + F.coalesce(_CARRY, F.lit(0)))
+        return self._with_column(
+            name,
+            own=lambda rows: F.sum(amount).over(rows.rowsBetween(*_SO_FAR)),
+            carry=lambda slices: F.sum(F.sum(amount)).over(slices.rowsBetween(*_BEFORE)),
+            combine=lambda own, carry: own + F.coalesce(carry, F.lit(0)),
+        )
 
     def with_position(self, name: str) -> Sequences:
         """Add the row's place in its group, counted from 1."""
@@ -77,26 +89,36 @@ class Sequences:
 
     def with_group_size(self, name: str) -> Sequences:
         """Add the number of rows in the row's group."""
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        all_slices = F.sum(_CARRY).over(self._across_slices().rowsBetween(*whole))
-        this_slice = F.count("*").over(self._within_slice().rowsBetween(*whole))
-        return self._with_carry(name, F.count("*"), all_slices, F.coalesce(_CARRY, this_slice))
+        return self._with_column(
+            name,
+            own=lambda rows: F.count("*").over(rows.rowsBetween(*_WHOLE)),
+            carry=lambda slices: F.sum(F.count("*")).over(slices.rowsBetween(*_WHOLE)),
+            combine=lambda own, carry: carry,
+        )
 
     def _with_neighbour(self, name: str, value: Column, shift: Callable, at_edge: Callable) -> Sequences:
-        from_next_door = shift(_CARRY).over(self._across_slices())
-        neighbour = F.coalesce(shift(value).over(self._within_slice()), _CARRY)
-        return self._with_carry(name, at_edge(value, F.struct(*self.order)), from_next_door, neighbour)
-
-    def _with_carry(self, name: str, summary: Column, carry: Column, result: Column) -> Sequences:
-        """Summarise each slice, turn the summaries into each slice's carry, and add the result to every row."""
-        slice_keys = [*self.keys, _SLICE]
-        summaries = self.sliced.where(F.col(_SLICE) != _UNCUT).groupBy(slice_keys).agg(summary.alias(_CARRY))
+        return self._with_column(
+            name,
+            own=lambda rows: shift(value).over(rows),
+            carry=lambda slices: shift(at_edge(value, F.struct(*self.order))).over(slices),
+            combine=F.coalesce,
+        )
+
+    def _with_column(
+        self,
+        name: str,
+        own: Callable[[WindowSpec], Column],
+        carry: Callable[[WindowSpec], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Sequences:
+        """`own` works on the rows of a group or slice, and `carry` on a group's slices, each aggregated to one row."""
+        whole = self.whole.withColumn(name, own(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        if self.sliced is None:
+            return replace(self, whole=whole)
+        slice_keys = [_SLICE, *self.keys]
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         # At most one row per slice and one more per large group: twice the number of shuffle tasks.
-        carries = F.broadcast(summaries.withColumn(_CARRY, carry))
-        return replace(self, sliced=self.sliced.join(carries, slice_keys, "left").withColumn(name, result).drop(_CARRY))
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carries = F.broadcast(self.stored.groupBy(slice_keys).agg(carry(across).alias(_CARRY)))
+        result = combine(own(Window.partitionBy(slice_keys).orderBy(*self.order)), F.col(_CARRY))
+        sliced = self.sliced.join(carries, slice_keys, "left").withColumn(name, result).drop(_CARRY)
+        return replace(self, whole=whole, sliced=sliced)

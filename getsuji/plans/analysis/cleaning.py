@@ -69,7 +69,8 @@ def find_outliers(facts: DataFrame, reach: int = 6, spreads: float = 10, share:
     typical, distance = F.col("typical"), F.abs(F.col("value") - F.col("typical"))
     before, after = (F.collect_list("value").over(months_around(*span)) for span in ((-reach, -1), (1, reach)))
     surrounded = by_series(facts).withColumn("neighbours", F.concat(before, after)).where(F.size("neighbours") >= reach)
-    distant = surrounded.withColumn("typical", array_median(F.col("neighbours"))).where(distance > share * F.abs(typical))
+    compared = surrounded.withColumn("typical", array_median(F.col("neighbours")))
+    distant = compared.where(distance > share * F.abs(typical))
     spread = array_median(F.transform("neighbours", lambda neighbour: F.abs(neighbour - typical)))
     return distant.select(*CELL, "value", typical, spread.alias("spread")).where(distance > spreads * F.col("spread"))
 

@@ -58,7 +58,8 @@ def growth_correlations(facts: DataFrame, fewest_points: int = 24) -> DataFrame:
     compared = by_series(facts.where(F.col("value") > 0)).withColumn("earlier", months_earlier(12))
     rate = F.struct("middle_category", F.log(F.col("value") / F.col("earlier")))
     vectors = compared.dropna(subset="earlier").groupBy("tab_code", "area_code", "month")
-    partial = vectors.agg(F.collect_list(rate).alias("rates")).select("rates").mapInArrow(_partial_sums, _PARTIAL_SCHEMA)
+    rates = vectors.agg(F.collect_list(rate).alias("rates")).select("rates")
+    partial = rates.mapInArrow(_partial_sums, _PARTIAL_SCHEMA)
 
     covariation = F.sum("products") - F.sum("sum_a") * F.sum("sum_b") / F.sum("points")
     correlation = clip(covariation / F.sqrt(_variation("a") * _variation("b")), 1.0)

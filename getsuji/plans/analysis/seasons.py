@@ -8,7 +8,8 @@ from getsuji.plans.facts import CELL, SERIES, by_series, months_around, read_fac
 
 def months_across(facts: DataFrame) -> DataFrame:
     """For facts with `provisional`, one row per series and year with a column per month."""
-    months = (F.max(F.when(F.month("month") == number, F.col("value"))).alias(f"m{number:02d}") for number in range(1, 13))
+    season, value = F.month("month"), F.col("value")
+    months = (F.max(F.when(season == number, value)).alias(f"m{number:02d}") for number in range(1, 13))
     return facts.groupBy(*SERIES, F.year("month").alias("year")).agg(
         *months,
         F.count("*").cast("int").alias("month_count"),

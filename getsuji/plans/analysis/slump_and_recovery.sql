@@ -4,7 +4,8 @@ SELECT tab_code, area_code, middle_category, trough_month, min(ratio) AS lowest_
     date_diff('month', trough_month, recovery_month)::INTEGER AS months_to_recover
 FROM (
     SELECT tab_code, area_code, middle_category, own.month, own.value / base.value AS ratio,
-        first(own.month) OVER (PARTITION BY tab_code, area_code, middle_category ORDER BY ratio, own.month) AS trough_month
+        first(own.month) OVER (PARTITION BY tab_code, area_code, middle_category ORDER BY ratio, own.month)
+            AS trough_month
     FROM facts AS own JOIN facts AS base USING (tab_code, area_code, middle_category)
     WHERE own.year >= 2020 AND base.month = make_date(2019, month(own.month), 1) AND base.value > 0
 )

@@ -1,6 +1,6 @@
 """Reports across series: subtotals, shares, contributions and rankings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from getsuji.functions.industries import report_category
@@ -13,6 +13,11 @@ _CATEGORY_YEAR = ["middle_category", "year"]
 _ALL = "all"
 
 
+def _same_area_and_month() -> WindowSpec:
+    """At most eleven rows of totals: the nine letters, the unclassified codes and the sum of all."""
+    return Window.partitionBy("area_code", "month", "tab_code")
+
+
 def _like_for_like(facts: DataFrame) -> DataFrame:
     """The facts that can be compared with a year before, with that `earlier` value and their `category`."""
     compared = by_series(facts).withColumn("earlier", months_earlier(12)).where(F.col("earlier").isNotNull())
@@ -21,7 +26,8 @@ def _like_for_like(facts: DataFrame) -> DataFrame:
 
 def _yearly_district_sales(facts: DataFrame) -> DataFrame:
     sales = facts.where((F.col("tab_code") == SALES) & (F.col("area_code") != NATION))
-    return sales.groupBy("area_code", "middle_category", F.year("month").alias("year")).agg(F.sum("value").alias("total"))
+    years = sales.groupBy("area_code", "middle_category", F.year("month").alias("year"))
+    return years.agg(F.sum("value").alias("total"))
 
 
 def _over_all_districts(totals: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def subtotals(facts: DataFrame) -> DataFrame:
     counted_under = F.explode(F.array(report_category(F.col("middle_category")), F.lit(_ALL)))
     rows = facts.repartition(*_AREA_MONTH).withColumn("category", counted_under)
     totals = rows.groupBy(*_AREA_MONTH, category).agg(F.count("*").alias("fact_count"), F.sum("value").alias("total"))
-    overall = F.max(F.when(category == _ALL, total)).over(Window.partitionBy(_AREA_MONTH))
+    overall = F.max(F.when(category == _ALL, total)).over(_same_area_and_month())
     return totals.withColumn("share", F.try_divide(total, overall))
 
 
@@ -45,7 +51,7 @@ def contributions(facts: DataFrame) -> DataFrame:
     totals = compared.groupBy(*_AREA_MONTH, "category").agg(
         F.sum("value").alias("current_total"), F.sum("earlier").alias("earlier_total")
     )
-    base = F.sum("earlier_total").over(Window.partitionBy(_AREA_MONTH))
+    base = F.sum("earlier_total").over(_same_area_and_month())
     return totals.withColumn("contribution", ratio(F.col("current_total") - F.col("earlier_total"), base))
 
 

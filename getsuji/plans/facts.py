@@ -23,6 +23,7 @@ CELL = [*SERIES, "month"]
 
 # Spark sorts fast on its first key and slowly on the others, so whatever sorts leads with the most varied one.
 _SERIES_BY_AREA = ["area_code", "middle_category", "tab_code"]
+CELL_BY_AREA = ["area_code", "month", "middle_category", "tab_code"]
 
 
 def clean_months(observations: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def newest(rows: DataFrame, keys: Sequence[str | Column], *columns: str) -> Data
 
 def newest_by_cell(rows: DataFrame, *columns: str) -> DataFrame:
     """Per cell, the given columns of the statement with the highest `row_id`."""
-    return newest(rows, [*_SERIES_BY_AREA, "month"], *columns).select(*CELL, *columns)
+    return newest(rows, CELL_BY_AREA, *columns).select(*CELL, *columns)
 
 
 def newest_where(condition: Column, column: str = "value") -> Column:

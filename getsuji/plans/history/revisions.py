@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from getsuji.functions.periods import japan_midnight
 from getsuji.operators.sequences import Sequences
-from getsuji.plans.facts import CELL, newest_where, oldest_where, statements
+from getsuji.plans.facts import CELL, CELL_BY_AREA, newest_where, oldest_where, statements
 from getsuji.sources.archive import read_table
 from getsuji.sources.scratch import materialise
 from getsuji.sources.warehouse import Warehouse
@@ -18,16 +18,16 @@ YEAR_STARTS = (date(2021, 1, 1), date(2022, 1, 1), date(2023, 1, 1))
 
 
 def _successive_statements(observations: DataFrame, *columns: str) -> Sequences:
-    """Each statement once, in order of arrival, with the value and status of the one `before` it in its cell."""
+    """The statements in order of arrival, each with the one `before` it in its cell, which can be a copy of it."""
     rows = statements(observations).select(*CELL, "row_id", "value", "provisional", *columns)
-    in_order = Sequences.of(rows, CELL, ["row_id"], drop_copies=True)
-    return in_order.with_previous("before", F.struct("value", "provisional"))
+    in_order = Sequences.of(rows, CELL_BY_AREA, ["row_id"], has_copies=True)
+    return in_order.with_previous("before", F.struct("row_id", "value", "provisional"))
 
 
 def figure_versions(observations: DataFrame) -> DataFrame:
     """Every version of every figure and when it was in force. Restating a figure as it stands makes no version."""
-    changes_something = ~F.col("before").eqNullSafe(F.struct("value", "provisional"))
-    starts = _successive_statements(observations, "loaded_at").where(changes_something)
+    same_value, same_status = (F.col("before")[name].eqNullSafe(F.col(name)) for name in ("value", "provisional"))
+    starts = _successive_statements(observations, "loaded_at").where(~same_value | ~same_status)
     versions = starts.with_position("version").with_next("valid_to", F.col("loaded_at")).rows
     return versions.select(
         *CELL, F.col("version").cast("int"), "value", "provisional", F.col("loaded_at").alias("valid_from"), "valid_to"
@@ -45,8 +45,10 @@ def changes_by_load(observations: DataFrame) -> DataFrame:
         "unchanged": F.lit(True),
     }
     first_that_applies = F.coalesce(*(F.when(condition, kind) for kind, condition in conditions.items()))
-    changes = _successive_statements(observations, "load_id").rows.withColumn("kind", first_that_applies)
-    return changes.groupBy("load_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in conditions))
+    is_copy = before["row_id"].eqNullSafe(F.col("row_id"))
+    changes = _successive_statements(observations, "load_id").rows.where(~is_copy)
+    classed = changes.withColumn("kind", first_that_applies)
+    return classed.groupBy("load_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in conditions))
 
 
 def figures_known_on(observations: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -67,7 +69,9 @@ def first_releases(observations: DataFrame) -> DataFrame:
     """Each cell with the values of its first provisional and its first final statement."""
     provisional = F.col("provisional")
     cells = statements(observations).groupBy(CELL)
-    return cells.agg(oldest_where(provisional).alias("provisional_value"), oldest_where(~provisional).alias("final_value"))
+    return cells.agg(
+        oldest_where(provisional).alias("provisional_value"), oldest_where(~provisional).alias("final_value")
+    )
 
 
 def revision_statistics(releases: DataFrame) -> DataFrame:
@@ -90,10 +94,10 @@ def revision_statistics(releases: DataFrame) -> DataFrame:
     )
 
 
-def fact_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_revision_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every version of each monthly figure with its time span, so that any past report can be explained."""
     versions = figure_versions(read_table(spark, data_dir, "observations"))
-    return Warehouse.scratch(spark).table(REVISION_HISTORY).replace(versions).read()
+    return (warehouse or Warehouse.scratch(spark)).table(REVISION_HISTORY).replace(versions).read()
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,12 @@ from getsuji.sources.warehouse import Batch, Table, Warehouse
 CURRENT_CELLS = "current_cells"
 LABELLED_CELLS = "labelled_cells"
 MONTHLY_FACTS = "monthly_facts"
+LAST_REFRESH = datetime(2023, 4, 1, tzinfo=UTC)
 
 _STATEMENT = ["row_id", "value", "unit", "loaded_at", "provisional"]
 _LABELS = ["tab_code", "area_code", "industry", "period_label"]
+# The same with the most varied column first, which is how Spark sorts fastest, and with the partition.
+_LABELS_BY_AREA = ["area_code", "period_label", "industry", "tab_code", "year"]
 _LANDED = "struct<landed_at: timestamp, file_id: bigint, line_no: int, value: double>"
 
 
@@ -61,19 +64,20 @@ def _as_labelled_cells(rows: DataFrame) -> DataFrame:
 
 def store_archived_cells(cells: Table, observations: DataFrame) -> None:
     """Start a table of cells by label, totals and longer periods included, from the figures loaded so far."""
-    archived = newest(_as_labelled_cells(observations), [*_LABELS, "year"], "value")
+    archived = newest(_as_labelled_cells(observations), _LABELS_BY_AREA, "value")
     archived = archived.withColumnRenamed("value", "old_value")
     cells.replace(archived.withColumns({"archived": F.lit(True), "landed": F.lit(None).cast(_LANDED)}))
 
 
 def merge_landed_files(cells: Table, files: DataFrame) -> None:
     """Merge landed files into that table. Cells remember which line they hold, so old files cannot undo new ones."""
-    lines = _as_labelled_cells(good_records(data_lines(files))).groupBy(*_LABELS, "year")
+    lines = _as_labelled_cells(good_records(data_lines(files))).groupBy(_LABELS_BY_AREA)
     last_line = F.max(F.struct("landed_at", "file_id", "line_no", "value")).alias("landed")
     changes = materialise(lines.agg(last_line))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_LABELS, "year").agg(*(F.max(name).alias(name) for name in ("old_value", "archived", "landed")))
+        greatest = (F.max(name).alias(name) for name in ("old_value", "archived", "landed"))
+        return rows.groupBy(_LABELS_BY_AREA).agg(*greatest)
 
     merge(cells, changes.withColumns({"old_value": F.lit(None).cast("double"), "archived": F.lit(False)}), combine)
 
@@ -117,26 +121,27 @@ def refresh_months(facts: Table, observations: DataFrame, since: datetime) -> Da
     return report
 
 
-def upsert_current_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_current_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the archive, batch after batch, into a stored table of the newest statement of every monthly figure."""
-    cells = Warehouse.scratch(spark).table(CURRENT_CELLS, partition_by="month")
+    cells = (warehouse or Warehouse.scratch(spark)).table(CURRENT_CELLS, partition_by="month")
     merge_loads(cells, read_table(spark, data_dir, "observations"))
     return cells.read()
 
 
-def merge_landed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_landed_into_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the landed files into the archived figures, so that a final figure replaces its provisional one."""
-    cells = Warehouse.scratch(spark).table(LABELLED_CELLS, partition_by="year")
+    cells = (warehouse or Warehouse.scratch(spark)).table(LABELLED_CELLS, partition_by="year", gather=False)
     store_archived_cells(cells, read_table(spark, data_dir, "observations"))
     merge_landed_files(cells, read_landed_files(spark, data_dir))
     return landed_changes(cells.read())
 
 
 def refresh_changed_months(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2023, 4, 1, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Store the facts as they were before `since`, then catch up by rewriting only the months that changed."""
+    """Rewrite only the months that changed from `since` on. A missing table is first stored as it was before then."""
     observations = read_table(spark, data_dir, "observations")
-    facts = Warehouse.scratch(spark).table(MONTHLY_FACTS, partition_by="month")
-    facts.replace(current_facts(observations.where(F.col("loaded_at") < since)))
+    facts = (warehouse or Warehouse.scratch(spark)).table(MONTHLY_FACTS, partition_by="month")
+    if not facts.exists():
+        facts.replace(current_facts(observations.where(F.col("loaded_at") < since)))
     return refresh_months(facts, observations, since)

@@ -7,6 +7,9 @@ SELECT file_id, object_name, landed_at, line_no::INTEGER AS line_no, line_text,
     coalesce(len(fields) = 8 AND regexp_full_match(fields[8], '(-?[0-9]+([.][0-9]+)?)?'), false) AS loadable
 FROM (
     SELECT file_id, object_name, landed_at, unnest(lines) AS line_text, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines FROM landed_files)
+    FROM (
+        SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+        FROM landed_files
+    )
 )
 WHERE line_text <> ''

@@ -1,8 +1,11 @@
 """Loading landed CSV files into the raw table. Lines that do not fit are set aside, never dropped in silence."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import once
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
 from getsuji.sources.archive import read_table
@@ -10,6 +13,8 @@ from getsuji.sources.landing import data_lines, newest_versions, read_landing_fo
 from getsuji.sources.scratch import materialise, scratch_path
 from getsuji.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RAW = "raw"
 REJECTED_LINES = "rejected_lines"
 REJECTED_FILES = "rejected_files"
@@ -30,7 +35,9 @@ def replace_raw(warehouse: Warehouse, landing_folder: str) -> DataFrame:
 def append_raw(warehouse: Warehouse, landing_folder: str) -> int:
     """Add every file of the landing folder to the raw table, also if it was added before. Returns the table's size."""
     parsed = records.parse_lines(read_landing_folder(warehouse.spark, landing_folder))
-    return _store(warehouse, parsed, append=True).count()
+    size = _store(warehouse, parsed, append=True).count()
+    log.info("the raw table now has %d rows", size)
+    return size
 
 
 def last_append_by_file(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def _unusable_names(names: Column) -> Column:
 
 def replace_raw_by_header(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Make the files the whole raw table, finding each column by its name in the header, and return it."""
-    described = files.withColumn("names", records.header_names(F.col("csv_text")))
+    described = files.withColumn("names", once(records.header_names(F.col("csv_text"))))
     described = described.withColumn("unusable_names", _unusable_names(F.col("names")))
     is_usable = F.size("unusable_names") == 0
     warehouse.table(REJECTED_FILES).replace(described.where(~is_usable).drop("csv_text"))
@@ -78,26 +85,26 @@ def restore_current_objects(spark: SparkSession, data_dir: str) -> str:
     return restore_landing_folder(current, scratch_path(spark, "landing"))
 
 
-def load_csv_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_replace(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The raw table after a replacing load of the current version of every landed object."""
-    raw = replace_raw(Warehouse.scratch(spark), restore_current_objects(spark, data_dir))
+    raw = replace_raw(warehouse or Warehouse.scratch(spark), restore_current_objects(spark, data_dir))
     return raw.select("object_name", *records.RAW_COLUMNS)
 
 
-def load_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append every version of every landed object to an empty raw table, and show how it grew file by file."""
-    files, warehouse = read_table(spark, data_dir, "landed_files"), Warehouse.scratch(spark)
+    files, warehouse = read_table(spark, data_dir, "landed_files"), warehouse or Warehouse.scratch(spark)
     append_raw(warehouse, restore_landing_folder(files, scratch_path(spark, "landing")))
     return last_append_by_file(warehouse, files)
 
 
-def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_by_header(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load all landed files by their header names, which survives senders who reorder or add columns."""
-    raw = replace_raw_by_header(Warehouse.scratch(spark), records.read_landed_files(spark, data_dir))
+    raw = replace_raw_by_header(warehouse or Warehouse.scratch(spark), records.read_landed_files(spark, data_dir))
     return raw.select("file_id", "line_no", *records.RAW_COLUMNS)
 
 
-def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_csv_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every line of any landed file that a load would refuse, so that its sender can be shown where it is."""
     faulty = records.bad_lines(data_lines(records.read_landed_files(spark, data_dir)))
-    return Warehouse.scratch(spark).table(REJECTED_LINES).replace(faulty).read()
+    return (warehouse or Warehouse.scratch(spark)).table(REJECTED_LINES).replace(faulty).read()

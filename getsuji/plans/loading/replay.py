@@ -26,7 +26,7 @@ def surviving_rows(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     return rows.dropna(subset="feed").select("row_id", "load_id", "feed", *RAW_COLUMNS).distinct()
 
 
-def replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Recover the raw table as each feed's replacing and appending loads have left it."""
     rows = surviving_rows(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "load_log"))
-    return Warehouse.scratch(spark).table(RAW).replace(rows).read()
+    return (warehouse or Warehouse.scratch(spark)).table(RAW).replace(rows).read()

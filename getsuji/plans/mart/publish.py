@@ -45,23 +45,23 @@ def _read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "observations")
 
 
-def stage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the monthly rows of the archive with first-of-month date text in the place of their period labels."""
-    return publish_staged(Warehouse.scratch(spark), _read_raw(spark, data_dir))
+    return publish_staged(warehouse or Warehouse.scratch(spark), _read_raw(spark, data_dir))
 
 
-def categorise_industries(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorise_industries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the monthly rows with code, name and letter, and without the totals and headings that repeat them."""
     rows = transform.categorise(transform.stage(_read_raw(spark, data_dir)))
-    return Warehouse.scratch(spark).table(CATEGORISED).replace(rows).read()
+    return (warehouse or Warehouse.scratch(spark)).table(CATEGORISED).replace(rows).read()
 
 
-def large_category_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_category_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the letters and names of the major categories, as the headings of the monthly rows spell them."""
     rows = transform.category_names(transform.stage(_read_raw(spark, data_dir)))
-    return Warehouse.scratch(spark).table(DIMENSION).replace(rows).read()
+    return (warehouse or Warehouse.scratch(spark)).table(DIMENSION).replace(rows).read()
 
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the four tables from the archive, and return the mart that dashboards read."""
-    return publish_all(Warehouse.scratch(spark), _read_raw(spark, data_dir))
+    return publish_all(warehouse or Warehouse.scratch(spark), _read_raw(spark, data_dir))

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from getsuji.plans.loading.extract import land_datasets, select_cells
 from getsuji.plans.loading.load import RAW, append_raw, replace_raw, restore_current_objects
+from getsuji.plans.loading.records import read_landed_files
 from getsuji.plans.mart import publish
+from getsuji.plans.quality.files import judge_files
 from getsuji.plans.steps import Steps, run_steps
 from getsuji.sources.archive import read_table
+from getsuji.sources.landing import restore_landing_folder
 from getsuji.sources.scratch import scratch_path
 from getsuji.sources.warehouse import Warehouse
 
@@ -65,27 +68,35 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, tables))
 
 
-def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the daily job on the landed objects: load, stage, categorise, name, publish and drop the raw table."""
-    return refresh_step_by_step(Warehouse.scratch(spark), restore_current_objects(spark, data_dir))
+    return refresh_step_by_step(warehouse or Warehouse.scratch(spark), restore_current_objects(spark, data_dir))
 
 
-def script_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the daily job on the last sound version of each object, so that an error page cannot wipe out its rows."""
+    files = read_landed_files(spark, data_dir)
+    sound = files.join(judge_files(files).where("last_sound"), "file_id", "left_semi")
+    folder = restore_landing_folder(sound, scratch_path(spark, "landing"))
+    return refresh_step_by_step(warehouse or Warehouse.scratch(spark), folder)
+
+
+def script_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the four tables from the landed objects as one unit of work, and report what each of them holds."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     refresh_in_one_step(warehouse, restore_current_objects(spark, data_dir))
     return table_summary(warehouse)
 
 
-def source_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_to_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Take national sales all the way from the provider's datasets, through CSV files, to the published mart."""
     cells = select_cells(read_table(spark, data_dir, "source_cells"))
-    return refresh_from_source(Warehouse.scratch(spark), cells, scratch_path(spark, "landing"))
+    return refresh_from_source(warehouse or Warehouse.scratch(spark), cells, scratch_path(spark, "landing"))
 
 
-def extract_append_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_append_stage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the three jobs that can be requested one by one: extract, appending load and staging."""
-    warehouse, folder = Warehouse.scratch(spark), scratch_path(spark, "landing")
+    warehouse, folder = warehouse or Warehouse.scratch(spark), scratch_path(spark, "landing")
     land_datasets(select_cells(read_table(spark, data_dir, "source_cells")), folder)
     append_raw(warehouse, folder)
     return publish.publish_staged(warehouse, warehouse.table(RAW).read())

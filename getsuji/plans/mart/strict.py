@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
 from getsuji.functions.text import after, fold, wholly_matches
+from getsuji.operators.row_counts import count_rows
 from getsuji.plans.facts import CELL, current_facts
 from getsuji.sources.archive import read_table
 from getsuji.sources.warehouse import Warehouse
@@ -18,9 +19,11 @@ _SPACES = " \N{IDEOGRAPHIC SPACE}"
 
 
 def judge_periods(observations: DataFrame) -> DataFrame:
-    """The rows that staging takes, with a `verdict` on their label and, unless quarantined, the month it names."""
+    """The rows that staging takes, each once, with a `verdict` on their label and any month that it names."""
     label, read_as = F.col("period_label"), F.col("read_as")
-    monthly = observations.where(periods.looks_monthly(label)).withColumn("clean", periods.is_clean_month(label))
+    kept = ["period_label", "industry", "area_code", "value"]
+    taken = observations.where(periods.looks_monthly(label)).select("row_id", *kept).distinct()
+    monthly = taken.withColumn("clean", periods.is_clean_month(label))
     folded = monthly.withColumn("folded", F.when(~F.col("clean"), fold(label)))
     repairable = wholly_matches(F.col("folded"), _REPAIRABLE_MONTH)
     read = folded.withColumn("read_as", F.when(F.col("clean"), label).when(repairable, F.col("folded")))
@@ -30,16 +33,13 @@ def judge_periods(observations: DataFrame) -> DataFrame:
         verdict.alias("verdict"),
         periods.named_month(read_as).alias("month"),
         periods.is_provisional(read_as).alias("provisional"),
-        "period_label",
-        "industry",
-        "area_code",
-        "value",
+        *kept,
     )
 
 
 def stage_strictly(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     """Replace the table of rows with a real month and the table of quarantined rows, and return both together."""
-    judged, tables = judge_periods(observations).distinct(), [QUARANTINED_PERIODS, STRICTLY_STAGED]
+    judged, tables = judge_periods(observations), [QUARANTINED_PERIODS, STRICTLY_STAGED]
     target = F.when(F.col("month").isNull(), QUARANTINED_PERIODS).otherwise(STRICTLY_STAGED)
     warehouse.distribute(judged, target, dict.fromkeys(tables, judged.columns))
     return warehouse.table(STRICTLY_STAGED).read().unionByName(warehouse.table(QUARANTINED_PERIODS).read())
@@ -49,10 +49,10 @@ def usual_category_names(observations: DataFrame) -> DataFrame:
     """The one name under which each letter is published most often, spaces aside. At most nine rows."""
     industry = F.col("industry")
     headings = observations.where(industries.heading_letter(industry).isNotNull())
-    spellings = headings.groupBy("industry").agg(F.count_distinct("row_id").alias("rows"))
+    spellings = count_rows(headings, "industry")
     letter = industries.heading_letter(industry).alias("large_category")
     names = spellings.groupBy(letter, F.translate(after(industry, 1), _SPACES, "").alias("name"))
-    candidates = names.agg(F.sum("rows").alias("rows")).where(F.col("name") != "")
+    candidates = names.agg(F.sum("distinct_rows").alias("rows")).where(F.col("name") != "")
     most_used = F.min_by("name", F.struct(-F.col("rows"), "name"))
     return candidates.groupBy("large_category").agg(most_used.alias("large_category_name"))
 
@@ -66,12 +66,12 @@ def summable_mart(observations: DataFrame) -> DataFrame:
     return named.select(*CELL, "item", "area", "large_category", "large_category_name", name, "value", "unit")
 
 
-def stage_monthly_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_monthly_strict(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage each monthly row once with a real date, repairing sloppy labels and quarantining hopeless ones."""
-    return stage_strictly(Warehouse.scratch(spark), read_table(spark, data_dir, "observations"))
+    return stage_strictly(warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "observations"))
 
 
-def current_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish a mart of the current figures in which every figure occurs exactly once."""
     rows = summable_mart(read_table(spark, data_dir, "observations"))
-    return Warehouse.scratch(spark).table(CURRENT_MART).replace(rows).read()
+    return (warehouse or Warehouse.scratch(spark)).table(CURRENT_MART).replace(rows).read()

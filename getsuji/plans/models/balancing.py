@@ -69,11 +69,12 @@ def balance_sales(observations: DataFrame) -> DataFrame:
     so the yearly figures are trusted and the service totals give only the shape of the year.
     """
     months, is_total = F.col("months"), F.col("middle_category").isNull()
+    needed = F.when(is_total, months).otherwise(F.array_append(months, F.col("yearly")))
     reported = _years_of_sales(observations).where(F.array_max(months).isNotNull())
     tables = reported.groupBy("area_code", "year").agg(
         F.sort_array(F.collect_list(F.when(~is_total, F.struct("middle_category", months, "yearly")))).alias("series"),
         F.max(F.when(is_total, months)).alias("service_totals"),
-        F.bool_and(_all_positive(F.when(is_total, months).otherwise(F.array_append(months, F.col("yearly"))))).alias("ok"),
+        F.bool_and(_all_positive(needed)).alias("ok"),
     )
     complete = tables.where(F.col("ok") & F.col("service_totals").isNotNull() & (F.size("series") > 0))
     factors = F.arrow_udf(_monthly_factors, "array<double>")("series", "service_totals")

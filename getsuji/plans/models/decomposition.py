@@ -3,12 +3,12 @@
 The logarithm of a series is a drifting random walk plus noise (an ARIMA(0,1,1) process), a fixed effect for each
 calendar month, and whichever calendar effects and shocks prove significant. Shocks are found by adding and then
 deleting regressors, after Chen and Liu, "Joint Estimation of Model Parameters and Outlier Effects in Time Series"
-(1993). Spark brings each series, of at most 2,400 months, to one task and shares the series out over all of them.
+(1993). Spark packs each series, of at most 2,400 months, into one row and shares the rows out over all tasks.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji import settings
@@ -25,80 +25,94 @@ _CALENDAR_T, _SHOCK_T = 2.5, 4.0
 _ROUGHNESS = np.array([0.01, 0.2, 4.0])
 # No series is taken to be more exact than this, or rounding would pass for shocks.
 _LEAST_NOISE = 1e-3
-_PARTS = {"log_trend": "double", "log_season": "double", "log_calendar": "double", "log_shock": "double", "shock": "string"}
+_PARTS = ["log_trend", "log_season", "log_calendar", "log_shock", "shock_no"]
 
 
 def _calendar_regressors() -> np.ndarray:
-    """Per month: weekdays against weekend days, holidays on weekdays, and length, each less its calendar month's mean."""
+    """Per month: weekdays against weekend days, holidays on weekdays, and length, less their calendar month's mean."""
     days, weekdays, holidays = np.array([day_counts(year) for year in range(FIRST_MONTH.year, LAST_MONTH.year + 1)]).T
     regressors = np.array([weekdays - 2.5 * (days - weekdays), holidays, days]).T
     return (regressors - regressors.mean(axis=0)).reshape(-1, 3)
 
 
-def _likeliest(whiteners: np.ndarray, design: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """Of the matrices that make the errors independent, the one with the highest restricted likelihood."""
-    triangles = np.linalg.qr(whiteners @ np.column_stack([design, logs]), mode="r")
-    sizes = np.log(np.abs(triangles.diagonal(0, 1, 2)) + 1e-12)
-    misfit = sizes[:, :-1].sum(axis=1) + (len(logs) - design.shape[1]) * sizes[:, -1]
-    return whiteners[np.argmin(misfit - np.log(whiteners.diagonal(0, 1, 2)).sum(axis=1))]
-
-
-def _estimate(times: np.ndarray, design: np.ndarray, needed_t: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The coefficients, zero for regressors that miss their t-value, and the noise in each observation."""
-    walk = np.minimum.outer(times, times)
-    whiteners = np.linalg.inv(np.linalg.cholesky(np.eye(len(times)) + _ROUGHNESS[:, None, None] * walk))
-    chosen, hurdle = needed_t == 0, np.maximum(needed_t, 1e-9)
-    while 3 * chosen.sum() < 2 * len(logs):
-        whitener = _likeliest(whiteners, design[:, chosen], logs)
-        white = whitener @ np.column_stack([design, logs])
-        basis = np.linalg.qr(white[:, :-1][:, chosen]).Q
-        left = white - basis @ (basis.T @ white)
-        scale = max(1.4826 * np.median(np.abs(left[:, -1])), _LEAST_NOISE)
-        merit = np.abs(left[:, -1] @ left[:, :-1]) / (np.linalg.norm(left[:, :-1], axis=0) + 1e-6) / scale / hurdle
-        merit[chosen] = 0
-        if merit.max() < 1:
-            break
-        chosen[np.argmax(merit.round(6))] = True
-    while True:
-        inverse = np.linalg.pinv(white[:, :-1][:, chosen])
-        coefficients, merit = np.zeros(len(chosen)), np.full(len(chosen), np.inf)
-        coefficients[chosen] = inverse @ white[:, -1]
-        errors = white[:, -1] - white[:, :-1] @ coefficients
-        scale = max(np.linalg.norm(errors) / np.sqrt(len(logs) - chosen.sum()), _LEAST_NOISE)
-        merit[chosen] = np.abs(coefficients[chosen]) / np.linalg.norm(inverse, axis=1) / scale / hurdle[chosen]
-        merit[needed_t == 0] = np.inf
-        if merit.min() >= 1:
-            return coefficients, whitener.T @ errors
-        chosen[np.argmin(merit)] = False
-
-
-def _decompose(calendar: np.ndarray, series: pa.Table) -> pa.Table:
-    """One series with the logarithms of its parts. Months that are not positive get parts but have no say in them."""
-    series = series.sort_by("month_index")
-    months, amounts = series["month_index"].to_numpy(), series["value"].to_numpy() * series["unit_size"].to_numpy()
-    used, times = amounts > 0, months - months[0]
-    if used.sum() < FEWEST_MONTHS or len(set(months[used] % 12)) < 12:
-        return _with_parts(series, [pa.nulls(len(months), kind) for kind in _PARTS.values()])
-    age = times[:, None] - times
-    shocks = [np.where(age >= 0, fading ** np.abs(age), 0) * used for fading in SHOCKS.values()]
-    blocks = [np.eye(12)[months % 12], times[:, None] / 12, calendar[months - 12 * FIRST_MONTH.year], *shocks]
-    widths = [block.shape[1] for block in blocks]
-    needed_t = np.repeat([0, 0, _CALENDAR_T, _SHOCK_T, _SHOCK_T, _SHOCK_T], widths)
-    logs = np.log(amounts[used])
-    coefficients, noise = _estimate(times[used], np.hstack(blocks)[used], needed_t, logs)
+def _add_regressors(white: np.ndarray, penalties: np.ndarray, needed_t: np.ndarray) -> tuple[list[int], int]:
+    """Choose the most significant regressor as long as there is one, and with it the likeliest roughness.
 
-    sizes = np.split(coefficients, np.cumsum(widths)[:-1])
-    season, drift, by_calendar, outliers, passing, shifts = (block @ size for block, size in zip(blocks, sizes, strict=True))
-    season -= sizes[0].mean()
-    walk = logs - noise - (season + drift + by_calendar + outliers + passing + shifts)[used]
-    trend = np.interp(times, times[used], walk) + drift + shifts
-    starting = np.abs(sizes[3:])
-    kinds = pa.array(np.array(list(SHOCKS))[starting.argmax(axis=0)], pa.string(), mask=~starting.any(axis=0))
-    return _with_parts(series, [trend, season, by_calendar, outliers + passing, kinds])
+    For each roughness, `white` has the regressors and, last, the series, transformed to have independent errors.
+    """
+    chosen, freedom = [], white.shape[1]
+    while True:
+        squares = np.einsum("rij,rij->rj", white, white) + 1e-12
+        best = np.argmin(penalties + (freedom - len(chosen)) * np.log(squares[:, -1]))
+        strengths = np.abs(white[best, :, -1] @ white[best, :, :-1]) / np.sqrt(squares[best, :-1])
+        # Most regressors stand for nothing, so their median strength measures the noise whatever shocks there are.
+        merits = strengths / max(1.4826 * np.median(strengths), _LEAST_NOISE) / needed_t
+        pick = np.argmax(merits.round(6))
+        if merits[pick] < 1 or 2 * len(chosen) >= freedom:
+            return chosen, best
+        chosen.append(pick)
+        direction = white[:, :, [pick]] / np.sqrt(squares[:, pick, None, None])
+        white, penalties = white - direction * (direction.mT @ white), penalties + np.log(squares[:, pick])
+
+
+def _drop_regressors(white: np.ndarray, chosen: list[int], needed_t: np.ndarray) -> np.ndarray:
+    """The coefficients of all regressors, after giving up the chosen ones that fail when estimated together."""
+    coefficients = np.zeros(len(needed_t))
+    while chosen:
+        inverse = np.linalg.pinv(white[:, chosen])
+        sizes = inverse @ white[:, -1]
+        noise = np.linalg.norm(white[:, -1] - white[:, chosen] @ sizes) / np.sqrt(len(white) - len(chosen))
+        merits = np.abs(sizes) / np.linalg.norm(inverse, axis=1) / max(noise, _LEAST_NOISE) / needed_t[chosen]
+        if merits.min() >= 1:
+            coefficients[chosen] = sizes
+            break
+        chosen = np.delete(chosen, merits.argmin()).tolist()
+    return coefficients
 
 
-def _with_parts(series: pa.Table, parts: list) -> pa.Table:
-    return pa.table([*series.columns, *parts], names=[*series.column_names, *_PARTS])
+def _decompose(months: np.ndarray, amounts: np.ndarray, calendar: np.ndarray) -> np.ndarray:
+    """The parts of each month of one series. Months that are not positive get parts but have no say in them."""
+    used, times = amounts > 0, months - months[0]
+    if used.sum() < FEWEST_MONTHS or len(set(months[used] % 12)) < 12:
+        return np.full((len(_PARTS), len(months)), np.nan)
+    logs, age, walk = np.log(amounts[used]), times[:, None] - times[used], np.minimum.outer(times, times[used])
+    regular = np.column_stack([np.eye(12)[months % 12], times])
+    shocks = [(age >= 0) * (fading ** np.arange(times[-1] + 1))[age] for fading in SHOCKS.values()]
+    optional = np.hstack([calendar[months - 12 * FIRST_MONTH.year], *shocks])
+    kind = np.repeat([-1, *range(len(SHOCKS))], [calendar.shape[1], *[len(logs)] * len(SHOCKS)])
+
+    # Along these axes seasons and drift vanish, and the errors are independent whatever the roughness.
+    contrasts = np.linalg.qr(regular[used], mode="complete").Q[:, regular.shape[1] :]
+    walk_variances, rotation = np.linalg.eigh(contrasts.T @ walk[used] @ contrasts)
+    axes, variances = contrasts @ rotation, 1 + np.outer(_ROUGHNESS, walk_variances)
+    white = axes.T @ np.column_stack([optional[used], logs]) / np.sqrt(variances)[:, :, None]
+    needed_t = np.where(kind < 0, _CALENDAR_T, _SHOCK_T)
+    chosen, best = _add_regressors(white, np.log(variances).sum(axis=1), needed_t)
+    sizes = _drop_regressors(white[best], chosen, needed_t)
+
+    by_calendar, outliers, passing, shifts = (optional @ (sizes * (kind == each)) for each in range(-1, len(SHOCKS)))
+    cleaned = logs - optional[used] @ sizes
+    noise = axes @ (axes.T @ cleaned / variances[best])
+    wandering = _ROUGHNESS[best] * walk @ noise
+    *levels, drift = np.linalg.lstsq(regular[used], cleaned - noise - wandering[used])[0]
+    trend = np.mean(levels) + drift * times + wandering + shifts
+    starting, shock_no = np.abs(sizes[kind >= 0]).reshape(len(SHOCKS), -1), np.full(len(months), np.nan)
+    shock_no[used] = np.where(starting.any(axis=0), starting.argmax(axis=0), np.nan)
+    return np.array([trend, (levels - np.mean(levels))[months % 12], by_calendar, outliers + passing, shock_no])
+
+
+def _parts_of(months: Column, amounts: Column) -> Column:
+    """For a series as two arrays, the array of each month's parts."""
+    calendar = _calendar_regressors()
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{part}: double' for part in _PARTS)}>>")
+    def decompose(months: pa.Array, amounts: pa.Array) -> pa.Array:
+        series = zip(months.to_numpy(zero_copy_only=False), amounts.to_numpy(zero_copy_only=False), strict=True)
+        parts = np.hstack([_decompose(*each, calendar) for each in series])
+        rows = pa.StructArray.from_arrays([pa.array(part, from_pandas=True) for part in parts], _PARTS)
+        return pa.ListArray.from_arrays(np.cumsum([0, *months.value_lengths().to_numpy()]), rows)
+
+    return decompose(months, amounts)
 
 
 def adjust_by_model(facts: DataFrame) -> DataFrame:
@@ -109,12 +123,13 @@ def adjust_by_model(facts: DataFrame) -> DataFrame:
     without every calendar month, is not `modelled` and is passed through as it is.
     """
     # Fitting costs much for few bytes, so Spark must not merge these partitions by their size.
-    series = with_unit_size(by_series(facts, settings.shuffle_partitions(facts.sparkSession)))
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*series.dtypes, *_PARTS.items()])
-    regressors = _calendar_regressors()
-    fitted = series.groupBy(SERIES).applyInArrow(lambda rows: _decompose(regressors, rows), schema)
+    sized = with_unit_size(by_series(facts, settings.shuffle_partitions(facts.sparkSession)))
+    fact = F.struct("month_index", "month", "value", "unit_size", (F.col("value") * F.col("unit_size")).alias("amount"))
+    series = sized.groupBy(SERIES).agg(F.sort_array(F.collect_list(fact)).alias("fact"))
+    fitted = series.withColumn("parts", _parts_of(F.col("fact.month_index"), F.col("fact.amount")))
+    months = fitted.select(*SERIES, F.inline(F.arrays_zip("fact", "parts"))).select(*SERIES, "fact.*", "parts.*")
     season, calendar, shock = (F.coalesce(F.exp(f"log_{part}"), F.lit(1.0)) for part in ("season", "calendar", "shock"))
-    return fitted.select(
+    return months.select(
         *CELL,
         "value",
         F.col("log_trend").isNotNull().alias("modelled"),
@@ -122,7 +137,7 @@ def adjust_by_model(facts: DataFrame) -> DataFrame:
         season.alias("seasonal_factor"),
         calendar.alias("calendar_factor"),
         shock.alias("shock_factor"),
-        "shock",
+        F.get(F.lit(list(SHOCKS)), F.col("shock_no").cast("int")).alias("shock"),
         (F.col("value") / season / calendar).alias("adjusted"),
     )
 

@@ -92,7 +92,9 @@ def _is_rebasing() -> Column:
     at_once = F.coalesce(lasts(F.col("first_coming")), F.lit(True))
     beside = (shift(jump, default=0.0).over(along_series()) for shift in (F.lag, F.lead))
     is_spike = F.least(*(F.try_divide(jump + other, jump) for other in beside), F.lit(1.0)) < _LASTING_SHARE
-    return is_large & ~is_spike & (F.size(coming) >= 3) & at_once & lasts(F.slice(coming, -3, 3))
+    # Figures are rounded to whole units, which alone makes a very small series jump.
+    is_rounding = F.abs(F.col("amount") * F.expm1(-jump)) <= 2 * F.col("unit_size")
+    return is_large & ~is_spike & ~is_rounding & (F.size(coming) >= 3) & at_once & lasts(F.slice(coming, -3, 3))
 
 
 def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
     kind = F.when(F.col("regrouped"), "merger").when(_is_rebasing(), "rebasing").when(F.col("new_unit"), "unit")
     jump, digits = F.col("jump"), F.col("jump") / math.log(10)
     exact = F.when(F.abs(digits - F.round(digits)) < _POWER_OF_TEN_SLACK, F.round(digits) * math.log(10))
-    size = F.when(F.col("break_kind") == "merger", jump).when(F.col("break_kind") == "rebasing", F.coalesce(exact, jump))
+    size = F.when(F.col("regrouped"), jump).when(F.col("break_kind") == "rebasing", F.coalesce(exact, jump))
     later_months = whole_series().orderBy(F.desc("month_index")).rowsBetween(Window.unboundedPreceding, -1)
     later_breaks = F.coalesce(F.sum(size).over(later_months), F.lit(0.0))
     linked = measured.withColumn("break_kind", kind).select(

@@ -24,7 +24,9 @@ _PRIOR_PAIRS = 5
 
 def _effect(explained: Column) -> Column:
     """Aggregate: the shrunk mean of what is left of the revisions after the part that is explained already."""
-    return F.sum(F.col("revisions") - F.col("pairs") * explained) / (F.sum("pairs") + _PRIOR_PAIRS)
+    left = F.sum(F.col("revisions") - F.col("pairs") * explained)
+    # Further digits would only record the order in which the tasks happened to finish.
+    return F.round(left / (F.sum("pairs") + _PRIOR_PAIRS), 6)
 
 
 def learn_effects(releases: DataFrame) -> tuple[DataFrame, DataFrame]:

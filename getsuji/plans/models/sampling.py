@@ -18,7 +18,7 @@ _STRATUM = ["middle_category", "size_class"]
 
 
 def draw_sample(facts: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Every series of persons at work with its stratum, whether it was drawn, and how many series a drawn one stands for.
+    """Every series of persons at work with its stratum, whether it was drawn, and how many a drawn one stands for.
 
     The series of a stratum are ranked by a hash of their key and the first are taken. That gives each the same
     chance, the exact number wanted, and the same sample for the same seed.

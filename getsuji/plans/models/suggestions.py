@@ -52,8 +52,9 @@ def suggest(texts: DataFrame, votes: DataFrame) -> DataFrame:
 
     The confidence is the winner's share of the votes, beside one full vote for "none of these".
     """
+    distinct = texts.select("industry").dropna().distinct()
     # Runs travel under a number, because a copy of its text with every run would be quadratic in a long note.
-    numbered = materialise(texts.select("industry").dropna().distinct().withColumn("id", F.monotonically_increasing_id()))
+    numbered = materialise(distinct.withColumn("id", F.monotonically_increasing_id()))
     cast = look_up(_by_run(numbered).select("id", "run"), votes, ["run"]).dropna(subset="weight")
     tallies = cast.groupBy("id", "middle_category").agg(F.sum("weight").alias("weight"))
     confidence = F.max("weight") / (F.sum("weight") + _FULL_VOTE)

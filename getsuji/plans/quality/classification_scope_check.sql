@@ -11,5 +11,6 @@ FROM width_forms, (
     FROM observations
     WHERE regexp_matches(industry, '^[0-9]')
     GROUP BY industry
-) LEFT JOIN industry_classes ON starts_with(regexp_replace(regexp_extract(industry, '^[0-9]+'), '^4$', '46'), class_code)
+) LEFT JOIN industry_classes
+    ON starts_with(regexp_replace(regexp_extract(industry, '^[0-9]+'), '^4$', '46'), class_code)
 QUALIFY row_number() OVER (PARTITION BY industry ORDER BY length(class_code) DESC) = 1

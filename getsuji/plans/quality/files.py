@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import once
 from getsuji.functions.text import wholly_matches
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
@@ -44,7 +45,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each column of each file, the narrowest type that holds all of its values."""
-    headed = files.select("file_id", "csv_text", records.header_names(F.col("csv_text")).alias("names"))
+    headed = files.select("file_id", "csv_text", once(records.header_names(F.col("csv_text"))).alias("names"))
     columns = headed.select("file_id", F.posexplode("names").alias("place", "column_name"))
 
     lines = data_lines(headed.select("file_id", "csv_text", F.array_size("names").alias("width")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
 from getsuji.functions.text import NUMERAL, after, fold, wholly_matches
+from getsuji.operators.row_counts import count_rows
 from getsuji.sources.archive import read_table
 from getsuji.sources.scratch import materialise
 
@@ -51,7 +52,7 @@ def period_calendar(observations: DataFrame) -> DataFrame:
 def fold_spellings(observations: DataFrame) -> DataFrame:
     """Each folded industry label with its most common spelling and the rows and areas that use any spelling of it."""
     labelled = observations.where(F.col("industry").isNotNull())
-    uses = labelled.groupBy("industry", "area_code").agg(F.count_distinct("row_id").alias("rows"))
+    uses = count_rows(labelled, "industry", "area_code").withColumnRenamed("distinct_rows", "rows")
     folded = uses.withColumn("normal_label", fold(F.col("industry")))
     by_spelling, by_area = ["normal_label", "industry"], ["normal_label", "area_code"]
     margins = folded.groupingSets([by_spelling, by_area], *by_spelling, "area_code").agg(F.sum("rows").alias("rows"))
@@ -112,10 +113,10 @@ def measure_fanout(observations: DataFrame) -> DataFrame:
 def match_classes(observations: DataFrame, industry_classes: DataFrame) -> DataFrame:
     """Each coded label with the most detailed class that its digits name, and whether scope and name agree."""
     industry, digits, best = F.col("industry"), F.col("digits"), F.col("best")
-    labels = observations.where(industries.has_code(industry)).groupBy(industry)
+    labels = count_rows(observations.where(industries.has_code(industry)), "industry")
     run = F.regexp_extract(industry, "^[0-9]+", 0)
     repaired = F.when(run == industries.AIR_TRANSPORT_AS_READ, industries.AIR_TRANSPORT).otherwise(run)
-    counted = labels.agg(F.count_distinct("row_id").alias("row_count"), repaired.alias("digits"))
+    counted = labels.select(industry, F.col("distinct_rows").alias("row_count"), repaired.alias("digits"))
 
     lengths = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.length(digits))))
     candidates = lengths.join(industry_classes, F.left(digits, F.col("length")) == F.col("class_code"), "left")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
+from getsuji.operators.joins import look_up
+from getsuji.operators.row_counts import count_rows
 from getsuji.plans.facts import clean_months
 from getsuji.sources.archive import read_table
 from getsuji.sources.scratch import materialise
@@ -12,9 +14,7 @@ from getsuji.sources.scratch import materialise
 def compare_row_counts(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     """Each load that was logged or stored, with its announced and actual sizes and the first thing amiss."""
     stored, distinct, announced = F.col("stored_rows"), F.col("distinct_rows"), F.col("announced_rows")
-    counts = observations.groupBy("load_id").agg(
-        F.count("*").alias("stored_rows"), F.count_distinct("row_id").alias("distinct_rows")
-    )
+    counts = count_rows(observations, "load_id")
     loads = load_log.join(counts, "load_id", "full").fillna(0, ["stored_rows", "distinct_rows"])
     status = (
         F.when(F.col("feed").isNull(), "not_logged")
@@ -45,10 +45,18 @@ def trace_rows(observations: DataFrame) -> DataFrame:
 
 
 def find_repeated_cells(observations: DataFrame) -> DataFrame:
-    """The figures that a single load states on several lines, and whether those lines disagree."""
-    labelled = observations.dropna(subset=["industry", "period_label"])
+    """The figures that a single load states on several lines, and whether those lines disagree.
+
+    They are rare, so a first pass shuffles only hashes of the labels to find the suspects. Two figures with the
+    same hash are told apart in the second.
+    """
+    figure = ["load_id", "tab_code", "area_code", "industry", "period_label"]
+    labelled = observations.dropna(subset=["industry", "period_label"]).withColumn("hash", F.xxhash64(*figure))
+    hashes = labelled.groupBy("hash").agg((F.min("row_id") < F.max("row_id")).alias("suspect"))
+    rows = labelled.select(*figure, "hash", "row_id", "value")
+    suspects = look_up(rows, materialise(hashes.where("suspect")), ["hash"]).where("suspect")
     lowest, highest, withheld = F.min("value"), F.max("value"), F.bool_or(F.col("value").isNull())
-    cells = labelled.groupBy("load_id", "tab_code", "area_code", "industry", "period_label").agg(
+    cells = suspects.groupBy(figure).agg(
         F.count_distinct("row_id").alias("statements"),
         (lowest.isNotNull() & (withheld | (lowest != highest))).alias("conflicting"),
         lowest.alias("lowest_value"),

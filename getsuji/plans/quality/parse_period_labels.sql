@@ -1,6 +1,7 @@
 -- uses: width_forms
 SELECT period_label, kind, ends_with(folded, 'p') AS provisional,
-    make_date(y, CASE kind WHEN 'unknown' THEN NULL WHEN 'year' THEN 1 WHEN 'fiscal_year' THEN 4 ELSE m END, 1) AS first_day,
+    make_date(y, CASE kind WHEN 'unknown' THEN NULL WHEN 'year' THEN 1 WHEN 'fiscal_year' THEN 4 ELSE m END, 1)
+        AS first_day,
     (first_day + to_months(CASE kind WHEN 'month' THEN 1 WHEN 'quarter' THEN 3 ELSE 12 END))::DATE - 1 AS last_day,
     regexp_matches(period_label, '年..?月') AS taken_as_monthly, row_count
 FROM (

@@ -1,6 +1,7 @@
 -- uses: width_forms
 SELECT dataset_id, tab_code,
-    CASE WHEN folded = '' THEN '(blank)' WHEN regexp_matches(folded, '[0-9]') THEN '(number)' ELSE lower(folded) END AS mark,
+    CASE WHEN folded = '' THEN '(blank)' WHEN regexp_matches(folded, '[0-9]') THEN '(number)'
+        ELSE lower(folded) END AS mark,
     count(*) AS cell_count, count(annotation) AS annotated_count, count(*) / max(size) AS share
 FROM (
     SELECT *, count(*) OVER (PARTITION BY dataset_id, tab_code) AS size,

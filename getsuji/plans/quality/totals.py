@@ -49,7 +49,8 @@ def check_major_totals(observations: DataFrame) -> DataFrame:
 def check_grand_totals(observations: DataFrame) -> DataFrame:
     """Per area and month, whether the letters make the service total, and that and the residual the grand total."""
     industry, heading = F.col("industry"), F.col("heading")
-    heading_of = F.when(industry.isin(industries.NAMED_HEADINGS), industry).otherwise(industries.heading_letter(industry))
+    is_named = industry.isin(industries.NAMED_HEADINGS)
+    heading_of = F.when(is_named, industry).otherwise(industries.heading_letter(industry))
     uncoded = observations.where(~industries.has_code(industry))
     headings = clean_months(uncoded).withColumn("heading", heading_of).where(heading.isNotNull())
     figures = headings.groupBy("tab_code", "area_code", "month").agg(
@@ -78,7 +79,8 @@ def check_period_totals(observations: DataFrame) -> DataFrame:
     year = F.format_string("%d年", F.year(month))
     quarter = F.concat(year, F.element_at(F.lit(_QUARTERS), F.quarter(month)))
     covering = F.array(quarter, year, F.format_string("%d年度", periods.fiscal_year(month)))
-    placed = figures.withColumn("period_label", F.explode(F.when(month.isNull(), F.array("own_label")).otherwise(covering)))
+    counts_for = F.when(month.isNull(), F.array("own_label")).otherwise(covering)
+    placed = figures.withColumn("period_label", F.explode(counts_for))
 
     monthly, months = F.when(month.isNotNull(), value), F.count(month)
     published = F.max(F.when(month.isNull(), value))
@@ -90,7 +92,10 @@ def check_period_totals(observations: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     checked = placed.groupBy(*SERIES, label).agg(
-        published.alias("published"), months.alias("month_count"), from_months.alias("from_months"), status.alias("status")
+        published.alias("published"),
+        months.alias("month_count"),
+        from_months.alias("from_months"),
+        status.alias("status"),
     )
     return checked.where(F.col("published").isNotNull())
 

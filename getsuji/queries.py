@@ -15,7 +15,7 @@ from getsuji.plans.models import (
     sketches,
     suggestions,
 )
-from getsuji.plans.quality import files, labels, loads, spellings, totals
+from getsuji.plans.quality import files, labels, loads, overcount, spellings, totals
 from getsuji.streaming import figures, ingest, mart, monitors
 
 _ALL = [
@@ -33,6 +33,7 @@ _ALL = [
     publish.large_category_dimension,
     publish.build_mart,
     refresh.daily_mart_refresh,
+    refresh.sound_mart_refresh,
     refresh.script_mart_refresh,
     refresh.source_to_mart,
     refresh.extract_append_stage,
@@ -51,6 +52,7 @@ _ALL = [
     loads.row_flow_by_load,
     loads.repeated_cells_in_load,
     loads.publication_lag,
+    overcount.mart_overcount,
     spellings.group_label_spellings,
     totals.reconcile_major_totals,
     totals.reconcile_grand_totals,

@@ -7,7 +7,7 @@ BROADCAST_BYTES = "spark.getsuji.broadcastBytes"
 WHOLE_FILE_BYTES = "spark.getsuji.wholeFileBytes"
 
 _DEFAULTS = {
-    LARGE_GROUP_ROWS: 50_000,
+    LARGE_GROUP_ROWS: 500_000,
     BROADCAST_BYTES: 32 * 1024 * 1024,
     WHOLE_FILE_BYTES: 32 * 1024 * 1024,
 }

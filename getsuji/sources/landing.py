@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from getsuji import settings
 from getsuji.functions.csv_lines import lines_of
 from getsuji.operators.joins import look_up
-from getsuji.operators.partitions import spread
+from getsuji.operators.partitions import pack, spread
 from getsuji.sources.filesystem import Location
 from getsuji.sources.scratch import materialise
 
@@ -47,13 +47,14 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files in a landing folder and its subfolders.
 
     A small file is read in one piece, which numbers its lines at no cost. Large and compressed files are read
-    line by line, a plain one by as many tasks as it has blocks.
+    line by line, a plain one by as many tasks as it has blocks; only there does a CR at the very end of a file
+    count as a line end.
     """
     root, describe = _layout(Location(spark, folder))
     files = spark.read.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
     is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = data_lines(describe(_as_texts(files.where(~by_line))))
+    lines = data_lines(describe(pack(_as_texts(files.where(~by_line)), "uri")))
     if files.where(by_line).isEmpty():
         return lines
     blocks = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).where(by_line)

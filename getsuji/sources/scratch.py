@@ -11,12 +11,12 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def _shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="getsuji-"))
-    return configured or context.getCheckpointDir()
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="getsuji-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -24,12 +24,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and freeze them with their partitions and order."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table.
 

@@ -44,11 +44,16 @@ class _Manifest:
 
 
 class Table:
-    """One table, optionally split by a column with few values, such as the month."""
+    """One table, optionally split by a column with a bounded number of values, such as the month.
 
-    def __init__(self, warehouse: Location, name: str, partition_by: str | None = None):
+    With `gather`, rows are shuffled by partition before they are written. That is worth it where there are so many
+    partitions that a file from each task for each of them would be tiny.
+    """
+
+    def __init__(self, warehouse: Location, name: str, partition_by: str | None = None, gather: bool = True):
         self.name = name
         self.partition_by = partition_by
+        self._gather = gather
         self._data = warehouse / _DATA
         self._manifests = warehouse / _TABLES / name
         self._last_seen: _Manifest | None = None
@@ -116,8 +121,9 @@ class Table:
             rows.write.parquet(folder.path)
             written = [folder]
         else:
+            placed = rows.withColumn(_PARTITION, self._partition_name())
             # Rebalancing gathers a small partition in one file and still spreads a large one over many tasks.
-            placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
+            placed = placed.hint("rebalance", _PARTITION) if self._gather else placed
             placed.write.partitionBy(_PARTITION).parquet(folder.path)
             written = [folder / name for name in folder.names()]
         self._commit(before, rows.schema, written, batch, keep)
@@ -188,18 +194,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self._tables: dict[tuple[str, str | None], Table] = {}
+        self._tables: dict[tuple, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        """The table of that name, which need not exist yet. Only writers have to state the partition column."""
-        if (name, partition_by) not in self._tables:
-            self._tables[name, partition_by] = Table(self.location, name, partition_by)
-        return self._tables[name, partition_by]
+    def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
+        """The table of that name, which need not exist yet. Only writers have to state how it is partitioned."""
+        layout = name, partition_by, gather
+        return self._tables.setdefault(layout, Table(self.location, *layout))
 
     def tables(self) -> list[Table]:
         """The tables that exist, by name."""

@@ -121,22 +121,22 @@ def provisional_outcomes(warehouse: Warehouse) -> DataFrame:
     return outcomes.select("provisional_row_id", "final_row_id", *CELL, "provisional_value", "final_value")
 
 
-def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the archive into monthly totals in which a restated figure replaces the earlier one."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_category_totals(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return warehouse.table(CATEGORY_TOTALS).read()
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the archive into a list of heavily revised figures; one that is put right drops off it again."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_revision_alerts(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return warehouse.table(REVISION_ALERTS).read()
 
 
-def stream_provisional_final_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_provisional_final_pairs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the archive and show which provisional figures were confirmed within 90 days, and which were not."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_confirmations(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return provisional_outcomes(warehouse)

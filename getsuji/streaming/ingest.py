@@ -35,8 +35,8 @@ def maintain_staged(files: DataFrame, warehouse: Warehouse, every: str | None =
     return start(files, warehouse, LIVE_STAGED, write, every)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage every landed file exactly once, each row with the file and line that it came from."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_staged(stream_table(spark, data_dir, "landed_files"), warehouse).awaitTermination()
     return warehouse.table(LIVE_STAGED).read()

@@ -23,7 +23,7 @@ def maintain_mart(observations: DataFrame, warehouse: Warehouse, every: str | No
     by letter and only then, and only for that letter, written again.
     """
     categorised, dimension = warehouse.table(LIVE_CATEGORISED), warehouse.table(LIVE_DIMENSION)
-    mart = warehouse.table(LIVE_MART, partition_by="large_category")
+    mart = warehouse.table(LIVE_MART, partition_by="large_category", gather=False)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         staged, letter = transform.stage(arrived, "row_id"), F.col("large_category")
@@ -39,8 +39,8 @@ def maintain_mart(observations: DataFrame, warehouse: Warehouse, every: str | No
     return start(observations, warehouse, LIVE_MART, write, every)
 
 
-def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the mart from the archive as a stream; a name that comes late still reaches the rows before it."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_mart(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return warehouse.table(LIVE_MART).read()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from getsuji.functions.industries import has_code
 from getsuji.functions.periods import JAPAN, is_provisional, japan_date, microseconds, time_bucket
 from getsuji.operators.merge import merge, upsert
+from getsuji.operators.row_counts import bit_of, word_of
 from getsuji.sources.archive import TRUNCATE, stream_table
 from getsuji.sources.warehouse import Batch, Warehouse
 from getsuji.streaming.runner import start
@@ -48,14 +49,15 @@ def maintain_daily_volume(observations: DataFrame, warehouse: Warehouse, every:
     a retried load is absorbed before the shuffle, and the memory is a fraction of the size of a list of ids.
     """
     day, shift = timedelta(days=1), JAPAN.utcoffset(None) - DAILY_RUN
-    run_start = F.timestamp_micros(time_bucket(F.col("loaded_at"), day, shift) * microseconds(day) - microseconds(shift))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("row_id").bitwiseAND(63).cast("int"))
+    run_number = time_bucket(F.col("loaded_at"), day, shift)
+    run_start = F.timestamp_micros(run_number * microseconds(day) - microseconds(shift))
+    bit = bit_of(F.col("row_id"))
     keys = {
         "load_month": F.trunc(japan_date(run_start), "month"),
         "window_start": run_start,
         "load_id": F.col("load_id"),
         "area_code": F.col("area_code"),
-        "word": F.shiftright("row_id", 6),
+        "word": word_of(F.col("row_id")),
     }
     bits = {
         "all_bits": bit,
@@ -117,22 +119,22 @@ def maintain_feed_spells(load_log: DataFrame, warehouse: Warehouse, every: str |
     return start(loads, warehouse, FEED_SPELLS, write, every)
 
 
-def stream_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_labels(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the archive into a register of when and where each label turned up, so new spellings get noticed."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_label_register(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return warehouse.table(LABEL_REGISTER).read()
 
 
-def stream_daily_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_load_volume(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the archive and count what came in for each daily run, retried loads only once."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_daily_volume(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
     return warehouse.table(DAILY_VOLUME).read()
 
 
-def stream_feed_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_spells(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the load log into spells of regular delivery; the time between two spells is an outage."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     maintain_feed_spells(stream_table(spark, data_dir, "load_log"), warehouse).awaitTermination()
     return warehouse.table(FEED_SPELLS).read()

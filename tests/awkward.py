@@ -20,11 +20,12 @@ ODD_PERIODS = [
     *("2021年4～6月  p", "2021年2～4月", "2021年04～06月", "2021年度  p", "2021年 ", "2021年4月  P", "2021年  p4月  p"),
 ]
 ODD_UNITS = [None, "", "千円", "100万円", "１００万円", " 百万円", "円", "千人", "件"]
-ODD_VALUE_TEXTS = [None, "", " ", "-", "x", "Ｘ", "…", "***", "(12)", " 5", "５", "1,000", "1e3", "-0.50", "007", "1.", ".5"]
+ODD_NUMBERS = ["(12)", " 5", "５", "1,000", "1e3", "-0.50", "007", "1.", ".5"]
+ODD_VALUE_TEXTS = [None, "", " ", "-", "x", "Ｘ", "…", "***", *ODD_NUMBERS]
 ODD_LINES = [
-    *("", " ", "\r", ",,,,,,,", '"","","","","","","",""', ",,,,,,", ",,,,,,,,", '"', '""', '"a"b,,,,,,,', 'a"b,,,,,,,'),
-    *('"""",",",""",""",a\rb, ,2022年1月,\t,"1"', ',,,,,,,"1', ',,,,,,,1"', ",,,,,,,1 ", '"a" ,,,,,,,', "\\,$1,#,\0,,,,-1.5"),
-    *(",,37通信業,,,2022年1月\u2028,,2", "\ufeff001,,37通信業,01,,2022年1月,,3", HEADER_LINE),
+    *("", " ", "\r", ",,,,,,,", '"","","","","","","",""', ",,,,,,", ",,,,,,,,", '"', '""', '"a"b,,,,,,,'),
+    *('a"b,,,,,,,', '"""",",",""",""",a\rb, ,2022年1月,\t,"1"', ',,,,,,,"1', ',,,,,,,1"', ",,,,,,,1 ", '"a" ,,,,,,,'),
+    *("\\,$1,#,\0,,,,-1.5", ",,37通信業,,,2022年1月\u2028,,2", "\ufeff001,,37通信業,01,,2022年1月,,3", HEADER_LINE),
 ]
 DISTRICTS = ["00000", "c00", "c03", "ring0", "self", "lost", "unlisted"]
 _START = datetime(2019, 1, 1, tzinfo=UTC)

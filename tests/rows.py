@@ -68,7 +68,8 @@ def label(number: int, mark: str = "") -> str:
 
 def series(values: Iterable[float | None], first: int = 0, **others) -> list[dict]:
     """Observations of successive months."""
-    return [observation(period_label=label(number), value=value, **others) for number, value in enumerate(values, first)]
+    numbered = enumerate(values, first)
+    return [observation(period_label=label(number), value=value, **others) for number, value in numbered]
 
 
 def csv_line(industry="37通信業", period_label="2022年1月", value="1") -> str:

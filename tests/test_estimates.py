@@ -80,7 +80,8 @@ def test_the_sample_takes_the_exact_share_of_each_stratum(spark, cramped_spark,
 def test_the_sample_favours_no_part_of_a_stratum(spark):
     fact = {"tab_code": "002", "middle_category": 37, "month": month(0), "value": 5.0}
     facts = spark.range(10_000, 20_000).select(F.col("id").cast("string").alias("area_code"))
-    drawn = sampling.draw_sample(facts.withColumns({name: F.lit(each) for name, each in fact.items()})).where("selected")
+    stratum = facts.withColumns({name: F.lit(each) for name, each in fact.items()})
+    drawn = sampling.draw_sample(stratum).where("selected")
     for digit in (2, 5):
         counts = [row["count"] for row in drawn.groupBy(F.substring("area_code", digit, 1)).count().collect()]
         assert counts == pytest.approx([100] * 10, abs=35)
@@ -131,7 +132,8 @@ def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, sample_dir
     assert result.index.tolist() == profiles.index.tolist()
     assert result.peak_month.tolist() == medians.idxmax(axis=1).tolist()
     assert set(result.cluster) == set(range(5))
-    distances = np.linalg.norm(profiles.to_numpy()[:, None] - profiles.groupby(result.cluster).mean().to_numpy(), axis=2)
+    means = profiles.groupby(result.cluster).mean().to_numpy()
+    distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
     assert np.allclose(result.distance, distances[np.arange(len(result)), result.cluster])
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
     assert (result.distance**2).sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
@@ -145,7 +147,8 @@ def one_typo_apart(one, other):
 
 
 def test_spelling_groups_equal_those_from_comparing_all_pairs(spark, data_dir):
-    texts = pd.concat(pd.read_parquet(f"{data_dir}/{name}.parquet").industry for name in ("observations", "label_reviews"))
+    tables = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("observations", "label_reviews"))
+    texts = pd.concat(table.industry for table in tables)
     labels = {unicodedata.normalize("NFKC", text).replace(" ", "") for text in set(texts.dropna())} - {""}
     groups = {label: {label} for label in labels}
     for one, other in combinations([label for label in labels if len(label) >= 6], 2):

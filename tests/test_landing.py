@@ -19,7 +19,7 @@ def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, whole_
     session.conf.set(settings.WHOLE_FILE_BYTES, whole_file_bytes)
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
-    lines = ["﻿header", *("" if number % 9 == 0 else f"行\r{number}" for number in range(2, 500))]
+    lines = ["\ufeffheader", *("" if number % 9 == 0 else f"行\r{number}" for number in range(2, 500))]
     (folder / "地域 a=b").mkdir(parents=True)
     (folder / "地域 a=b" / "1+%.csv").write_bytes("\r\n".join(lines).encode())
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"header\npacked\n"))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from getsuji.functions.holidays import day_counts
@@ -31,8 +30,8 @@ def by_area(result):
 
 def marks(rows, column):
     """The months, by number, in which a column is filled."""
-    marked = rows.dropna(subset=column)
-    return {(day.year - 2019) * 12 + day.month - 1: kind for day, kind in zip(marked.month, marked[column], strict=True)}
+    marked = rows.set_index("month")[column].dropna()
+    return {(day.year - 2019) * 12 + day.month - 1: kind for day, kind in marked.items()}
 
 
 def median_error(estimate, truth):
@@ -80,7 +79,8 @@ def test_predicted_finals_beat_the_provisional_figures(spark, sample_dir):
     both = result.merge(due, on=[*SERIES, "month"])
     assert len(result) == len(due) == len(both) > 1000
     assert both.provisional_value.equals(both.value_x) and both.final_value.equals(both.value_y)
-    assert median_error(both.predicted, both.final_value) <= 0.75 * median_error(both.provisional_value, both.final_value)
+    uncorrected = median_error(both.provisional_value, both.final_value)
+    assert median_error(both.predicted, both.final_value) <= 0.75 * uncorrected
 
 
 def test_predicted_finals_are_usable_and_blind_to_the_finals_that_they_predict(spark, awkward_dir):

@@ -34,8 +34,8 @@ def test_sequences_give_what_a_plain_window_would(session):
             total = sum(amounts[1 : place + 1])
             expected.append((*row, amounts[place - 1], amounts[place + 1], total, place, len(group)))
 
-    given, amount = session.createDataFrame(rows + rows[::3], "key string, turn int, amount int"), F.col("amount")
-    sequences = Sequences.of(given, ["key"], ["turn"], drop_copies=True)
+    given, amount = session.createDataFrame(rows, "key string, turn int, amount int"), F.col("amount")
+    sequences = Sequences.of(given, ["key"], ["turn"])
     neighboured = sequences.with_previous("previous", amount).with_next("next", amount)
     assert_rows(neighboured.with_running_total("sum", amount).with_position("no").with_group_size("of").rows, expected)
 
@@ -56,7 +56,8 @@ def test_look_up_is_a_left_join(session):
 
 def test_export_files_hold_the_rows_in_name_order(spark, tmp_path):
     random = Random(2)
-    rows = [(random.choice([None, "", "a", "Z", "ｱ", "𠮷"]), random.randrange(99)) for _ in range(600)] + [("a", 1)] * 600
+    rows = [(random.choice([None, "", "a", "Z", "ｱ", "𠮷"]), random.randrange(99)) for _ in range(600)]
+    rows += [("a", 1)] * 600
     export_in_order(spark.createDataFrame(rows, "name string, size int"), ["name", "size"], str(tmp_path / "out"))
 
     files = [pq.read_table(path).to_pylist() for path in sorted((tmp_path / "out").glob("*.parquet"))]

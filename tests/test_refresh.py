@@ -106,8 +106,10 @@ def test_no_new_run_starts_until_the_stopped_one_has_succeeded(warehouse):
 
 def test_commands_for_the_jobs_that_are_requested_one_by_one(spark, warehouse, awkward_dir, tmp_path, capsys):
     landing, tables = str(tmp_path / "landing"), warehouse.location.path
-    for command in (["extract", awkward_dir, landing],) * 2 + (["load", "--append", landing, tables], ["stage", tables]):
-        main(command, spark)
+    main(["extract", awkward_dir, landing], spark)
+    main(["extract", awkward_dir, landing], spark)
+    main(["load", "--append", landing, tables], spark)
+    main(["stage", tables], spark)
     assert_as_defined(warehouse.table(publish.STAGED).read(), "extract_append_stage", awkward_dir)
     main(["load", "--append", landing, tables], spark)
     once, twice = map(int, capsys.readouterr().out.split())
@@ -126,6 +128,9 @@ def test_commands_from_the_source_to_a_view_and_an_export(spark, warehouse, awkw
 def test_commands_for_queries_and_streams(spark, warehouse, awkward_dir, landing, tmp_path):
     main(["query", awkward_dir, "row_flow_by_load", "--output", str(tmp_path / "out")], spark)
     assert_as_defined(spark.read.parquet(str(tmp_path / "out")), "row_flow_by_load", awkward_dir)
+    for _ in range(2):
+        main(["query", awkward_dir, "stage_monthly", "--warehouse", warehouse.location.path], spark)
+    assert_as_defined(warehouse.table(publish.STAGED).read(), "stage_monthly", awkward_dir)
     main(["stream", awkward_dir, warehouse.location.path, "feed-spells"], spark)
     assert_as_defined(warehouse.table(FEED_SPELLS).read(), "stream_feed_spells", awkward_dir)
 

@@ -31,8 +31,9 @@ def test_replace_and_append_leave_earlier_readers_undisturbed(spark, warehouse):
 
 def test_a_failed_write_changes_nothing(spark, warehouse):
     table = warehouse.table("t").replace(spark.range(2))
+    failing = F.when(F.col("id") < 90, 1).otherwise(F.raise_error("halfway"))
     with pytest.raises(Exception, match="halfway"):
-        table.replace(spark.range(100).withColumn("id", F.when(F.col("id") < 90, 1).otherwise(F.raise_error("halfway"))))
+        table.replace(spark.range(100).withColumn("id", failing))
     assert ids(reopened(warehouse).table("t").read()) == [0, 1]
 
 
@@ -71,7 +72,8 @@ def test_drop_deletes_only_what_this_process_wrote(spark, warehouse):
 
 def test_distribute_finishes_a_batch_that_only_some_tables_have_taken(spark, warehouse):
     rows, batch = spark.range(4).withColumn("note", F.lit("x")), Batch("job", 0)
-    target, columns = F.when(F.col("id") < 1, "low").otherwise("high"), {"low": ["id"], "high": ["note", "id"], "no": ["id"]}
+    target = F.when(F.col("id") < 1, "low").otherwise("high")
+    columns = {"low": ["id"], "high": ["note", "id"], "no": ["id"]}
     warehouse.table("low").append(spark.range(1), batch)
     for _ in range(2):
         warehouse.distribute(rows, target, columns, append=True, batch=batch)
