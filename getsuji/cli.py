@@ -16,7 +16,8 @@ from getsuji.queries import QUERIES
 from getsuji.session import create_session
 from getsuji.sources.archive import NATION, SALES, read_table, stream_table
 from getsuji.sources.catalog import expose
-from getsuji.sources.landing import stream_landing_folder
+from getsuji.sources.filesystem import Location
+from getsuji.sources.landing import obsolete_extracts, stream_landing_folder
 from getsuji.sources.warehouse import Warehouse
 from getsuji.streaming import figures, ingest, mart, monitors
 
@@ -107,8 +108,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no table uses any more. Nothing is deleted."""
-    for folder in Warehouse(spark, args.warehouse).obsolete_folders():
+    """List the superseded subfolders of a warehouse or a landing folder. Nothing is deleted."""
+    for folder in Warehouse(spark, args.folder).obsolete_folders() + obsolete_extracts(Location(spark, args.folder)):
         print(folder)
 
 
@@ -154,7 +155,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument("--warehouse", help="where a query that stores tables keeps them (default: scratch space)")
-    command("obsolete", _obsolete, "warehouse")
+    command("obsolete", _obsolete).add_argument("folder")
     return parser
 
 

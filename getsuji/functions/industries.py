@@ -22,6 +22,7 @@ LETTER_RANGES = {
     "R": (88, 95),
 }
 LETTERS = list(LETTER_RANGES)
+UNCLASSIFIED = "unclassified"
 HIGHEST_CODE = 99
 
 # The published totals and the residual class, none of which has a code or a letter.
@@ -80,7 +81,7 @@ def large_category(code: Column) -> Column:
 
 def report_category(code: Column) -> Column:
     """The letter under which reports list a middle category, so that no figure goes missing from a total."""
-    return F.coalesce(large_category(code), F.lit("unclassified"))
+    return F.coalesce(large_category(code), F.lit(UNCLASSIFIED))
 
 
 @cache

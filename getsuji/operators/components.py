@@ -7,19 +7,23 @@ grows, and a node's neighbours are only ever reduced to their minimum, so a gian
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from getsuji.operators.joins import summary_by
 from getsuji.sources.scratch import materialise
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return summary_by(edges, "high", F.min("low").alias("smallest"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
-    smallest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-    joined = edges.join(smallest.withColumnRenamed("node", "low"), "low", "left")
+    joined = edges.join(_smallest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of those."""
-    joined = edges.join(edges.groupBy("high").agg(F.min("low").alias("smallest")), "high")
+    joined = edges.join(_smallest_neighbours(edges), "high")
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from getsuji import settings
@@ -38,3 +38,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     salted = rows.join(shares, keys, "left").withColumn(_SALT, salt).drop(_SALTS)
     copies = table.join(shares, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
     return salted.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+
+
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row per key with the aggregates, to be joined back to rows among which a key can be crowded.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and the join would share that of a
+    plain `groupBy`. Giving the key as an aggregate makes the join shuffle the summaries for itself.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.any_value(key).alias(key), *aggregates).drop("_group")

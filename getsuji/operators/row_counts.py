@@ -1,4 +1,4 @@
-"""Counting rows without their copies, and without shuffling one record per row.
+"""Telling rows from their copies without shuffling one record per row. Rows with one `row_id` are copies.
 
 Ids are kept as bits, 64 consecutive ones to a word. Setting a bit twice changes nothing, and a load's ids are
 consecutive, so each task reduces its rows to a few words before the shuffle. The counts are exact for any ids.
@@ -7,6 +7,9 @@ consecutive, so each task reduces its rows to a few words before the shuffle. Th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from getsuji.operators.joins import fits_broadcast
+from getsuji.sources.scratch import materialise
+
 
 def word_of(row_id: Column) -> Column:
     """The number of the word that holds the id."""
@@ -25,3 +28,16 @@ def count_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return words.groupBy(*keys).agg(
         F.sum("rows").alias("stored_rows"), F.sum(F.bit_count("bits")).alias("distinct_rows")
     )
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each row once. If few words have copies, as when some loads were retried, only their rows are shuffled."""
+    row_id = F.col("row_id")
+    has_copies = F.count("*") > F.bit_count(F.bit_or(bit_of(row_id)))
+    words = rows.groupBy(word_of(row_id).alias("_word")).agg(has_copies.alias("has_copies"))
+    affected = materialise(words.where("has_copies").select("_word"))
+    if not fits_broadcast(affected):
+        return rows.distinct()
+    same_word = word_of(row_id) == F.col("_word")
+    single, mixed = (rows.join(F.broadcast(affected), same_word, how) for how in ("left_anti", "left_semi"))
+    return single.union(mixed.distinct())

@@ -1,9 +1,9 @@
 """Reports across series: subtotals, shares, contributions and rankings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from getsuji.functions.industries import report_category
+from getsuji.functions.industries import LETTERS, UNCLASSIFIED, report_category
 from getsuji.functions.numbers import ratio
 from getsuji.plans.facts import by_series, months_earlier, newest_where, read_facts, statements
 from getsuji.sources.archive import NATION, PERSONS, SALES, read_table
@@ -13,9 +13,15 @@ _CATEGORY_YEAR = ["middle_category", "year"]
 _ALL = "all"
 
 
-def _same_area_and_month() -> WindowSpec:
-    """At most eleven rows of totals: the nine letters, the unclassified codes and the sum of all."""
-    return Window.partitionBy("area_code", "month", "tab_code")
+def _per_category(**amounts: Column) -> Column:
+    """Aggregate: an array with the sums of the amounts for each `category`; they are null for one without rows."""
+
+    def sums(category: str) -> Column:
+        is_own = F.col("category") == category
+        totals = (F.sum(F.when(is_own, amount)).alias(name) for name, amount in amounts.items())
+        return F.struct(F.lit(category).alias("category"), *totals)
+
+    return F.array(*map(sums, [*LETTERS, UNCLASSIFIED]))
 
 
 def _like_for_like(facts: DataFrame) -> DataFrame:
@@ -37,22 +43,22 @@ def _over_all_districts(totals: DataFrame) -> DataFrame:
 
 def subtotals(facts: DataFrame) -> DataFrame:
     """Per area and month, the total and share of each major category, and the total of all."""
-    category, total = F.col("category"), F.col("total")
-    counted_under = F.explode(F.array(report_category(F.col("middle_category")), F.lit(_ALL)))
-    rows = facts.repartition(*_AREA_MONTH).withColumn("category", counted_under)
-    totals = rows.groupBy(*_AREA_MONTH, category).agg(F.count("*").alias("fact_count"), F.sum("value").alias("total"))
-    overall = F.max(F.when(category == _ALL, total)).over(_same_area_and_month())
-    return totals.withColumn("share", F.try_divide(total, overall))
+    categorised = facts.withColumn("category", report_category(F.col("middle_category")))
+    overall = F.struct(F.lit(_ALL).alias("category"), F.count("*").alias("fact_count"), F.sum("value").alias("total"))
+    months = categorised.groupBy(_AREA_MONTH).agg(
+        _per_category(fact_count=F.lit(1), total=F.col("value")).alias("parts"), overall.alias("overall")
+    )
+    totals = months.select(*_AREA_MONTH, "overall", F.inline(F.concat("parts", F.array("overall"))))
+    return totals.dropna(subset="total").withColumn("share", F.try_divide("total", "overall.total")).drop("overall")
 
 
 def contributions(facts: DataFrame) -> DataFrame:
     """Per area and month, each major category's part in the year-on-year growth of the series seen in both years."""
-    compared = _like_for_like(facts).repartition(*_AREA_MONTH)
-    totals = compared.groupBy(*_AREA_MONTH, "category").agg(
-        F.sum("value").alias("current_total"), F.sum("earlier").alias("earlier_total")
-    )
-    base = F.sum("earlier_total").over(_same_area_and_month())
-    return totals.withColumn("contribution", ratio(F.col("current_total") - F.col("earlier_total"), base))
+    parts = _per_category(current_total=F.col("value"), earlier_total=F.col("earlier"))
+    months = _like_for_like(facts).groupBy(_AREA_MONTH).agg(parts.alias("parts"), F.sum("earlier").alias("base"))
+    totals = months.select(*_AREA_MONTH, "base", F.inline("parts")).dropna(subset="current_total")
+    contribution = ratio(F.col("current_total") - F.col("earlier_total"), F.col("base"))
+    return totals.withColumn("contribution", contribution).drop("base")
 
 
 def diffusion(facts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from getsuji.functions.text import empty_to_null, numeral_or_null
 from getsuji.plans.loading.records import HEADER, RAW_COLUMNS
 from getsuji.sources.archive import NATION, SALES, read_table
+from getsuji.sources.filesystem import Location
+from getsuji.sources.landing import current_extract, replace_extract
 from getsuji.sources.scratch import scratch_path
 
 # Standard CSV that changes no text. By default Spark escapes with backslashes and trims what it writes.
@@ -16,7 +18,7 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A load reads each file in one piece, so a large dataset lands as many files.
+# A load is fastest on files that it can read in one piece, so a large dataset lands as many.
 _ROWS_PER_FILE = 100_000
 _LABELS = [name for name in RAW_COLUMNS if name != "value"]
 
@@ -29,17 +31,20 @@ def select_cells(source_cells: DataFrame, tab_code: str = SALES, area_code: str
 
 
 def land_datasets(cells: DataFrame, landing_folder: str) -> None:
-    """Write each dataset as CSV to a subfolder of its own, overwriting its earlier files and no others."""
+    """Write each dataset as CSV to a subfolder of its own, in the place of all that the last extract landed."""
     columns = (F.col(name).alias(heading) for name, heading in HEADER.items())
     rows = cells.select(F.url_encode("dataset_id").alias("dataset"), *columns).hint("rebalance", "dataset")
-    writer = rows.write.options(**_CSV_FORMAT, partitionOverwriteMode="dynamic", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.partitionBy("dataset").mode("overwrite").csv(landing_folder)
+    writer = rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).partitionBy("dataset")
+    replace_extract(Location(cells.sparkSession, landing_folder), writer.csv)
 
 
 def read_landed_datasets(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """What `land_datasets` wrote. These files are our own, so any line that does not parse is an error."""
+    """What `land_datasets` last wrote. These files are our own, so any line that does not parse is an error."""
     schema = ", ".join([*(f"`{HEADER[name]}` string" for name in _LABELS), "value double", "dataset string"])
-    rows = spark.read.schema(schema).options(**_CSV_FORMAT, mode="FAILFAST").csv(landing_folder)
+    extract = current_extract(Location(spark, landing_folder))
+    if extract is None:
+        raise FileNotFoundError(f"no extract has been landed in {landing_folder}")
+    rows = spark.read.schema(schema).options(**_CSV_FORMAT, mode="FAILFAST").csv(extract.path)
     return rows.toDF(*RAW_COLUMNS, "dataset").select(F.url_decode("dataset").alias("dataset_id"), *RAW_COLUMNS)
 
 

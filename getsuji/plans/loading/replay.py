@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.operators.joins import look_up
+from getsuji.operators.joins import look_up, summary_by
+from getsuji.operators.row_counts import without_copies
 from getsuji.plans.loading.load import RAW
 from getsuji.plans.loading.records import RAW_COLUMNS
 from getsuji.sources.archive import TRUNCATE, read_table
@@ -20,10 +21,11 @@ def surviving_rows(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     loads = load_log.withColumn("turn", F.struct("started_at", "load_id"))
     replacing = loads.where(F.col("write_mode") == TRUNCATE)
     successful = replacing.join(observations.select("load_id").distinct(), "load_id", "left_semi")
-    restarts = successful.groupBy("feed").agg(F.max("turn").alias("restart"))
+    restarts = summary_by(successful, "feed", F.max("turn").alias("restart"))
     surviving = loads.join(restarts, "feed", "left").where(F.col("turn") >= F.coalesce("restart", "turn"))
-    rows = look_up(observations, materialise(surviving.select("load_id", "feed")), ["load_id"])
-    return rows.dropna(subset="feed").select("row_id", "load_id", "feed", *RAW_COLUMNS).distinct()
+    once = without_copies(observations.select("row_id", "load_id", *RAW_COLUMNS))
+    rows = look_up(once, materialise(surviving.select("load_id", "feed")), ["load_id"])
+    return rows.dropna(subset="feed").select("row_id", "load_id", "feed", *RAW_COLUMNS)
 
 
 def replay_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

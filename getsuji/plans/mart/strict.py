@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
 from getsuji.functions.text import after, fold, wholly_matches
-from getsuji.operators.row_counts import count_rows
+from getsuji.operators.row_counts import count_rows, without_copies
 from getsuji.plans.facts import CELL, current_facts
 from getsuji.sources.archive import read_table
 from getsuji.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def judge_periods(observations: DataFrame) -> DataFrame:
     """The rows that staging takes, each once, with a `verdict` on their label and any month that it names."""
     label, read_as = F.col("period_label"), F.col("read_as")
     kept = ["period_label", "industry", "area_code", "value"]
-    taken = observations.where(periods.looks_monthly(label)).select("row_id", *kept).distinct()
+    taken = without_copies(observations.select("row_id", *kept)).where(periods.looks_monthly(label))
     monthly = taken.withColumn("clean", periods.is_clean_month(label))
     folded = monthly.withColumn("folded", F.when(~F.col("clean"), fold(label)))
     repairable = wholly_matches(F.col("folded"), _REPAIRABLE_MONTH)

@@ -76,7 +76,8 @@ def compare_versions(files: DataFrame) -> DataFrame:
     """
     versions = Sequences.of(files.drop("csv_text"), ["object_name"], ["landed_at", "file_id"])
     pairs = versions.with_previous("previous_file_id", F.col("file_id")).rows
-    texts = files.select("file_id", "csv_text")
+    # Texts can be vastly larger than their compressed files, by which Spark would judge them fit to broadcast.
+    texts = files.select("file_id", "csv_text").hint("merge")
     # A first version meets itself, so that the first versions of all objects do not pile up under one null key.
     paired = pairs.withColumn("other_id", F.coalesce("previous_file_id", "file_id"))
     both = paired.join(texts, "file_id").join(texts.toDF("other_id", "other_text"), "other_id")

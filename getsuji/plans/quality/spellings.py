@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from getsuji.functions.text import fold
 from getsuji.operators.components import connected_components
+from getsuji.operators.joins import summary_by
 from getsuji.operators.partitions import spread
 from getsuji.sources.archive import read_table
 from getsuji.sources.scratch import materialise
@@ -42,7 +43,7 @@ def group_spellings(texts: DataFrame) -> DataFrame:
     labels = materialise(distinct.withColumn("id", F.monotonically_increasing_id()))
     components = connected_components(typo_links(spread(labels, "id"))).withColumnRenamed("node", "id")
     members = labels.join(components, "id", "left").select("label", F.coalesce("component", "id").alias("component"))
-    groups = members.groupBy("component").agg(F.min("label").alias("group_label"), F.count("*").alias("group_size"))
+    groups = summary_by(members, "component", F.min("label").alias("group_label"), F.count("*").alias("group_size"))
     return members.join(groups, "component").drop("component")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -16,10 +17,17 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load writes good and bad lines side by side; with a file open for each, it need not sort them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
 def create_session(app_name: str = "getsuji", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the defaults above; master and sizing come from `overrides` or from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    """A session with the defaults above, wherever neither `overrides` nor spark-submit says otherwise."""
+    overrides = dict(overrides or {})
+    # The settings of spark-submit can be read only once the JVM is there, and its memory only be set before.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(overrides.items()))
+    chosen = SESSION_DEFAULTS | dict(SparkConf().getAll()) | overrides
+    return SparkSession.builder.config(map=chosen).appName(app_name).getOrCreate()

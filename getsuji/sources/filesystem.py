@@ -15,6 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")

@@ -22,6 +22,9 @@ from getsuji.sources.scratch import materialise
 _INVENTORY = "inventory.parquet"
 _INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp"
 _VERSIONS = "versions"
+# Spark's listings pass over names with a leading underscore, so superseded extracts are never picked up.
+_EXTRACTS = "_extracts"
+_FINISHED = "_finished"
 _IDS_PER_FOLDER = 10_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _COMPRESSED = r"[.](?:gz|bz2|zst)\z"
@@ -43,26 +46,50 @@ def _holds_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
+def replace_extract(folder: Location, write: Callable[[str], None]) -> None:
+    """Let `write` fill a new subfolder, whose files then take the place of those of the extract before.
+
+    A load finds either all the old files or all the new ones, even if the extract fails. Nothing is deleted.
+    """
+    finished, files = folder / _EXTRACTS / _FINISHED, (folder / _EXTRACTS).new_folder("extract")
+    number = int(max(finished.names(), default=0)) + 1
+    write(files.path)
+    finished.publish(f"{number:08d}", files.name)
+
+
+def current_extract(folder: Location) -> Location | None:
+    """The subfolder with the files of the last extract that finished, if there was one."""
+    finished = folder / _EXTRACTS / _FINISHED
+    numbers = finished.names()
+    return folder / _EXTRACTS / (finished / numbers[-1]).read_text() if numbers else None
+
+
+def obsolete_extracts(folder: Location) -> list[str]:
+    """The subfolders of superseded and unfinished extracts, for housekeeping to expire."""
+    extracts, current = folder / _EXTRACTS, current_extract(folder)
+    return [(extracts / name).path for name in extracts.names() if not current or name != current.name]
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all files in a landing folder and its subfolders.
+    """The data lines of all files in a landing folder, its subfolders and its current extract.
 
     A small file is read in one piece, which numbers its lines at no cost. Large and compressed files are read
     line by line, a plain one by as many tasks as it has blocks; only there does a CR at the very end of a file
     count as a line end.
     """
-    root, describe = _layout(Location(spark, folder))
-    files = spark.read.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    roots, describe = _layout(Location(spark, folder))
+    files = spark.read.load(roots, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
     is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
     lines = data_lines(describe(pack(_as_texts(files.where(~by_line)), "uri")))
     if files.where(by_line).isEmpty():
         return lines
-    blocks = spark.read.text(root.path, lineSep="\n", recursiveFileLookup=True).where(by_line)
+    blocks = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).where(by_line)
     return lines.unionByName(describe(_number_lines(blocks).where(_holds_data())))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The plain files of a landing folder as they arrive, each whole. A path is read once: versions need new names."""
+    """The plain files that senders land, each whole as it arrives. A path is read once: versions need new names."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return _described_by_path(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
 
@@ -77,13 +104,14 @@ def _as_texts(binary_files: DataFrame) -> DataFrame:
 
 def _number_lines(blocks: DataFrame) -> DataFrame:
     """Number the lines of a text scan within their files, from the number of lines in each block before theirs."""
-    # A scan gives every task the same blocks in the same order each time, so the running id is the same in both passes.
-    lines = blocks.select(
+    scanned = blocks.select(
         *_origin(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("id"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
+    # Where Spark cuts a file depends on the executors that it has at that moment, so the files are scanned only once.
+    lines = materialise(scanned)
     sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     shifts = sizes.select("uri", "block", (last_line_no - F.col("last_id")).alias("shift"))
@@ -91,12 +119,13 @@ def _number_lines(blocks: DataFrame) -> DataFrame:
     return look_up(lines, materialise(shifts), ["uri", "block"]).select("uri", "modified", line_no, "line_text")
 
 
-def _layout(folder: Location) -> tuple[Location, Callable[[DataFrame], DataFrame]]:
+def _layout(folder: Location) -> tuple[list[str], Callable[[DataFrame], DataFrame]]:
     """Where a landing folder keeps its files, and how to get from a file's `uri` to its id, name and time."""
     if not (folder / _INVENTORY).exists():
-        return folder, lambda rows: _described_by_path(rows, folder)
+        roots = [root.path for root in (folder, current_extract(folder)) if root]
+        return roots, lambda rows: _described_by_path(rows, folder)
     inventory = folder.spark.read.schema(_INVENTORY_SCHEMA).parquet((folder / _INVENTORY).path)
-    return folder / _VERSIONS, lambda rows: _described_by_inventory(rows, inventory)
+    return [(folder / _VERSIONS).path], lambda rows: _described_by_inventory(rows, inventory)
 
 
 def _described_by_path(rows: DataFrame, folder: Location) -> DataFrame:

@@ -36,7 +36,9 @@ def maintain_mart(observations: DataFrame, warehouse: Warehouse, every: str | No
         due = categorised.read().where(is_renamed).unionByName(new_rows.where(~is_renamed))
         mart.replace_partitions(transform.name_categories(due, dimension.read(), "row_id"), renamed, batch)
 
-    return start(observations, warehouse, LIVE_MART, write, every)
+    # Spark prunes no columns across the boundary of a batch.
+    needed = observations.select("row_id", "period_label", "item", "industry", "area", "value", "unit")
+    return start(needed, warehouse, LIVE_MART, write, every)
 
 
 def stream_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

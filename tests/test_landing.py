@@ -3,12 +3,14 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from getsuji import settings
 from getsuji.plans.loading import load
 from getsuji.plans.loading.extract import land_datasets, read_landed_datasets, select_cells
 from getsuji.sources.archive import read_table
-from getsuji.sources.landing import data_lines, read_landing_folder, restore_landing_folder
+from getsuji.sources.filesystem import Location
+from getsuji.sources.landing import data_lines, obsolete_extracts, read_landing_folder, restore_landing_folder
 from tests.comparison import assert_rows
 from tests.rows import HEADER_LINE, csv_line, frame, land
 
@@ -62,12 +64,22 @@ def test_loading_by_header_sets_aside_what_it_cannot_read(spark, warehouse):
     assert unusable == {1: ["unit", "value"], 2: HEADER_LINE.split(",")}
 
 
-def test_an_extract_overwrites_its_own_datasets_and_no_others(spark, tmp_path):
-    def extract(*cells):
-        rows = [{"dataset_id": name, "tab_code": "002", "area_code": "13", "value_text": text} for name, text in cells]
-        land_datasets(select_cells(frame(spark, "source_cells", rows), "002", "13"), str(tmp_path))
+def test_a_finished_extract_replaces_the_one_before_and_nothing_else(spark, warehouse, tmp_path):
+    def cells(*given):
+        rows = [{"dataset_id": name, "tab_code": "002", "area_code": "13", "value_text": text} for name, text in given]
+        return select_cells(frame(spark, "source_cells", rows), "002", "13")
 
-    extract(("01", "1"), ("01", "2"), ("02", "3"))
-    extract(("01", "x"))
-    assert_rows(read_landed_datasets(spark, str(tmp_path)).select("dataset_id", "value"), [("01", None), ("02", 3.0)])
-    assert {path.read_text(encoding="utf-8").splitlines()[0] for path in tmp_path.rglob("*.csv")} == {HEADER_LINE}
+    folder = str(tmp_path)
+    land(tmp_path / "by_hand.csv", csv_line(value=9))
+    land_datasets(cells(("01", "1"), ("01", "2"), ("02", "3")), folder)
+    land_datasets(cells(("01", "x"), ("03", "4")), folder)
+    with pytest.raises(Exception, match="provider down"):
+        failing = F.when(F.col("value") == "5", F.raise_error("provider down")).otherwise(F.col("value"))
+        land_datasets(cells(("01", "5")).repartition(2).withColumn("value", failing), folder)
+
+    assert_rows(read_landed_datasets(spark, folder).select("dataset_id", "value"), [("01", None), ("03", 4.0)])
+    assert_rows(load.replace_raw(warehouse, folder).select("value"), [(None,), (4.0,), (9.0,)])
+    files = list(tmp_path.rglob("*.csv"))
+    assert {path.read_text(encoding="utf-8").splitlines()[0] for path in files} == {HEADER_LINE}
+    obsolete = tuple(obsolete_extracts(Location(spark, folder)))
+    assert sorted(path.parent.name for path in files if str(path).startswith(obsolete)) == ["dataset=01", "dataset=02"]

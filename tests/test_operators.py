@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from getsuji.operators.components import connected_components
-from getsuji.operators.joins import look_up
+from getsuji.operators.joins import look_up, summary_by
 from getsuji.operators.kmeans import fit_centres
 from getsuji.operators.links import chain_ends, roll_up
 from getsuji.operators.ordered_export import export_in_order
+from getsuji.operators.row_counts import count_rows, without_copies
 from getsuji.operators.sequences import Sequences
 from tests.comparison import assert_rows
 
@@ -54,6 +55,26 @@ def test_look_up_is_a_left_join(session):
     assert_rows(look_up(rows, table, ["key"]), rows.join(table, "key", "left"))
 
 
+def test_spark_splits_a_crowded_key_when_summaries_are_joined_back(cramped_spark, capsys):
+    session = cramped_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", 1000)
+    rows = session.range(0, 20_000, 1, 8).withColumn("key", F.when(F.col("id") % 50 > 0, -1).otherwise(F.col("id")))
+    joined = rows.join(summary_by(rows, "key", F.min("id").alias("first")), "key")
+    assert Counter(row["first"] for row in joined.collect()).most_common(2)[0] == (1, 19_600)
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_copies_are_counted_and_dropped_for_any_ids(session):
+    ids = [*range(-70, 300), -(2**63), 2**63 - 1, 2**63 - 65]
+    copies = [-1, 0, 63, 63, 63, 2**63 - 1]
+    rows = session.createDataFrame([(row_id, None) for row_id in ids + copies], "row_id bigint, key string")
+    assert_rows(count_rows(rows, "key"), [(None, len(ids) + len(copies), len(ids))])
+    assert_rows(without_copies(rows), [(row_id, None) for row_id in ids])
+
+
 def test_export_files_hold_the_rows_in_name_order(spark, tmp_path):
     random = Random(2)
     rows = [(random.choice([None, "", "a", "Z", "ｱ", "𠮷"]), random.randrange(99)) for _ in range(600)]
