@@ -9,15 +9,16 @@ from pyspark.sql import SparkSession
 
 from getsuji.operators.ordered_export import export_in_order
 from getsuji.plans.loading.extract import land_datasets, select_cells
-from getsuji.plans.loading.load import RAW, append_raw, replace_raw
+from getsuji.plans.loading.load import RAW, append_raw, replace_raw, replace_raw_by_header
 from getsuji.plans.mart import publish, refresh
 from getsuji.plans.mart.exports import EXPORT_ORDER
+from getsuji.plans.quality.files import judge_files
 from getsuji.queries import QUERIES
 from getsuji.session import create_session
 from getsuji.sources.archive import NATION, SALES, read_table, stream_table
 from getsuji.sources.catalog import expose
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import obsolete_extracts, stream_landing_folder
+from getsuji.sources.landing import obsolete_extracts, read_whole_files, stream_landing_folder
 from getsuji.sources.warehouse import Warehouse
 from getsuji.streaming import figures, ingest, mart, monitors
 
@@ -48,10 +49,23 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     land_datasets(cells, args.landing)
 
 
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Judge the landed files before a load, and fail if any has a wrong header, bad lines or no rows."""
+    unsound = judge_files(read_whole_files(spark, args.landing)).where("verdict != 'ok'")
+    if count := unsound.count():
+        unsound.select("object_name", "verdict", "good_lines", "bad_lines").show(truncate=False)
+        raise SystemExit(f"unsound files: {count}")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files into the raw table, and print its number of rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(append_raw(warehouse, args.landing) if args.append else replace_raw(warehouse, args.landing).count())
+    if args.append:
+        print(append_raw(warehouse, args.landing))
+    elif args.by_header:
+        print(replace_raw_by_header(warehouse, read_whole_files(spark, args.landing)).count())
+    else:
+        print(replace_raw(warehouse, args.landing).count())
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +142,9 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--tab-code", default=SALES, help="the table to take (default: sales)")
     extract.add_argument("--area-code", default=NATION, help="the area to take (default: the nation)")
 
-    load = command("load", _load, "landing", "warehouse")
+    command("check", _check, "landing")
+    load = command("load", _load, "landing", "warehouse").add_mutually_exclusive_group()
+    load.add_argument("--by-header", action="store_true", help="find the columns by name instead of by position")
     load.add_argument("--append", action="store_true", help="keep the rows of earlier loads")
     command("stage", _stage, "warehouse")
 

@@ -6,6 +6,7 @@ No pass holds more than one row per node: the pairs of a node and its ancestors
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
     state = links.withColumns({"end": F.when(is_end, F.col("node")), "steps": (~is_end).cast("bigint")})
     end = F.element_at("path.end", -1).alias("end")
     steps = F.aggregate("path.steps", F.lit(0).cast("bigint"), lambda total, more: total + more).alias("steps")
-    unfinished_before = None
-    while True:
+    for passes in count(1):
         state = materialise(_walk(state).select("node", "next", end, steps))
-        unfinished = _unfinished(state).count()
-        # If a pass finishes no chain, none is left that has an end.
-        if unfinished in (0, unfinished_before):
-            return state.where(F.col("end").isNotNull()).select("node", "end", "steps")
-        unfinished_before = unfinished
+        ended = state.where(F.col("end").isNotNull())
+        # A chain too long to have ended yet would run through a node whose own chain has only just done so.
+        if ended.where(F.col("steps") == _HOPS**passes - 1).isEmpty():
+            return ended.select("node", "end", "steps")
 
 
 def cycle_members(links: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def pack(files: DataFrame, *keys: str) -> DataFrame:
     Spark starts a task for every 32 files however small, and each task would write a tiny file in turn. Files of
     a few hundred kilobytes or more fill their tasks well enough, and are not shuffled.
     """
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, scanned_bytes(files) // _PACKED_TASK_BYTES)
-    return files.repartition(tasks, *keys) if files.rdd.getNumPartitions() > 8 * tasks else files
+    cores, deserved = files.sparkSession.sparkContext.defaultParallelism, scanned_bytes(files) // _PACKED_TASK_BYTES
+    is_scattered = files.rdd.getNumPartitions() > max(cores, 8 * deserved)
+    return files.repartition(max(cores, deserved), *keys) if is_scattered else files
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

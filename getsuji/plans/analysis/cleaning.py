@@ -90,7 +90,7 @@ def in_base_units(facts: DataFrame) -> DataFrame:
 def name_runs(facts: DataFrame) -> DataFrame:
     """For facts with their `industry`, each run of months in which a series kept one name, spelling aside."""
     name = F.col("name")
-    named = by_series(facts).withColumn("name", fold(F.substr("industry", F.lit(3))))
+    named = by_series(facts, costly=True).withColumn("name", fold(F.substr("industry", F.lit(3))))
     marked = named.withColumn("renamed", name != F.lag(name).over(along_series()))
     numbered = marked.withColumn("run", F.count_if("renamed").over(along_series()))
     runs = numbered.groupBy(*SERIES, "run", name).agg(

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from getsuji import settings
 from getsuji.functions import industries, periods
 from getsuji.functions.units import unit_scale
 from getsuji.sources.archive import read_table
@@ -81,9 +82,13 @@ def read_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_facts(read_table(spark, data_dir, "observations"), *columns)
 
 
-def by_series(facts: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Prepare facts for the windows below: number the months, and shuffle once for all windows that follow."""
-    shuffled = facts.repartition(tasks, *SERIES) if tasks else facts.repartition(*SERIES)
+def by_series(facts: DataFrame, costly: bool = False) -> DataFrame:
+    """Prepare facts for the windows below: number the months, and shuffle once for all windows that follow.
+
+    Spark merges partitions of few bytes. `costly` prevents that where much work on each row follows.
+    """
+    tasks = [settings.shuffle_partitions(facts.sparkSession)] if costly else []
+    shuffled = facts.repartition(*tasks, *SERIES)
     return shuffled.withColumn("month_index", periods.month_index(F.col("month")))
 
 

@@ -12,7 +12,8 @@ from getsuji.sources.scratch import materialise
 
 def seasonal_profiles(facts: DataFrame) -> DataFrame:
     """Per series with positive facts in every calendar month: its twelve medians over their mean, and the peak."""
-    seasons = by_series(facts.where(F.col("value") > 0)).groupBy(*SERIES, F.month("month").alias("season"))
+    positive = by_series(facts.where(F.col("value") > 0), costly=True)
+    seasons = positive.groupBy(*SERIES, F.month("month").alias("season"))
     in_order = F.sort_array(F.collect_list(F.struct("season", "median")))["median"]
     years = seasons.agg(F.median("value").alias("median")).groupBy(SERIES).agg(in_order.alias("medians"))
     complete = years.where(F.size("medians") == 12).withColumn("mean", array_sum(F.col("medians")) / 12)

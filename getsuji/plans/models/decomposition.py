@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji import settings
 from getsuji.functions.holidays import day_counts
 from getsuji.functions.periods import FIRST_MONTH, LAST_MONTH
 from getsuji.plans.facts import CELL, SERIES, by_series, read_facts, with_unit_size
@@ -122,8 +121,7 @@ def adjust_by_model(facts: DataFrame) -> DataFrame:
     other factors. `shock` names the kind that starts in a month. A series with fewer than 24 positive months, or
     without every calendar month, is not `modelled` and is passed through as it is.
     """
-    # Fitting costs much for few bytes, so Spark must not merge these partitions by their size.
-    sized = with_unit_size(by_series(facts, settings.shuffle_partitions(facts.sparkSession)))
+    sized = with_unit_size(by_series(facts, costly=True))
     fact = F.struct("month_index", "month", "value", "unit_size", (F.col("value") * F.col("unit_size")).alias("amount"))
     series = sized.groupBy(SERIES).agg(F.sort_array(F.collect_list(fact)).alias("fact"))
     fitted = series.withColumn("parts", _parts_of(F.col("fact.month_index"), F.col("fact.amount")))

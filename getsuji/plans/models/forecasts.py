@@ -23,7 +23,7 @@ def forecast_next_year(facts: DataFrame, last_year: int) -> DataFrame:
     Later facts are only shown as `actual`. The `forecast` is in the unit that the series used last.
     """
     value, log, year = F.col("value"), F.col("log"), F.year("month")
-    history = by_series(facts).withColumn("actual", months_earlier(-12)).where(year <= last_year)
+    history = by_series(facts, costly=True).withColumn("actual", months_earlier(-12)).where(year <= last_year)
     in_last_unit = value * F.col("unit_size") / F.max_by("unit_size", "month").over(whole_series())
     logs = with_unit_size(history).withColumn("log", F.log(in_last_unit))
 

@@ -40,7 +40,7 @@ _POWER_OF_TEN_SLACK = 0.05
 
 def _on_present_boundaries(facts: DataFrame, areas: DataFrame) -> DataFrame:
     """Amounts in base units, summed under today's areas. A district's gap is bridged so that the sum does not dip."""
-    amounts = with_unit_size(by_series(facts)).withColumn("value", F.col("value") * F.col("unit_size"))
+    amounts = with_unit_size(by_series(facts, costly=True)).withColumn("value", F.col("value") * F.col("unit_size"))
     moved = with_missing_months(amounts, "unit_size").join(present_areas(areas), "area_code", "left")
     restated = moved.withColumns({"district": F.col("area_code"), "area_code": F.coalesce("present_code", "area_code")})
     sums = restated.groupBy(CELL).agg(
@@ -58,7 +58,7 @@ def _with_jumps(sums: DataFrame) -> DataFrame:
     log, step = F.col("log"), F.col("step")
     so_far = along_series().rowsBetween(Window.unboundedPreceding, -1)
     last_positive = F.last(F.when(log.isNotNull(), F.struct(log, "line_up", "month")), ignorenulls=True).over(so_far)
-    logs = by_series(sums).withColumn("log", F.log("amount")).withColumn("before", last_positive)
+    logs = by_series(sums, costly=True).withColumn("log", F.log("amount")).withColumn("before", last_positive)
     steps = logs.withColumns(
         {
             "step": log - F.col("before.log"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from getsuji.sources.filesystem import Location
 from getsuji.sources.warehouse import Table
 
 
@@ -14,6 +15,7 @@ def expose(spark: SparkSession, table: Table, view: str) -> None:
     types = table.read().dtypes
     columns = ", ".join(_quoted(name) for name, _ in types)
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types)
-    scans = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in table.folders()]
+    folders = (Location(spark, folder).absolute() for folder in table.folders())
+    scans = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders]
     rows = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
     spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, view.split('.')))} AS {rows}")

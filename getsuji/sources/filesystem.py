@@ -24,6 +24,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._hadoop_path)
 
+    def absolute(self) -> str:
+        """The path in a form that means the same to any other application."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def uri(self) -> str:
         """The path as Spark's file metadata spells it: with its scheme, and percent-encoded."""
         return self._fs.makeQualified(self._hadoop_path).toUri().toString()

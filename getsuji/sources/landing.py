@@ -78,7 +78,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     count as a line end.
     """
     roots, describe = _layout(Location(spark, folder))
-    files = spark.read.load(roots, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    files = _list_files(spark, roots)
     is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
     lines = data_lines(describe(pack(_as_texts(files.where(~by_line)), "uri")))
@@ -88,12 +88,22 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return lines.unionByName(describe(_number_lines(blocks).where(_holds_data())))
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The plain files of a landing folder, each in one piece with its header. Spark does not list empty files."""
+    roots, describe = _layout(Location(spark, folder))
+    return describe(pack(_as_texts(_list_files(spark, roots)), "uri"))
+
+
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The plain files that senders land, each whole as it arrives. A path is read once: versions need new names."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return _described_by_path(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
 
 
+def _list_files(spark: SparkSession, roots: list[str]) -> DataFrame:
+    return spark.read.load(roots, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+
+
 def _origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("modified")]
 

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from getsuji.operators.components import connected_components
@@ -75,7 +76,21 @@ def test_copies_are_counted_and_dropped_for_any_ids(session):
     assert_rows(without_copies(rows), [(row_id, None) for row_id in ids])
 
 
-def test_export_files_hold_the_rows_in_name_order(spark, tmp_path):
+def lose_executor(spark):
+    """Forget what a lost executor takes with it: its cached blocks and its shuffle output."""
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+    cached = list(spark._jsc.getPersistentRDDs())
+    assert cached
+    for rdd_id in cached:
+        env.blockManager().master().removeRdd(rdd_id, True)
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+
+
+@pytest.mark.parametrize("with_loss", [False, True])
+def test_export_files_hold_the_rows_in_name_order(spark, tmp_path, monkeypatch, with_loss):
+    if with_loss:
+        write = DataFrameWriter.parquet
+        monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: lose_executor(spark) or write(*args))
     random = Random(2)
     rows = [(random.choice([None, "", "a", "Z", "ｱ", "𠮷"]), random.randrange(99)) for _ in range(600)]
     rows += [("a", 1)] * 600
@@ -124,6 +139,12 @@ def test_chain_ends(spark, links):
     assert_rows(chain_ends(spark.createDataFrame(list(links.items()), "node int, next int")), expected)
 
 
+@pytest.mark.parametrize("length", [7, 8, 64])
+def test_chain_ends_at_the_reach_of_a_pass(spark, length):
+    chain = spark.createDataFrame([(0, None), *((node + 1, node) for node in range(length))], "node int, next int")
+    assert_rows(chain_ends(chain), [(node, 0, node) for node in range(length + 1)])
+
+
 def test_roll_up_counts_each_amount_once_for_every_node_that_it_reaches(spark, links):
     amounts = [(node, node % 2, node + 1) for node in [*links, 777]]
     expected = defaultdict(Counter)

@@ -116,6 +116,14 @@ def test_commands_for_the_jobs_that_are_requested_one_by_one(spark, warehouse, a
     assert twice == 2 * once > 0
 
 
+def test_commands_that_read_headers(spark, warehouse, landing, capsys):
+    main(["load", "--by-header", landing, warehouse.location.path], spark)
+    assert int(capsys.readouterr().out) == len(INDUSTRIES) + 1
+    with pytest.raises(SystemExit, match="unsound files: 1"):
+        main(["check", landing], spark)
+    assert "sales.csv" in capsys.readouterr().out
+
+
 def test_commands_from_the_source_to_a_view_and_an_export(spark, warehouse, awkward_dir, tmp_path):
     tables, export = warehouse.location.path, str(tmp_path / "export")
     main(["refresh", str(tmp_path / "landing"), tables, "--extract-from", awkward_dir, "--retry-delay", "0"], spark)
