@@ -17,8 +17,9 @@ from getsuji.queries import QUERIES
 from getsuji.session import create_session
 from getsuji.sources.archive import NATION, SALES, read_table, stream_table
 from getsuji.sources.catalog import expose
+from getsuji.sources.extracts import obsolete_extracts
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import obsolete_extracts, read_whole_files, stream_landing_folder
+from getsuji.sources.landing import read_whole_files, stream_landing_folder
 from getsuji.sources.warehouse import Warehouse
 from getsuji.streaming import figures, ingest, mart, monitors
 

@@ -10,6 +10,7 @@ from getsuji.operators.partitions import large_groups, scanned_bytes
 
 _SALT = "_salt"
 _SALTS = "_salts"
+_PIECES_PER_LARGE_GROUP = 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,8 +22,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a stored table.
 
-    The table is broadcast if it fits. Otherwise the rows of each crowded key are salted over all tasks, and each
-    task gets its own copy of the table's rows for that key. Rows with a null key are salted too.
+    The table is broadcast if it fits. Otherwise the rows of each crowded key are salted into pieces well below the
+    size of a large group, and each piece gets its own copy of the table's rows for that key. Rows with a null key
+    match nothing, so they are salted freely.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -30,14 +32,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     crowded = large_groups(rows, keys)
     if crowded is None:
         return rows.join(table.hint("merge"), keys, "left")
-    tasks = settings.shuffle_partitions(rows.sparkSession)
-    shares = F.broadcast(crowded.withColumn(_SALTS, F.lit(tasks)))
+    piece = settings.limit(rows.sparkSession, settings.LARGE_GROUP_ROWS) / _PIECES_PER_LARGE_GROUP
+    shares = F.broadcast(crowded.select(*keys, F.ceil(F.col("estimated_rows") / max(piece, 1)).alias(_SALTS)))
+    salts, noise = F.coalesce(_SALTS, F.lit(1)), F.hash(*rows.columns, F.spark_partition_id())
     has_null_key = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
-    salts = F.when(has_null_key, tasks).otherwise(F.coalesce(_SALTS, F.lit(1)))
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    salted = rows.join(shares, keys, "left").withColumn(_SALT, salt).drop(_SALTS)
-    copies = table.join(shares, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
-    return salted.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
+    salt = F.when(has_null_key, noise).otherwise(F.pmod(noise, salts))
+    salted = rows.join(shares, keys, "left").withColumn(_SALT, salt)
+    copies = table.join(shares, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT, _SALTS)
 
 
 def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -40,7 +40,7 @@ def pack(files: DataFrame, *keys: str) -> DataFrame:
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are worth cutting up, if there are any.
+    """The keys and `estimated_rows` of the groups that are worth cutting up, if there are any.
 
     There is at most one per shuffle task, so they can be broadcast: a group outside the largest that many holds
     less than a task's fair share. The sizes are estimates from a sample, which decides only where rows are
@@ -49,6 +49,8 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     large = settings.limit(spark, settings.LARGE_GROUP_ROWS)
     fraction = min(1.0, _HITS_PER_LARGE_GROUP / large)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count().where(F.col("count") > large * fraction)
-    found = sizes.orderBy(F.desc("count")).limit(settings.shuffle_partitions(spark)).select(*keys).toArrow()
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("estimated_rows"))
+    largest_first = sizes.where(F.col("estimated_rows") > large).orderBy(F.desc("estimated_rows"))
+    found = largest_first.limit(settings.shuffle_partitions(spark)).toArrow()
     return spark.createDataFrame(found) if found.num_rows else None

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from getsuji.functions.text import empty_to_null, numeral_or_null
 from getsuji.plans.loading.records import HEADER, RAW_COLUMNS
 from getsuji.sources.archive import NATION, SALES, read_table
+from getsuji.sources.extracts import current_extract, replace_extract
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import current_extract, replace_extract
 from getsuji.sources.scratch import scratch_path
 
 # Standard CSV that changes no text. By default Spark escapes with backslashes and trims what it writes.

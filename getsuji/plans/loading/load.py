@@ -9,7 +9,8 @@ from getsuji.functions.compact import once
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
 from getsuji.sources.archive import read_table
-from getsuji.sources.landing import data_lines, newest_versions, read_landing_folder, restore_landing_folder
+from getsuji.sources.landing import data_lines, newest_versions, read_landing_folder
+from getsuji.sources.restoring import restore_landing_folder
 from getsuji.sources.scratch import materialise, scratch_path
 from getsuji.sources.warehouse import Warehouse
 
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 RAW = "raw"
 REJECTED_LINES = "rejected_lines"
 REJECTED_FILES = "rejected_files"
+QUARANTINED_LINES = "quarantined_lines"
 
 
 def _store(warehouse: Warehouse, parsed: DataFrame, append: bool = False) -> DataFrame:
@@ -92,7 +94,7 @@ def load_csv_replace(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def load_csv_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append every version of every landed object to an empty raw table, and show how it grew file by file."""
+    """Append every version of every landed object to the raw table, and show how it grew file by file."""
     files, warehouse = read_table(spark, data_dir, "landed_files"), warehouse or Warehouse.scratch(spark)
     append_raw(warehouse, restore_landing_folder(files, scratch_path(spark, "landing")))
     return last_append_by_file(warehouse, files)
@@ -107,4 +109,4 @@ def load_csv_by_header(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every line of any landed file that a load would refuse, so that its sender can be shown where it is."""
     faulty = records.bad_lines(data_lines(records.read_landed_files(spark, data_dir)))
-    return (warehouse or Warehouse.scratch(spark)).table(REJECTED_LINES).replace(faulty).read()
+    return (warehouse or Warehouse.scratch(spark)).table(QUARANTINED_LINES).replace(faulty).read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.operators.joins import look_up, summary_by
+from getsuji.operators.joins import summary_by
 from getsuji.operators.row_counts import without_copies
 from getsuji.plans.loading.load import RAW
 from getsuji.plans.loading.records import RAW_COLUMNS
@@ -24,8 +24,8 @@ def surviving_rows(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     restarts = summary_by(successful, "feed", F.max("turn").alias("restart"))
     surviving = loads.join(restarts, "feed", "left").where(F.col("turn") >= F.coalesce("restart", "turn"))
     once = without_copies(observations.select("row_id", "load_id", *RAW_COLUMNS))
-    rows = look_up(once, materialise(surviving.select("load_id", "feed")), ["load_id"])
-    return rows.dropna(subset="feed").select("row_id", "load_id", "feed", *RAW_COLUMNS)
+    rows = once.join(materialise(surviving.select("load_id", "feed")), "load_id")
+    return rows.select("row_id", "load_id", "feed", *RAW_COLUMNS)
 
 
 def replay_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

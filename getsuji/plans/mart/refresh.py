@@ -12,7 +12,7 @@ from getsuji.plans.mart import publish
 from getsuji.plans.quality.files import judge_files
 from getsuji.plans.steps import Steps, run_steps
 from getsuji.sources.archive import read_table
-from getsuji.sources.landing import restore_landing_folder
+from getsuji.sources.restoring import restore_landing_folder
 from getsuji.sources.scratch import scratch_path
 from getsuji.sources.warehouse import Warehouse
 

@@ -75,10 +75,16 @@ def _with_jumps(sums: DataFrame) -> DataFrame:
     return compared.withColumn("jump", step - F.coalesce(array_median(F.col("other_years")), F.lit(0.0)))
 
 
+def _beside(value: Column) -> list[Column]:
+    """The value in the series' row before and in its row after; zero at either end."""
+    return [shift(value, default=0.0).over(along_series()) for shift in (F.lag, F.lead)]
+
+
 def _is_rebasing() -> Column:
     """Whether a jump is large, is no spike, and shifts the yearly growth both at once and nine to eleven months on.
 
-    Near the end of a series its last three months have to do, and a jump in the last two cannot be judged yet.
+    Near the end of a series its last three months have to do, so a slump that has not begun to pass can be
+    mistaken for a break there. A jump in the last two months is not judged at all.
     """
     jump, coming = F.col("jump"), F.col("coming")
 
@@ -90,13 +96,22 @@ def _is_rebasing() -> Column:
     has_precedent = F.exists("other_years", lambda other: F.abs(F.col("step") - other) < least / 2)
     is_large = (F.abs(jump) >= F.greatest(least, _LEAST_SURPRISES * F.col("usual_surprise"))) & ~has_precedent
     at_once = F.coalesce(lasts(F.col("first_coming")), F.lit(True))
-    beside = (shift(jump, default=0.0).over(along_series()) for shift in (F.lag, F.lead))
-    is_spike = F.least(*(F.try_divide(jump + other, jump) for other in beside), F.lit(1.0)) < _LASTING_SHARE
+    is_spike = F.least(*(F.try_divide(jump + other, jump) for other in _beside(jump)), F.lit(1.0)) < _LASTING_SHARE
     # Figures are rounded to whole units, which alone makes a very small series jump.
     is_rounding = F.abs(F.col("amount") * F.expm1(-jump)) <= 2 * F.col("unit_size")
     return is_large & ~is_spike & ~is_rounding & (F.size(coming) >= 3) & at_once & lasts(F.slice(coming, -3, 3))
 
 
+def _break_size() -> Column:
+    """The step in the logarithm that a merger or rebasing stands for."""
+    jump, kind = F.col("jump"), F.col("break_kind")
+    # A slipped digit right at a merger is part of its jump, and is cancelled by a wild jump in the month beside it.
+    wild = F.when(kind.isNull() & (F.abs(jump) >= _LEAST_BLIND_JUMP), jump).otherwise(0.0)
+    digits = jump / math.log(10)
+    exact = F.when(F.abs(digits - F.round(digits)) < _POWER_OF_TEN_SLACK, F.round(digits) * math.log(10))
+    return F.when(kind == "merger", sum(_beside(wild), jump)).when(kind == "rebasing", F.coalesce(exact, jump))
+
+
 def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
     """Facts with a `unit` as one history per series on today's boundaries, at today's level and in today's unit.
 
@@ -114,12 +129,9 @@ def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
         }
     )
     kind = F.when(F.col("regrouped"), "merger").when(_is_rebasing(), "rebasing").when(F.col("new_unit"), "unit")
-    jump, digits = F.col("jump"), F.col("jump") / math.log(10)
-    exact = F.when(F.abs(digits - F.round(digits)) < _POWER_OF_TEN_SLACK, F.round(digits) * math.log(10))
-    size = F.when(F.col("regrouped"), jump).when(F.col("break_kind") == "rebasing", F.coalesce(exact, jump))
     later_months = whole_series().orderBy(F.desc("month_index")).rowsBetween(Window.unboundedPreceding, -1)
-    later_breaks = F.coalesce(F.sum(size).over(later_months), F.lit(0.0))
-    linked = measured.withColumn("break_kind", kind).select(
+    later_breaks = F.coalesce(F.sum("size").over(later_months), F.lit(0.0))
+    linked = measured.withColumn("break_kind", kind).withColumn("size", _break_size()).select(
         *CELL,
         "source_areas",
         (F.col("amount") / F.col("unit_size")).alias("value"),

@@ -3,29 +3,18 @@
 *Files* are rows in the shape of `landed_files`. *Lines* have `line_no` and `line_text` in the place of `csv_text`.
 """
 
-from collections.abc import Callable, Iterator
-from pathlib import Path
-from urllib.parse import unquote, urlparse
-from uuid import uuid4
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from getsuji import settings
 from getsuji.functions.csv_lines import lines_of
 from getsuji.operators.joins import look_up
-from getsuji.operators.partitions import pack, spread
+from getsuji.operators.partitions import pack
+from getsuji.sources.extracts import current_extract
 from getsuji.sources.filesystem import Location
+from getsuji.sources.restoring import described_by_inventory, restored_files
 from getsuji.sources.scratch import materialise
 
-_INVENTORY = "inventory.parquet"
-_INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp"
-_VERSIONS = "versions"
-# Spark's listings pass over names with a leading underscore, so superseded extracts are never picked up.
-_EXTRACTS = "_extracts"
-_FINISHED = "_finished"
-_IDS_PER_FOLDER = 10_000
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _COMPRESSED = r"[.](?:gz|bz2|zst)\z"
 
@@ -46,30 +35,6 @@ def _holds_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def replace_extract(folder: Location, write: Callable[[str], None]) -> None:
-    """Let `write` fill a new subfolder, whose files then take the place of those of the extract before.
-
-    A load finds either all the old files or all the new ones, even if the extract fails. Nothing is deleted.
-    """
-    finished, files = folder / _EXTRACTS / _FINISHED, (folder / _EXTRACTS).new_folder("extract")
-    number = int(max(finished.names(), default=0)) + 1
-    write(files.path)
-    finished.publish(f"{number:08d}", files.name)
-
-
-def current_extract(folder: Location) -> Location | None:
-    """The subfolder with the files of the last extract that finished, if there was one."""
-    finished = folder / _EXTRACTS / _FINISHED
-    numbers = finished.names()
-    return folder / _EXTRACTS / (finished / numbers[-1]).read_text() if numbers else None
-
-
-def obsolete_extracts(folder: Location) -> list[str]:
-    """The subfolders of superseded and unfinished extracts, for housekeeping to expire."""
-    extracts, current = folder / _EXTRACTS, current_extract(folder)
-    return [(extracts / name).path for name in extracts.names() if not current or name != current.name]
-
-
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of all files in a landing folder, its subfolders and its current extract.
 
@@ -77,27 +42,32 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     line by line, a plain one by as many tasks as it has blocks; only there does a CR at the very end of a file
     count as a line end.
     """
-    roots, describe = _layout(Location(spark, folder))
+    location = Location(spark, folder)
+    roots = _roots(location)
     files = _list_files(spark, roots)
     is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = data_lines(describe(pack(_as_texts(files.where(~by_line)), "uri")))
+    lines = data_lines(_described(pack(_as_texts(files.where(~by_line)), "uri"), location))
     if files.where(by_line).isEmpty():
         return lines
     blocks = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).where(by_line)
-    return lines.unionByName(describe(_number_lines(blocks).where(_holds_data())))
+    return lines.unionByName(_described(_number_lines(blocks).where(_holds_data()), location))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """The plain files of a landing folder, each in one piece with its header. Spark does not list empty files."""
-    roots, describe = _layout(Location(spark, folder))
-    return describe(pack(_as_texts(_list_files(spark, roots)), "uri"))
+    location = Location(spark, folder)
+    return _described(pack(_as_texts(_list_files(spark, _roots(location))), "uri"), location)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The plain files that senders land, each whole as it arrives. A path is read once: versions need new names."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return _described_by_path(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
+    return _described(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
+
+
+def _roots(folder: Location) -> list[str]:
+    return [root.path for root in (restored_files(folder) or folder, current_extract(folder)) if root]
 
 
 def _list_files(spark: SparkSession, roots: list[str]) -> DataFrame:
@@ -129,75 +99,12 @@ def _number_lines(blocks: DataFrame) -> DataFrame:
     return look_up(lines, materialise(shifts), ["uri", "block"]).select("uri", "modified", line_no, "line_text")
 
 
-def _layout(folder: Location) -> tuple[list[str], Callable[[DataFrame], DataFrame]]:
-    """Where a landing folder keeps its files, and how to get from a file's `uri` to its id, name and time."""
-    if not (folder / _INVENTORY).exists():
-        roots = [root.path for root in (folder, current_extract(folder)) if root]
-        return roots, lambda rows: _described_by_path(rows, folder)
-    inventory = folder.spark.read.schema(_INVENTORY_SCHEMA).parquet((folder / _INVENTORY).path)
-    return [(folder / _VERSIONS).path], lambda rows: _described_by_inventory(rows, inventory)
-
-
-def _described_by_path(rows: DataFrame, folder: Location) -> DataFrame:
+def _described(rows: DataFrame, folder: Location) -> DataFrame:
+    """Rows with the `file_id`, `object_name` and `landed_at` of their file in the place of its origin."""
+    if restored_files(folder):
+        return described_by_inventory(rows, folder).drop("uri", "modified")
     depth = len([part for part in folder.uri().split("/") if part])
     relative_uri = F.regexp_replace("uri", f"^(?:[^/]+/+){{{depth}}}", "")
     name = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
     described = rows.select(F.xxhash64(name, "modified").alias("file_id"), name.alias("object_name"), "*")
     return described.withColumnRenamed("modified", "landed_at").drop("uri")
-
-
-def _described_by_inventory(rows: DataFrame, inventory: DataFrame) -> DataFrame:
-    file_id = F.regexp_extract("uri", "/file_id=(-?[0-9]+)[^=]*$", 1).cast("bigint")
-    return inventory.join(rows.withColumn("file_id", file_id), "file_id", "right").drop("uri", "modified")
-
-
-def restore_landing_folder(files: DataFrame, folder: str) -> str:
-    """Write archived files to a new landing folder, to repeat a past load or to recover a lost folder.
-
-    Files are stored by id. Their names, which senders choose, go to an inventory and never into a path.
-    """
-    location = Location(files.sparkSession, folder)
-    if location.names():
-        raise FileExistsError(f"{folder} is not empty")
-    versions = location / _VERSIONS
-    versions.publish("_restored")
-    shelved = spread(files, "file_id").withColumn("shelf", F.floor(F.col("file_id") / _IDS_PER_FOLDER))
-    address = urlparse(versions.uri())
-    if address.scheme == "file":
-        inventory = _write_to_mounted_folder(shelved, Path(unquote(address.path)))
-    else:
-        texts = shelved.select("shelf", "file_id", _before_last_line_feed(F.col("csv_text")))
-        texts.write.mode("append").partitionBy("shelf", "file_id").text(versions.path)
-        inventory = files.drop("csv_text")
-    inventory.write.parquet((location / _INVENTORY).path)
-    return folder
-
-
-def _write_to_mounted_folder(shelved: DataFrame, folder: Path) -> DataFrame:
-    """The inventory of the files, each of which is written as its row passes.
-
-    On a mounted folder Hadoop starts several processes to set the permissions of each new file, which costs far
-    more than loading it. A file gets its name only when complete, so a task can be repeated at any point.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft_name = f".{uuid4().hex}"
-        for batch in batches:
-            texts = batch["csv_text"].fill_null("")
-            for shelf, file_id, text in zip(batch["shelf"], batch["file_id"], texts, strict=True):
-                draft = folder / f"shelf={shelf}" / draft_name
-                draft.parent.mkdir(exist_ok=True)
-                draft.write_bytes(text.as_buffer())
-                draft.replace(draft.with_name(f"file_id={file_id}.csv"))
-            yield batch.select(["file_id", "object_name", "landed_at"])
-
-    return shelved.mapInArrow(write, _INVENTORY_SCHEMA)
-
-
-def _before_last_line_feed(text: Column) -> Column:
-    """What to hand the text writer, which adds a LF, so that the file has the same lines as the text.
-
-    An unfinished last line is ended with CRLF: if it was cut off after a CR, a bare LF would swallow that.
-    """
-    ended = F.when(text.endswith("\n"), F.substring(text, 1, F.length(text) - 1))
-    return F.coalesce(ended, F.concat(text, F.lit("\r")), F.lit(""))

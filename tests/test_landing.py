@@ -9,8 +9,10 @@ from getsuji import settings
 from getsuji.plans.loading import load
 from getsuji.plans.loading.extract import land_datasets, read_landed_datasets, select_cells
 from getsuji.sources.archive import read_table
+from getsuji.sources.extracts import obsolete_extracts
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import data_lines, obsolete_extracts, read_landing_folder, restore_landing_folder
+from getsuji.sources.landing import data_lines, read_landing_folder
+from getsuji.sources.restoring import restore_landing_folder
 from tests.comparison import assert_rows
 from tests.rows import HEADER_LINE, csv_line, frame, land
 

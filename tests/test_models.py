@@ -149,6 +149,7 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
     truth = TREND * SEASON * noise(3)
     eventful = truth * np.exp(-0.6 * (MONTHS >= 15) * 0.8 ** np.abs(MONTHS - 15))
     eventful *= np.select([MONTHS == 3, MONTHS == 33, MONTHS == 44, MONTHS == 59], [10, 0, 10, 10], 1)
+    slipped = truth * np.where(MONTHS == 40, 10, 1)
     facts = facts_of(
         spark,
         series(truth[:25] * 1000, area_code="unit", unit="千円"),
@@ -160,8 +161,11 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
         series(truth * np.where(MONTHS < 20, 0.75, 1), area_code="absorbing"),
         series(truth[:40], area_code="vanished"),
         series(truth, area_code="unmoved"),
+        series(truth[:40] / 2, area_code="recoded"),
+        series(slipped[40:], first=40, area_code="slipped"),
     )
-    mergers = {"absorbed": "absorbing", "absorbing": None, "vanished": "unmoved", "unmoved": None}
+    mergers = {"absorbed": "absorbing", "vanished": "unmoved", "recoded": "slipped"}
+    mergers |= dict.fromkeys(mergers.values())
     areas = frame(spark, "areas", [{"area_code": code, "merged_into": into} for code, into in mergers.items()])
     result = by_area(linking.link_series(facts, areas))
 
@@ -172,7 +176,9 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
         "eventful": {},
         "absorbing": {20: "merger"},
         "unmoved": {40: "merger"},
+        "slipped": {40: "merger"},
     }
+    assert np.allclose(result.pop("slipped").linked, slipped, rtol=0.03)
     assert np.allclose(result.pop("eventful").linked, eventful)
     for area, rows in result.items():
         assert np.allclose(rows.linked, truth, rtol=1e-9 if "unit" in area else 0.03), area
