@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from getsuji.functions.industries import report_category
 from getsuji.functions.periods import microseconds, time_bucket
 from getsuji.operators.merge import append_unseen, stored_like, upsert
-from getsuji.plans.facts import CELL, statements
-from getsuji.plans.history.upserts import merge_statements
+from getsuji.plans.facts import CELL, newest_by_cell, statements
 from getsuji.sources.archive import NATION, stream_table
 from getsuji.sources.warehouse import Batch, Warehouse
 from getsuji.streaming.runner import start
@@ -31,9 +30,10 @@ def maintain_category_totals(observations: DataFrame, warehouse: Warehouse, ever
     differences, this lets no rounding error build up.
     """
     cells, totals = warehouse.table(DISTRICT_CELLS, partition_by="month"), warehouse.table(CATEGORY_TOTALS)
+    figure = ["row_id", "value", "provisional"]
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        merge_statements(cells, arrived, batch)
+        merge(cells, arrived, lambda rows: newest_by_cell(rows, *figure), batch)
         facts = cells.read_last_write().where(F.col("value").isNotNull())
         summed = facts.groupBy("tab_code", report_category(F.col("middle_category")).alias("category"), "month").agg(
             F.count("*").alias("fact_count"),
@@ -43,7 +43,8 @@ def maintain_category_totals(observations: DataFrame, warehouse: Warehouse, ever
         untouched = ~F.col("month").cast("string").isin(cells.partitions_of_last_write())
         totals.replace(stored_like(totals, summed).where(untouched).unionByName(summed), batch)
 
-    return start(observations.where(F.col("area_code") != NATION), warehouse, CATEGORY_TOTALS, write, every)
+    districts = statements(observations.where(F.col("area_code") != NATION)).select(*CELL, *figure)
+    return start(districts, warehouse, CATEGORY_TOTALS, write, every)
 
 
 def maintain_revision_alerts(observations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

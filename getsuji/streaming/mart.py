@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from getsuji.functions.industries import LETTERS
-from getsuji.operators.merge import append_unseen, stored_like
+from getsuji.operators.merge import append_unseen, merge
 from getsuji.plans.mart import transform
 from getsuji.sources.archive import stream_table
 from getsuji.sources.warehouse import Batch, Warehouse
@@ -20,17 +20,21 @@ def maintain_mart(observations: DataFrame, warehouse: Warehouse, every: str | No
     """Keep categorised, dimension and mart tables in step with a stream of raw rows, each `row_id` once.
 
     New rows are appended. A new name for a letter also concerns that letter's earlier rows, so the mart is stored
-    by letter and only then, and only for that letter, written again.
+    by letter and only then, and only for that letter, written again. The dimension notes the `batch` that brought
+    each name.
     """
     categorised, dimension = warehouse.table(LIVE_CATEGORISED), warehouse.table(LIVE_DIMENSION)
     mart = warehouse.table(LIVE_MART, partition_by="large_category", gather=False)
 
+    def earliest(names: DataFrame) -> DataFrame:
+        return names.groupBy("large_category", "large_category_name").agg(F.min("batch").alias("batch"))
+
     def write(arrived: DataFrame, batch: Batch) -> None:
         staged, letter = transform.stage(arrived, "row_id"), F.col("large_category")
         new_rows = append_unseen(categorised, transform.categorise(staged, "row_id"), "row_id", batch)
-        names = transform.category_names(staged)
-        new_names = dimension.append(names.subtract(stored_like(dimension, names)), batch).read_last_write()
+        merge(dimension, transform.category_names(staged).withColumn("batch", F.lit(batch.number)), earliest, batch)
 
+        new_names = dimension.read().where(F.col("batch") == batch.number)
         renamed = mart.partitions_of(new_names.where(letter.isin(LETTERS)))
         is_renamed = letter.isNotNull() & letter.isin(renamed)
         due = categorised.read().where(is_renamed).unionByName(new_rows.where(~is_renamed))

@@ -1,7 +1,7 @@
 """Sketches, the sample, balancing and groupings against exact counts and brute force."""
 
 import unicodedata
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import combinations
 
 import numpy as np
@@ -87,6 +87,17 @@ def test_the_sample_favours_no_part_of_a_stratum(spark):
         assert counts == pytest.approx([100] * 10, abs=35)
 
 
+def test_the_sample_covers_every_series_of_persons(spark, data_dir):
+    facts = defined_result("facts", data_dir).to_pandas().query("tab_code == '002'").sort_values("month")
+    latest = facts.drop_duplicates(["area_code", "middle_category"], keep="last")
+    sized = latest.assign(size=np.select([latest.value < 1000, latest.value < 100_000], ["small", "medium"], "large"))
+    result = sampling.stratified_audit_sample(spark, data_dir).toArrow()
+    assert_rows(result.select([0, 1, 2]), sized[["area_code", "middle_category", "size"]].itertuples(index=False))
+    for _, stratum in result.to_pandas().groupby(["middle_category", "size_class"]):
+        assert set(stratum.stratum_size) == {len(stratum)}
+        assert stratum.weight[stratum.selected].sum() == pytest.approx(len(stratum))
+
+
 def year_of_sales(area_code, values, yearly, totals):
     rows = series(totals, industry="サービス産業計", area_code=area_code)
     for code, (months, year) in enumerate(zip(values, yearly, strict=True), 37):
@@ -121,6 +132,25 @@ def test_balancing_meets_both_totals_by_row_and_column_factors(spark):
     assert np.allclose(factors / factors[:, :1], factors[0] / factors[0, 0], rtol=1e-8)
 
 
+def test_exactly_the_complete_years_are_balanced(spark, data_dir):
+    sales = defined_result("labelled", data_dir).to_pandas().query("tab_code == '001'").sort_values("row_id")
+    yearly = {(row.area_code, row.middle_category, row.period_label): row.value for row in sales.itertuples()}
+    totals = {(row.area_code, row.month): row.value for row in sales[sales.industry == "サービス産業計"].itertuples()}
+    result = balancing.balance_to_published_totals(spark, data_dir).toPandas()
+    balanced_years = dict(list(result.groupby(["area_code", result.month.map(lambda day: day.year)])))
+    assert balanced_years
+
+    facts = defined_result("facts", data_dir).to_pandas().query("tab_code == '001'")
+    for (area, year), rows in facts.groupby(["area_code", "year"]):
+        by_series = np.array([yearly.get((area, code, f"{year}年"), 0) for code in sorted(set(rows.middle_category))])
+        by_month = np.array([totals.get((area, date(year, number, 1)), 0) for number in range(1, 13)])
+        if len(rows) == 12 * len(by_series) and (np.concatenate([rows.value, by_series, by_month]) > 0).all():
+            table = balanced_years.pop((area, year)).pivot(index="middle_category", columns="month", values="balanced")
+            assert np.allclose(table.sum(axis=1), by_series, rtol=1e-6)
+            assert np.allclose(table.sum(axis=0), by_month * by_series.sum() / by_month.sum(), rtol=1e-6)
+    assert not balanced_years
+
+
 def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, sample_dir):
     facts = defined_result("facts", sample_dir).to_pandas().query("tab_code == '001' and value > 0")
     season = facts.month.map(lambda day: day.month)
