@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from getsuji.functions.industries import report_category
 from getsuji.functions.periods import microseconds, time_bucket
-from getsuji.operators.merge import append_unseen, stored_like, upsert
+from getsuji.operators.merge import append_unseen, merge, stored_like, upsert
 from getsuji.plans.facts import CELL, newest_by_cell, statements
 from getsuji.sources.archive import NATION, stream_table
 from getsuji.sources.warehouse import Batch, Warehouse

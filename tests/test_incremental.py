@@ -76,16 +76,22 @@ def test_a_stream_survives_disorder_repeats_and_a_stop_in_mid_batch(spark, awkwa
     assert_as_defined(result(run()), name, awkward_dir)
 
 
-def test_a_late_name_reaches_the_mart_rows_that_came_before_it(spark, warehouse, tmp_path):
+def test_a_late_name_reaches_earlier_mart_rows_wherever_its_batch_is_stopped(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        mart.maintain_mart(stream_table(spark, str(tmp_path), "observations"), warehouse).awaitTermination()
+
     fact = observation("37通信業")
     deliveries = [
         ([fact, observation("42鉄道業")], [(37, None), (42, None)]),
         ([observation("Ｇ情報"), fact], [(37, "情報"), (42, None)]),
         ([observation("G通信"), observation("38放送業")], [(37, "情報"), (37, "通信"), (38, "情報"), (38, "通信"), (42, None)]),
     ]
-    for number, (rows, expected) in enumerate(deliveries):
+    for number, (rows, expected) in enumerate(deliveries, 1):
         deliver(tmp_path, "observations", number, arrow_table("observations", rows))
-        mart.maintain_mart(stream_table(spark, str(tmp_path), "observations"), warehouse).awaitTermination()
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            stop_after_commit(patch, number)
+            run()
+        run()
         assert_rows(warehouse.table(mart.LIVE_MART).read().select("middle_category", "large_category_name"), expected)
 
 
