@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.functions.text import empty_to_null, numeral_or_null
+from getsuji.functions.text import empty_to_null, numeral_or_null, wholly_matches
 from getsuji.plans.loading.records import HEADER, RAW_COLUMNS
 from getsuji.sources.archive import NATION, SALES, read_table
 from getsuji.sources.extracts import current_extract, replace_extract
@@ -20,6 +20,9 @@ _CSV_FORMAT = {
 }
 # A load is fastest on files that it can read in one piece, so a large dataset lands as many.
 _ROWS_PER_FILE = 100_000
+# Any other id may not fit a folder name. Its folder is named by `~` and a digest, and an index has the id.
+_PLAIN_ID = "[0-9A-Za-z][0-9A-Za-z._-]{0,99}"
+_ID_INDEX = "_index/datasets"
 _LABELS = [name for name in RAW_COLUMNS if name != "value"]
 
 
@@ -32,10 +35,17 @@ def select_cells(source_cells: DataFrame, tab_code: str = SALES, area_code: str
 
 def land_datasets(cells: DataFrame, landing_folder: str) -> None:
     """Write each dataset as CSV to a subfolder of its own, in the place of all that the last extract landed."""
-    columns = (F.col(name).alias(heading) for name, heading in HEADER.items())
-    rows = cells.select(F.url_encode("dataset_id").alias("dataset"), *columns).hint("rebalance", "dataset")
-    writer = rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).partitionBy("dataset")
-    replace_extract(Location(cells.sparkSession, landing_folder), writer.csv)
+    dataset_id, digest = F.col("dataset_id"), F.concat(F.lit("~"), F.sha2("dataset_id", 256))
+    named = cells.withColumn("dataset", F.when(wholly_matches(dataset_id, _PLAIN_ID), dataset_id).otherwise(digest))
+    rows = named.select("dataset", *(F.col(name).alias(heading) for name, heading in HEADER.items()))
+
+    def write(extract: Location) -> None:
+        writer = rows.hint("rebalance", "dataset").write.options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+        writer.partitionBy("dataset").csv(extract.path)
+        if extract.holds("dataset=~*"):
+            named.select("dataset", dataset_id).distinct().write.parquet((extract / _ID_INDEX).path)
+
+    replace_extract(Location(cells.sparkSession, landing_folder), write)
 
 
 def read_landed_datasets(spark: SparkSession, landing_folder: str) -> DataFrame:
@@ -45,7 +55,11 @@ def read_landed_datasets(spark: SparkSession, landing_folder: str) -> DataFrame:
     if extract is None:
         raise FileNotFoundError(f"no extract has been landed in {landing_folder}")
     rows = spark.read.schema(schema).options(**_CSV_FORMAT, mode="FAILFAST").csv(extract.path)
-    return rows.toDF(*RAW_COLUMNS, "dataset").select(F.url_decode("dataset").alias("dataset_id"), *RAW_COLUMNS)
+    rows, index = rows.toDF(*RAW_COLUMNS, "dataset"), extract / _ID_INDEX
+    if not index.exists():
+        return rows.select(F.col("dataset").alias("dataset_id"), *RAW_COLUMNS)
+    identified = rows.join(spark.read.parquet(index.path), "dataset", "left")
+    return identified.select(empty_to_null(F.col("dataset_id")).alias("dataset_id"), *RAW_COLUMNS)
 
 
 def extract_national_table(spark: SparkSession, data_dir: str) -> DataFrame:

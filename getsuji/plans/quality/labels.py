@@ -116,7 +116,9 @@ def match_classes(observations: DataFrame, industry_classes: DataFrame) -> DataF
     labels = count_rows(observations.where(industries.has_code(industry)), "industry")
     run = F.regexp_extract(industry, "^[0-9]+", 0)
     repaired = F.when(run == industries.AIR_TRANSPORT_AS_READ, industries.AIR_TRANSPORT).otherwise(run)
-    counted = labels.select(industry, F.col("distinct_rows").alias("row_count"), repaired.alias("digits"))
+    longest_code = industry_classes.select(F.coalesce(F.max(F.length("class_code")), F.lit(0))).scalar()
+    usable = F.left(repaired, longest_code).alias("digits")
+    counted = labels.select(industry, F.col("distinct_rows").alias("row_count"), usable)
 
     lengths = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.length(digits))))
     candidates = lengths.join(industry_classes, F.left(digits, F.col("length")) == F.col("class_code"), "left")

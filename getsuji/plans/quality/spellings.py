@@ -1,12 +1,12 @@
 """Grouping labels that are joined by chains of single typos, without comparing labels with each other."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from getsuji import settings
 from getsuji.functions.text import fold
 from getsuji.operators.components import connected_components
 from getsuji.operators.joins import summary_by
-from getsuji.operators.partitions import spread
 from getsuji.sources.archive import read_table
 from getsuji.sources.scratch import materialise
 
@@ -14,6 +14,23 @@ from getsuji.sources.scratch import materialise
 SHORTEST_LINKED = 6
 
 
+def _digest_without_character(seed: int) -> Column:
+    """For rows of a label's characters, a 64-bit digest of the label that is left when the row's one is taken out.
+
+    A text's digest is the XOR of the hashes of its characters with their places. Characters before the gap keep
+    their place and those after it move up, so one running XOR gives all digests, however long the label is.
+    """
+
+    def hashed(place: Column) -> Column:
+        return F.when(F.col("character") == "", 0).otherwise(F.xxhash64(F.lit(seed), place, "character"))
+
+    in_place, moved_up = hashed(F.col("place")), hashed(F.col("place") - 1)
+    label = Window.partitionBy("id").orderBy("place")
+    so_far, whole = (label.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(so_far)
+    return F.bit_xor(moved_up).over(whole).bitwiseXOR(moved_back).bitwiseXOR(in_place)
+
+
 def typo_links(labels: DataFrame) -> DataFrame:
     """Edges between the `id`s of distinct labels that connect all those one insertion, deletion or change apart.
 
@@ -22,17 +39,17 @@ def typo_links(labels: DataFrame) -> DataFrame:
     label that is filed there whole. So one edge to a common anchor per entry connects them: the edges grow with
     the total length of the labels, not with the number of similar pairs.
 
-    A window holds at most one label per place and character of the alphabet, and only digests are shuffled.
+    A window holds at most one label per place and character of the alphabet, and only 128-bit digests are shuffled.
     """
-    label, place = F.col("label"), F.col("place")
-    entries = labels.where(F.length(label) >= SHORTEST_LINKED).select(
-        "id", label, F.explode(F.sequence(F.lit(0), F.length(label))).alias("place")
-    )
-    # Place 0 leaves nothing out.
-    rest = F.concat(F.left(label, place - 1), F.substr(label, place + 1))
-    filed = entries.select("id", place, F.unhex(F.sha2(rest, 256)).alias("rest")).repartition("rest")
-    whole_label = F.min(F.when(place == 0, F.col("id"))).over(Window.partitionBy("rest"))
-    first_with_same_gap = F.min("id").over(Window.partitionBy("rest", "place"))
+    tasks = settings.shuffle_partitions(labels.sparkSession)
+    linkable = labels.where(F.length("label") >= SHORTEST_LINKED).repartition(tasks, "id")
+    # Taking out the empty character at the end, which adds nothing to a digest, leaves the whole label.
+    spelt_out = F.array_append(F.split("label", ""), "")
+    characters = linkable.select("id", F.posexplode(spelt_out).alias("place", "character"))
+    digests = characters.withColumns({"high": _digest_without_character(1), "low": _digest_without_character(2)})
+    filed = digests.repartition("high")
+    whole_label = F.min(F.when(F.col("character") == "", F.col("id"))).over(Window.partitionBy("high", "low"))
+    first_with_same_gap = F.min("id").over(Window.partitionBy("high", "low", "place"))
     return filed.select(F.col("id").alias("left"), F.coalesce(whole_label, first_with_same_gap).alias("right"))
 
 
@@ -41,7 +58,7 @@ def group_spellings(texts: DataFrame) -> DataFrame:
     folded = texts.select("industry").distinct().select(fold(F.col("industry")).alias("label"))
     distinct = folded.where(F.col("label") != "").distinct()
     labels = materialise(distinct.withColumn("id", F.monotonically_increasing_id()))
-    components = connected_components(typo_links(spread(labels, "id"))).withColumnRenamed("node", "id")
+    components = connected_components(typo_links(labels)).withColumnRenamed("node", "id")
     members = labels.join(components, "id", "left").select("label", F.coalesce("component", "id").alias("component"))
     groups = summary_by(members, "component", F.min("label").alias("group_label"), F.count("*").alias("group_size"))
     return members.join(groups, "component").drop("component")

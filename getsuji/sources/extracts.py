@@ -9,14 +9,14 @@ _EXTRACTS = "_extracts"
 _FINISHED = "_finished"
 
 
-def replace_extract(folder: Location, write: Callable[[str], None]) -> None:
+def replace_extract(folder: Location, write: Callable[[Location], None]) -> None:
     """Let `write` fill a new subfolder, whose files then take the place of those of the extract before.
 
     A load finds either all the old files or all the new ones, even if the extract fails. Nothing is deleted.
     """
     finished, files = folder / _EXTRACTS / _FINISHED, (folder / _EXTRACTS).new_folder("extract")
     number = int(max(finished.names(), default=0)) + 1
-    write(files.path)
+    write(files)
     finished.publish(f"{number:08d}", files.name)
 
 

@@ -39,6 +39,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches a glob pattern."""
+        return bool(self._fs.globStatus((self / pattern)._hadoop_path))
+
     def read_text(self) -> str:
         """The content of this file."""
         stream = self._fs.open(self._hadoop_path)

@@ -26,7 +26,17 @@ def newest_versions(files: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """The lines of the files without headers and empty lines, which still count in `line_no`."""
+    """The lines of the files without headers and empty lines, which still count in `line_no`.
+
+    The lines of a large file are dealt out over all tasks, so that no single one has to parse them.
+    """
+    spark = files.sparkSession
+    is_large = F.octet_length("csv_text") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
+    dealt_out = _split(files.where(is_large)).repartition(settings.shuffle_partitions(spark), "file_id", "line_no")
+    return _split(files.where(~is_large)).unionByName(dealt_out)
+
+
+def _split(files: DataFrame) -> DataFrame:
     lines = files.select("*", F.posexplode(lines_of(F.col("csv_text"))).alias("line_no", "line_text"))
     return lines.drop("csv_text").withColumn("line_no", F.col("line_no") + 1).where(_holds_data())
 
@@ -47,7 +57,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = _list_files(spark, roots)
     is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
     by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = data_lines(_described(pack(_as_texts(files.where(~by_line)), "uri"), location))
+    lines = _split(_described(pack(_as_texts(files.where(~by_line)), "uri"), location))
     if files.where(by_line).isEmpty():
         return lines
     blocks = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).where(by_line)

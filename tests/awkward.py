@@ -119,7 +119,7 @@ def _landed_files(random: Random) -> list[tuple]:
 def _source_cells(random: Random) -> list[tuple]:
     rows = [
         (
-            random.choice(["007", "7", "a/b=c", "_x", "データ %+", "null"]),
+            random.choice(["007", "7", "a/b=c", "_x", "データ %+" * 30, "null", "", "__HIVE_DEFAULT_PARTITION__"]),
             random.choice(["001", "001", "001", "1", "002"]),
             random.choice(["売上高", " 売上,高 ", '"', '""', "\\", '\\"', "\t", "null", "", None]),
             random.choice(random.choice([ODD_INDUSTRIES, REGULAR_INDUSTRIES])),

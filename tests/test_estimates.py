@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from getsuji.plans.facts import current_facts
 from getsuji.plans.models import balancing, clusters, sampling, sketches
-from getsuji.plans.quality.spellings import group_label_spellings
+from getsuji.plans.quality.spellings import group_label_spellings, group_spellings
 from tests.comparison import assert_rows, defined_result
 from tests.rows import frame, month, observation, series
 
@@ -187,3 +187,10 @@ def test_spelling_groups_equal_those_from_comparing_all_pairs(spark, data_dir):
             groups.update(dict.fromkeys(joined, joined))
     expected = [(label, min(group), len(group)) for label, group in groups.items()]
     assert_rows(group_label_spellings(spark, data_dir), expected)
+
+
+def test_a_typo_anywhere_in_a_very_long_label_is_found(spark):
+    note = "".join(np.random.default_rng(1).choice(list("あいうえお𠮷"), 30_000))
+    texts = [note, note[1:], note + "x", note[:9000] + "x" + note[9001:], "yy" + note[2:]]
+    groups = group_spellings(spark.createDataFrame([(text,) for text in texts], "industry string"))
+    assert sorted(row.group_size for row in groups.collect()) == [1, 4, 4, 4, 4]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from getsuji import settings
 from getsuji.plans.loading import load
 from getsuji.plans.loading.extract import land_datasets, read_landed_datasets, select_cells
+from getsuji.plans.quality.files import infer_landed_column_types
 from getsuji.sources.archive import read_table
 from getsuji.sources.extracts import obsolete_extracts
 from getsuji.sources.filesystem import Location
 from getsuji.sources.landing import data_lines, read_landing_folder
 from getsuji.sources.restoring import restore_landing_folder
-from tests.comparison import assert_rows
+from tests.comparison import assert_as_defined, assert_rows
 from tests.rows import HEADER_LINE, csv_line, frame, land
 
 
@@ -35,6 +36,15 @@ def test_lines_are_numbered_alike_however_a_file_is_read(spark, tmp_path, whole_
     assert_rows(read_landing_folder(session, str(folder)).select("object_name", "line_no", "line_text"), expected)
 
 
+def test_the_lines_of_a_large_archived_file_go_to_all_tasks(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(settings.WHOLE_FILE_BYTES, 1000)
+    whole, dealt_out = (data_lines(read_table(each, awkward_dir, "landed_files")) for each in (spark, session))
+    assert_rows(dealt_out, whole)
+    assert dealt_out.select(F.spark_partition_id()).distinct().count() >= settings.shuffle_partitions(session)
+    assert_as_defined(infer_landed_column_types(session, awkward_dir), "infer_landed_column_types", awkward_dir)
+
+
 @pytest.mark.parametrize("mounted", [True, False])
 def test_a_restored_folder_has_the_lines_of_the_archive(spark, awkward_dir, tmp_path, mounted):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
