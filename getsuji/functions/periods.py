@@ -43,13 +43,17 @@ def is_provisional(label: Column) -> Column:
     return label.endswith("p")
 
 
-def date_text(label: Column) -> Column:
-    """`2022-01-01` for `2022年1月` or `2022年1月  p`.
+def without_mark(label: Column) -> Column:
+    """The label without the standard provisional mark."""
+    return F.when(is_provisional(label), replace_all(label, PROVISIONAL_MARK)).otherwise(label)
+
+
+def date_text(bare: Column) -> Column:
+    """`2022-01-01` for `2022年1月`, from a label without its provisional mark.
 
     Characters are only substituted, never checked, so a sloppy label comes out sloppy: `2022年1月 p` gives
     `2022年1-01 p`. Dashboards built on the mart rely on no row being dropped here.
     """
-    bare = F.when(is_provisional(label), replace_all(label, PROVISIONAL_MARK)).otherwise(label)
     year_separator = (
         F.when(~bare.endswith("月"), "年")
         .when(F.substring(bare, -3, 1) == "年", "-0")

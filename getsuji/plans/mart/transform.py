@@ -26,11 +26,16 @@ MART_COLUMNS = [
 ]
 
 
+def with_date(rows: DataFrame) -> DataFrame:
+    """The rows with their period label as `date` text."""
+    bare = rows.withColumn("date", periods.without_mark(F.col("period_label")))
+    return bare.withColumn("date", periods.date_text(F.col("date")))
+
+
 def stage(raw: DataFrame, *carried: str) -> DataFrame:
     """The monthly rows with their period as `date` text. The `carried` columns are passed through in front."""
-    label = F.col("period_label")
-    monthly = raw.where(periods.looks_monthly(label))
-    return monthly.withColumn("date", periods.date_text(label)).select(*carried, *STAGED_COLUMNS)
+    monthly = raw.where(periods.looks_monthly(F.col("period_label")))
+    return with_date(monthly).select(*carried, *STAGED_COLUMNS)
 
 
 def categorise(staged: DataFrame, *carried: str) -> DataFrame:
@@ -65,4 +70,6 @@ def category_names(staged: DataFrame) -> DataFrame:
 def name_categories(categorised: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:
     """The mart: each categorised row once per name of its letter, or once with a null name."""
     names = dimension.where(F.col("large_category").isin(industries.LETTERS))
-    return look_up(categorised, names, ["large_category"]).select(*carried, *MART_COLUMNS)
+    # Spark probes a broadcast table much faster by number than by text.
+    rows, table = (each.withColumn("letter_no", F.ascii("large_category")) for each in (categorised, names))
+    return look_up(rows, table.drop("large_category"), ["letter_no"]).select(*carried, *MART_COLUMNS)

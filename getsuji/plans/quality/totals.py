@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
+from getsuji.functions.compact import once
 from getsuji.functions.numbers import array_sum, within
 from getsuji.functions.text import wholly_matches
 from getsuji.plans.facts import SERIES, clean_months, coded_rows, newest, newest_where
@@ -28,7 +29,7 @@ def check_major_totals(observations: DataFrame) -> DataFrame:
         "code", F.when(industries.is_middle_category(industry), industries.middle_category(industry))
     )
     letter = F.when(code.isNull(), industries.heading_letter(industry)).otherwise(industries.large_category(code))
-    lettered = coded.withColumn("large_category", letter).where(F.col("large_category").isNotNull())
+    lettered = coded.withColumn("large_category", once(letter)).where(F.col("large_category").isNotNull())
     figures = newest(lettered, [*keys, code], "value").where(value.isNotNull())
 
     published, parts_sum = F.max(F.when(code.isNull(), value)), F.sum(F.when(code.isNotNull(), value))
@@ -52,7 +53,7 @@ def check_grand_totals(observations: DataFrame) -> DataFrame:
     is_named = industry.isin(industries.NAMED_HEADINGS)
     heading_of = F.when(is_named, industry).otherwise(industries.heading_letter(industry))
     uncoded = observations.where(~industries.has_code(industry))
-    headings = clean_months(uncoded).withColumn("heading", heading_of).where(heading.isNotNull())
+    headings = clean_months(uncoded).withColumn("heading", once(heading_of)).where(heading.isNotNull())
     figures = headings.groupBy("tab_code", "area_code", "month").agg(
         newest_where(heading == industries.GRAND_TOTAL).alias("grand_total"),
         newest_where(heading == industries.SERVICE_TOTAL).alias("service_total"),

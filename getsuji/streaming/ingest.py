@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from getsuji.functions import periods
 from getsuji.operators.partitions import spread
 from getsuji.plans.loading import records
-from getsuji.plans.mart.transform import STAGED_COLUMNS
+from getsuji.plans.mart.transform import STAGED_COLUMNS, with_date
 from getsuji.sources.archive import stream_table
 from getsuji.sources.landing import data_lines
 from getsuji.sources.warehouse import Batch, Warehouse
@@ -22,8 +22,8 @@ def maintain_staged(files: DataFrame, warehouse: Warehouse, every: str | None =
 
     def write(arrived: DataFrame, batch: Batch) -> None:
         parsed = records.parse_lines(data_lines(spread(arrived, "file_id")))
-        is_good, label = F.col("reason").isNull(), F.col("period_label")
-        rows = parsed.where(~is_good | periods.looks_monthly(label)).withColumn("date", periods.date_text(label))
+        is_good = F.col("reason").isNull()
+        rows = with_date(parsed.where(~is_good | periods.looks_monthly(F.col("period_label"))))
         warehouse.distribute(
             rows.select(*records.REJECTION, *STAGED_COLUMNS),
             F.when(is_good, LIVE_STAGED).otherwise(LIVE_REJECTED_LINES),

@@ -40,7 +40,11 @@ def test_period_labels_become_date_text_without_being_checked(evaluate):
         "2022年度": None,
         None: None,
     }
-    assert evaluate(lambda label: F.when(periods.looks_monthly(label), periods.date_text(label)), expected) == expected
+
+    def staged(label):
+        return F.when(periods.looks_monthly(label), periods.date_text(periods.without_mark(label)))
+
+    assert evaluate(staged, expected) == expected
 
 
 def test_every_clean_label_names_its_month(evaluate):

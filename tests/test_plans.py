@@ -38,7 +38,7 @@ def test_rows_reach_the_mart_without_a_shuffle_or_python(spark, awkward_dir, exp
 
 def test_a_dimension_that_is_too_large_is_joined_with_a_salt(cramped_spark, awkward_dir, explain):
     plan = explain(mart_of(cramped_spark, awkward_dir))
-    assert "SortMergeJoin" in operators(plan) and re.search(r"hashpartitioning\(large_category#\d+, _salt", plan)
+    assert "SortMergeJoin" in operators(plan) and re.search(r"hashpartitioning\(letter_no#\d+, _salt", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, explain):
