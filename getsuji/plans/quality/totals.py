@@ -17,21 +17,26 @@ from getsuji.sources.archive import PERSONS, read_table
 _MAJORS_TOLERANCE = 5
 _GRAND_TOLERANCE = 1
 
+_MAJOR_MONTH = ["tab_code", "area_code", "large_category", "month"]
 _QUARTERS = ["1～3月", "4～6月", "7～9月", "10～12月"]
 _LONGER_PERIOD = f"{periods.YEAR}年(?:{'|'.join(_QUARTERS)}|度)?"
 
 
-def check_major_totals(observations: DataFrame) -> DataFrame:
-    """Each major category's published monthly total beside the sum of its middle categories."""
-    industry, code, value = F.col("industry"), F.col("code"), F.col("value")
-    keys = ["tab_code", "area_code", "large_category", "month"]
+def _major_figures(observations: DataFrame) -> DataFrame:
+    """The `value` in force, if any, of each major category's parts by `code` and of its total, which has none."""
+    industry, code = F.col("industry"), F.col("code")
     coded = clean_months(observations).withColumn(
         "code", F.when(industries.is_middle_category(industry), industries.middle_category(industry))
     )
     letter = F.when(code.isNull(), industries.heading_letter(industry)).otherwise(industries.large_category(code))
     lettered = coded.withColumn("large_category", once(letter)).where(F.col("large_category").isNotNull())
-    figures = newest(lettered, [*keys, code], "value").where(value.isNotNull())
+    return newest(lettered, [*_MAJOR_MONTH, code], "value")
+
 
+def check_major_totals(observations: DataFrame) -> DataFrame:
+    """Each major category's published monthly total beside the sum of its middle categories."""
+    code, value = F.col("code"), F.col("value")
+    figures = _major_figures(observations).where(value.isNotNull())
     published, parts_sum = F.max(F.when(code.isNull(), value)), F.sum(F.when(code.isNotNull(), value))
     status = (
         F.when(published.isNull(), "no_total")
@@ -39,7 +44,7 @@ def check_major_totals(observations: DataFrame) -> DataFrame:
         .when(within(published, parts_sum, F.count(code)), "ok")
         .otherwise("differs")
     )
-    return figures.groupBy(keys).agg(
+    return figures.groupBy(_MAJOR_MONTH).agg(
         published.alias("published"),
         parts_sum.alias("parts_sum"),
         F.count(code).alias("part_count"),
@@ -47,6 +52,22 @@ def check_major_totals(observations: DataFrame) -> DataFrame:
     )
 
 
+def find_recoverable_cells(observations: DataFrame) -> DataFrame:
+    """The withheld figures that are the only one of their major category, with what its total leaves for them.
+
+    Rounding can move that `implied_value` by up to `margin`. It also includes any part that was not delivered at all.
+    """
+    code, value = F.col("code"), F.col("value")
+    withheld, published = F.when(value.isNull(), code), F.max(F.when(code.isNull(), value))
+    other_parts = F.coalesce(F.sum(F.when(code.isNotNull(), value)), F.lit(0.0))
+    categories = _major_figures(observations).groupBy(_MAJOR_MONTH).agg(
+        F.when(F.count(withheld) == 1, F.max(withheld)).alias("middle_category"),
+        (published - other_parts).alias("implied_value"),
+        (F.count(value) / 2).alias("margin"),
+    )
+    return categories.dropna(subset=["middle_category", "implied_value"])
+
+
 def check_grand_totals(observations: DataFrame) -> DataFrame:
     """Per area and month, whether the letters make the service total, and that and the residual the grand total."""
     industry, heading = F.col("industry"), F.col("heading")
@@ -114,3 +135,8 @@ def reconcile_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the published quarters, years and fiscal years against their months."""
     return check_period_totals(read_table(spark, data_dir, "observations"))
+
+
+def recoverable_withheld_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the withheld figures that anyone can work out by taking the other parts from the published total."""
+    return find_recoverable_cells(read_table(spark, data_dir, "observations"))

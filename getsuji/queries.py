@@ -57,6 +57,7 @@ _ALL = [
     totals.reconcile_major_totals,
     totals.reconcile_grand_totals,
     totals.reconcile_period_totals,
+    totals.recoverable_withheld_cells,
     revisions.fact_revision_history,
     revisions.load_change_counts,
     revisions.facts_as_of,

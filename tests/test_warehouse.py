@@ -1,13 +1,15 @@
 """Tables change all at once, take a batch once, and never lose files that they did not write themselves."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from getsuji.operators.merge import append_unseen, upsert
 from getsuji.sources.catalog import expose
-from getsuji.sources.scratch import CHECKPOINT_DIR, materialise
+from getsuji.sources.scratch import CHECKPOINT_DIR, materialise, scratch_path
 from getsuji.sources.warehouse import Batch, Warehouse
 from tests.comparison import assert_rows
 
@@ -37,6 +39,20 @@ def test_a_failed_write_changes_nothing(spark, warehouse):
     assert ids(reopened(warehouse).table("t").read()) == [0, 1]
 
 
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, warehouse, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def overtaken(*args):
+        monkeypatch.undo()
+        reopened(warehouse).table("t").append(spark.range(1))
+        write(*args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(FileExistsError):
+        warehouse.table("t").append(spark.range(5, 7))
+    assert ids(warehouse.table("t").read()) == [0]
+
+
 def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
     table = warehouse.table("t").replace(spark.range(2))
     with pytest.raises(ValueError, match="does not fit"):
@@ -106,3 +122,9 @@ def test_a_view_shows_the_version_that_was_exposed(spark, warehouse):
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in path for path in materialise(spark.range(9)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_DIR):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
