@@ -33,6 +33,12 @@ def runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(lengths)[run]
 
 
+def take_runs(items: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of items with these starts and lengths, end to end, and their offsets."""
+    offsets = offsets_of(lengths)
+    return items[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of rows; zero for an empty run."""
     filled = np.diff(offsets) > 0

@@ -37,10 +37,10 @@ def draw(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_DRAWS)) / _DRAWS
 
 
-def bounded_sample(rows: DataFrame, limit: int, key: str) -> DataFrame:
+def bounded_sample(rows: DataFrame, limit: int, key: str, seed: int = 0) -> DataFrame:
     """The at most `limit` rows whose `key` draws lowest.
 
     Rows that stand no chance are filtered out first, so the tasks together send little more than the sample.
     """
-    chance = (1.1 * limit + 100) / max(rows.count(), 1)
-    return rows.where(draw(key) < chance).orderBy(draw(key)).limit(limit)
+    keys, drawn = rows.agg(F.approx_count_distinct(key)).first()[0], draw(key, F.lit(seed))
+    return rows.where(drawn * keys < 1.3 * limit + 100).orderBy(drawn).limit(limit)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from getsuji.llm.arrays import mix, offsets_of, pack, unpack
+from getsuji.llm.arrays import mix, pack, take_runs, unpack
 
 _VECTORISED_BYTES = 32
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -34,18 +34,15 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
         return hashes
 
-    def spellings(self) -> pa.DictionaryArray:
-        """The words as numbers in a dictionary of their distinct UTF-8 spellings."""
-        return pack(self.data[_is_in_word(self.data)], offsets_of(self.lengths)).dictionary_encode()
-
-
-def _is_in_word(data: np.ndarray) -> np.ndarray:
-    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    def spell(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the chosen words."""
+        return pack(*take_runs(self.data, self.starts[chosen], self.lengths[chosen]))
 
 
 def split_words(texts: pa.Array) -> Words:
     """The words of texts without nulls."""
     data, offsets = unpack(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
-    borders = np.flatnonzero(np.diff(_is_in_word(data), prepend=False))
+    is_in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    borders = np.flatnonzero(np.diff(is_in_word, prepend=False))
     starts = borders[::2].copy()
     return Words(data, starts, borders[1::2] - starts, np.searchsorted(starts, offsets))
