@@ -30,7 +30,7 @@ class ByteNetwork:
         """The bytes under the filters, and the filters' responses, both by position and then window."""
         spans = sliding_window_view(windows.T, self.reach, axis=0)
         inputs = self.weights["embeddings"].take(spans, axis=0).reshape(-1, len(self.mask))
-        return spans, (inputs @ self.weights["filters"]).reshape(*spans.shape[:2], -1)
+        return spans, (inputs @ (self.weights["filters"] * self.mask)).reshape(*spans.shape[:2], -1)
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(peaks + self.weights["filter_bias"], 0)
