@@ -29,6 +29,9 @@ PERSONS = "002"
 # The write mode of a load that replaces all that its feed sent before.
 TRUNCATE = "truncate"
 
+# By default a stream silently passes over files that are dated a week before the newest one that it has seen.
+_ANY_AGE = "365000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table. The fixed schema saves a pass over the file footers."""
@@ -36,7 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """One input table as a stream that picks up each of its files once."""
+    """One input table as a stream that picks up each of its files once, however old."""
     # A file stream refuses a path that names a single file. The pattern `{x}` matches file and folder alike.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
