@@ -15,26 +15,29 @@ from getsuji.functions.compact import constant
 from getsuji.functions.numbers import squared_distance
 
 _STARTS = 20
-_SEED_POINTS = 500
-_MOST_PASSES = 200
 # The search ends when no centre moves by more than this share of a point's typical distance from its centre.
 _SETTLED = 1e-3
 
 
-def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
-    """The first centres of each start, drawn as in k-means++ from a few distinct points."""
-    rows = points.distinct().orderBy(F.xxhash64("point")).limit(_SEED_POINTS).collect()
-    candidates, random = np.array([row.point for row in rows]), np.random.default_rng(0)
+def _draw_seeds(points: DataFrame, centres: list[list[list[float]]]) -> dict[int, list[float]]:
+    """One more centre for each start, drawn from all points by their squared distances from its centres so far.
+
+    Every point runs an exponential race for every start, so the draw is a minimum that combines before the shuffle.
+    """
+    point, own = F.col("point"), F.col("own")
+    starts = points.select(point, F.posexplode(constant(centres, "array<array<array<double>>>")).alias("start", "own"))
+    odds = F.coalesce(F.array_min(F.transform(own, lambda centre: squared_distance(point, centre))), F.lit(1.0))
+    chance = (F.pmod(F.xxhash64(point, "start", F.size(own)), F.lit(1 << 53)) + 1) / (1 << 53)
+    winners = starts.groupBy("start").agg(F.min_by(point, F.try_divide(-F.log(chance), odds)).alias("winner"))
+    return dict(winners.dropna().collect())
 
-    def draw() -> Iterator[np.ndarray]:
-        gaps = np.ones(len(candidates))
-        for number in range(min(clusters, len(candidates))):
-            centre = random.choice(candidates, p=gaps / gaps.sum())
-            squares = ((candidates - centre) ** 2).sum(axis=1)
-            gaps = np.minimum(gaps, squares) if number else squares
-            yield centre
 
-    return np.array([list(draw()) for _ in range(_STARTS)])
+def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
+    """The first centres of each start by k-means++, with one pass over the points for each cluster."""
+    centres = [[] for _ in range(_STARTS)]
+    while len(centres[0]) < clusters and len(drawn := _draw_seeds(points, centres)) == _STARTS:
+        centres = [[*own, drawn[start]] for start, own in enumerate(centres)]
+    return np.array(centres)
 
 
 def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -55,21 +58,24 @@ def _cluster_sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.array([amount for _, amount in sorted(totals)]).reshape(starts, clusters, -1)
 
 
-def fit_centres(rows: DataFrame, column: str, clusters: int) -> list[list[float]]:
-    """The best centres found for a column of equally long arrays; fewer if there are fewer distinct points."""
+def fit_centres(rows: DataFrame, column: str, clusters: int, most_passes: int = 1000) -> list[list[float]]:
+    """The best centres found for a column of equally long arrays; fewer if there are fewer distinct points.
+
+    A search that has not settled after `most_passes` fails; it never returns centres that are still moving.
+    """
     points = rows.select(F.col(column).alias("point"))
     centres = _seeds(points, clusters)
     if not centres.size:
         return []
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         counts, squares, sums = np.split(_cluster_sums(points, centres), [1, 2], axis=2)
         means = np.where(counts > 0, sums / np.maximum(counts, 1), centres)
         typical = np.sqrt(squares.sum(axis=(1, 2)) / counts[0].sum())
         best = np.lexsort([typical.round(12), (counts == 0).sum(axis=(1, 2))])[0]
         if np.abs(means[best] - centres[best]).max() <= _SETTLED * typical[best] + 1e-12:
-            break
+            return sorted(centres[best].tolist())
         centres = means
-    return sorted(centres[best].tolist())
+    raise ArithmeticError(f"k-means has not settled after {most_passes} passes")
 
 
 def nearest_centre(point: Column, centres: list[list[float]]) -> Column:
