@@ -3,7 +3,7 @@
 A change of *unit* is stated, and is undone exactly. A *merger* is stated too, but its size has to be measured: the
 districts are summed on today's boundaries, and any jump that is left when the reporting districts change is taken
 out. A *rebasing* is not stated at all. It shows as an abrupt jump that, unlike a slipped digit or a slump, is still
-there most of a year later.
+there two years later.
 """
 
 import math
@@ -39,22 +39,26 @@ _POWER_OF_TEN_SLACK = 0.05
 
 
 def _on_present_boundaries(facts: DataFrame, areas: DataFrame) -> DataFrame:
-    """Amounts in base units, summed under today's areas. A district's gap is bridged so that the sum does not dip."""
+    """Sums under today's areas: as `published`, and as an `amount` that does not dip in a member's gap."""
     amounts = with_unit_size(by_series(facts, costly=True)).withColumn("value", F.col("value") * F.col("unit_size"))
     moved = with_missing_months(amounts, "unit_size").join(present_areas(areas), "area_code", "left")
     restated = moved.withColumns({"district": F.col("area_code"), "area_code": F.coalesce("present_code", "area_code")})
     sums = restated.groupBy(CELL).agg(
         F.sum("value").alias("amount"),
-        F.max("unit_size").alias("unit_size"),
-        F.count("*").alias("source_areas"),
+        F.sum(F.when(~F.col("filled"), F.col("value"))).alias("published"),
+        F.max(F.when(~F.col("filled"), F.col("unit_size"))).alias("unit_size"),
+        F.count_if(~F.col("filled")).alias("source_areas"),
+        F.count_if("filled").alias("missing_areas"),
         F.bit_xor(F.xxhash64("district")).alias("line_up"),
-        F.bool_and("filled").alias("filled"),
     )
-    return sums.where(~F.col("filled"))
+    return sums.where(F.col("source_areas") > 0)
 
 
 def _with_jumps(sums: DataFrame) -> DataFrame:
-    """Add each month's `jump`: its step in the logarithm beyond what that calendar month brings in other years."""
+    """Add each month's `jump`: its step in the logarithm beyond what that calendar month brings in other years.
+
+    The running sum of the jumps is the series' `level`, free of seasons and of steady growth.
+    """
     log, step = F.col("log"), F.col("step")
     so_far = along_series().rowsBetween(Window.unboundedPreceding, -1)
     last_positive = F.last(F.when(log.isNotNull(), F.struct(log, "line_up", "month")), ignorenulls=True).over(so_far)
@@ -72,7 +76,9 @@ def _with_jumps(sums: DataFrame) -> DataFrame:
     spans = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
     other_years = F.concat(*(F.collect_list(ordinary).over(season.rowsBetween(*span)) for span in spans))
     compared = steps.withColumn("other_years", other_years)
-    return compared.withColumn("jump", step - F.coalesce(array_median(F.col("other_years")), F.lit(0.0)))
+    jumps = compared.withColumn("jump", step - F.coalesce(array_median(F.col("other_years")), F.lit(0.0)))
+    level = F.coalesce(F.sum("jump").over(along_series()), F.lit(0.0))
+    return jumps.withColumn("level", F.when(log.isNotNull(), level))
 
 
 def _beside(value: Column) -> list[Column]:
@@ -80,6 +86,20 @@ def _beside(value: Column) -> list[Column]:
     return [shift(value, default=0.0).over(along_series()) for shift in (F.lag, F.lead)]
 
 
+def _parts_two_levels() -> Column:
+    """Whether the level differs by the jump between any quarter of the two years before and any of the two after.
+
+    Neither the start of a long slump does that, nor its end, nor a month that is only measured against one.
+    """
+
+    def quarters(levels: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(levels) - 2, F.lit(1)))
+        return F.transform(firsts, lambda first: F.try_divide(array_median(F.slice(levels, first, 3)), F.col("jump")))
+
+    shift = F.array_min(quarters(F.col("levels_after"))) - F.array_max(quarters(F.col("levels_before")))
+    return shift >= _LASTING_SHARE
+
+
 def _is_rebasing() -> Column:
     """Whether a jump is large, is no spike, and shifts the yearly growth both at once and nine to eleven months on.
 
@@ -99,7 +119,8 @@ def _is_rebasing() -> Column:
     is_spike = F.least(*(F.try_divide(jump + other, jump) for other in _beside(jump)), F.lit(1.0)) < _LASTING_SHARE
     # Figures are rounded to whole units, which alone makes a very small series jump.
     is_rounding = F.abs(F.col("amount") * F.expm1(-jump)) <= 2 * F.col("unit_size")
-    return is_large & ~is_spike & ~is_rounding & (F.size(coming) >= 3) & at_once & lasts(F.slice(coming, -3, 3))
+    stays = (F.size(coming) >= 3) & at_once & lasts(F.slice(coming, -3, 3))
+    return is_large & ~is_spike & ~is_rounding & stays & _parts_two_levels()
 
 
 def _break_size() -> Column:
@@ -116,7 +137,8 @@ def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
     """Facts with a `unit` as one history per series on today's boundaries, at today's level and in today's unit.
 
     `value` is what was published, summed over the `source_areas`, and `linked` is that times `link_factor`. The factor
-    is 1 from the last break on. `break_kind` marks the first month after each break.
+    is 1 from the last break on. `break_kind` marks the first month after each break. `missing_areas` have a gap in
+    that month: estimates for them help to size the breaks, but are no part of any value.
     """
     measured = _with_jumps(_on_present_boundaries(facts, areas)).withColumns(
         {
@@ -124,6 +146,8 @@ def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
             "usual_growth": F.median("yearly_step").over(whole_series()),
             "first_coming": F.collect_list("yearly_step").over(months_around(0, 2)),
             "coming": F.collect_list("yearly_step").over(months_around(0, 11)),
+            "levels_before": F.collect_list("level").over(months_around(-24, -1)),
+            "levels_after": F.collect_list("level").over(months_around(0, 23)),
             "last_unit_size": F.max_by("unit_size", "month").over(whole_series()),
             "new_unit": F.col("unit_size") != F.lag("unit_size").over(along_series()),
         }
@@ -134,7 +158,8 @@ def link_series(facts: DataFrame, areas: DataFrame) -> DataFrame:
     linked = measured.withColumn("break_kind", kind).withColumn("size", _break_size()).select(
         *CELL,
         "source_areas",
-        (F.col("amount") / F.col("unit_size")).alias("value"),
+        "missing_areas",
+        (F.col("published") / F.col("unit_size")).alias("value"),
         "break_kind",
         (F.exp(later_breaks) * F.col("unit_size") / F.col("last_unit_size")).alias("link_factor"),
     )

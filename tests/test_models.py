@@ -150,6 +150,7 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
     eventful = truth * np.exp(-0.6 * (MONTHS >= 15) * 0.8 ** np.abs(MONTHS - 15))
     eventful *= np.select([MONTHS == 3, MONTHS == 33, MONTHS == 44, MONTHS == 59], [10, 0, 10, 10], 1)
     slipped = truth * np.where(MONTHS == 40, 10, 1)
+    slumped = truth * np.where((MONTHS >= 15) & (MONTHS < 31), 0.5, 1)
     facts = facts_of(
         spark,
         series(truth[:25] * 1000, area_code="unit", unit="千円"),
@@ -157,6 +158,7 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
         series(truth * np.where(MONTHS < 7, 1000, 1), area_code="unstated unit", unit=None),
         series(truth * np.where(MONTHS < 30, 0.7, 1), area_code="rebased"),
         series(eventful, area_code="eventful"),
+        series(slumped, area_code="long slump"),
         series([*truth[:9] / 4, None, *truth[10:20] / 4], area_code="absorbed"),
         series(truth * np.where(MONTHS < 20, 0.75, 1), area_code="absorbing"),
         series(truth[:40], area_code="vanished"),
@@ -174,14 +176,19 @@ def test_linking_undoes_breaks_and_leaves_real_movements(spark):
         "unstated unit": {7: "rebasing"},
         "rebased": {30: "rebasing"},
         "eventful": {},
+        "long slump": {},
         "absorbing": {20: "merger"},
         "unmoved": {40: "merger"},
         "slipped": {40: "merger"},
     }
     assert np.allclose(result.pop("slipped").linked, slipped, rtol=0.03)
     assert np.allclose(result.pop("eventful").linked, eventful)
+    assert np.allclose(result.pop("long slump").linked, slumped)
+    gap = result["absorbing"].iloc[9]
+    assert (gap.source_areas, gap.missing_areas) == (1, 1) and np.isclose(gap.value, 0.75 * truth[9])
     for area, rows in result.items():
-        assert np.allclose(rows.linked, truth, rtol=1e-9 if "unit" in area else 0.03), area
+        published = truth * np.where(rows.missing_areas, 0.75, 1)
+        assert np.allclose(rows.linked, published, rtol=1e-9 if "unit" in area else 0.03), area
         assert rows.link_factor.iloc[-1] == 1
 
 
@@ -189,3 +196,10 @@ def test_linking_gives_every_awkward_series_on_present_boundaries_a_history(spar
     result, cell = linking.link_series_over_breaks(spark, awkward_dir).toArrow(), [*SERIES, "month"]
     assert_rows(result.select(cell), defined_result("restate_merged_areas", awkward_dir).select(cell))
     assert np.isfinite(result["linked"].to_numpy()).all()
+
+
+def test_linked_values_are_the_published_sums(spark, sample_dir):
+    facts = current_facts(read_table(spark, sample_dir, "observations")).withColumn("unit", F.lit("人"))
+    linked = linking.link_series(facts, read_table(spark, sample_dir, "areas"))
+    expected = defined_result("restate_merged_areas", sample_dir).drop_columns("longest_chain")
+    assert_rows(linked.withColumnRenamed("value", "total").select(expected.column_names), expected)
