@@ -16,6 +16,8 @@ from getsuji.sources.restoring import restore_landing_folder
 from getsuji.sources.scratch import scratch_path
 from getsuji.sources.warehouse import Warehouse
 
+LOADED_VERSIONS = "loaded_versions"
+
 
 def _refresh_steps(warehouse: Warehouse, landing_folder: str) -> Steps:
     raw = warehouse.table(RAW)
@@ -73,12 +75,30 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return refresh_step_by_step(warehouse or Warehouse.scratch(spark), restore_current_objects(spark, data_dir))
 
 
+def choose_versions(files: DataFrame) -> DataFrame:
+    """For each object the version to load, its verdict and line counts, and the `reason` for the choice.
+
+    The last sound version comes first. Without one, the newest that has any good lines is better than none.
+    """
+    judged = judge_files(files).join(files.select("file_id", "landed_at"), "file_id")
+    landed = F.struct("landed_at", "file_id")
+    merit = F.struct("last_sound", (F.col("good_lines") > 0).alias("has_rows"), landed.alias("landed"))
+    described = F.struct(merit.alias("merit"), "file_id", "verdict", "good_lines", "bad_lines")
+    best = judged.groupBy("object_name").agg(F.max(described).alias("best"), F.max(landed)["file_id"].alias("newest"))
+    reason = (
+        F.when(F.col("verdict") != "ok", "no_sound_version")
+        .when(F.col("file_id") == F.col("newest"), "newest")
+        .otherwise("newer_versions_unsound")
+    )
+    return best.select("object_name", "newest", "best.*").withColumn("reason", reason).drop("merit", "newest")
+
+
 def sound_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the daily job on the last sound version of each object, so that an error page cannot wipe out its rows."""
-    files = read_landed_files(spark, data_dir)
-    sound = files.join(judge_files(files).where("last_sound"), "file_id", "left_semi")
-    folder = restore_landing_folder(sound, scratch_path(spark, "landing"))
-    return refresh_step_by_step(warehouse or Warehouse.scratch(spark), folder)
+    """Run the daily job on the best version of each object, so that an error page cannot wipe out its rows."""
+    files, warehouse = read_landed_files(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    chosen = warehouse.table(LOADED_VERSIONS).replace(choose_versions(files)).read()
+    folder = restore_landing_folder(files.join(chosen, "file_id", "left_semi"), scratch_path(spark, "landing"))
+    return refresh_step_by_step(warehouse, folder)
 
 
 def script_mart_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.functions import industries
-from getsuji.plans.facts import CELL, clean_months
+from getsuji.functions import industries, periods
+from getsuji.plans.facts import CELL
 from getsuji.plans.mart import transform
 from getsuji.sources.archive import read_table
 
@@ -14,24 +14,36 @@ def _sum(amount: Column) -> Column:
 
 
 def explain_overcount(observations: DataFrame) -> DataFrame:
-    """Per table, major category and year, the mart's total split into current figures and four kinds of excess.
+    """Per table, major category and year, the mart's whole total split by what its rows stand for.
 
-    Only rows with a code and a standard month label are compared, as no others can be told to restate a figure. The
-    excess is from figures that were `restated` or stored again, `withdrawn` since, `sub_rows` that repeat a part of
-    their category, and `extra_names` of a letter, each of which repeats all of its rows.
+    Besides the current figures there is the excess from figures that were `restated` or stored again, `withdrawn`
+    since, `sub_rows` that repeat a part of their category, and `extra_names` of a letter, each of which repeats all
+    of its rows. Rows of the `residual` class, which has no code, and those with `sloppy_dates`, which get no year,
+    cannot be told to restate a figure and are shown apart.
     """
-    industry, is_whole, current, stated = map(F.col, ["industry", "is_whole", "current", "stated"])
-    rows = observations.where(industries.has_code(industry) & industries.is_categorised(industry))
-    dated = clean_months(rows).withColumn("middle_category", industries.middle_category(industry))
-    cells = dated.groupBy(*CELL, industries.is_middle_category(industry).alias("is_whole")).agg(
+    industry, kind, current, stated = map(F.col, ["industry", "kind", "current", "stated"])
+    label = F.col("period_label")
+    rows = observations.where(periods.looks_monthly(label) & industries.is_categorised(industry)).withColumns(
+        {
+            "month": F.when(periods.is_clean_month(label), periods.named_month(label)),
+            "middle_category": industries.middle_category(industry),
+        }
+    )
+    kinds = (
+        F.when(F.col("month").isNull(), "sloppy_dates")
+        .when(F.col("middle_category").isNull(), "residual")
+        .when(industries.is_middle_category(industry), "whole")
+        .otherwise("sub_rows")
+    )
+    cells = rows.groupBy(*CELL, kinds.alias("kind")).agg(
         F.max_by("value", "row_id").alias("current"), F.sum("value").alias("stated")
     )
-    category = industries.report_category(F.col("middle_category")).alias("category")
+    category, is_whole = industries.report_category(F.col("middle_category")).alias("category"), kind == "whole"
     totals = cells.groupBy("tab_code", category, F.year("month").alias("year")).agg(
         _sum(F.when(is_whole, current)).alias("current_total"),
         _sum(F.when(is_whole, stated - current)).alias("restated"),
         _sum(F.when(is_whole & current.isNull(), stated)).alias("withdrawn"),
-        _sum(F.when(~is_whole, stated)).alias("sub_rows"),
+        *(_sum(F.when(kind == name, stated)).alias(name) for name in ("sub_rows", "residual", "sloppy_dates")),
         _sum(stated).alias("stated"),
     )
     names = transform.category_names(transform.stage(observations)).groupBy(F.col("large_category").alias("category"))

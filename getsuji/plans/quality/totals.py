@@ -3,7 +3,7 @@
 Totals and parts come from the same table, so each check reads it once and brings them together by grouping.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from getsuji.functions import industries, periods
@@ -53,9 +53,10 @@ def check_major_totals(observations: DataFrame) -> DataFrame:
 
 
 def find_recoverable_cells(observations: DataFrame) -> DataFrame:
-    """The withheld figures that are the only one of their major category, with what its total leaves for them.
+    """The withheld figures that are the only unknown part of their major category, with what its total leaves for them.
 
-    Rounding can move that `implied_value` by up to `margin`. It also includes any part that was not delivered at all.
+    A part that the area delivers in other months but not in this one is unknown too, and then nothing can be worked
+    out. Rounding can move the `implied_value` by up to `margin`.
     """
     code, value = F.col("code"), F.col("value")
     withheld, published = F.when(value.isNull(), code), F.max(F.when(code.isNull(), value))
@@ -64,8 +65,12 @@ def find_recoverable_cells(observations: DataFrame) -> DataFrame:
         F.when(F.count(withheld) == 1, F.max(withheld)).alias("middle_category"),
         (published - other_parts).alias("implied_value"),
         (F.count(value) / 2).alias("margin"),
+        F.collect_set(code).alias("delivered"),
     )
-    return categories.dropna(subset=["middle_category", "implied_value"])
+    all_months = Window.partitionBy("area_code", "large_category", "tab_code")
+    missing = F.array_except(F.flatten(F.collect_set("delivered").over(all_months)), "delivered")
+    complete = categories.withColumn("missing", F.size(missing)).where(F.col("missing") == 0)
+    return complete.drop("delivered", "missing").dropna(subset=["middle_category", "implied_value"])
 
 
 def check_grand_totals(observations: DataFrame) -> DataFrame:
