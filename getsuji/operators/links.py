@@ -19,11 +19,14 @@ _HOPS = 8
 def _walk(links: DataFrame) -> DataFrame:
     """Per node: `path`, its own row and those of up to seven successors, and `next`, the node after those."""
     own_row = F.struct(*links.columns)
-    hops = links.select(F.col("node").alias("next"), own_row.alias("hop"))
+    hops = links.select(F.col("node").alias("via"), own_row.alias("hop"))
     walked = links.select("node", "next", F.array(own_row).alias("path"))
-    longer = F.when(F.col("hop").isNull(), F.col("path")).otherwise(F.array_append("path", F.col("hop")))
+    hop = F.when(F.col("next").isNotNull(), F.col("hop"))
+    longer = F.when(hop.isNull(), F.col("path")).otherwise(F.array_append("path", hop))
     for _ in range(_HOPS - 1):
-        walked = walked.join(hops, "next", "left").select("node", F.col("hop.next").alias("next"), longer.alias("path"))
+        # A finished walk goes by its own node, so that finished walks do not pile up under one null key.
+        joined = walked.withColumn("via", F.coalesce("next", "node")).join(hops, "via", "left")
+        walked = joined.select("node", hop["next"].alias("next"), longer.alias("path"))
     return walked
 
 

@@ -6,11 +6,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from getsuji import settings
 from getsuji.functions.compact import constant
+from getsuji.operators.partitions import scanned_bytes
+from getsuji.sources.scratch import materialise
 
 # Spark numbers part files with five digits; with more files, name order would no longer be row order.
 _MOST_FILES = 100_000
+# Stored bytes per range. Unpacked for sorting they are many times as large.
+_RANGE_BYTES = 32 * 1024 * 1024
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -21,8 +24,9 @@ def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataF
     The order is ascending with nulls first, and a leading `position` counts from 1. Each task sorts, counts and
     writes one range of the order; only the sizes of the ranges are added up in one place.
     """
-    spark = rows.sparkSession
-    parts = min(settings.shuffle_partitions(spark), _MOST_FILES)
+    # Stored, the rows are computed only once although the ranges are sampled, and their size is known.
+    spark, rows = rows.sparkSession, materialise(rows)
+    parts = min(max(scanned_bytes(rows) // _RANGE_BYTES + 1, spark.sparkContext.defaultParallelism), _MOST_FILES)
     # The partition that a row came from breaks ties, so that a mass of equal rows can span several ranges.
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(parts, *order, "_origin")
     # Caching fixes the bounds of the ranges for both passes. A lost range is rebuilt within the same bounds.

@@ -87,15 +87,25 @@ def in_base_units(facts: DataFrame) -> DataFrame:
     )
 
 
+def _joined_runs(spans: DataFrame) -> DataFrame:
+    """Spans of months joined wherever neighbours in a series have the same `name`."""
+    name, in_order = F.col("name"), whole_series().orderBy("first_month")
+    marked = spans.withColumn("renamed", name != F.lag(name).over(in_order))
+    numbered = marked.withColumn("run", F.count_if("renamed").over(in_order))
+    return numbered.groupBy(*SERIES, "run", name).agg(
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        F.sum("fact_count").alias("fact_count"),
+    )
+
+
 def name_runs(facts: DataFrame) -> DataFrame:
     """For facts with their `industry`, each run of months in which a series kept one name, spelling aside."""
-    name = F.col("name")
-    named = by_series(facts, costly=True).withColumn("name", fold(F.substr("industry", F.lit(3))))
-    marked = named.withColumn("renamed", name != F.lag(name).over(along_series()))
-    numbered = marked.withColumn("run", F.count_if("renamed").over(along_series()))
-    runs = numbered.groupBy(*SERIES, "run", name).agg(
-        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("fact_count")
-    )
+    name, month, spelling = F.col("name"), F.col("month"), F.substr("industry", F.lit(3))
+    spans = {"name": spelling, "first_month": month, "last_month": month, "fact_count": F.lit(1)}
+    # Folding is costly, so it is done once for each run of one spelling and not for each fact.
+    spelled = _joined_runs(by_series(facts, costly=True).withColumns(spans))
+    runs = _joined_runs(spelled.withColumn("name", fold(name)))
     current_name = F.max_by(name, "run").over(whole_series()).alias("current_name")
     return runs.select(*SERIES, "first_month", "last_month", name, "fact_count", current_name)
 

@@ -6,6 +6,8 @@ deleting regressors, after Chen and Liu, "Joint Estimation of Model Parameters a
 (1993). Spark packs each series, of at most 2,400 months, into one row and shares the rows out over all tasks.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,35 +71,55 @@ def _drop_regressors(white: np.ndarray, chosen: list[int], needed_t: np.ndarray)
     return coefficients
 
 
-def _decompose(months: np.ndarray, amounts: np.ndarray, calendar: np.ndarray) -> np.ndarray:
-    """The parts of each month of one series. Months that are not positive get parts but have no say in them."""
-    used, times = amounts > 0, months - months[0]
-    if used.sum() < FEWEST_MONTHS or len(set(months[used] % 12)) < 12:
-        return np.full((len(_PARTS), len(months)), np.nan)
-    logs, age, walk = np.log(amounts[used]), times[:, None] - times[used], np.minimum.outer(times, times[used])
-    regular = np.column_stack([np.eye(12)[months % 12], times])
-    shocks = [(age >= 0) * (fading ** np.arange(times[-1] + 1))[age] for fading in SHOCKS.values()]
-    optional = np.hstack([calendar[months - 12 * FIRST_MONTH.year], *shocks])
-    kind = np.repeat([-1, *range(len(SHOCKS))], [calendar.shape[1], *[len(logs)] * len(SHOCKS)])
-
-    # Along these axes seasons and drift vanish, and the errors are independent whatever the roughness.
-    contrasts = np.linalg.qr(regular[used], mode="complete").Q[:, regular.shape[1] :]
-    walk_variances, rotation = np.linalg.eigh(contrasts.T @ walk[used] @ contrasts)
-    axes, variances = contrasts @ rotation, 1 + np.outer(_ROUGHNESS, walk_variances)
-    white = axes.T @ np.column_stack([optional[used], logs]) / np.sqrt(variances)[:, :, None]
-    needed_t = np.where(kind < 0, _CALENDAR_T, _SHOCK_T)
-    chosen, best = _add_regressors(white, np.log(variances).sum(axis=1), needed_t)
-    sizes = _drop_regressors(white[best], chosen, needed_t)
-
-    by_calendar, outliers, passing, shifts = (optional @ (sizes * (kind == each)) for each in range(-1, len(SHOCKS)))
-    cleaned = logs - optional[used] @ sizes
-    noise = axes @ (axes.T @ cleaned / variances[best])
-    wandering = _ROUGHNESS[best] * walk @ noise
-    *levels, drift = np.linalg.lstsq(regular[used], cleaned - noise - wandering[used])[0]
-    trend = np.mean(levels) + drift * times + wandering + shifts
-    starting, shock_no = np.abs(sizes[kind >= 0]).reshape(len(SHOCKS), -1), np.full(len(months), np.nan)
-    shock_no[used] = np.where(starting.any(axis=0), starting.argmax(axis=0), np.nan)
-    return np.array([trend, (levels - np.mean(levels))[months % 12], by_calendar, outliers + passing, shock_no])
+class _Model:
+    """The regressors and the factorisation that all series with the same months, and the same `used` ones, share."""
+
+    def __init__(self, months: np.ndarray, used: np.ndarray, calendar: np.ndarray):
+        times = months - months[0]
+        age, self.walk = times[:, None] - times[used], np.minimum.outer(times, times[used])
+        self.months, self.used, self.regular = months, used, np.column_stack([np.eye(12)[months % 12], times])
+        shocks = [(age >= 0) * (fading ** np.arange(times[-1] + 1))[age] for fading in SHOCKS.values()]
+        self.optional = np.hstack([calendar[months - 12 * FIRST_MONTH.year], *shocks])
+        self.kind = np.repeat([-1, *range(len(SHOCKS))], [calendar.shape[1], *[used.sum()] * len(SHOCKS)])
+
+        # Along these axes seasons and drift vanish, and the errors are independent whatever the roughness.
+        contrasts = np.linalg.qr(self.regular[used], mode="complete").Q[:, self.regular.shape[1] :]
+        walk_variances, rotation = np.linalg.eigh(contrasts.T @ self.walk[used] @ contrasts)
+        self.axes, self.variances = contrasts @ rotation, 1 + np.outer(_ROUGHNESS, walk_variances)
+        self.rotated = self.axes.T @ self.optional[used]
+
+    def decompose(self, amounts: np.ndarray) -> np.ndarray:
+        """The parts of each month of one series. Months that are not used get parts but have no say in them."""
+        months, used, kind, logs = self.months, self.used, self.kind, np.log(amounts[self.used])
+        white = np.column_stack([self.rotated, self.axes.T @ logs]) / np.sqrt(self.variances)[:, :, None]
+        needed_t = np.where(kind < 0, _CALENDAR_T, _SHOCK_T)
+        chosen, best = _add_regressors(white, np.log(self.variances).sum(axis=1), needed_t)
+        sizes = _drop_regressors(white[best], chosen, needed_t)
+
+        effects = (self.optional @ (sizes * (kind == each)) for each in range(-1, len(SHOCKS)))
+        by_calendar, outliers, passing, shifts = effects
+        cleaned = logs - self.optional[used] @ sizes
+        noise = self.axes @ (self.axes.T @ cleaned / self.variances[best])
+        wandering = _ROUGHNESS[best] * self.walk @ noise
+        *levels, drift = np.linalg.lstsq(self.regular[used], cleaned - noise - wandering[used])[0]
+        trend = np.mean(levels) + drift * (months - months[0]) + wandering + shifts
+        starting, shock_no = np.abs(sizes[kind >= 0]).reshape(len(SHOCKS), -1), np.full(len(months), np.nan)
+        shock_no[used] = np.where(starting.any(axis=0), starting.argmax(axis=0), np.nan)
+        return np.array([trend, (levels - np.mean(levels))[months % 12], by_calendar, outliers + passing, shock_no])
+
+
+def _decompose_all(months: np.ndarray, amounts: np.ndarray, calendar: np.ndarray) -> np.ndarray:
+    """The parts of each month of many series side by side. Only positive months are used."""
+    parts, alike = [np.full((len(_PARTS), len(own)), np.nan) for own in months], defaultdict(list)
+    for number, (own_months, own_amounts) in enumerate(zip(months, amounts, strict=True)):
+        alike[own_months.tobytes(), (own_amounts > 0).tobytes()].append(number)
+    for numbers in alike.values():
+        shared, used = months[numbers[0]], amounts[numbers[0]] > 0
+        if used.sum() >= FEWEST_MONTHS and len(set(shared[used] % 12)) == 12:
+            model = _Model(shared, used, calendar)
+            for number in numbers:
+                parts[number] = model.decompose(amounts[number])
+    return np.hstack(parts)
 
 
 def _parts_of(months: Column, amounts: Column) -> Column:
@@ -106,8 +128,7 @@ def _parts_of(months: Column, amounts: Column) -> Column:
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{part}: double' for part in _PARTS)}>>")
     def decompose(months: pa.Array, amounts: pa.Array) -> pa.Array:
-        series = zip(months.to_numpy(zero_copy_only=False), amounts.to_numpy(zero_copy_only=False), strict=True)
-        parts = np.hstack([_decompose(*each, calendar) for each in series])
+        parts = _decompose_all(months.to_numpy(zero_copy_only=False), amounts.to_numpy(zero_copy_only=False), calendar)
         rows = pa.StructArray.from_arrays([pa.array(part, from_pandas=True) for part in parts], _PARTS)
         return pa.ListArray.from_arrays(np.cumsum([0, *months.value_lengths().to_numpy()]), rows)
 

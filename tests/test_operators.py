@@ -88,9 +88,13 @@ def lose_executor(spark):
 
 @pytest.mark.parametrize("with_loss", [False, True])
 def test_export_files_hold_the_rows_in_name_order(spark, tmp_path, monkeypatch, with_loss):
+    def write_after_loss(writer, path, write=DataFrameWriter.parquet):
+        if path == str(tmp_path / "out"):
+            lose_executor(spark)
+        write(writer, path)
+
     if with_loss:
-        write = DataFrameWriter.parquet
-        monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: lose_executor(spark) or write(*args))
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_after_loss)
     random = Random(2)
     rows = [(random.choice([None, "", "a", "Z", "ｱ", "𠮷"]), random.randrange(99)) for _ in range(600)]
     rows += [("a", 1)] * 600
@@ -171,3 +175,10 @@ def test_kmeans_finds_planted_centres(spark):
 def test_kmeans_gives_each_of_few_distinct_points_its_own_centre(spark, distinct):
     centres = [[float(number), 1.0] for number in range(distinct)]
     assert fit_centres(points_of(spark, centres + centres[:1] * 2000), "point", 5) == centres
+
+
+def test_kmeans_can_seed_from_any_point_and_fails_rather_than_stop_unsettled(spark):
+    points = points_of(spark, np.vstack([np.random.default_rng(6).random((20_000, 2)), [[900.0, 900.0]]]))
+    assert fit_centres(points, "point", 2)[1] == [900, 900]
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_centres(points, "point", 5, most_passes=2)
