@@ -16,10 +16,8 @@ from getsuji.plans.quality.files import judge_files
 from getsuji.queries import QUERIES
 from getsuji.session import create_session
 from getsuji.sources.archive import NATION, SALES, read_table, stream_table
-from getsuji.sources.catalog import expose
-from getsuji.sources.extracts import obsolete_extracts
-from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import read_whole_files, stream_landing_folder
+from getsuji.sources.landing import hidden_names, read_whole_files
+from getsuji.sources.scratch import temporary_scratch
 from getsuji.sources.warehouse import Warehouse
 from getsuji.streaming import figures, ingest, mart, monitors
 
@@ -51,9 +49,11 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Judge the landed files before a load, and fail if any has a wrong header, bad lines or no rows."""
+    """Judge the landed files before a load, and fail if any is hidden or has a wrong header, bad lines or no rows."""
     unsound = judge_files(read_whole_files(spark, args.landing)).where("verdict != 'ok'")
-    if count := unsound.count():
+    for name in (hidden := hidden_names(spark, args.landing)):
+        print(f"hidden from loads: {name}")
+    if count := unsound.count() + len(hidden):
         unsound.select("object_name", "verdict", "good_lines", "bad_lines").show(truncate=False)
         raise SystemExit(f"unsound files: {count}")
 
@@ -89,8 +89,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expose(spark: SparkSession, args: Namespace) -> None:
-    """Point a catalog view at the present version of a table."""
-    expose(spark, Warehouse(spark, args.warehouse).table(args.table), args.view)
+    """Give a table a catalog view that follows every later write."""
+    Warehouse(spark, args.warehouse).table(args.table).expose(args.view)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -105,9 +105,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Stage the files that appear in the landing folder, each once."""
-    files = stream_landing_folder(spark, args.landing)
-    ingest.maintain_staged(files, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    """Stage the files that appear or are overwritten in the landing folder, each version once."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.every:
+        ingest.watch_landing_folder(warehouse, args.landing, args.every).awaitTermination()
+    else:
+        ingest.stage_new_versions(warehouse, args.landing)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -123,8 +126,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the superseded subfolders of a warehouse or a landing folder. Nothing is deleted."""
-    for folder in Warehouse(spark, args.folder).obsolete_folders() + obsolete_extracts(Location(spark, args.folder)):
+    """List the folders that earlier runs left in a warehouse and no table or view uses. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).obsolete_folders():
         print(folder)
 
 
@@ -172,7 +175,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument("--warehouse", help="where a query that stores tables keeps them (default: scratch space)")
-    command("obsolete", _obsolete).add_argument("folder")
+    command("obsolete", _obsolete, "warehouse")
     return parser
 
 
@@ -181,4 +184,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("getsuji").setLevel(logging.INFO)
-    args.run(spark or create_session(), args)
+    with temporary_scratch():
+        args.run(spark or create_session(), args)

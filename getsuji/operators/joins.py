@@ -20,26 +20,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a stored table.
+    """Left join to a stored table, which is broadcast if it fits and otherwise joined with a salt."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, keys, "left", settings.limit(rows.sparkSession, settings.LARGE_GROUP_ROWS))
+
 
-    The table is broadcast if it fits. Otherwise the rows of each crowded key are salted into pieces well below the
-    size of a large group, and each piece gets its own copy of the table's rows for that key. Rows with a null key
-    match nothing, so they are salted freely.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, large: int) -> DataFrame:
+    """An inner or left join in which no task gets all rows of a key that has more than `large` of them.
+
+    The rows of such a key are salted into pieces well below that size, and each piece gets its own copy of the
+    table's rows for that key. Rows with a null key match nothing, so they are salted freely.
     """
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, "left")
-    crowded = large_groups(rows, keys)
+    crowded = large_groups(rows, keys, large)
     if crowded is None:
-        return rows.join(table.hint("merge"), keys, "left")
-    piece = settings.limit(rows.sparkSession, settings.LARGE_GROUP_ROWS) / _PIECES_PER_LARGE_GROUP
+        return rows.join(table.hint("merge"), keys, how)
+    piece = large / _PIECES_PER_LARGE_GROUP
     shares = F.broadcast(crowded.select(*keys, F.ceil(F.col("estimated_rows") / max(piece, 1)).alias(_SALTS)))
     salts, noise = F.coalesce(_SALTS, F.lit(1)), F.hash(*rows.columns, F.spark_partition_id())
     has_null_key = F.greatest(F.lit(False), *(F.col(key).isNull() for key in keys))
     salt = F.when(has_null_key, noise).otherwise(F.pmod(noise, salts))
     salted = rows.join(shares, keys, "left").withColumn(_SALT, salt)
     copies = table.join(shares, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("merge"), [*keys, _SALT], "left").drop(_SALT, _SALTS)
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT, _SALTS)
 
 
 def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

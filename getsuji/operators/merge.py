@@ -1,11 +1,16 @@
 """Merging a batch of changes into a stored table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from getsuji.sources.warehouse import Batch, Table
+from getsuji.sources.warehouse import Batch, Combine, Table
+
+_RANGES = 32
 
 
 def stored_like(table: Table, rows: DataFrame) -> DataFrame:
@@ -13,6 +18,44 @@ def stored_like(table: Table, rows: DataFrame) -> DataFrame:
     return table.read() if table.exists() else rows.limit(0)
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table to which a batch adds only its own rows, wherever their keys lie.
+
+    `combine` leaves one row per key. It is applied when the table is read and whenever its folders are merged.
+    """
+
+    table: Table
+    combine: Combine
+
+    def add(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Store the changes, and rewrite nothing for them."""
+        self.table.append(self.combine(changes), batch, self.combine)
+
+    def read(self) -> DataFrame:
+        """One row per key. A filter on the keys still reaches the scan."""
+        return self.combine(self.table.read()) if len(self.table.folders()) > 1 else self.table.read()
+
+    def compact(self) -> None:
+        """Store one row per key, for readers that take the files as they are."""
+        if len(self.table.folders()) > 1:
+            self.table.replace(self.read())
+
+
+def covering_ranges(rows: DataFrame, number: Column) -> list[tuple[int, int]]:
+    """A few ranges that hold all of the rows' numbers and leave out the wide gaps between them."""
+    lowest, highest = rows.agg(F.min(number), F.max(number)).first()
+    if lowest is None:
+        return []
+    parts = rows.where(number.isNotNull()).groupBy(F.floor(number / ((highest - lowest) / _RANGES + 1)))
+    return [(low, high) for _, low, high in parts.agg(F.min(number), F.max(number)).collect()]
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of the conditions holds, in a form that a Parquet scan can use to skip files."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def _rewrite(
     table: Table, changes: DataFrame, rewritten: Callable[[DataFrame], DataFrame], batch: Batch | None
 ) -> None:
@@ -55,11 +98,12 @@ def upsert(
 def append_unseen(table: Table, rows: DataFrame, id_column: str, batch: Batch | None = None) -> DataFrame:
     """Append the rows whose id the table does not hold yet, each once, and return them. Equal ids mean equal rows.
 
-    Ids rise with time, so limiting the search to the batch's range of ids skips nearly all stored files.
+    Ids rise with time, so limiting the search to the batch's ranges of ids skips nearly all stored files, even if
+    a few old rows come again.
     """
     unseen = rows.distinct()
     if table.exists():
-        lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        stored = table.read().where(F.col(id_column).between(lowest, highest))
+        ids = F.col(id_column)
+        stored = table.read().where(any_of([ids.between(*ends) for ends in covering_ranges(rows, ids)]))
         unseen = unseen.join(stored, id_column, "left_anti")
     return table.append(unseen, batch).read_last_write()

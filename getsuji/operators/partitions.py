@@ -39,7 +39,7 @@ def pack(files: DataFrame, *keys: str) -> DataFrame:
     return files.repartition(max(cores, deserved), *keys) if is_scattered else files
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def large_groups(rows: DataFrame, keys: Sequence[str], large: int | None = None) -> DataFrame | None:
     """The keys and `estimated_rows` of the groups that are worth cutting up, if there are any.
 
     There is at most one per shuffle task, so they can be broadcast: a group outside the largest that many holds
@@ -47,7 +47,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     processed; every row is.
     """
     spark = rows.sparkSession
-    large = settings.limit(spark, settings.LARGE_GROUP_ROWS)
+    large = large or settings.limit(spark, settings.LARGE_GROUP_ROWS)
     fraction = min(1.0, _HITS_PER_LARGE_GROUP / large)
     sample = rows.select(*keys).sample(fraction, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("estimated_rows"))

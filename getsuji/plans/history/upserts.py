@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions import periods
-from getsuji.operators.merge import merge
+from getsuji.operators.merge import ChangeLog, merge
 from getsuji.plans.facts import CELL, current_facts, newest, newest_by_cell, statements
 from getsuji.plans.loading.records import good_records, read_landed_files
 from getsuji.sources.archive import read_table
@@ -21,22 +21,26 @@ MONTHLY_FACTS = "monthly_facts"
 LAST_REFRESH = datetime(2023, 4, 1, tzinfo=UTC)
 
 _STATEMENT = ["row_id", "value", "unit", "loaded_at", "provisional"]
-_LABELS = ["tab_code", "area_code", "industry", "period_label"]
+LABELS = ["tab_code", "area_code", "industry", "period_label"]
 # The same with the most varied column first, which is how Spark sorts fastest, and with the partition.
-_LABELS_BY_AREA = ["area_code", "period_label", "industry", "tab_code", "year"]
+LABELS_BY_AREA = ["area_code", "period_label", "industry", "tab_code", "year"]
 _LANDED = "struct<landed_at: timestamp, file_id: bigint, line_no: int, value: double>"
 
 
-def merge_statements(cells: Table, observations: DataFrame, batch: Batch | None = None) -> None:
-    """Merge loaded rows into a table of each cell's statement in force.
+def current_cell_log(warehouse: Warehouse) -> ChangeLog:
+    """The table of each cell's statement in force. A feed's full reload costs it only that feed's rows."""
+    return ChangeLog(warehouse.table(CURRENT_CELLS), lambda rows: newest_by_cell(rows, *_STATEMENT))
+
+
+def merge_statements(cells: ChangeLog, observations: DataFrame, batch: Batch | None = None) -> None:
+    """Merge loaded rows into that table.
 
     The higher `row_id` wins whichever side it is on, so neither the order of batches nor a repeated one matters.
     """
-    changes = statements(observations).select(*CELL, *_STATEMENT)
-    merge(cells, changes, lambda rows: newest_by_cell(rows, *_STATEMENT), batch)
+    cells.add(statements(observations).select(*CELL, *_STATEMENT), batch)
 
 
-def merge_loads(cells: Table, observations: DataFrame, batches: int = 3) -> None:
+def merge_loads(cells: ChangeLog, observations: DataFrame, batches: int = 3) -> None:
     """Merge an archive in ranges of loads. Called again with the same rows, it skips the ranges that are done."""
     # Progress is recorded under a fingerprint of the rows, so that a grown archive is not taken for a merged one.
     first, last, size, digest = observations.agg(
@@ -46,15 +50,15 @@ def merge_loads(cells: Table, observations: DataFrame, batches: int = 3) -> None
     bounds = [first - 1 + (last - first + 1) * step // batches for step in range(batches + 1)]
     for number, (previous, highest) in enumerate(pairwise(bounds)):
         batch = Batch(f"{size} rows with digest {digest} in {batches} batches", number)
-        if not cells.has_taken(batch):
+        if not cells.table.has_taken(batch):
             merge_statements(cells, observations.where(F.col("load_id").between(previous + 1, highest)), batch)
 
 
-def _as_labelled_cells(rows: DataFrame) -> DataFrame:
+def as_labelled_cells(rows: DataFrame) -> DataFrame:
     """Fully labelled rows under the label of their final figure, and the year by which such cells are stored."""
     label = F.col("period_label")
     bare = F.left(label, F.length(label) - len(periods.PROVISIONAL_MARK))
-    return rows.dropna(subset=_LABELS).withColumns(
+    return rows.dropna(subset=LABELS).withColumns(
         {
             "period_label": F.when(label.endswith(periods.PROVISIONAL_MARK), bare).otherwise(label),
             "year": periods.named_year(label),
@@ -64,20 +68,20 @@ def _as_labelled_cells(rows: DataFrame) -> DataFrame:
 
 def store_archived_cells(cells: Table, observations: DataFrame) -> None:
     """Start a table of cells by label, totals and longer periods included, from the figures loaded so far."""
-    archived = newest(_as_labelled_cells(observations), _LABELS_BY_AREA, "value")
+    archived = newest(as_labelled_cells(observations), LABELS_BY_AREA, "value")
     archived = archived.withColumnRenamed("value", "old_value")
     cells.replace(archived.withColumns({"archived": F.lit(True), "landed": F.lit(None).cast(_LANDED)}))
 
 
 def merge_landed_files(cells: Table, files: DataFrame) -> None:
     """Merge landed files into that table. Cells remember which line they hold, so old files cannot undo new ones."""
-    lines = _as_labelled_cells(good_records(data_lines(files))).groupBy(_LABELS_BY_AREA)
+    lines = as_labelled_cells(good_records(data_lines(files))).groupBy(LABELS_BY_AREA)
     last_line = F.max(F.struct("landed_at", "file_id", "line_no", "value")).alias("landed")
     changes = materialise(lines.agg(last_line))
 
     def combine(rows: DataFrame) -> DataFrame:
         greatest = (F.max(name).alias(name) for name in ("old_value", "archived", "landed"))
-        return rows.groupBy(_LABELS_BY_AREA).agg(*greatest)
+        return rows.groupBy(LABELS_BY_AREA).agg(*greatest)
 
     merge(cells, changes.withColumns({"old_value": F.lit(None).cast("double"), "archived": F.lit(False)}), combine)
 
@@ -92,7 +96,7 @@ def landed_changes(cells: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     value = F.when(landed.isNull(), old_value).otherwise(landed["value"])
-    return cells.select(*_LABELS, old_value, value.alias("value"), action.alias("action"))
+    return cells.select(*LABELS, old_value, value.alias("value"), action.alias("action"))
 
 
 def refresh_months(facts: Table, observations: DataFrame, since: datetime) -> DataFrame:
@@ -123,8 +127,9 @@ def refresh_months(facts: Table, observations: DataFrame, since: datetime) -> Da
 
 def upsert_current_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the archive, batch after batch, into a stored table of the newest statement of every monthly figure."""
-    cells = (warehouse or Warehouse.scratch(spark)).table(CURRENT_CELLS, partition_by="month")
+    cells = current_cell_log(warehouse or Warehouse.scratch(spark))
     merge_loads(cells, read_table(spark, data_dir, "observations"))
+    cells.compact()
     return cells.read()
 
 

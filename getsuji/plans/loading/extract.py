@@ -1,14 +1,20 @@
 """Extracting national sales from the provider's datasets into the landing folder."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from getsuji.functions.periods import is_provisional
 from getsuji.functions.text import empty_to_null, numeral_or_null, wholly_matches
+from getsuji.operators.joins import look_up
+from getsuji.operators.merge import merge
 from getsuji.plans.loading.records import HEADER, RAW_COLUMNS
 from getsuji.sources.archive import NATION, SALES, read_table
-from getsuji.sources.extracts import current_extract, replace_extract
+from getsuji.sources.extracts import EXTRACTS, RECORDS, draft_folder, extract_names, publish_extract
 from getsuji.sources.filesystem import Location
-from getsuji.sources.scratch import scratch_path
+from getsuji.sources.scratch import materialise, scratch_path
+from getsuji.sources.warehouse import Table, Warehouse
 
 # Standard CSV that changes no text. By default Spark escapes with backslashes and trims what it writes.
 _CSV_FORMAT = {
@@ -20,9 +26,8 @@ _CSV_FORMAT = {
 }
 # A load is fastest on files that it can read in one piece, so a large dataset lands as many.
 _ROWS_PER_FILE = 100_000
-# Any other id may not fit a folder name. Its folder is named by `~` and a digest, and an index has the id.
+# Any other id may not fit a file name. Its file is named by `~` and a digest, and an index has the id.
 _PLAIN_ID = "[0-9A-Za-z][0-9A-Za-z._-]{0,99}"
-_ID_INDEX = "_index/datasets"
 _LABELS = [name for name in RAW_COLUMNS if name != "value"]
 
 
@@ -33,37 +38,67 @@ def select_cells(source_cells: DataFrame, tab_code: str = SALES, area_code: str
     return chosen.select("dataset_id", *labels, numeral_or_null(F.col("value_text")).alias("value"))
 
 
-def land_datasets(cells: DataFrame, landing_folder: str) -> None:
-    """Write each dataset as CSV to a subfolder of its own, in the place of all that the last extract landed."""
-    dataset_id, digest = F.col("dataset_id"), F.concat(F.lit("~"), F.sha2("dataset_id", 256))
-    named = cells.withColumn("dataset", F.when(wholly_matches(dataset_id, _PLAIN_ID), dataset_id).otherwise(digest))
-    rows = named.select("dataset", *(F.col(name).alias(heading) for name, heading in HEADER.items()))
+def _id_index(landing: Location) -> Table:
+    return Warehouse(landing.spark, (landing / RECORDS).path).table("dataset_ids")
 
-    def write(extract: Location) -> None:
-        writer = rows.hint("rebalance", "dataset").write.options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.partitionBy("dataset").csv(extract.path)
-        if extract.holds("dataset=~*"):
-            named.select("dataset", dataset_id).distinct().write.parquet((extract / _ID_INDEX).path)
 
-    replace_extract(Location(cells.sparkSession, landing_folder), write)
+def land_datasets(cells: DataFrame, landing_folder: str, single_files: bool = False) -> None:
+    """Write each dataset to `extracts/<id>.csv`, in the place of all that the last extract landed.
+
+    A large dataset goes on in `<id>+2.csv` and so on, written by several tasks, unless its readers need
+    `single_files`. If the rows cannot be computed, every earlier file stays as it was.
+    """
+    landing, dataset_id = Location(cells.sparkSession, landing_folder), F.col("dataset_id")
+    digest = F.concat(F.lit("~"), F.coalesce(F.sha2(dataset_id, 256), F.lit("none")))
+    named = cells.withColumn("dataset", F.when(wholly_matches(dataset_id, _PLAIN_ID), dataset_id).otherwise(digest))
+    rows = named.select("dataset", *(F.col(name).alias(heading) for name, heading in HEADER.items()))
+    rows = rows.repartition("dataset") if single_files else rows.hint("rebalance", "dataset")
+    with draft_folder(landing) as draft:
+        writer = rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=0 if single_files else _ROWS_PER_FILE)
+        writer.partitionBy("dataset").csv(draft.path)
+        if draft.holds("dataset=~*"):
+            digested = named.where(F.col("dataset").startswith("~")).select("dataset", dataset_id)
+            merge(_id_index(landing), digested, lambda ids: ids.distinct())
+        files, parts = {}, Counter()
+        for path in draft.matches("dataset=*/part-*.csv"):
+            parts.update([stem := path.partition("/")[0].removeprefix("dataset=")])
+            files[f"{stem}.csv" if parts[stem] == 1 else f"{stem}+{parts[stem]}.csv"] = draft / path
+        publish_extract(landing, draft, files, ",".join(HEADER.values()) + "\n")
 
 
 def read_landed_datasets(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """What `land_datasets` last wrote. These files are our own, so any line that does not parse is an error."""
-    schema = ", ".join([*(f"`{HEADER[name]}` string" for name in _LABELS), "value double", "dataset string"])
-    extract = current_extract(Location(spark, landing_folder))
-    if extract is None:
-        raise FileNotFoundError(f"no extract has been landed in {landing_folder}")
-    rows = spark.read.schema(schema).options(**_CSV_FORMAT, mode="FAILFAST").csv(extract.path)
-    rows, index = rows.toDF(*RAW_COLUMNS, "dataset"), extract / _ID_INDEX
-    if not index.exists():
-        return rows.select(F.col("dataset").alias("dataset_id"), *RAW_COLUMNS)
-    identified = rows.join(spark.read.parquet(index.path), "dataset", "left")
-    return identified.select(empty_to_null(F.col("dataset_id")).alias("dataset_id"), *RAW_COLUMNS)
+    """What `land_datasets` last wrote, with each row's `path`. In files of our own, a bad line is an error."""
+    landing = Location(spark, landing_folder)
+    schema = ", ".join([*(f"`{HEADER[name]}` string" for name in _LABELS), "value double"])
+    names = set(extract_names(landing)) & set((landing / EXTRACTS).names())
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT, mode="FAILFAST")
+    rows = reader.csv([(landing / EXTRACTS / name).path for name in sorted(names)])
+    rows = rows.select("*", "_metadata.file_name").toDF(*RAW_COLUMNS, "file")
+    rows = rows.withColumn("dataset", F.regexp_replace("file", r"(?:[+][0-9]+)?[.]csv\z", ""))
+    dataset_id, index = F.col("dataset"), _id_index(landing)
+    if index.exists():
+        rows = look_up(rows, index.read(), ["dataset"])
+        dataset_id = F.when(dataset_id.startswith("~"), empty_to_null(F.col("dataset_id"))).otherwise(dataset_id)
+    path = F.concat(F.lit(f"{EXTRACTS}/"), "file")
+    return rows.select(dataset_id.alias("dataset_id"), *RAW_COLUMNS, path.alias("path"))
 
 
 def extract_national_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the national sales of every dataset as CSV, and return what the files hold."""
     folder = scratch_path(spark, "landing")
     land_datasets(select_cells(read_table(spark, data_dir, "source_cells")), folder)
-    return read_landed_datasets(spark, folder)
+    return read_landed_datasets(spark, folder).drop("path")
+
+
+def publish_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the final figures, then all figures, at the same paths, and list what readers find after each release."""
+    folder, cells = scratch_path(spark, "landing"), select_cells(read_table(spark, data_dir, "source_cells"))
+
+    def release(number: int, rows: DataFrame) -> DataFrame:
+        land_datasets(rows, folder, single_files=True)
+        files = read_landed_datasets(spark, folder).groupBy("dataset_id", "path")
+        listing = files.agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
+        return materialise(listing.select(F.lit(number).alias("release_no"), "*"))
+
+    final = cells.where(~is_provisional(F.col("period_label")).eqNullSafe(True))
+    return release(1, final).unionByName(release(2, cells))

@@ -9,7 +9,7 @@ from getsuji.functions.compact import once
 from getsuji.operators.sequences import Sequences
 from getsuji.plans.loading import records
 from getsuji.sources.archive import read_table
-from getsuji.sources.landing import data_lines, newest_versions, read_landing_folder
+from getsuji.sources.landing import data_lines, hidden_names, newest_versions, read_landing_folder
 from getsuji.sources.restoring import restore_landing_folder
 from getsuji.sources.scratch import materialise, scratch_path
 from getsuji.sources.warehouse import Warehouse
@@ -29,15 +29,24 @@ def _store(warehouse: Warehouse, parsed: DataFrame, append: bool = False) -> Dat
     return warehouse.table(RAW).read()
 
 
+def _parse_folder(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """The parsed lines of a landing folder, and one rejection for each name in it that cannot be read."""
+    parsed = records.parse_lines(read_landing_folder(spark, landing_folder))
+    if hidden := hidden_names(spark, landing_folder):
+        log.warning("%d hidden names are not loaded, such as %s", len(hidden), hidden[0])
+        refused = spark.createDataFrame(hidden, "string").toDF("object_name").withColumn("reason", F.lit("hidden_name"))
+        return parsed.unionByName(refused, allowMissingColumns=True)
+    return parsed
+
+
 def replace_raw(warehouse: Warehouse, landing_folder: str) -> DataFrame:
     """Make the files of the landing folder the whole raw table, and return it."""
-    return _store(warehouse, records.parse_lines(read_landing_folder(warehouse.spark, landing_folder)))
+    return _store(warehouse, _parse_folder(warehouse.spark, landing_folder))
 
 
 def append_raw(warehouse: Warehouse, landing_folder: str) -> int:
     """Add every file of the landing folder to the raw table, also if it was added before. Returns the table's size."""
-    parsed = records.parse_lines(read_landing_folder(warehouse.spark, landing_folder))
-    size = _store(warehouse, parsed, append=True).count()
+    size = _store(warehouse, _parse_folder(warehouse.spark, landing_folder), append=True).count()
     log.info("the raw table now has %d rows", size)
     return size
 

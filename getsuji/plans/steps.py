@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Mapping
 
 from getsuji.sources.filesystem import Location
+from getsuji.sources.scratch import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ def run_steps(progress: Location, steps: Steps, retry_delay: float = 0) -> None:
     _finish(progress / f"{number:08d}", steps, retry_delay)
 
 
+@temporary_scratch()
 def _finish(run: Location, steps: Steps, retry_delay: float) -> None:
     finished = run.names()
     for name, step in steps.items():

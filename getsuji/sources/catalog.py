@@ -1,21 +1,21 @@
 """Giving warehouse tables a name in Spark's catalog, where SQL clients and dashboards find them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from getsuji.sources.filesystem import Location
-from getsuji.sources.warehouse import Table
 
 
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def expose(spark: SparkSession, table: Table, view: str) -> None:
-    """Point a view, such as `statistics.mart`, at what the table holds now. Its readers switch over all at once."""
-    types = table.read().dtypes
-    columns = ", ".join(_quoted(name) for name, _ in types)
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types)
-    folders = (Location(spark, folder).absolute() for folder in table.folders())
-    scans = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders]
+def point_view(spark: SparkSession, view: str, schema: StructType, folders: Iterable[Location]) -> None:
+    """Point a view, such as `statistics.mart`, at some Parquet folders. Its readers switch over all at once."""
+    columns = ", ".join(map(_quoted, schema.names))
+    nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS {_quoted(each.name)}" for each in schema)
+    scans = [f"SELECT {columns} FROM parquet.{_quoted(folder.absolute())}" for folder in folders]
     rows = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
     spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, view.split('.')))} AS {rows}")

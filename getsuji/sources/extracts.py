@@ -1,33 +1,45 @@
-"""The part of a landing folder that the extract job fills. Of all extracts, only the last finished one counts."""
+"""The part of a landing folder that the extract job fills: plain files whose paths stay the same from run to run."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from getsuji.sources.filesystem import Location
+from getsuji.sources.filesystem import Location, OwnFolder
 
-# Spark's listings pass over names with a leading underscore, so superseded extracts are never picked up.
-_EXTRACTS = "_extracts"
-_FINISHED = "_finished"
+EXTRACTS = "extracts"
+# Readers pass over names with a leading underscore, so drafts and records are never taken for data.
+RECORDS = "_extracts"
 
 
-def replace_extract(folder: Location, write: Callable[[Location], None]) -> None:
-    """Let `write` fill a new subfolder, whose files then take the place of those of the extract before.
+@contextmanager
+def draft_folder(landing: Location) -> Iterator[OwnFolder]:
+    """A hidden folder on the same file system as the landed files. Nothing is left of it afterwards."""
+    draft = (landing / RECORDS).new_folder("draft")
+    try:
+        yield draft
+    finally:
+        draft.remove()
 
-    A load finds either all the old files or all the new ones, even if the extract fails. Nothing is deleted.
-    """
-    finished, files = folder / _EXTRACTS / _FINISHED, (folder / _EXTRACTS).new_folder("extract")
-    number = int(max(finished.names(), default=0)) + 1
-    write(files)
-    finished.publish(f"{number:08d}", files.name)
 
+def extract_names(landing: Location) -> list[str]:
+    """The names that the extract job has ever claimed for its files."""
+    claims = landing / RECORDS / "claims"
+    return [name for claim in claims.names() for name in (claims / claim).read_text().split()]
 
-def current_extract(folder: Location) -> Location | None:
-    """The subfolder with the files of the last extract that finished, if there was one."""
-    finished = folder / _EXTRACTS / _FINISHED
-    numbers = finished.names()
-    return folder / _EXTRACTS / (finished / numbers[-1]).read_text() if numbers else None
 
+def publish_extract(landing: Location, draft: OwnFolder, files: Mapping[str, OwnFolder], header: str) -> None:
+    """Give finished files their public names, each in one step, so that no reader ever sees half of one.
 
-def obsolete_extracts(folder: Location) -> list[str]:
-    """The subfolders of superseded and unfinished extracts, for housekeeping to expire."""
-    extracts, current = folder / _EXTRACTS, current_extract(folder)
-    return [(extracts / name).path for name in extracts.names() if not current or name != current.name]
+    A name is claimed before its first use, and one that a sender has taken is refused. An earlier name for which this
+    extract has no rows is published too, with only the `header`.
+    """
+    public, claims, own = landing / EXTRACTS, landing / RECORDS / "claims", set(extract_names(landing))
+    present = set(public.names())
+    if taken := (present - own) & files.keys():
+        raise FileExistsError(f"{(public / min(taken)).path} was not written by the extract job")
+    if new := files.keys() - own:
+        claims.publish(f"{len(claims.names()):08d}", "\n".join(sorted(new)))
+    public.make_folder()
+    for name in (present & own) | files.keys():
+        if name not in files:
+            draft.publish(name, header)
+        files.get(name, draft / name).publish_as(public / name)

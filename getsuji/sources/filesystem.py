@@ -41,7 +41,12 @@ class Location:
 
     def holds(self, pattern: str) -> bool:
         """Whether any name in this folder matches a glob pattern."""
-        return bool(self._fs.globStatus((self / pattern)._hadoop_path))
+        return bool(self._glob(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._glob(pattern)]
 
     def read_text(self) -> str:
         """The content of this file."""
@@ -62,13 +67,23 @@ class Location:
         if final.exists() or not self._fs.rename(draft._hadoop_path, final._hadoop_path):
             raise FileExistsError(f"another job has already written {final.path}")
 
+    def make_folder(self) -> None:
+        """Create this folder unless it is there."""
+        self._fs.mkdirs(self._hadoop_path)
+
     def new_folder(self, label: str) -> OwnFolder:
         """An unused path inside this folder."""
         return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus((self / pattern)._hadoop_path) or []
+
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop_class("Path")(self.path)
 
     @cached_property
     def _fs(self):
@@ -81,3 +96,13 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Delete the folder and all that was written to it."""
         self._fs.delete(self._hadoop_path, True)
+
+    def publish_as(self, target: Location) -> None:
+        """Give this finished file its public name. A reader of that name finds the old content or the new, whole."""
+        # A local file system would carry a checksum file along, and for a moment that would be the wrong one.
+        files = self._fs.getRaw() if self.uri().startswith("file:") else self._fs
+        if not files.rename(self._hadoop_path, target._hadoop_path):
+            options = self.spark.sparkContext._gateway.new_array(self._hadoop_class("Options$Rename"), 1)
+            options[0] = self._hadoop_class("Options$Rename").OVERWRITE
+            context = self._hadoop_class("FileContext").getFileContext(files.getUri(), files.getConf())
+            context.rename(self._hadoop_path, target._hadoop_path, options)

@@ -3,20 +3,30 @@
 *Files* are rows in the shape of `landed_files`. *Lines* have `line_no` and `line_text` in the place of `csv_text`.
 """
 
+import re
+from collections.abc import Collection
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from getsuji import settings
 from getsuji.functions.csv_lines import lines_of
+from getsuji.functions.text import replace_all
 from getsuji.operators.joins import look_up
 from getsuji.operators.partitions import pack
-from getsuji.sources.extracts import current_extract
+from getsuji.sources.extracts import RECORDS
 from getsuji.sources.filesystem import Location
-from getsuji.sources.restoring import described_by_inventory, restored_files
+from getsuji.sources.restoring import described_by_inventory, restored_files, slot_in_inventory
 from getsuji.sources.scratch import materialise
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_COMPRESSED = r"[.](?:gz|bz2|zst)\z"
+# The endings that Spark's text reader unpacks besides those of Hadoop's codecs.
+_SPARK_CODECS = [".gzip", ".zst", ".zstd"]
+# Hidden names that writers use for their own records.
+_BOOKKEEPING = rf"{RECORDS}|_SUCCESS|_temporary|\..*\.crc"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def newest_versions(files: DataFrame) -> DataFrame:
@@ -45,76 +55,128 @@ def _holds_data() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The data lines of all files in a landing folder, its subfolders and its current extract.
+def read_landing_folder(spark: SparkSession, folder: str, versions: Collection[int] | None = None) -> DataFrame:
+    """The data lines of the files in a landing folder and its subfolders, optionally of some `file_versions` only.
 
-    A small file is read in one piece, which numbers its lines at no cost. Large and compressed files are read
-    line by line, a plain one by as many tasks as it has blocks; only there does a CR at the very end of a file
-    count as a line end.
+    A small file is read in one piece, which numbers its lines at no cost. Large and compressed files are read line
+    by line, a plain one by as many tasks as it has blocks. The lines are the same either way.
     """
     location = Location(spark, folder)
-    roots = _roots(location)
-    files = _list_files(spark, roots)
-    is_large = F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)
-    by_line = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    lines = _split(_described(pack(_as_texts(files.where(~by_line)), "uri"), location))
-    if files.where(by_line).isEmpty():
+    files, is_wanted = _list_files(location), F.lit(True) if versions is None else _version().isin(list(versions))
+    by_line = (F.col("_metadata.file_size") > settings.limit(spark, settings.WHOLE_FILE_BYTES)) | _is_compressed(spark)
+    lines = _split(_as_texts(files.where(is_wanted & ~by_line), F.col("content").cast("string"), location))
+    if files.where(is_wanted & by_line).isEmpty():
         return lines
-    blocks = spark.read.text(roots, lineSep="\n", recursiveFileLookup=True).where(by_line)
-    return lines.unionByName(_described(_number_lines(blocks).where(_holds_data()), location))
+    return lines.unionByName(_described(_number_lines(location, is_wanted & by_line).where(_holds_data()), location))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The plain files of a landing folder, each in one piece with its header. Spark does not list empty files."""
+    """The files of a landing folder, empty ones too, each unpacked and in one piece with its header."""
     location = Location(spark, folder)
-    return _described(pack(_as_texts(_list_files(spark, _roots(location))), "uri"), location)
+    texts = _as_texts(_read_text(location, wholetext=True), F.col("value"), location)
+    # Spark lists an empty file but gives it no row, and so no time either.
+    files = _list_files(location)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    uri = F.regexp_replace("uri", ":///", ":/").alias("uri")
+    empty = listed.select(uri).subtract(files.select(_origin()).select(uri))
+    empty = empty.withColumns({"modified": F.timestamp_seconds(F.lit(0)), "csv_text": F.lit("")})
+    return texts.unionByName(_described(empty, location))
+
+
+def file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """A `version` for each file that is not empty. It changes when the file is overwritten."""
+    return _list_files(Location(spark, folder)).select(_version().alias("version"))
+
+
+def hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files and subfolders that no Spark reader will open, because their names start with `_` or `.`."""
+    location, found = Location(spark, folder), []
+    for depth in [] if restored_files(location) else count():
+        found += location.matches("[!_.]*/" * depth + "[_.]*")
+        if not location.holds("[!_.]*/" * (depth + 1) + "*"):
+            break
+    return [path for path in found if not re.fullmatch(_BOOKKEEPING, path.rpartition("/")[2])]
+
 
+def _list_files(folder: Location) -> DataFrame:
+    root = restored_files(folder) or folder
+    return folder.spark.read.load(root.path, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
 
-def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The plain files that senders land, each whole as it arrives. A path is read once: versions need new names."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return _described(_as_texts(reader.load(folder, "binaryFile", _BINARY_FILES)), Location(spark, folder))
 
+def _read_text(folder: Location, **options: str | bool) -> DataFrame:
+    return folder.spark.read.text((restored_files(folder) or folder).path, recursiveFileLookup=True, **options)
 
-def _roots(folder: Location) -> list[str]:
-    return [root.path for root in (restored_files(folder) or folder, current_extract(folder)) if root]
 
+def _is_compressed(spark: SparkSession) -> Column:
+    """Whether the text reader unpacks a file, going by the codecs that this cluster has."""
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs = (codec.newInstance() for codec in factory.getCodecClasses(spark._jsc.hadoopConfiguration()))
+    endings = sorted({*_SPARK_CODECS, *(codec.getDefaultExtension() for codec in codecs)})
+    return F.col("_metadata.file_name").rlike(rf"(?i)(?:{'|'.join(map(re.escape, endings))})\z")
 
-def _list_files(spark: SparkSession, roots: list[str]) -> DataFrame:
-    return spark.read.load(roots, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+
+def _version() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
 
 
 def _origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("modified")]
 
 
-def _as_texts(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(*_origin(), F.col("content").cast("string").alias("csv_text"))
+def _as_texts(files: DataFrame, text: Column, folder: Location) -> DataFrame:
+    """Whole files, packed by the key on which they meet an inventory, so that one shuffle at most serves both."""
+    texts = files.select(*_origin(), text.alias("csv_text"))
+    key = slot_in_inventory(F.col("uri")) if restored_files(folder) else F.col("uri")
+    return _described(pack(texts.withColumn("slot", key), "slot"), folder)
 
 
-def _number_lines(blocks: DataFrame) -> DataFrame:
+def _number_lines(folder: Location, is_wanted: Column) -> DataFrame:
     """Number the lines of a text scan within their files, from the number of lines in each block before theirs."""
-    scanned = blocks.select(
-        *_origin(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    line = F.col("value")
+    place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")
+    plain_size = F.when(~_is_compressed(folder.spark), F.col("_metadata.file_size")).alias("plain_size")
+    # Where Spark cuts a file depends on the executors that it has at that moment, so the lines are stored as read.
+    lines = materialise(_read_text(folder, lineSep="\n").where(is_wanted).select(*_origin(), *place, plain_size, line))
+    blocks = lines.groupBy("uri", "plain_size", "block").agg(
+        F.count("*").alias("lines"),
+        F.max("id").alias("last_id"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
+        F.sum(F.octet_length(line) - F.octet_length(replace_all(line, "\r"))).alias("returns"),
+    )
+    blocks, in_order = materialise(blocks), Window.partitionBy("uri").orderBy("block")
+    is_cut_off = F.col("uri").isin(_ending_in_return(folder, blocks)) & F.lead("block").over(in_order).isNull()
+    shift, cut_id = F.sum("lines").over(in_order) - F.col("last_id"), F.when(is_cut_off, F.col("last_id"))
+    shifts = materialise(blocks.select("uri", "block", shift.alias("shift"), cut_id.alias("cut_id")))
+    return look_up(lines, shifts, ["uri", "block"]).select(
+        "uri",
+        "modified",
+        (F.col("id") + F.col("shift")).cast("int").alias("line_no"),
+        F.when(F.col("id") == F.col("cut_id"), line).otherwise(F.regexp_replace(line, r"\r\z", "")).alias("line_text"),
     )
-    # Where Spark cuts a file depends on the executors that it has at that moment, so the files are scanned only once.
-    lines = materialise(scanned)
-    sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    shifts = sizes.select("uri", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    line_no = (F.col("id") + F.col("shift")).cast("int").alias("line_no")
-    return look_up(lines, materialise(shifts), ["uri", "block"]).select("uri", "modified", line_no, "line_text")
+
+
+def _ending_in_return(folder: Location, blocks: DataFrame) -> list[str]:
+    """The files whose very last byte is a CR, which unlike CRLF ends no line. The text reader does not tell.
+
+    A plain file whose lines add up to its size ends in LF. The others are cut at each CR instead, which gives as
+    many pieces as there are CRs only if nothing follows the last.
+    """
+    files = blocks.groupBy("uri", "plain_size").agg(F.sum("bytes").alias("bytes"), F.sum("returns").alias("returns"))
+    adds_up = (F.col("plain_size") - F.col("bytes")).isin(0, _BYTE_ORDER_MARK_BYTES).eqNullSafe(True)
+    returns = dict(files.where((F.col("returns") > 0) & ~adds_up).select("uri", "returns").collect())
+    if not returns:
+        return []
+    pieces = _read_text(folder, lineSep="\r").select(_origin()).where(F.col("uri").isin(*returns))
+    return [uri for uri, number in pieces.groupBy("uri").count().collect() if number == returns[uri]]
 
 
 def _described(rows: DataFrame, folder: Location) -> DataFrame:
     """Rows with the `file_id`, `object_name` and `landed_at` of their file in the place of its origin."""
     if restored_files(folder):
-        return described_by_inventory(rows, folder).drop("uri", "modified")
+        slotted = rows if "slot" in rows.columns else rows.withColumn("slot", slot_in_inventory(F.col("uri")))
+        return described_by_inventory(slotted, folder).drop("uri", "modified", "slot")
     depth = len([part for part in folder.uri().split("/") if part])
     relative_uri = F.regexp_replace("uri", f"^(?:[^/]+/+){{{depth}}}", "")
     name = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
     described = rows.select(F.xxhash64(name, "modified").alias("file_id"), name.alias("object_name"), "*")
-    return described.withColumnRenamed("modified", "landed_at").drop("uri")
+    return described.withColumnRenamed("modified", "landed_at").drop("uri", "slot")

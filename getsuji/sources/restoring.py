@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from getsuji import settings
 from getsuji.operators.partitions import spread
 from getsuji.sources.filesystem import Location
 
 _INVENTORY = "inventory.parquet"
-_INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp"
+_INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp, slot bigint"
 _VERSIONS = "versions"
+_MARK = "_restored"
 _IDS_PER_FOLDER = 10_000
 
 
@@ -23,11 +25,16 @@ def restored_files(folder: Location) -> Location | None:
     return folder / _VERSIONS if (folder / _INVENTORY).exists() else None
 
 
+def slot_in_inventory(uri: Column) -> Column:
+    """The number under which a restored file is listed: its id, or the task and the count in Spark's name for it."""
+    patterns = "/file_id=(-?[0-9]+)[.]csv$", "/shelf=([0-9]+)/[^/]*$", "c([0-9]+)[.]txt$"
+    file_id, task, count = (F.regexp_extract(uri, pattern, 1).try_cast("bigint") for pattern in patterns)
+    return F.coalesce(file_id, F.shiftleft(task, 33) + count)
+
+
 def described_by_inventory(rows: DataFrame, folder: Location) -> DataFrame:
-    """Rows with the archived id, name and time of the restored file that their `uri` names."""
-    inventory = folder.spark.read.schema(_INVENTORY_SCHEMA).parquet((folder / _INVENTORY).path)
-    file_id = F.regexp_extract("uri", "/file_id=(-?[0-9]+)[^=]*$", 1).cast("bigint")
-    return inventory.join(rows.withColumn("file_id", file_id), "file_id", "right")
+    """Rows with the archived id, name and time of the restored file in their `slot`."""
+    return folder.spark.read.schema(_INVENTORY_SCHEMA).parquet((folder / _INVENTORY).path).join(rows, "slot", "right")
 
 
 def restore_landing_folder(files: DataFrame, folder: str) -> str:
@@ -39,27 +46,29 @@ def restore_landing_folder(files: DataFrame, folder: str) -> str:
     if location.names():
         raise FileExistsError(f"{folder} is not empty")
     versions = location / _VERSIONS
-    versions.publish("_restored")
-    shelved = spread(files, "file_id").withColumn("shelf", F.floor(F.col("file_id") / _IDS_PER_FOLDER))
+    versions.publish(_MARK)
     address = urlparse(versions.uri())
     if address.scheme == "file":
-        inventory = _write_to_mounted_folder(shelved, Path(unquote(address.path)))
+        inventory = _write_to_mounted_folder(files, Path(unquote(address.path)))
     else:
-        texts = shelved.select("shelf", "file_id", _before_last_line_feed(F.col("csv_text")))
-        texts.write.mode("append").partitionBy("shelf", "file_id").text(versions.path)
-        inventory = files.drop("csv_text")
+        inventory = _write_through_spark(files, versions)
     inventory.write.parquet((location / _INVENTORY).path)
     return folder
 
 
-def _write_to_mounted_folder(shelved: DataFrame, folder: Path) -> DataFrame:
+def _write_to_mounted_folder(files: DataFrame, folder: Path) -> DataFrame:
     """The inventory of the files, each of which is written as its row passes.
 
     On a mounted folder Hadoop starts several processes to set the permissions of each new file, which costs far
     more than loading it. A file gets its name only when complete, so a task can be repeated at any point.
+    A task that cannot see the folder's mark is on a machine with a folder of its own, and fails.
     """
+    shelf = F.floor(F.col("file_id") / _IDS_PER_FOLDER)
+    shelved = spread(files, "file_id").withColumns({"shelf": shelf, "slot": F.col("file_id")})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (folder / _MARK).exists():
+            raise FileNotFoundError(f"{folder} is not shared by all machines of the cluster")
         draft_name = f".{uuid4().hex}"
         for batch in batches:
             texts = batch["csv_text"].fill_null("")
@@ -68,11 +77,22 @@ def _write_to_mounted_folder(shelved: DataFrame, folder: Path) -> DataFrame:
                 draft.parent.mkdir(exist_ok=True)
                 draft.write_bytes(text.as_buffer())
                 draft.replace(draft.with_name(f"file_id={file_id}.csv"))
-            yield batch.select(["file_id", "object_name", "landed_at"])
+            yield batch.select(["file_id", "object_name", "landed_at", "slot"])
 
     return shelved.mapInArrow(write, _INVENTORY_SCHEMA)
 
 
+def _write_through_spark(files: DataFrame, folder: Location) -> DataFrame:
+    """The inventory of the files, which Spark's writer puts on one shelf per task and names by task and count."""
+    tasks = settings.shuffle_partitions(files.sparkSession)
+    # Dealt and sorted by a unique id, a file has the same place when it is written and when it is listed.
+    placed = files.repartition(tasks, "file_id").sortWithinPartitions("file_id")
+    placed = placed.withColumns({"shelf": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
+    texts = placed.sortWithinPartitions("shelf", "slot").select("shelf", _before_last_line_feed(F.col("csv_text")))
+    texts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("shelf").text(folder.path)
+    return placed.select("file_id", "object_name", "landed_at", "slot")
+
+
 def _before_last_line_feed(text: Column) -> Column:
     """What to hand the text writer, which adds a LF, so that the file has the same lines as the text.
 

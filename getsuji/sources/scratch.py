@@ -1,12 +1,18 @@
 """Intermediate results that outlive executors, kept in the cluster's shared `spark.checkpoint.dir`."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from getsuji.sources.filesystem import Location, OwnFolder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -21,7 +27,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    folder = Location(spark, _shared_folder(spark)).new_folder(purpose)
+    _made_in_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block made when it ends. It has to store its results somewhere else."""
+    made: list[OwnFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -4,13 +4,17 @@ Spark's own overwrite empties a folder before it fills it, so a dashboard can ca
 failed job leaves it so. Here every write goes to a new folder under `data`, and only then does a small numbered
 manifest under `tables` name the folders that make up the table. Readers follow the newest manifest. A table has
 one writer at a time.
+
+A process frees the folders that it wrote itself once they have been replaced twice over, which gives readers of the
+version before time to finish. It never removes what another run wrote; `obsolete_folders` lists that.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -18,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from getsuji.operators.partitions import scanned_bytes
+from getsuji.sources.catalog import point_view
 from getsuji.sources.filesystem import Location, OwnFolder
 from getsuji.sources.scratch import scratch_path
 
@@ -25,6 +31,11 @@ _DATA = "data"
 _TABLES = "tables"
 _PARTITION = "partition"
 _TARGET = "target"
+FILE_BYTES = 128 * 1024 * 1024
+# So many folders of one partition that have been merged equally often are merged once more.
+_FOLDERS_PER_MERGE = 8
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -41,6 +52,8 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     last_written: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    times_merged: dict[str, int] = field(default_factory=dict)
+    views: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -50,22 +63,27 @@ class Table:
     partitions that a file from each task for each of them would be tiny.
     """
 
-    def __init__(self, warehouse: Location, name: str, partition_by: str | None = None, gather: bool = True):
+    def __init__(self, warehouse: Location, name: str, partition_by: str | Column | None = None, gather: bool = True):
         self.name = name
         self.partition_by = partition_by
         self._gather = gather
         self._data = warehouse / _DATA
         self._manifests = warehouse / _TABLES / name
         self._last_seen: _Manifest | None = None
-        self._own_folders: list[OwnFolder] = []
+        # By their names in the manifest, the folders that this process wrote, each with the folder of its write.
+        self._own_folders: dict[str, tuple[OwnFolder, OwnFolder]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
         return self._manifest().schema is not None
 
+    def last_batch(self, job: str) -> Batch:
+        """The job's latest batch that has been written; number -1 if there is none."""
+        return Batch(job, self._manifest().batches.get(job, -1))
+
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of the same job, has been written."""
-        return batch is not None and self._manifest().batches.get(batch.job, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.job) >= batch
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table now, for readers other than this library."""
@@ -87,6 +105,10 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, [name for name in manifest.folders if name not in manifest.last_written])
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {_partition_of(name) for name in self._manifest().folders}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong."""
         return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
@@ -99,21 +121,59 @@ class Table:
         """Make these rows the whole table."""
         return self._write(rows, batch, keep=lambda folder: False)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> Table:
-        """Add these rows to the table."""
-        return self._write(rows, batch, keep=lambda folder: True)
+    def append(self, rows: DataFrame, batch: Batch | None = None, combine: Combine | None = None) -> Table:
+        """Add these rows to the table. Folders that have piled up are merged first, through `combine` if given."""
+        return self.replace_partitions(rows, (), batch, combine)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None) -> Table:
-        """Empty the given partitions and add the rows. The files of all other partitions stay as they are."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None, combine: Combine | None = None
+    ) -> Table:
+        """Empty the given partitions and add the rows. All other partitions keep theirs."""
+        if not self.has_taken(batch):
+            self._merge_folders(combine, spared=partitions)
         return self._write(rows, batch, keep=lambda folder: _partition_of(folder) not in partitions)
 
-    def drop(self) -> None:
-        """Withdraw the table, if there is one, and delete the files that this process wrote for it."""
-        self._publish(_Manifest(version=self._manifest().version + 1))
-        while self._own_folders:
-            self._own_folders.pop().remove()
+    def expose(self, view: str) -> None:
+        """Give the table a name in the catalog, such as `statistics.mart`. Every later write moves the view along."""
+        before = self._manifest()
+        point_view(self._data.spark, view, self.read().schema, (self._data / name for name in before.folders))
+        self._publish(replace(before, version=before.version + 1, views=sorted({*before.views, view})))
 
-    def _write(self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool]) -> Table:
+    def drop(self) -> None:
+        """Withdraw the table, if there is one, empty its views, and delete the files that this process wrote for it."""
+        before = self._manifest()
+        self._publish(_Manifest(version=before.version + 1, views=before.views))
+        for view in before.views if before.schema else []:
+            point_view(self._data.spark, view, StructType.fromJson(before.schema), [])
+        self.free_replaced()
+
+    def free_replaced(self, spared: Collection[str] = ()) -> None:
+        """Delete the folders that this process wrote and the table no longer uses, without waiting for readers."""
+        in_use = {*self._manifest().folders, *spared}
+        unused = [self._own_folders.pop(name) for name in self._own_folders.keys() - in_use]
+        for folder, _ in unused:
+            folder.remove()
+        for whole_write in {whole_write for _, whole_write in unused}:
+            _remove_if_empty(whole_write)
+
+    def _merge_folders(self, combine: Combine | None = None, spared: Collection[str] = ()) -> Table:
+        """Merge folders in tiers, so that their number, and how often a row is rewritten, grow as a logarithm."""
+        in_use = self._manifest().folders
+        while True:
+            before = self._manifest()
+            tiers = {name: (before.times_merged.get(name, 0), _partition_of(name)) for name in before.folders}
+            sizes = Counter(tier for tier in tiers.values() if tier[1] not in spared)
+            if not (full := {tier for tier, size in sizes.items() if size >= _FOLDERS_PER_MERGE}):
+                return self
+            level = min(full)[0]
+            due = [name for name, tier in tiers.items() if tier in full and tier[0] == level]
+            rows = self._scan(before, due)
+            merged = combine(rows) if combine else rows.coalesce(scanned_bytes(rows) // FILE_BYTES + 1)
+            self._write(merged, None, lambda name: name not in due, times_merged=level + 1)
+            # The rows that are about to be added may still have to read the folders that were there at the start.
+            self.free_replaced(spared=in_use)
+
+    def _write(self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool], times_merged: int = 0) -> Table:
         if self.has_taken(batch):
             return self
         before, folder = self._manifest(), self._data.new_folder(self.name)
@@ -126,28 +186,38 @@ class Table:
             placed = placed.hint("rebalance", _PARTITION) if self._gather else placed
             placed.write.partitionBy(_PARTITION).parquet(folder.path)
             written = [folder / name for name in folder.names()]
-        self._commit(before, rows.schema, written, batch, keep)
+            _remove_if_empty(folder)
+        self._commit(before, rows.schema, folder, written, batch, keep, times_merged)
         return self
 
     def _commit(
         self,
         before: _Manifest,
         schema: StructType,
+        whole_write: OwnFolder,
         written: list[OwnFolder],
         batch: Batch | None,
         keep: Callable[[str], bool],
+        times_merged: int = 0,
     ) -> None:
         """Publish the version after `before`, which fails if another writer has done so in the meantime."""
-        self._own_folders += written
+        added = {folder.path.removeprefix(f"{self._data.path}/"): (folder, whole_write) for folder in written}
+        self._own_folders |= added
         kept = [name for name in before.folders if keep(name)]
         if kept and _columns(StructType.fromJson(before.schema)) != _columns(schema):
             raise ValueError(f"{schema.simpleString()} does not fit the rows in table {self.name}")
-        added = [folder.path.removeprefix(f"{self._data.path}/") for folder in written]
         batches = {**before.batches, batch.job: batch.number} if batch else before.batches
-        self._publish(_Manifest(before.version + 1, schema.jsonValue(), kept + added, added, batches))
+        merges = {name: before.times_merged.get(name, 0) for name in kept} | dict.fromkeys(added, times_merged)
+        after = _Manifest(before.version + 1, schema.jsonValue(), [*merges], [*added], batches, merges, before.views)
+        self._publish(after)
+        for view in after.views:
+            point_view(self._data.spark, view, schema, (self._data / name for name in after.folders))
+        if not times_merged and len(kept) < len(before.folders):
+            self.free_replaced(spared=before.folders)
 
     def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit("none"))
+        column = F.col(self.partition_by) if isinstance(self.partition_by, str) else self.partition_by
+        return F.coalesce(column.cast("string"), F.lit("none"))
 
     def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
@@ -172,6 +242,11 @@ class Table:
         self._last_seen = manifest
 
 
+def _remove_if_empty(folder: OwnFolder) -> None:
+    if not folder.holds("[!_.]*"):
+        folder.remove()
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -195,16 +270,20 @@ class Warehouse:
         self.spark = spark
         self.location = Location(spark, path)
         self._tables: dict[tuple, Table] = {}
+        self._own_folders: dict[str, dict] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
+    def table(self, name: str, partition_by: str | Column | None = None, gather: bool = True) -> Table:
         """The table of that name, which need not exist yet. Only writers have to state how it is partitioned."""
-        layout = name, partition_by, gather
-        return self._tables.setdefault(layout, Table(self.location, *layout))
+        layout = name, str(partition_by), gather
+        if layout not in self._tables:
+            self._tables[layout] = Table(self.location, name, partition_by, gather)
+            self._tables[layout]._own_folders = self._own_folders.setdefault(name, {})
+        return self._tables[layout]
 
     def tables(self) -> list[Table]:
         """The tables that exist, by name."""
@@ -222,15 +301,17 @@ class Warehouse:
 
         `target` names each row's table. `columns` gives the columns of each table, in the order of publishing.
         """
-        due = {table: table._manifest() for table in map(self.table, columns) if not table.has_taken(batch)}
+        tables = [table for table in map(self.table, columns) if not table.has_taken(batch)]
+        due = {table: (table._merge_folders() if append else table)._manifest() for table in tables}
         if not due:
             return
         folder = (self.location / _DATA).new_folder("-".join(columns))
         rows.withColumn(_TARGET, target).write.partitionBy(_TARGET).parquet(folder.path)
+        _remove_if_empty(folder)
         for table, before in due.items():
             share = folder / f"{_TARGET}={table.name}"
             schema = StructType([rows.schema[name] for name in columns[table.name]])
-            table._commit(before, schema, [share] if share.exists() else [], batch, keep=lambda folder: append)
+            table._commit(before, schema, folder, [share] if share.exists() else [], batch, keep=lambda name: append)
 
     def progress(self, job: str) -> Location:
         """Where a job records how far it has come."""

@@ -1,52 +1,80 @@
 """Following monthly figures as they are stated, confirmed, corrected and withdrawn."""
 
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from getsuji import settings
 from getsuji.functions.industries import report_category
 from getsuji.functions.periods import microseconds, time_bucket
-from getsuji.operators.merge import append_unseen, merge, stored_like, upsert
-from getsuji.plans.facts import CELL, newest_by_cell, statements
+from getsuji.operators.joins import salted_join
+from getsuji.operators.merge import ChangeLog, any_of, append_unseen, covering_ranges
+from getsuji.plans.facts import CELL, CELL_BY_AREA, newest, statements
 from getsuji.sources.archive import NATION, stream_table
+from getsuji.sources.scratch import materialise
 from getsuji.sources.warehouse import Batch, Warehouse
 from getsuji.streaming.runner import start
 
 DISTRICT_CELLS = "district_cells"
+BUCKET_TOTALS = "bucket_totals"
 CATEGORY_TOTALS = "category_totals"
 REVISION_ALERTS = "revision_alerts"
 STATEMENT_LOG = "statement_log"
 CONFIRMATIONS = "confirmations"
 
 CONFIRMATION_PERIOD = timedelta(days=90)
+_AREA_BUCKETS = 64
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the highest `batch`."""
+    return rows.groupBy(keys).agg(*(F.max_by(name, "batch").alias(name) for name in rows.drop(*keys).columns))
 
 
 def maintain_category_totals(observations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the districts' totals by table, major category and month current.
 
-    The months that a batch touches are summed again from their stored cells. Unlike adding and subtracting
-    differences, this lets no rounding error build up.
+    A batch stores only its own cells. The months and buckets of districts that it touches are then summed again,
+    which unlike adding and subtracting differences lets no rounding error build up.
     """
-    cells, totals = warehouse.table(DISTRICT_CELLS, partition_by="month"), warehouse.table(CATEGORY_TOTALS)
-    figure = ["row_id", "value", "provisional"]
+    figure, keys = ["row_id", "value", "provisional"], ["tab_code", "category", "month"]
+    measures = {"fact_count": F.count("value"), "total": F.sum("value")}
+    measures["provisional_count"] = F.count_if(F.col("provisional") & F.col("value").isNotNull())
+
+    def newest_cells(rows: DataFrame) -> DataFrame:
+        # Stored in this order, the cells of other buckets and months are skipped unread.
+        return newest(rows, [*CELL_BY_AREA, "bucket"], *figure).sortWithinPartitions("bucket", "month")
+
+    cells = ChangeLog(warehouse.table(DISTRICT_CELLS), newest_cells)
+    subtotals = ChangeLog(warehouse.table(BUCKET_TOTALS), lambda rows: _latest(rows, [*keys, "bucket"]))
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        merge(cells, arrived, lambda rows: newest_by_cell(rows, *figure), batch)
-        facts = cells.read_last_write().where(F.col("value").isNotNull())
-        summed = facts.groupBy("tab_code", report_category(F.col("middle_category")).alias("category"), "month").agg(
-            F.count("*").alias("fact_count"),
-            F.sum("value").alias("total"),
-            F.count_if("provisional").alias("provisional_count"),
-        )
-        untouched = ~F.col("month").cast("string").isin(cells.partitions_of_last_write())
-        totals.replace(stored_like(totals, summed).where(untouched).unionByName(summed), batch)
-
-    districts = statements(observations.where(F.col("area_code") != NATION)).select(*CELL, *figure)
+        cells.add(arrived, batch)
+        buckets, months = cells.table.read_last_write().agg(F.collect_set("bucket"), F.collect_set("month")).first()
+        touched = cells.read().where(F.col("bucket").isin(buckets) & F.col("month").isin(months))
+        groups = touched.withColumn("category", report_category(F.col("middle_category"))).groupBy(*keys, "bucket")
+        summed = groups.agg(*(measure.alias(name) for name, measure in measures.items()))
+        subtotals.add(summed.withColumn("batch", F.lit(batch.number)), batch)
+        totals = subtotals.read().groupBy(keys).agg(*(F.sum(name).alias(name) for name in measures))
+        warehouse.table(CATEGORY_TOTALS).replace(totals.where(F.col("fact_count") > 0), batch)
+
+    bucket = F.pmod(F.hash("area_code"), F.lit(_AREA_BUCKETS)).alias("bucket")
+    districts = statements(observations.where(F.col("area_code") != NATION)).select(*CELL, *figure, bucket)
     return start(districts, warehouse, CATEGORY_TOTALS, write, every)
 
 
+def _alert_log(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog(warehouse.table(REVISION_ALERTS), lambda rows: _latest(rows, CELL))
+
+
+def current_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts in force. In the stored table, a later row without an `alert` clears one."""
+    return _alert_log(warehouse).read().where(F.col("alert").isNotNull()).drop("batch")
+
+
 def maintain_revision_alerts(observations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of the figures that are withdrawn or over a tenth away from their first value.
 
@@ -61,10 +89,15 @@ def maintain_revision_alerts(observations: DataFrame, warehouse: Warehouse, ever
     direction = F.when(current > first, "up").otherwise("down")
     withdrawn, moved = first.isNotNull() & current.isNull(), 10 * F.abs(current - first) > F.abs(first)
     judged = ends.withColumn("alert", F.when(withdrawn, "withdrawn").when(moved, direction))
-    alerts = warehouse.table(REVISION_ALERTS, partition_by="month")
+    alerts = _alert_log(warehouse)
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        upsert(alerts, changed, CELL, batch, keep=F.col("alert").isNotNull())
+        # Stored in full first: a streaming aggregate saves its state only when its output has been read whole.
+        changed = materialise(changed.withColumn("batch", F.lit(batch.number)))
+        due = changed.where(F.col("alert").isNotNull())
+        if alerts.table.exists():
+            due = due.union(changed.where(F.col("alert").isNull()).join(alerts.table.read(), CELL, "left_semi"))
+        alerts.add(due, batch)
 
     return start(judged, warehouse, REVISION_ALERTS, write, every)
 
@@ -72,7 +105,8 @@ def maintain_revision_alerts(observations: DataFrame, warehouse: Warehouse, ever
 def match_confirmations(early: DataFrame, late: DataFrame) -> DataFrame:
     """Each provisional statement of `early` with each final one of `late` that confirms its cell in time.
 
-    The join is by cell and time bucket, so that statements too far apart to match never meet.
+    The join is by cell and time bucket, so that statements too far apart to match never meet. Pairs grow with the
+    square of a cell's statements, so a cell is salted from the root of the size of a large group on.
     """
     bucket, instant = time_bucket(F.col("loaded_at"), CONFIRMATION_PERIOD), F.unix_micros("loaded_at")
     provisional = early.where("provisional").select(
@@ -89,7 +123,8 @@ def match_confirmations(early: DataFrame, late: DataFrame) -> DataFrame:
         F.col("value").alias("final_value"),
     )
     in_time = (F.col("confirmed") - F.col("stated")).between(0, microseconds(CONFIRMATION_PERIOD))
-    matches = provisional.join(final, [*CELL, "bucket"]).where(in_time)
+    crowded = isqrt(settings.limit(early.sparkSession, settings.LARGE_GROUP_ROWS))
+    matches = salted_join(provisional, final, [*CELL, "bucket"], "inner", crowded).where(in_time)
     return matches.select("provisional_row_id", "final_row_id", "final_value")
 
 
@@ -110,8 +145,8 @@ def maintain_confirmations(observations: DataFrame, warehouse: Warehouse, every:
 def _loaded_near(logged: DataFrame, new: DataFrame) -> DataFrame:
     """The logged statements close enough in time to match a new one. The scan skips the files of all others."""
     instant, reach = F.unix_micros("loaded_at"), microseconds(CONFIRMATION_PERIOD)
-    bounds = new.agg(F.min(instant) - reach, F.max(instant) + reach).first()
-    return logged.where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)))
+    spans = ((F.lit(low - reach), F.lit(high + reach)) for low, high in covering_ranges(new, instant))
+    return logged.where(any_of([F.col("loaded_at").between(*map(F.timestamp_micros, span)) for span in spans]))
 
 
 def provisional_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -133,7 +168,7 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Stream the archive into a list of heavily revised figures; one that is put right drops off it again."""
     warehouse = warehouse or Warehouse.scratch(spark)
     maintain_revision_alerts(stream_table(spark, data_dir, "observations"), warehouse).awaitTermination()
-    return warehouse.table(REVISION_ALERTS).read()
+    return current_alerts(warehouse)
 
 
 def stream_provisional_final_pairs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

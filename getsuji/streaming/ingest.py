@@ -1,40 +1,76 @@
 """Staging landed files as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from getsuji.functions import periods
+from getsuji.operators.merge import stored_like
 from getsuji.operators.partitions import spread
 from getsuji.plans.loading import records
 from getsuji.plans.mart.transform import STAGED_COLUMNS, with_date
 from getsuji.sources.archive import stream_table
-from getsuji.sources.landing import data_lines
+from getsuji.sources.landing import data_lines, file_versions, hidden_names, read_landing_folder
 from getsuji.sources.warehouse import Batch, Warehouse
 from getsuji.streaming.runner import start
 
+log = logging.getLogger(__name__)
+
+WATCHED_VERSIONS = "watched_versions"
 LIVE_STAGED = "live_staged"
 LIVE_REJECTED_LINES = "live_rejected_lines"
 
 
+def _stage(lines: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    is_good = F.col("reason").isNull()
+    rows = with_date(records.parse_lines(lines).where(~is_good | periods.looks_monthly(F.col("period_label"))))
+    warehouse.distribute(
+        rows.select(*records.REJECTION, *STAGED_COLUMNS),
+        F.when(is_good, LIVE_STAGED).otherwise(LIVE_REJECTED_LINES),
+        {LIVE_REJECTED_LINES: records.REJECTION, LIVE_STAGED: ["file_id", "line_no", *STAGED_COLUMNS]},
+        append=True,
+        batch=batch,
+    )
+
+
 def maintain_staged(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the monthly rows of a stream of landed files to a staged table, and set their bad lines aside."""
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        parsed = records.parse_lines(data_lines(spread(arrived, "file_id")))
-        is_good = F.col("reason").isNull()
-        rows = with_date(parsed.where(~is_good | periods.looks_monthly(F.col("period_label"))))
-        warehouse.distribute(
-            rows.select(*records.REJECTION, *STAGED_COLUMNS),
-            F.when(is_good, LIVE_STAGED).otherwise(LIVE_REJECTED_LINES),
-            {LIVE_REJECTED_LINES: records.REJECTION, LIVE_STAGED: ["file_id", "line_no", *STAGED_COLUMNS]},
-            append=True,
-            batch=batch,
-        )
+        _stage(data_lines(spread(arrived, "file_id")), warehouse, batch)
 
     return start(files, warehouse, LIVE_STAGED, write, every)
 
 
+def stage_new_versions(warehouse: Warehouse, landing_folder: str, files_per_batch: int = 10_000) -> None:
+    """Stage every version of a file in the landing folder that has not been staged yet, however old or large.
+
+    Spark's file stream reads a path only once, but senders overwrite their objects. A batch's versions are therefore
+    recorded here, before they are read, so a stopped batch is repeated with the same files.
+    """
+    spark, watched = warehouse.spark, warehouse.table(WATCHED_VERSIONS)
+    if hidden := hidden_names(spark, landing_folder):
+        log.warning("%d hidden names are not staged, such as %s", len(hidden), hidden[0])
+    while True:
+        batch = watched.last_batch(WATCHED_VERSIONS)
+        if not warehouse.table(LIVE_STAGED).has_taken(batch):
+            versions = [row.version for row in watched.read_last_write().collect()]
+            _stage(read_landing_folder(spark, landing_folder, versions), warehouse, batch)
+        listed = file_versions(spark, landing_folder)
+        new = listed.join(stored_like(watched, listed), "version", "left_anti")
+        if new.isEmpty():
+            return
+        watched.append(new.limit(files_per_batch), Batch(batch.job, batch.number + 1))
+
+
+def watch_landing_folder(warehouse: Warehouse, landing_folder: str, every: str) -> StreamingQuery:
+    """Stage the new versions in a landing folder at intervals such as "5 minutes"."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, warehouse, WATCHED_VERSIONS, lambda *_: stage_new_versions(warehouse, landing_folder), every)
+
+
 def stream_csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage every landed file exactly once, each row with the file and line that it came from."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from getsuji.functions.industries import has_code
-from getsuji.functions.periods import JAPAN, is_provisional, japan_date, microseconds, time_bucket
+from getsuji.functions.periods import DAILY_RUN, JAPAN, is_provisional, japan_date, microseconds, time_bucket
 from getsuji.operators.merge import merge, upsert
 from getsuji.operators.row_counts import bit_of, word_of
 from getsuji.sources.archive import TRUNCATE, stream_table
@@ -19,8 +19,6 @@ SEEN_ROWS = "seen_rows"
 DAILY_VOLUME = "daily_volume"
 FEED_SPELLS = "feed_spells"
 
-# The daily run starts at this time of day in Japan.
-DAILY_RUN = timedelta(hours=2)
 # Feeds deliver monthly; a longer silence than this is an outage.
 LONGEST_PAUSE = timedelta(days=45)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from getsuji.sources.scratch import temporary_scratch
 from getsuji.sources.warehouse import Batch, Warehouse
 
 
@@ -16,10 +17,15 @@ def start(
     After a stop Spark repeats the unfinished batch under the same number. A table that has already taken that
     batch ignores it, so a job with several tables goes on with the first one that it had not written.
     """
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        with temporary_scratch():
+            write(rows, Batch(job, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: write(rows, Batch(job, number)))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", warehouse.progress(job).path)
         .trigger(**trigger)
         .start()

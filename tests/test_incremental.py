@@ -1,5 +1,7 @@
 """Tables that are merged or streamed end up as a rebuild would leave them, however the work is cut and stopped."""
 
+import os
+import time
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -9,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from getsuji.plans.facts import current_facts
+from getsuji.plans.facts import current_facts, statements
 from getsuji.plans.history import upserts
 from getsuji.sources.archive import read_table, stream_table
 from getsuji.sources.filesystem import Location
@@ -28,7 +30,7 @@ STREAMS = {
     "stream_csv_ingest": ("landed_files", ingest.maintain_staged, stored(ingest.LIVE_STAGED)),
     "stream_mart": ("observations", mart.maintain_mart, stored(mart.LIVE_MART)),
     "stream_category_totals": ("observations", figures.maintain_category_totals, stored(figures.CATEGORY_TOTALS)),
-    "stream_revision_alerts": ("observations", figures.maintain_revision_alerts, stored(figures.REVISION_ALERTS)),
+    "stream_revision_alerts": ("observations", figures.maintain_revision_alerts, figures.current_alerts),
     "stream_provisional_final_pairs": ("observations", figures.maintain_confirmations, figures.provisional_outcomes),
     "stream_new_labels": ("observations", monitors.maintain_label_register, stored(monitors.LABEL_REGISTER)),
     "stream_daily_load_volume": ("observations", monitors.maintain_daily_volume, stored(monitors.DAILY_VOLUME)),
@@ -48,9 +50,11 @@ def stop_after_commit(patch, number):
     patch.setattr(Location, "publish", publish_and_die)
 
 
-def deliver(folder, table, name, rows):
+def deliver(folder, table, number, rows):
+    """Each delivery is dated a year before the one that it follows, as a copy that keeps its times may be."""
     (folder / f"{table}.parquet").mkdir(exist_ok=True)
-    pq.write_table(rows, folder / f"{table}.parquet" / f"{name}.parquet")
+    pq.write_table(rows, path := folder / f"{table}.parquet" / f"{number}.parquet")
+    os.utime(path, (time.time() - number * 366 * 86_400,) * 2)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -103,12 +107,33 @@ def test_a_total_disappears_with_its_last_figure(spark, warehouse, tmp_path):
     assert_rows(warehouse.table(figures.CATEGORY_TOTALS).read().select(F.month("month"), "total"), [(2, 6.0)])
 
 
+def test_the_reload_of_one_district_stores_only_its_own_cells(spark, warehouse, tmp_path):
+    cells, files = warehouse.table(figures.DISTRICT_CELLS), []
+    everywhere = [row for area in range(50) for row in series([1.0, 2.0], area_code=str(area))]
+    for number, rows in enumerate([everywhere, series([11.0, 2.0], area_code="7")]):
+        deliver(tmp_path, "observations", number, arrow_table("observations", rows))
+        stream = stream_table(spark, str(tmp_path), "observations")
+        figures.maintain_category_totals(stream, warehouse).awaitTermination()
+        files.append(set(cells.read().inputFiles()))
+    assert files[0] < files[1] and cells.read_last_write().count() == 2
+    assert_rows(warehouse.table(figures.CATEGORY_TOTALS).read().select("fact_count", "total"), [(50, 60), (50, 100)])
+
+
+def test_the_pairs_of_a_hot_cell_come_from_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [observation(period_label=label) for label in ["2022年1月  p"] * 2000 + ["2022年1月"] * 5]
+    hot = statements(frame(session, "observations", rows))
+    by_task = dict(figures.match_confirmations(hot, hot).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_task.values()) == 10_000 and max(by_task.values()) < 4000
+
+
 def test_merging_loads_goes_on_with_the_first_unfinished_batch(spark, warehouse, awkward_dir, monkeypatch):
     observations = read_table(spark, awkward_dir, "observations")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         stop_after_commit(patch, 2)
-        upserts.merge_loads(warehouse.table("cells", partition_by="month"), observations)
-    cells = Warehouse(spark, warehouse.location.path).table("cells", partition_by="month")
+        upserts.merge_loads(upserts.current_cell_log(warehouse), observations)
+    cells = upserts.current_cell_log(Warehouse(spark, warehouse.location.path))
     upserts.merge_loads(cells, observations)
     assert len((warehouse.location / "data").names()) == 3
     assert_as_defined(cells.read(), "upsert_current_facts", awkward_dir)

@@ -1,6 +1,8 @@
 """Reading landing folders. The damaged files are made up for the tests."""
 
+import bz2
 import gzip
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +10,10 @@ from pyspark.sql import functions as F
 from getsuji import settings
 from getsuji.plans.loading import load
 from getsuji.plans.loading.extract import land_datasets, read_landed_datasets, select_cells
-from getsuji.plans.quality.files import infer_landed_column_types
+from getsuji.plans.quality.files import infer_landed_column_types, judge_files
 from getsuji.sources.archive import read_table
-from getsuji.sources.extracts import obsolete_extracts
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import data_lines, read_landing_folder
+from getsuji.sources.landing import data_lines, read_landing_folder, read_whole_files
 from getsuji.sources.restoring import restore_landing_folder
 from tests.comparison import assert_as_defined, assert_rows
 from tests.rows import HEADER_LINE, csv_line, frame, land
@@ -53,6 +54,48 @@ def test_a_restored_folder_has_the_lines_of_the_archive(spark, awkward_dir, tmp_
     assert_rows(read_landing_folder(spark, restore_landing_folder(files, folder)), data_lines(files))
     with pytest.raises(FileExistsError):
         restore_landing_folder(files, folder)
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) < files.count() / 3
+
+
+def test_a_folder_that_the_tasks_do_not_share_is_refused(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "publish", lambda folder, name: folder.make_folder())
+    with pytest.raises(Exception, match="not shared"):
+        restore_landing_folder(read_table(spark, awkward_dir, "landed_files"), str(tmp_path))
+
+
+def test_restored_texts_are_shuffled_at_most_once_without_broadcasts(cramped_spark, tmp_path):
+    files = frame(cramped_spark, "landed_files", [{"file_id": number, "csv_text": "a\nb"} for number in range(400)])
+    lines = read_landing_folder(cramped_spark, restore_landing_folder(files, str(tmp_path)))
+    assert lines.count() == 400
+    # One exchange for the texts and one for the inventory.
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_line_ends_depend_neither_on_size_nor_on_compression(spark, tmp_path, whole_file_bytes):
+    session = spark.newSession()
+    session.conf.set(settings.WHOLE_FILE_BYTES, whole_file_bytes)
+    endings = {"b\r": ["b\r"], "b\r\n": ["b"], "b\r\n\r": ["b", "\r"], "b\r\r\n": ["b\r"], "b": ["b"]}
+    codecs, expected = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}, []
+    for number, (start, ending) in enumerate((start, ending) for start in ("", "\ufeff") for ending in endings):
+        for suffix, compress in codecs.items():
+            (tmp_path / f"{number}.csv{suffix}").write_bytes(compress(f"{start}a\r\n{ending}".encode()))
+            expected += [(f"{number}.csv{suffix}", *line) for line in enumerate(endings[ending], 2)]
+    for lines in (read_landing_folder(session, str(tmp_path)), data_lines(read_whole_files(session, str(tmp_path)))):
+        assert_rows(lines.select("object_name", "line_no", "line_text"), expected)
+
+
+def test_empty_compressed_and_hidden_files_are_all_accounted_for(spark, warehouse, tmp_path):
+    folder = tmp_path / "in 地域"
+    for name in ("plain.csv", "_u.csv", "deep/er/.v.csv", "_old/w.csv", "deep/_SUCCESS"):
+        land(folder / name, csv_line())
+    (folder / "packed.csv.gz").write_bytes(gzip.compress((folder / "plain.csv").read_bytes()))
+    (folder / "deep" / "no bytes.csv").touch()
+    verdicts = judge_files(read_whole_files(spark, str(folder))).select("object_name", "verdict")
+    assert_rows(verdicts, [("plain.csv", "ok"), ("packed.csv.gz", "ok"), ("deep/no bytes.csv", "empty")])
+    assert load.replace_raw(warehouse, str(folder)).count() == 2
+    rejected = warehouse.table(load.REJECTED_LINES).read().select("object_name", "reason")
+    assert_rows(rejected, [(name, "hidden_name") for name in ("_u.csv", "deep/er/.v.csv", "_old")])
 
 
 def test_replacing_is_repeatable_and_appending_doubles(warehouse, tmp_path):
@@ -76,22 +119,26 @@ def test_loading_by_header_sets_aside_what_it_cannot_read(spark, warehouse):
     assert unusable == {1: ["unit", "value"], 2: HEADER_LINE.split(",")}
 
 
-def test_a_finished_extract_replaces_the_one_before_and_nothing_else(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_finished_extract_replaces_the_one_before_and_nothing_else(spark, warehouse, tmp_path, mounted):
     def cells(*given):
         rows = [{"dataset_id": name, "tab_code": "002", "area_code": "13", "value_text": text} for name, text in given]
         return select_cells(frame(spark, "source_cells", rows), "002", "13")
 
-    folder = str(tmp_path)
-    land(tmp_path / "by_hand.csv", csv_line(value=9))
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.is{mounted}.link./shared", tmp_path.as_uri())
+    folder = str(tmp_path / "in") if mounted else f"viewfs://is{mounted}/shared/in"
+    land(tmp_path / "in" / "extracts" / "by_hand.csv", csv_line(value=9))
     land_datasets(cells(("01", "1"), ("01", "2"), ("02", "3")), folder)
     land_datasets(cells(("01", "x"), ("03", "4")), folder)
     with pytest.raises(Exception, match="provider down"):
         failing = F.when(F.col("value") == "5", F.raise_error("provider down")).otherwise(F.col("value"))
         land_datasets(cells(("01", "5")).repartition(2).withColumn("value", failing), folder)
+    with pytest.raises(FileExistsError, match="by_hand"):
+        land_datasets(cells(("by_hand", "6")), folder)
 
     assert_rows(read_landed_datasets(spark, folder).select("dataset_id", "value"), [("01", None), ("03", 4.0)])
     assert_rows(load.replace_raw(warehouse, folder).select("value"), [(None,), (4.0,), (9.0,)])
     files = list(tmp_path.rglob("*.csv"))
     assert {path.read_text(encoding="utf-8").splitlines()[0] for path in files} == {HEADER_LINE}
-    obsolete = tuple(obsolete_extracts(Location(spark, folder)))
-    assert sorted(path.parent.name for path in files if str(path).startswith(obsolete)) == ["dataset=01", "dataset=02"]
+    assert sorted(path.name for path in files) == ["01.csv", "02.csv", "03.csv", "by_hand.csv"]
+    assert spark.read.csv(folder, header=True, recursiveFileLookup=True).count() == 3

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from getsuji.operators.merge import append_unseen, upsert
-from getsuji.sources.catalog import expose
-from getsuji.sources.scratch import CHECKPOINT_DIR, materialise, scratch_path
+from getsuji.operators.merge import ChangeLog, append_unseen, covering_ranges, upsert
+from getsuji.sources.scratch import CHECKPOINT_DIR, materialise, scratch_path, temporary_scratch
 from getsuji.sources.warehouse import Batch, Warehouse
 from tests.comparison import assert_rows
 
@@ -111,13 +110,53 @@ def test_append_unseen_returns_only_new_ids(spark, warehouse):
     assert ids(append_unseen(table, spark.range(0), "id")) == []
 
 
-def test_a_view_shows_the_version_that_was_exposed(spark, warehouse):
-    table = warehouse.table("t", partition_by="id")
-    expose(spark, table.replace(spark.range(3)), "default.numbers")
-    table.replace(spark.range(0))
-    assert ids(spark.sql("SELECT * FROM numbers")) == [0, 1, 2]
-    expose(spark, table, "numbers")
+def test_one_old_id_does_not_widen_the_search_to_all_ids(spark):
+    rows = spark.range(3, 4).union(spark.range(9000, 9005))
+    assert sorted(covering_ranges(rows, F.col("id"))) == [(3, 3), (9000, 9004)]
+
+
+def test_a_view_follows_every_write_of_any_process(spark, warehouse):
+    warehouse.table("t", partition_by="id").replace(spark.range(3)).expose("default.numbers")
+    table = reopened(warehouse).table("t")
+    table.append(spark.range(1))
+    assert ids(spark.sql("SELECT * FROM numbers")) == [0, 0, 1, 2]
+    table.drop()
     assert spark.table("numbers").dtypes == [("id", "bigint")] and spark.table("numbers").isEmpty()
+    table.replace(spark.range(7, 8))
+    assert ids(spark.table("numbers")) == [7]
+
+
+def test_a_process_frees_the_versions_that_it_has_replaced_and_no_others(spark, warehouse):
+    (foreign,) = reopened(warehouse).table("t").replace(spark.range(1)).folders()
+    for size in range(1, 6):
+        warehouse.table("t", partition_by="id").replace(spark.range(size))
+    assert len((warehouse.location / "data").names()) == 3
+    warehouse.table("t").free_replaced()
+    assert warehouse.obsolete_folders() == [foreign] and len(ids(warehouse.table("t").read())) == 5
+
+
+def test_many_appends_leave_few_folders(spark, warehouse):
+    table = warehouse.table("t")
+    for number in range(70):
+        table.append(spark.range(number, number + 1, numPartitions=1), Batch("job", number))
+    assert ids(table.read()) == list(range(70)) and ids(table.read_last_write()) == [69]
+    assert len(table.folders()) == 7 and len(warehouse.obsolete_folders()) < 16
+
+
+def test_a_change_log_keeps_one_row_per_key_through_merges(spark, warehouse):
+    log = ChangeLog(warehouse.table("t"), lambda rows: rows.groupBy("key").agg(F.max("id").alias("id")))
+    for number in range(10):
+        log.add(spark.range(number, number + 1).withColumn("key", F.col("id") % 3))
+    assert ids(log.read()) == [7, 8, 9] and ids(log.table.read()) == [5, 6, 7, 8, 9]
+    log.compact()
+    assert ids(log.table.read()) == [7, 8, 9]
+
+
+def test_a_block_removes_only_its_own_scratch_folders(spark):
+    outer = materialise(spark.range(1))
+    with temporary_scratch():
+        spark.range(1).write.parquet(inner := scratch_path(spark, "rows"))
+    assert not Path(inner).exists() and ids(outer) == [0]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
