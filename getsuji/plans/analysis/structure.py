@@ -111,6 +111,27 @@ def productivity(observations: DataFrame) -> DataFrame:
     )
 
 
+def growth_factors(facts: DataFrame) -> DataFrame:
+    """Per district and month, the yearly growth of its sales as the product of an overall, a mix and a local factor.
+
+    `expected_total` is what it would have sold if each of its industries had grown as in all districts together.
+    """
+    sales = facts.where((F.col("tab_code") == SALES) & (F.col("area_code") != NATION) & (F.col("value") > 0))
+    compared, now, before = _like_for_like(sales), F.sum("value"), F.sum("earlier")
+    overall = F.sum(now).over(Window.partitionBy("month")) / F.sum(before).over(Window.partitionBy("month"))
+    # At most 100 categories by 2,400 months, whatever the number of districts.
+    growth = compared.groupBy("month", "middle_category").agg((now / before).alias("growth"), overall.alias("overall"))
+    expected, overall = F.sum(F.col("earlier") * F.col("growth")), F.max("overall")
+    return compared.join(F.broadcast(growth), ["month", "middle_category"]).groupBy("area_code", "month").agg(
+        before.alias("earlier_total"),
+        now.alias("current_total"),
+        expected.alias("expected_total"),
+        overall.alias("overall_factor"),
+        F.try_divide(expected, before * overall).alias("mix_factor"),
+        F.try_divide(now, expected).alias("local_factor"),
+    )
+
+
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals by major category that, unlike the published ones, always add up."""
     return subtotals(read_facts(spark, data_dir))
@@ -139,3 +160,8 @@ def location_quotients(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_per_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per person at work, by area, major category and year."""
     return productivity(read_table(spark, data_dir, "observations"))
+
+
+def shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a district grew with the country, through the industries that it has, or by doing better in them."""
+    return growth_factors(read_facts(spark, data_dir))

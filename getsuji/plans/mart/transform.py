@@ -55,16 +55,16 @@ def categorise(staged: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def category_names(staged: DataFrame) -> DataFrame:
+def category_names(staged: DataFrame, *carried: str) -> DataFrame:
     """The dimension: each distinct letter and name among the labels without a code.
 
     Any such label is taken for a heading, so strays show up here, and a letter can have several names.
     """
     industry = F.col("industry")
     headings = staged.where(~industries.has_code(industry) & ~industry.isin(industries.NAMED_HEADINGS))
-    letter = nfkc(empty_to_null(F.substring(industry, 1, 1)))
-    labels = headings.select("industry").distinct()
-    return labels.select(letter.alias("large_category"), after(industry, 1).alias("large_category_name")).distinct()
+    letter = nfkc(empty_to_null(F.substring(industry, 1, 1))).alias("large_category")
+    labels = headings.select(*carried, "industry").distinct()
+    return labels.select(*carried, letter, after(industry, 1).alias("large_category_name")).distinct()
 
 
 def name_categories(categorised: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """All queries by name. A query takes a session and the folder of input tables, and returns a DataFrame."""
 
 from getsuji.plans.analysis import areas, cleaning, correlations, growth, range_rules, seasons, structure
-from getsuji.plans.history import revisions, upserts
-from getsuji.plans.loading import extract, load, replay
-from getsuji.plans.mart import exports, publish, refresh, strict
+from getsuji.plans.history import revisions, rollback, upserts
+from getsuji.plans.loading import compaction, extract, load, replay
+from getsuji.plans.mart import changes, exports, publish, refresh, serving, strict
 from getsuji.plans.models import (
     balancing,
     clusters,
@@ -11,6 +11,7 @@ from getsuji.plans.models import (
     forecasts,
     linking,
     nowcasts,
+    peers,
     sampling,
     sketches,
     suggestions,
@@ -25,6 +26,8 @@ _ALL = [
     load.load_csv_by_header,
     load.quarantine_csv_lines,
     replay.replay_loads,
+    extract.publish_landing_folder,
+    compaction.compact_raw_table,
     exports.staged_ordered_export,
     exports.categorised_ordered_export,
     exports.mart_ordered_export,
@@ -39,6 +42,8 @@ _ALL = [
     refresh.extract_append_stage,
     strict.stage_monthly_strict,
     strict.current_mart,
+    serving.serve_latest_mart,
+    changes.mart_refresh_changes,
     files.landed_file_checks,
     files.infer_landed_column_types,
     files.landed_file_changes,
@@ -65,6 +70,7 @@ _ALL = [
     upserts.upsert_current_facts,
     upserts.merge_landed_into_archive,
     upserts.refresh_changed_months,
+    rollback.roll_back_faulty_loads,
     areas.area_rollup,
     areas.restate_merged_areas,
     cleaning.series_gaps,
@@ -87,6 +93,7 @@ _ALL = [
     structure.top_areas_by_industry,
     structure.location_quotients,
     structure.sales_per_worker,
+    structure.shift_share,
     balancing.balance_to_published_totals,
     clusters.cluster_seasonal_profiles,
     decomposition.model_based_seasonal_adjustment,
@@ -97,6 +104,7 @@ _ALL = [
     sketches.approx_distinct_series,
     sketches.approx_value_quantiles,
     suggestions.suggest_label_categories,
+    peers.peer_districts,
     figures.stream_category_totals,
     figures.stream_revision_alerts,
     figures.stream_provisional_final_pairs,

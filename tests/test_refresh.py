@@ -1,5 +1,6 @@
 """The end-to-end jobs: their worked result, retries, resuming and the command line."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,9 +8,11 @@ import pytest
 from getsuji.cli import main
 from getsuji.plans.loading.load import RAW, REJECTED_LINES
 from getsuji.plans.mart import publish, refresh
+from getsuji.plans.mart.serving import serve_latest_mart, serve_mart
 from getsuji.plans.steps import run_steps
+from getsuji.sources.archive import read_table
 from getsuji.sources.warehouse import Warehouse
-from getsuji.streaming.ingest import LIVE_STAGED
+from getsuji.streaming.ingest import LIVE_STAGED, stage_new_versions, watch_landing_folder
 from getsuji.streaming.monitors import FEED_SPELLS
 from tests.comparison import assert_as_defined, assert_rows
 from tests.rows import csv_line, land
@@ -146,3 +149,29 @@ def test_commands_for_queries_and_streams(spark, warehouse, awkward_dir, landing
     land(tmp_path / "landing" / "later" / "more.csv", csv_line())
     main(["watch", landing, warehouse.location.path], spark)
     assert warehouse.table(LIVE_STAGED).read().count() == len(INDUSTRIES) + 1
+
+
+def test_watching_stages_old_and_overwritten_files_once_across_a_stop(warehouse, tmp_path, monkeypatch):
+    folder, staged = tmp_path / "in", warehouse.table(LIVE_STAGED)
+    land(folder / "a.csv", csv_line(value=1))
+    watching = watch_landing_folder(warehouse, str(folder), "1 hour")
+    while not watching.lastProgress and not watching.awaitTermination(1):
+        pass
+    watching.stop()
+    land(folder / "a.csv", csv_line(value=20))
+    land(folder / "old.csv", csv_line(value=3))
+    os.utime(folder / "old.csv", (86_400, 86_400))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Warehouse, "distribute", None)
+        stage_new_versions(warehouse, str(folder), files_per_batch=1)
+    stage_new_versions(warehouse, str(folder), files_per_batch=1)
+    assert_rows(staged.read().select("value"), [(1,), (20,), (3,)])
+
+
+def test_the_served_mart_frees_what_it_replaces_and_outlives_a_failure(spark, warehouse, awkward_dir, monkeypatch):
+    serve_latest_mart(spark, awkward_dir, warehouse)
+    assert warehouse.obsolete_folders() == []
+    failing(monkeypatch, "mart", failures=2)
+    with pytest.raises(OSError, match="disk full"):
+        serve_mart(warehouse, read_table(spark, awkward_dir, "landed_files").where("file_id < 5"), "latest_mart")
+    assert_as_defined(spark.table("latest_mart"), "daily_mart_refresh", awkward_dir)
