@@ -88,7 +88,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     return with_computed(docs, identifier.predict, "lang_pred string, score double", text_or_empty())
 
 
-def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.65) -> DataFrame:
     """The rows of `docs`, unchanged, whose language is determined with at least `min_score`."""
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), identifier)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

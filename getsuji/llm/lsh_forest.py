@@ -5,8 +5,10 @@ documents with the same prefix. Its depth starts at `min_depth` and grows for as
 `leaf_size` documents, so a document has few candidates however many resemble it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,19 @@ _NEIGHBOURS = "left long, right long, shared long, size_ratio double, crowd long
 
 @dataclass(frozen=True)
 class Forest:
-    """The shape of a forest.
+    """The shape of a forest."""
 
-    Two sets of similarity s share no region with probability (1 - s ** min_depth) ** trees. By default that is
-    less than one in a million at 0.85, and less than one in ten thousand at 0.8.
-    """
-
-    trees: int = 24
+    trees: int
     min_depth: int = 5
     max_depth: int = 8
     leaf_size: int = 8
 
+    @classmethod
+    def for_similarity(cls, percent: int, miss_rate: float = 1e-6) -> Self:
+        """Enough trees that two sets of just this similarity share no region with probability `miss_rate` at most."""
+        apart = max(1 - (percent / 100) ** cls.min_depth, miss_rate)
+        return cls(math.ceil(math.log(miss_rate, apart)))
+
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Each set's labels end to end. A label is the number of its tree and `max_depth` MinHash values."""
         values = min_hashes(shingles, offsets, self.trees * self.max_depth).reshape(-1, self.trees, self.max_depth)

@@ -72,18 +72,20 @@ def _unsettled(neighbours: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(crowds.where("is_mixed"), "crowd", "semi").select("doc_id", "component_id").distinct()
 
 
-def find_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, forest: Forest = Forest()) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, forest: Forest | None = None) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `kept` for every row of `docs`.
 
     Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more; a tie
     with the threshold links. A component goes by its smallest `doc_id`, which is the one kept. Documents with equal
-    sets enter the forest as one, so copies cost a link each.
+    sets enter the forest as one, so copies cost a link each. The default forest misses at most one link in a
+    million.
 
     A null or wordless text has an empty set and is linked with nothing, and a long text is shingled whole. Rows that
     share a `doc_id` are one document, linked through each of its texts. A row with a null `doc_id` is linked with
     nothing and kept. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    forest = forest or Forest.for_similarity(percent)
     sketches = materialise(_sketches(texts, forest, width))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     equals = summary_by(linkable, "digest", F.min("doc_id").alias("left"), F.count("*").alias("rows")).where("rows > 1")
@@ -103,7 +105,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, for
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, forest: Forest | None = None) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_near_duplicates` keeps; of rows that share a `doc_id`, one."""
     found = find_near_duplicates(docs, percent, width, forest)
     kept = docs.join(_measured(found.where(~F.col("kept")).select("doc_id").distinct()), "doc_id", "anti")
