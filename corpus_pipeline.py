@@ -14,7 +14,7 @@ from getsuji.llm.packing import VOCABULARY, cut_into_pieces, pack_pieces
 from getsuji.llm.subwords import SubwordEncoder
 from getsuji.llm.tables import is_held_out, read_table, tokenizer_file
 from getsuji.operators.partitions import spread
-from getsuji.sources.scratch import materialise
+from getsuji.sources.scratch import scratch_path, temporary_scratch
 
 NEAR_DUPLICATE_PERCENT = 80
 
@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, empty or like those that `labels` marks as poor; none if no document has a label."""
+    """Drop the texts that are null, empty or like those that `labels` marks as poor. Without labels, all stay."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(quality.FOLDS))
     return quality.keep_good(spread(docs), quality.train_quality_voters(docs, labels))
 
@@ -63,6 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
