@@ -6,7 +6,7 @@ from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from getsuji import settings
@@ -17,7 +17,7 @@ _INVENTORY = "inventory.parquet"
 _INVENTORY_SCHEMA = "file_id bigint, object_name string, landed_at timestamp, slot bigint"
 _VERSIONS = "versions"
 _MARK = "_restored"
-_IDS_PER_FOLDER = 10_000
+_IDS_PER_SHELF = 10_000
 
 
 def restored_files(folder: Location) -> Location | None:
@@ -26,10 +26,10 @@ def restored_files(folder: Location) -> Location | None:
 
 
 def slot_in_inventory(uri: Column) -> Column:
-    """The number under which a restored file is listed: its id, or the task and the count in Spark's name for it."""
-    patterns = "/file_id=(-?[0-9]+)[.]csv$", "/shelf=([0-9]+)/[^/]*$", "c([0-9]+)[.]txt$"
-    file_id, task, count = (F.regexp_extract(uri, pattern, 1).try_cast("bigint") for pattern in patterns)
-    return F.coalesce(file_id, F.shiftleft(task, 33) + count)
+    """The number under which a restored file is listed: its id, or its shelf and the count in Spark's name for it."""
+    patterns = "/file_id=(-?[0-9]+)[.]csv$", "/shelf=(-?[0-9]+)/[^/]*$", "c([0-9]+)[.]txt$"
+    file_id, shelf, count = (F.regexp_extract(uri, pattern, 1).try_cast("bigint") for pattern in patterns)
+    return F.coalesce(file_id, shelf * _IDS_PER_SHELF + count)
 
 
 def described_by_inventory(rows: DataFrame, folder: Location) -> DataFrame:
@@ -63,7 +63,7 @@ def _write_to_mounted_folder(files: DataFrame, folder: Path) -> DataFrame:
     more than loading it. A file gets its name only when complete, so a task can be repeated at any point.
     A task that cannot see the folder's mark is on a machine with a folder of its own, and fails.
     """
-    shelf = F.floor(F.col("file_id") / _IDS_PER_FOLDER)
+    shelf = F.floor(F.col("file_id") / _IDS_PER_SHELF)
     shelved = spread(files, "file_id").withColumns({"shelf": shelf, "slot": F.col("file_id")})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,14 +83,16 @@ def _write_to_mounted_folder(files: DataFrame, folder: Path) -> DataFrame:
 
 
 def _write_through_spark(files: DataFrame, folder: Location) -> DataFrame:
-    """The inventory of the files, which Spark's writer puts on one shelf per task and names by task and count."""
-    tasks = settings.shuffle_partitions(files.sparkSession)
-    # Dealt and sorted by a unique id, a file has the same place when it is written and when it is listed.
-    placed = files.repartition(tasks, "file_id").sortWithinPartitions("file_id")
-    placed = placed.withColumns({"shelf": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
-    texts = placed.sortWithinPartitions("shelf", "slot").select("shelf", _before_last_line_feed(F.col("csv_text")))
+    """The inventory of the files, which Spark's writer names by counting them on each shelf."""
+    tasks, file_id = settings.shuffle_partitions(files.sparkSession), F.col("file_id")
+    # Neighbouring ids go to different shelves, so that even a few files keep every task busy.
+    first_id = file_id - F.pmod(file_id, F.lit(tasks * _IDS_PER_SHELF))
+    shelf = F.call_function("div", first_id, F.lit(_IDS_PER_SHELF)) + F.pmod(file_id, F.lit(tasks))
+    shelved = files.withColumn("shelf", shelf).repartition(tasks, "shelf")
+    texts = shelved.sortWithinPartitions("shelf", "file_id").select("shelf", _before_last_line_feed(F.col("csv_text")))
     texts.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("shelf").text(folder.path)
-    return placed.select("file_id", "object_name", "landed_at", "slot")
+    count = F.row_number().over(Window.partitionBy("shelf").orderBy("file_id")) - 1
+    return shelved.withColumn("slot", F.col("shelf") * _IDS_PER_SHELF + count).drop("csv_text", "shelf")
 
 
 def _before_last_line_feed(text: Column) -> Column:

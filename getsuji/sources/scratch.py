@@ -1,5 +1,7 @@
 """Intermediate results that outlive executors, kept in the cluster's shared `spark.checkpoint.dir`."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,7 +23,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="getsuji-"))
+    context.setCheckpointDir(own := tempfile.mkdtemp(prefix="getsuji-"))
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
     return context.getCheckpointDir()
 
 

@@ -13,7 +13,7 @@ from getsuji.plans.loading.extract import land_datasets, read_landed_datasets, s
 from getsuji.plans.quality.files import infer_landed_column_types, judge_files
 from getsuji.sources.archive import read_table
 from getsuji.sources.filesystem import Location
-from getsuji.sources.landing import data_lines, read_landing_folder, read_whole_files
+from getsuji.sources.landing import data_lines, newest_versions, read_landing_folder, read_whole_files
 from getsuji.sources.restoring import restore_landing_folder
 from tests.comparison import assert_as_defined, assert_rows
 from tests.rows import HEADER_LINE, csv_line, frame, land
@@ -57,6 +57,13 @@ def test_a_restored_folder_has_the_lines_of_the_archive(spark, awkward_dir, tmp_
     assert sum(path.is_dir() for path in tmp_path.rglob("*")) < files.count() / 3
 
 
+def test_files_that_come_from_a_shuffled_join_keep_their_ids_in_a_remote_store(cramped_spark, sample_dir, tmp_path):
+    cramped_spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./shared", tmp_path.as_uri())
+    files = read_table(cramped_spark, sample_dir, "landed_files").withColumn("file_id", 999 * (F.col("file_id") - 30))
+    folder = restore_landing_folder(newest_versions(files), "viewfs://remote/shared/landing")
+    assert_rows(read_landing_folder(cramped_spark, folder), data_lines(newest_versions(files)))
+
+
 def test_a_folder_that_the_tasks_do_not_share_is_refused(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(Location, "publish", lambda folder, name: folder.make_folder())
     with pytest.raises(Exception, match="not shared"):
