@@ -85,7 +85,6 @@ class Router:
         features = np.maximum(points @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
         return features, features @ self.weights["output"] + self.weights["output_bias"]
 
-    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """Each vector's `probes` most probable partitions, the likeliest first."""
-        logits = self._forward(self._standardise(vectors))[1]
-        return np.argsort(-logits, axis=1, kind="stable")[:, :probes].astype(np.int32)
+    def rank_partitions(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all partitions, the most probable first."""
+        return np.argsort(-self._forward(self._standardise(vectors))[1], axis=1, kind="stable").astype(np.int32)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from getsuji.llm.arrays import share, with_computed
+from getsuji.llm.arrays import offsets_of, share, with_computed
 from getsuji.llm.learned_partitions import Router
 from getsuji.llm.tables import bounded_sample, read_table
 from getsuji.sources.scratch import materialise
@@ -39,13 +39,17 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """A row for each vector's most probable partitions, with the `probe` number of each from 0."""
-    shared = share(vectors.sparkSession, router)
+def _routed(vectors: DataFrame, router: Router, probes: int, supply: np.ndarray | None = None) -> DataFrame:
+    """A row for each vector's most probable partitions, with the `probe` number of each from 0.
+
+    `supply` tells what part of a full answer each partition could give. A vector goes on until it has enough.
+    """
+    shared, supply = share(vectors.sparkSession, router), np.ones(router.parts) if supply is None else supply
 
     def route(embeddings: pa.Array) -> list[pa.Array]:
-        chosen = shared.value.route(_matrix(embeddings), probes)
-        return [pa.ListArray.from_arrays(chosen.shape[1] * np.arange(len(chosen) + 1), chosen.ravel())]
+        ranked = shared.value.rank_partitions(_matrix(embeddings))
+        counts = np.clip((supply[ranked].cumsum(axis=1) < 1).sum(axis=1) + 1, probes, ranked.shape[1])
+        return [pa.ListArray.from_arrays(offsets_of(counts), ranked[np.arange(ranked.shape[1]) < counts[:, None]])]
 
     routed = with_computed(vectors, route, "partitions array<int>", F.col("embedding"))
     return routed.select("vec_id", "embedding", F.posexplode("partitions").alias("probe", "partition"))
@@ -118,13 +122,16 @@ def recall_by_probes(index: VectorIndex, k: int = 10, max_queries: int = 256) ->
 def search(index: VectorIndex, queries: DataFrame, probes: int, k: int = 10, block_values: int = 1 << 20) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the `k` nearest rows in each query's `probes` likeliest partitions.
 
-    The score is the exact distance, and ties go to the smaller id. A query never finds its own id, and finds a repeated
-    id once, at its nearest. Queries that the index would not take get no rows. Both sides of a partition are cut into
-    blocks of about `block_values` numbers, so neither a crowded partition nor a popular one burdens a single task.
+    Further partitions are probed only if those hold too few rows. The score is the exact distance, and ties go to the
+    smaller id. A query never finds its own id, and finds a repeated id once, at its nearest. Queries that the index
+    would not take get no rows. Both sides of a partition are cut into blocks of about `block_values` numbers, so
+    neither a crowded partition nor a popular one burdens a single task.
     """
     if index.router is None:
         return _ranked(queries.sparkSession.createDataFrame([], _CANDIDATES), k)
-    asked = _routed(_usable(queries).where(F.size("embedding") == index.dimensions), index.router, probes)
+    sizes = index.rows.groupBy("partition").agg(F.count_distinct("vec_id").alias("ids")).toArrow()
+    supply = np.bincount(sizes["partition"], sizes["ids"], index.router.parts) / (k + 1)
+    asked = _routed(_usable(queries).where(F.size("embedding") == index.dimensions), index.router, probes, supply)
     blocks = F.ceil(F.count("*") * index.dimensions / block_values)
     layout = index.rows.groupBy("partition").agg(blocks.alias("row_blocks"))
     layout = materialise(layout.join(asked.groupBy("partition").agg(blocks.alias("query_blocks")), "partition"))

@@ -52,6 +52,7 @@ def test_few_probes_suffice_where_there_are_clusters_and_all_probes_are_exact(sp
     assert index.rows.count() == len(rows) and index.router.parts > 30 and recall_by_probes(index)[3] > 0.95
     assert recall(search(index, queries, probes=4).collect(), rows) > 0.95
     assert_rows(search(index, queries, index.router.parts, block_values=500), by_brute_force(rows))
+    assert search(index, queries, probes=1, k=400).count() == 400 * queries.count()
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):

@@ -39,9 +39,11 @@ def linked(spark, rows, tools=TOOLS):
 
 
 def test_calls_follow_their_dependencies_and_results_follow_their_calls(spark):
-    rows = [(1, 0, "user", 'Say "é"\n', None, None), asks(1, 1, call("d", "b", "c"), call("c", "a"), call("b"), call("a"))]
+    untidy = '{ "z": [1.50, {"y": null, "x": 2.0}], "a": "\\u00e9" }'
+    rows = [(1, 0, "user", 'Say "é"\n', None, None)]
+    rows += [asks(1, 1, call("d", "b", "c"), call("c", "a"), call("b"), call("a"))]
     rows += [*answers(1, 2, "d", "c", "a", "b"), (1, 3, "assistant", "Done", None, None)]
-    rows += [asks(2, 0, call("a", arguments='{ "z": [1.50, {"y": null, "x": 2.0}], "a": "\\u00e9" }')), *answers(2, 1, "a")]
+    rows += [asks(2, 0, call("a", arguments=untidy)), *answers(2, 1, "a")]
     events = linked(spark, rows)
     first, second = format_transcripts(events).orderBy("conv_id").collect()
     assert "".join(event.get("tool_call_id", "-") for event in json.loads(first.json)) == "--bbaaccdd-"
