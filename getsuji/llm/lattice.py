@@ -9,48 +9,53 @@ from getsuji.llm.piece_table import EDGE_COLUMNS, PieceModel
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Every substring that is a piece, and every character that is none, which gets no id."""
-    size, start, end = F.length("word"), F.col("start"), F.col("end")
+    start, end = F.col("start"), F.col("end")
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + model.longest, size))))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     joined = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
     edges = joined.where(F.col("id").isNotNull() | (end - start == 1))
-    return edges.fillna({"score": model.unknown_score} | dict.fromkeys(EDGE_COLUMNS, 0)).drop("piece")
+    edges = edges.withColumn("joint", F.when(F.col("joint") > 0, start + F.col("joint")))
+    edges = edges.fillna({"score": model.unknown_score, "head": 0, "tail": 0})
+    return edges.select("word", F.struct("end", "start", "id", "score", *EDGE_COLUMNS).alias("edge"))
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """The ids on the best path through a word's edges. The fold keeps the best path to every position so far.
+    """The ids on the best path through a word's edges, which come in the order of their ends and starts.
 
-    A path carries the merges that could still cross its end, and cannot go on with an edge that one of them forbids.
+    The fold keeps the `best` path to every position so far, and the `merges` that could cross the end of such a path.
+    A path cannot go on with an edge that one of those forbids.
     """
 
+    def path(score: Column, tail: Column, ids: Column) -> Column:
+        return F.struct(score.alias("score"), tail.alias("tail"), ids.alias("ids"))
+
+    def state(best: Column, merges: Column) -> Column:
+        return F.struct(best.alias("best"), merges.alias("merges"))
+
     def ids_of(edge: Column) -> Column:
         hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
         as_bytes = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
         return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(as_bytes)
 
-    def path(score: Column, last_length: Column, ids: Column, merges: Column) -> Column:
-        return F.struct(score.alias("score"), last_length.alias("length"), ids.alias("ids"), merges.alias("merges"))
-
-    def extended(before: Column, edge: Column) -> Column:
-        def crosses(merge: Column) -> Column:
-            is_at_end = merge["start"] + merge["joint"] == edge["end"]
-            return is_at_end & edge["tail"].between(merge["tail_low"], merge["tail_high"]) & (merge["joint"] > 0)
-
-        ids = F.concat(before["ids"], ids_of(edge))
-        return path(before["score"] + edge["score"], edge["end"] - edge["start"], ids, F.filter(edges, crosses))
-
-    def is_allowed(before: Column, edge: Column) -> Column:
-        return ~F.exists(before["merges"], lambda merge: edge["head"].between(merge["head_low"], merge["head_high"]))
+    def step(so_far: Column, edge: Column) -> Column:
+        def forbids(merge: Column) -> Column:
+            return (merge["joint"] == edge["start"]) & edge["head"].between(merge["head_low"], merge["head_high"])
 
-    def step(best: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: (edge["end"] == end) & is_allowed(best[edge["start"]], edge))
-        return F.array_append(best, F.array_max(F.transform(arriving, lambda e: extended(best[e["start"]], e))))
+        best, merges = so_far["best"], so_far["merges"]
+        score = best[edge["start"]]["score"] + edge["score"]
+        longer = path(score, edge["tail"], F.concat(best[edge["start"]]["ids"], ids_of(edge)))
+        improves = ~F.exists(merges, forbids) & F.coalesce(score > F.get(best, edge["end"])["score"], F.lit(True))
+        may_cross = best[edge["joint"]]["tail"].between(edge["tail_low"], edge["tail_high"])
+        return state(
+            F.when(improves, F.concat(F.slice(best, 1, edge["end"]), F.array(longer))).otherwise(best),
+            F.when(may_cross, F.concat(F.array(edge), merges)).otherwise(merges),
+        )
 
-    origin = F.array(path(F.lit(0.0), F.lit(0), F.array().cast("array<int>"), F.slice(edges, 1, 0)))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), origin, step, lambda best: F.element_at(best, -1)["ids"])
+    origin = state(F.array(path(F.lit(0.0), F.lit(0), F.array().cast("array<int>"))), F.slice(edges, 1, 0))
+    return F.aggregate(edges, origin, step, lambda end: F.element_at(end["best"], -1)["ids"])
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -60,5 +65,5 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     tasks = settings.shuffle_partitions(words.sparkSession)
     edges = _edges(words.select("word").where(F.col("word") != "").repartition(tasks, "word").distinct(), model)
-    lattices = edges.groupBy("word").agg(F.collect_list(F.struct(*edges.drop("word").columns)).alias("edges"))
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     return lattices.select("word", _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
