@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 
 # Small enough that a block and the arrays made from it stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
+# The JVM and the Python worker each hold several copies of a batch, outside the memory that Spark accounts for.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
+
+Blocks = Iterator[pa.RecordBatch]
 
 
 def text_or_empty() -> Column:
@@ -63,13 +67,13 @@ def pack(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(items)])
 
 
-def blocks(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of about `block_bytes`. No value is ever cut, so a longer one makes a longer block."""
+def blocks(values: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of about half a megabyte. No value is ever cut, so a longer one makes a longer block."""
     is_list = pa.types.is_list(values.type)
     offsets = values.offsets.to_numpy().astype(np.int64) * 4 if is_list else unpack(values)[1]
     # Every row has a weight of its own, which bounds the rows of a block however short they are.
     weights = offsets[:-1] + 256 * np.arange(len(values))
-    starts = np.flatnonzero(np.diff(weights // block_bytes, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(weights // BLOCK_BYTES, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 
@@ -105,13 +109,28 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of long texts small, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_blocks(rows: DataFrame, function: Callable[[Blocks], Blocks], schema: str, sized_by: str = "text") -> DataFrame:
+    """`mapInArrow` over blocks of rows whose size is set by one column, which must not be null."""
+
+    def in_blocks(batches: Blocks) -> Blocks:
+        return function(batch[block] for batch in batches for block in blocks(batch[sized_by]))
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(in_blocks, schema)
+
+
+def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column) -> DataFrame:
     """Add or replace the columns of `schema`, which `compute` returns for a block of the inputs as Arrow arrays.
 
     The first input, which must not be null, sets the size of the blocks. Other columns never leave the JVM.
     """
+    _bound_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -120,8 +139,7 @@ def with_computed(
         return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in found], fields=fields)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
-        parts = [compute_block([column[block] for column in columns]) for block in blocks(columns[0], block_bytes)]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([compute_block([column[block] for column in columns]) for block in blocks(columns[0])])
 
     # Marked so that the planner does not evaluate it once more for a filter on its result.
     computed, name = F.arrow_udf(compute_batch, struct).asNondeterministic(), f"_{uuid4().hex}"

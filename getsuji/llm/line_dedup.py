@@ -21,7 +21,6 @@ from getsuji.llm.tables import read_documents
 from getsuji.operators.joins import look_up
 from getsuji.sources.scratch import materialise
 
-_BLOCK_BYTES = 1 << 22
 _NO_ID = -(1 << 63)
 _KEYS = "doc_id long, high long, low long"
 _RESULT = "text string, n_lines long, n_dropped long"
@@ -72,7 +71,7 @@ def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], _BLOCK_BYTES):
+            for block in blocks(batch["text"]):
                 lines = _split_lines(batch["text"][block], min_chars)
                 ids, (high, low) = batch["doc_id"][block].take(lines.texts), lines.keys.view(np.int64).T
                 yield pa.record_batch({"doc_id": ids, "high": high, "low": low})
@@ -139,7 +138,7 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int) -> Da
             is_dropped[here] = _probe(shard, lines.keys[here], ids[here], min_documents)
         return lines.without(is_dropped)
 
-    return with_computed(docs, clean, _RESULT, text_or_empty(), _ranked_id(), block_bytes=_BLOCK_BYTES)
+    return with_computed(docs, clean, _RESULT, text_or_empty(), _ranked_id())
 
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
@@ -166,7 +165,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     lost = hits.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("low").alias("lost"))
     rows = docs.select(F.struct("*").alias("row"), _ranked_id().alias("id")).join(lost, "id", "left")
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    cleaned, row = with_computed(rows, clean, _RESULT, text, F.col("lost"), block_bytes=_BLOCK_BYTES), F.col("row")
+    cleaned, row = with_computed(rows, clean, _RESULT, text, F.col("lost")), F.col("row")
     for name in ("text", "n_lines", "n_dropped"):
         row = row.withField(name, F.col(name))
     return cleaned.select(row.alias("row")).select("row.*")

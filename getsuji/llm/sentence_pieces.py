@@ -5,18 +5,29 @@ word goes through the relational lattice once. The ids of a bounded number of co
 those of all other words are sent to the buckets of documents that need them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from getsuji.llm.arrays import blocks, offsets_of, pack, runs, share, take_runs, text_or_empty, unpack, with_computed
+from getsuji.llm.arrays import (
+    Blocks,
+    blocks,
+    map_blocks,
+    offsets_of,
+    pack,
+    runs,
+    share,
+    take_runs,
+    text_or_empty,
+    unpack,
+    with_computed,
+)
 from getsuji.llm.lattice import segment_words
 from getsuji.llm.piece_table import SPACE_MARK, PieceModel, load_piece_model
 from getsuji.llm.tables import draw, read_documents, tokenizer_file
@@ -55,13 +66,13 @@ class _Lexicon:
 def _common_words(texts: DataFrame, is_joinable: np.ndarray, share_read: float, limit: int) -> DataFrame:
     """The commonest words of a sample. It decides only how a word's ids reach the documents, never what they are."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch["text"][rows] for batch in batches for rows in blocks(batch["text"])):
-            words = _cut_words(block, is_joinable)
+    def count(sample: Blocks) -> Blocks:
+        for block in sample:
+            words = _cut_words(block["text"], is_joinable)
             _, first, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
             yield pa.record_batch({"word": words.spell(first).cast(pa.string()), "count": counts})
 
-    counts = texts.where(draw("doc_id", "text") < share_read).mapInArrow(count, "word string, count long")
+    counts = map_blocks(texts.where(draw("doc_id", "text") < share_read), count, "word string, count long")
     totals = counts.where(F.octet_length("word") <= 32).groupBy("word").agg(F.sum("count").alias("count"))
     return totals.orderBy(F.desc("count"), "word").limit(limit)
 
@@ -89,8 +100,8 @@ def encode_texts(
     common = share(docs.sparkSession, _Lexicon(segment_words(commonest, model).toArrow()))
     texts = texts.withColumn("bucket", F.pmod(F.hash("doc_id", "text"), F.lit(size // bucket_bytes + 1)))
 
-    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+    def list_rare_words(rows: Blocks) -> Blocks:
+        for block in rows:
             words = _cut_words(block["text"], is_joinable)
             rare = np.flatnonzero(common.value.index.get_indexer(words.hashes()) < 0)
             buckets = block["bucket"].take(np.searchsorted(words.offsets, rare, "right") - 1)
@@ -113,8 +124,7 @@ def encode_texts(
             encoded.append(pa.ListArray.from_arrays(by_word[words.offsets], tokens))
         return pa.table({"row": rows["row"], "ids": pa.chunked_array(encoded, pa.list_(pa.int32()))})
 
-    wanted = texts.select("bucket", "text").mapInArrow(list_rare_words, "bucket int, word string")
-    rare_words = materialise(wanted)
+    rare_words = materialise(map_blocks(texts.select("bucket", "text"), list_rare_words, "bucket int, word string"))
     rare_words = rare_words.join(segment_words(rare_words, model), "word")
     # Texts make up most of the shuffle, and Spark's default codec hardly shrinks them.
     packed = with_computed(texts.select("bucket", "row", "text"), compress, "text binary", F.col("text"))
@@ -135,7 +145,7 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     def decode(lists: pa.Array) -> list[list[str]]:
         ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(shared.value) - 1)
         data, offsets = unpack(shared.value.take(ids))
-        spelled = pack(data, offsets[offsets_of(pc.list_value_length(lists).to_numpy())]).to_pylist()
+        spelled = pack(data, offsets[offsets_of(lists.value_lengths().to_numpy())]).to_pylist()
         return [[text.decode(errors="replace").removeprefix(lead) for text in spelled]]
 
     return with_computed(rows, decode, "text string", F.coalesce(F.col("ids"), F.array()).cast("array<int>"))

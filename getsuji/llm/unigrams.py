@@ -4,8 +4,8 @@ Tokens are the words with A-Z lower-cased, told apart by a 64-bit hash, and one
 training set. Those of the most frequent words are broadcast; all others are joined, and none of those is a hot key.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from getsuji.llm.arrays import blocks, offsets_of, run_sums, share, text_or_empty, with_computed
+from getsuji.llm.arrays import Blocks, map_blocks, offsets_of, run_sums, share, text_or_empty, with_computed
 from getsuji.llm.words import split_words
 from getsuji.sources.scratch import materialise
 
 _END = 0
+_BLOCKS_PER_COUNT = 32
 _PARTIAL = "n_tokens long, n_frequent long, frequent_score double, other_tokens array<long>"
 
 
@@ -74,12 +75,11 @@ class Unigrams:
 def count_unigrams(docs: DataFrame) -> Unigrams:
     """Count the tokens of every row. A null text is empty, and so only an end."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"] for batch in batches):
-            tokens = np.concatenate([_tokens(texts[block])[0] for block in blocks(texts)])
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
+    def count(blocks: Blocks) -> Blocks:
+        while tokens := [_tokens(block["text"])[0] for block in islice(blocks, _BLOCKS_PER_COUNT)]:
+            yield pa.record_batch(list(np.unique(np.concatenate(tokens), return_counts=True)), ["token", "count"])
 
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "token long, count long")
+    partial = map_blocks(docs.select(text_or_empty().alias("text")), count, "token long, count long")
     counts = materialise(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return Unigrams(counts, total or 0, distinct)
