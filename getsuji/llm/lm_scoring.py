@@ -1,6 +1,5 @@
 """Scoring texts with a causal self-attention model that is trained on every token of the training documents."""
 
-from collections.abc import Iterator
 from copy import deepcopy
 
 import numpy as np
@@ -9,14 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.llm.arrays import blocks, pack, share, text_or_empty, unpack, with_computed
+from getsuji.llm.arrays import Blocks, map_blocks, pack, share, text_or_empty, unpack, with_computed
 from getsuji.llm.attention import AttentionModel, AttentionShape
-from getsuji.llm.subwords import SubwordEncoder
+from getsuji.llm.subwords import Encoder, SpacedWordEncoder
 from getsuji.llm.tables import is_held_out, read_documents, tokenizer_file
 from getsuji.llm.unigrams import count_unigrams
 from getsuji.sources.scratch import materialise
 
-VOCABULARY = "word_bpe_49k.json"
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 FOLDS = 7
 _CONTEXT_KINDS = 61
 _ROUND_GROWTH = 7
@@ -28,7 +27,7 @@ def _id_type(vocabulary_size: int) -> np.dtype:
     return np.min_scalar_type(vocabulary_size).newbyteorder("<")
 
 
-def with_subword_ids(docs: DataFrame, encoder: SubwordEncoder) -> DataFrame:
+def with_subword_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """`docs` with the packed `ids` of each whole text, A-Z lower-cased. A null text has none."""
     shared, id_type = share(docs.sparkSession, encoder), _id_type(encoder.vocabulary_size)
 
@@ -43,15 +42,15 @@ def _count_contexts(encoded: DataFrame, vocabulary_size: int) -> np.ndarray:
     """How often each token follows each kind of token. The vocabulary bounds the size of the table."""
     cells, id_type = (vocabulary_size + 1) * _CONTEXT_KINDS, _id_type(vocabulary_size)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(blocks: Blocks) -> Blocks:
         counts = np.zeros(cells, np.int64)
-        for block in (batch["ids"][rows] for batch in batches for rows in blocks(batch["ids"])):
-            ids, offsets = unpack(block, id_type)
+        for block in blocks:
+            ids, offsets = unpack(block["ids"], id_type)
             tokens = np.insert(ids, offsets[1:], vocabulary_size).astype(np.int64)
             np.add.at(counts, tokens * _CONTEXT_KINDS + np.roll(tokens, 1) % _CONTEXT_KINDS, 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = encoded.select("ids").mapInArrow(count, "cell long, count long")
+    partial = map_blocks(encoded.select("ids"), count, "cell long, count long", sized_by="ids")
     found = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     contexts = np.zeros(cells, np.float32)
     contexts[found["cell"].to_numpy()] = found["count"].to_numpy()
@@ -108,7 +107,7 @@ def with_model_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, encoder: SubwordEncoder, shape: AttentionShape = AttentionShape()
+    docs: DataFrame, held_out: Column, encoder: Encoder, shape: AttentionShape = AttentionShape()
 ) -> DataFrame:
     """Learn from the rows that are not `held_out`, and score every row with the attention model and with unigrams.
 
@@ -128,4 +127,5 @@ def score_texts(
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from six sevenths of the documents, and give the log probability of every document."""
-    return score_texts(read_documents(spark, data_dir), is_held_out(FOLDS), SubwordEncoder(tokenizer_file(VOCABULARY)))
+    encoder = SpacedWordEncoder(tokenizer_file(VOCABULARY))
+    return score_texts(read_documents(spark, data_dir), is_held_out(FOLDS), encoder)

@@ -1,18 +1,23 @@
-"""Subword ids from a `tokenizers` vocabulary, with a bounded memory of the words that were encoded before."""
+"""Subword ids from a public vocabulary, with a bounded memory of the words that were encoded before."""
 
+import base64
 import os
+from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from getsuji.llm.arrays import offsets_of, take_runs
 from getsuji.llm.words import Words, split_words
 
 _CALL_TEXTS = 32
+# Runs of letters, digits or other marks, each with the space before it. The bound keeps merging linear in the text.
+_CHUNKS = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
 _SPACING_PROBE = "It's one\ttwo,  3\n\nfour\r\n\x0b\x0c five. "
 
 
@@ -48,12 +53,38 @@ class _WordMemory:
         return entries
 
 
-class SubwordEncoder:
-    """Gives the ids that the tokenizer gives a whole text, without added special tokens.
+class Encoder(ABC):
+    """Turns texts into ids. If spacing does not matter, the tokenizer is asked only about words new to this worker."""
 
-    A tokenizer that drops white space encodes each word independently, so it is asked only about words that are new
-    to this worker. Any other is given the whole texts.
-    """
+    vocabulary_size: int
+    remembered_words: int
+    drops_spacing: bool
+
+    @cached_property
+    def _memory(self) -> _WordMemory:
+        return _WordMemory(self.remembered_words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, end to end, and each text's offset among them."""
+        return self._encode_words(split_words(texts)) if self.drops_spacing else self._tokenize(texts)
+
+    @abstractmethod
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for single words or whole texts, straight from the tokenizer."""
+
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        self._memory.make_room()
+        hashes = words.hashes()
+        entries = self._memory.recall(hashes)
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        entries[missed] = self._memory.remember(new, *self._tokenize(words.spell(missed[first])))[which]
+        ids, offsets = take_runs(self._memory.pool, entries["start"], entries["length"])
+        return ids, offsets[words.offsets]
+
+
+class SubwordEncoder(Encoder):
+    """Gives exactly the ids that a `tokenizers` file gives a whole text, without added special tokens."""
 
     def __init__(self, tokenizer_path: str | Path, remembered_words: int = 1 << 22):
         self.definition, self.remembered_words = Path(tokenizer_path).read_text(encoding="utf-8"), remembered_words
@@ -71,14 +102,6 @@ class SubwordEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _memory(self) -> _WordMemory:
-        return _WordMemory(self.remembered_words)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, end to end, and each text's offset among them."""
-        return self._encode_words(split_words(texts)) if self.drops_spacing else self._tokenize(texts)
-
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts, ids = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()], []
         for start in range(0, len(texts), _CALL_TEXTS):
@@ -86,12 +109,23 @@ class SubwordEncoder:
             ids += [encoding.ids for encoding in encoded]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
-    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        self._memory.make_room()
-        hashes = words.hashes()
-        entries = self._memory.recall(hashes)
-        missed = np.flatnonzero(entries["hash"] != hashes)
-        new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        entries[missed] = self._memory.remember(new, *self._tokenize(words.spell(missed[first])))[which]
-        ids, offsets = take_runs(self._memory.pool, entries["start"], entries["length"])
-        return ids, offsets[words.offsets]
+
+class SpacedWordEncoder(Encoder):
+    """Encodes every word after a single space with a `tiktoken` rank file, which is several times faster."""
+
+    drops_spacing = True
+
+    def __init__(self, ranks_path: str | Path, remembered_words: int = 1 << 21):
+        lines = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.vocabulary_size, self.remembered_words = max(self.ranks.values()) + 1, remembered_words
+        self.starts_word = np.zeros(self.vocabulary_size, bool)
+        self.starts_word[[rank for token, rank in self.ranks.items() if token.startswith(b" ")]] = True
+
+    @cached_property
+    def _tokenizer(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("words", pat_str=_CHUNKS, mergeable_ranks=self.ranks, special_tokens={})
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._tokenizer.encode_to_numpy(b" ".join([b"", *texts.to_pylist()]).decode(errors="replace"))
+        return ids, np.append(np.flatnonzero(self.starts_word[ids]), len(ids))

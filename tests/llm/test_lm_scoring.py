@@ -4,13 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from getsuji.llm import lm_scoring
 from getsuji.llm.arrays import offsets_of
 from getsuji.llm.attention import AttentionModel, AttentionShape
-from getsuji.llm.subwords import SubwordEncoder
+from getsuji.llm.subwords import SpacedWordEncoder
 from getsuji.llm.tables import read_documents, tokenizer_file
 from getsuji.llm.unigrams import count_unigrams
 from getsuji.sources.scratch import materialise
@@ -26,7 +27,7 @@ def small_model():
 
 
 def encoder():
-    return SubwordEncoder(tokenizer_file(lm_scoring.VOCABULARY))
+    return SpacedWordEncoder(tokenizer_file(lm_scoring.VOCABULARY))
 
 
 def unigram_scores(rows, is_held_out):
@@ -38,6 +39,13 @@ def unigram_scores(rows, is_held_out):
         yield doc_id, held_out, len(tokens), sum(token in counts for token in tokens), total, score
 
 
+def test_subword_ids_spell_every_word_of_a_text():
+    texts, spaced = [text or "" for text in ODD_TEXTS] + [prose(1), " a\u00a0b \n c'd "], encoder()
+    (ids, offsets), spellings = spaced.encode(pa.array(texts)), {rank: token for token, rank in spaced.ranks.items()}
+    decoded = [b"".join(map(spellings.get, own)) for own in np.split(ids, offsets[1:-1])]
+    assert decoded == [b"".join(b" " + word for word in text.encode().split()) for text in texts]
+
+
 def test_gradients_match_finite_differences():
     model = small_model()
     tokens, is_target, _ = model.windows(np.random.default_rng(1).integers(20, size=30), np.array([0, 9, 30]))
