@@ -5,7 +5,7 @@ hash. Each shard of the index maps its keys to slots of three arrays: a fingerpr
 document that keeps the line. A key that only one document has needs no slot, because no fingerprint matches it.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji import settings
-from getsuji.llm.arrays import blocks, share, text_or_empty, with_computed
+from getsuji.llm.arrays import Blocks, map_blocks, share, text_or_empty, with_computed
 from getsuji.llm.perfect_hash import PerfectHash, build_perfect_hash
 from getsuji.llm.tables import read_documents
-from getsuji.operators.joins import look_up
+from getsuji.operators.joins import look_up, summary_by
 from getsuji.sources.scratch import materialise
 
 _NO_ID = -(1 << 63)
-_KEYS = "doc_id long, high long, low long"
 _RESULT = "text string, n_lines long, n_dropped long"
 _ARRAYS = {"words": "<u8", "levels": "<i8", "ranks": "<u4", "fingerprints": "<u8", "counts": "<u4", "keepers": "<i8"}
 
@@ -66,17 +65,19 @@ def _keys_of(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows["high"].to_numpy(), rows["low"].to_numpy()]).view(np.uint64)
 
 
-def _line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """A row for every line that is long enough, with its document and the two halves of its key."""
+def _line_keys(docs: DataFrame, min_chars: int, **numbers: Column) -> DataFrame:
+    """For every line that is long enough, the two halves of its key, its `doc_id` and any further `numbers`."""
+    numbers = {"doc_id": _ranked_id(), **numbers}
+    names = list(numbers)
 
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                lines = _split_lines(batch["text"][block], min_chars)
-                ids, (high, low) = batch["doc_id"][block].take(lines.texts), lines.keys.view(np.int64).T
-                yield pa.record_batch({"doc_id": ids, "high": high, "low": low})
+    def hash_lines(blocks: Blocks) -> Blocks:
+        for block in blocks:
+            lines = _split_lines(block["text"], min_chars)
+            high, low = lines.keys.view(np.int64).T
+            yield pa.record_batch({"high": high, "low": low} | {x: block[x].take(lines.texts) for x in names})
 
-    return docs.select(_ranked_id().alias("doc_id"), text_or_empty().alias("text")).mapInArrow(hash_lines, _KEYS)
+    texts = docs.select(text_or_empty().alias("text"), *(column.alias(name) for name, column in numbers.items()))
+    return map_blocks(texts, hash_lines, ", ".join(f"{name} long" for name in ["high", "low", *names]))
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:
@@ -144,14 +145,15 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int) -> Da
 def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
     """Send the documents' keys to the shards. A shard gets a replica for every task's worth of probes."""
     min_chars, task_rows = index.min_chars, settings.limit(docs.sparkSession, settings.LARGE_GROUP_ROWS)
-    probes = materialise(_line_keys(docs, min_chars).withColumn("shard", F.pmod("high", F.lit(index.n_shards))))
+    # Answers are gathered by row and not by id, which any number of rows may share.
+    asker, shard = F.xxhash64("doc_id", "text"), F.pmod("high", F.lit(index.n_shards))
+    probes = materialise(_line_keys(docs, min_chars, asker=asker).withColumn("shard", shard))
     demand = materialise(probes.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("replicas")))
     probes = look_up(probes, demand, ["shard"]).withColumn("replica", F.pmod(F.xxhash64("doc_id", "low"), "replicas"))
     replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
     replicas = index.shards.join(demand, "shard").withColumn("replica", replica).drop("replicas")
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        asked = asked.select(["doc_id", "high", "low"])
         if not shard.num_rows:
             return asked[:0]
         return asked.filter(_probe(shard.to_pylist()[0], _keys_of(asked), asked["doc_id"].to_numpy(), min_documents))
@@ -161,9 +163,10 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
         own = zip(lines.texts.tolist(), lines.keys[:, 1].view(np.int64).tolist())
         return lines.without(np.array([fingerprint in lost[text] for text, fingerprint in own], bool))
 
-    hits = probes.groupBy("shard", "replica").cogroup(replicas.groupBy("shard", "replica")).applyInArrow(answer, _KEYS)
-    lost = hits.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("low").alias("lost"))
-    rows = docs.select(F.struct("*").alias("row"), _ranked_id().alias("id")).join(lost, "id", "left")
+    meetings = probes.groupBy("shard", "replica").cogroup(replicas.groupBy("shard", "replica"))
+    hits = meetings.applyInArrow(answer, probes.schema).withColumn("asker", F.struct("doc_id", "asker"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(_ranked_id().alias("doc_id"), asker).alias("asker"))
+    rows = rows.join(summary_by(hits, "asker", F.collect_set("low").alias("lost")), "asker", "left")
     text = F.coalesce(F.col("row.text"), F.lit(""))
     cleaned, row = with_computed(rows, clean, _RESULT, text, F.col("lost")), F.col("row")
     for name in ("text", "n_lines", "n_dropped"):
