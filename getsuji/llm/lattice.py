@@ -8,25 +8,24 @@ from getsuji.llm.piece_table import EDGE_COLUMNS, PieceModel
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Every substring that is a piece, and every character that is none, which gets no id."""
-    start, end = F.col("start"), F.col("end")
+    """The words with an `edge` for every substring that is a piece, and one without a piece for any other character."""
+    start, end, table = F.col("start"), F.col("end"), words.sparkSession.createDataFrame(model.pieces)
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - model.longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("substring", F.substring("word", start + 1, end - start))
     )
-    joined = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
-    edges = joined.where(F.col("id").isNotNull() | (end - start == 1))
-    edges = edges.withColumn("joint", F.when(F.col("joint") > 0, start + F.col("joint")))
-    edges = edges.fillna({"score": model.unknown_score, "head": 0, "tail": 0})
-    return edges.select("word", F.struct("end", "start", "id", "score", *EDGE_COLUMNS).alias("edge"))
+    # As one struct, a piece's numbers are copied from step to step without being unpacked.
+    pieces = table.select(F.col("piece").alias("substring"), F.struct("id", "score", *EDGE_COLUMNS).alias("piece"))
+    edges = substrings.join(F.broadcast(pieces), "substring", "left").where(F.isnotnull("piece") | (end - start == 1))
+    return edges.select(*words.columns, F.struct("end", "start", "piece").alias("edge"))
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
     """The ids on the best path through a word's edges, which come in the order of their ends and starts.
 
     The fold keeps the `best` path to every position so far, and the `merges` that could cross the end of such a path.
-    A path cannot go on with an edge that one of those forbids.
+    Each is a position and a range of head numbers, and no path goes on from there with a piece in that range.
     """
 
     def path(score: Column, tail: Column, ids: Column) -> Column:
@@ -38,32 +37,39 @@ def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
     def ids_of(edge: Column) -> Column:
         hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
         as_bytes = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(as_bytes)
+        return F.when(edge["piece"].isNotNull(), F.array(edge["piece"]["id"])).otherwise(as_bytes)
 
     def step(so_far: Column, edge: Column) -> Column:
-        def forbids(merge: Column) -> Column:
-            return (merge["joint"] == edge["start"]) & edge["head"].between(merge["head_low"], merge["head_high"])
+        best, merges, piece = so_far["best"], so_far["merges"], edge["piece"]
 
-        best, merges = so_far["best"], so_far["merges"]
-        score = best[edge["start"]]["score"] + edge["score"]
-        longer = path(score, edge["tail"], F.concat(best[edge["start"]]["ids"], ids_of(edge)))
-        improves = ~F.exists(merges, forbids) & F.coalesce(score > F.get(best, edge["end"])["score"], F.lit(True))
-        may_cross = best[edge["joint"]]["tail"].between(edge["tail_low"], edge["tail_high"])
+        def forbids(merge: Column) -> Column:
+            return (merge[0] == edge["start"]) & piece["head"].between(merge[1], merge[2])
+
+        before, joint = best[edge["start"]], edge["start"] + piece["joint"]
+        score = before["score"] + F.coalesce(piece["score"], F.lit(model.unknown_score))
+        longer = path(score, piece["tail"], F.concat(before["ids"], ids_of(edge)))
+        is_in_vain = (score <= F.get(best, edge["end"])["score"]) | F.exists(merges, forbids)
+        may_cross = (piece["joint"] > 0) & best[joint]["tail"].between(piece["tail_low"], piece["tail_high"])
+        merge = F.array(joint, piece["head_low"], piece["head_high"])
         return state(
-            F.when(improves, F.concat(F.slice(best, 1, edge["end"]), F.array(longer))).otherwise(best),
-            F.when(may_cross, F.concat(F.array(edge), merges)).otherwise(merges),
+            F.when(is_in_vain, best).otherwise(F.concat(F.slice(best, 1, edge["end"]), F.array(longer))),
+            F.when(may_cross, F.concat(F.array(merge), merges)).otherwise(merges),
         )
 
-    origin = state(F.array(path(F.lit(0.0), F.lit(0), F.array().cast("array<int>"))), F.slice(edges, 1, 0))
+    empty = path(F.lit(0.0), F.lit(0), F.array().cast("array<int>"))
+    origin = state(F.array(empty), F.array().cast("array<array<int>>"))
     return F.aggregate(edges, origin, step, lambda end: F.element_at(end["best"], -1)["ids"])
 
 
+def deal_by_word(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by `word` into all tasks. Grouping by word needs no other shuffle after that."""
+    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), "word")
+
+
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """`word` and `ids` for each distinct non-empty `word`. Of paths with equal scores, the longer last piece wins.
+    """Distinct rows that have a non-empty `word`, with its `ids`. Of equal scores, the longer last piece wins.
 
-    Only the words are shuffled. Their edges stay in the task that made them, which is also where they are grouped.
+    If the rows were dealt by word, their edges are grouped in the task that makes them and are never shuffled.
     """
-    tasks = settings.shuffle_partitions(words.sparkSession)
-    edges = _edges(words.select("word").where(F.col("word") != "").repartition(tasks, "word").distinct(), model)
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    return lattices.select("word", _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
+    lattices = _edges(words, model).groupBy(words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))

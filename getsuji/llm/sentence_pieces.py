@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole documents.
 
-A text is cut into words wherever no piece can span the cut, so words can be segmented independently. Every distinct
-word goes through the relational lattice once. The ids of a bounded number of common words are then broadcast, and
-those of all other words are sent to the buckets of documents that need them.
+A text is cut into words wherever no piece can span the cut, so words can be segmented independently. The distinct
+words go through the relational lattice. The ids of a bounded number of common words are then broadcast, and those of
+all other words are sent to the buckets of documents that need them.
 """
 
 from collections.abc import Sequence
@@ -28,15 +28,16 @@ from getsuji.llm.arrays import (
     unpack,
     with_computed,
 )
-from getsuji.llm.lattice import segment_words
+from getsuji.llm.lattice import deal_by_word, segment_words
 from getsuji.llm.piece_table import SPACE_MARK, PieceModel, load_piece_model
 from getsuji.llm.tables import draw, read_documents, tokenizer_file
 from getsuji.llm.words import Words
-from getsuji.sources.scratch import materialise
 
 MODEL_FILE = "piece_bpe_32k.model"
 # The fold's cost grows with the square of a word's length.
 LONGEST_WORD_BYTES = 512
+# A rare word carries the buckets that need it through the lattice, at most so many at a time.
+_BUCKETS_PER_REQUEST = 4096
 
 
 def _cut_words(texts: pa.Array, is_joinable: np.ndarray) -> Words:
@@ -60,7 +61,7 @@ class _Lexicon:
         (data, offsets), ids = unpack(rows["word"].combine_chunks()), rows["ids"].combine_chunks()
         hashes, first = np.unique(Words(data, offsets[:-1], np.diff(offsets), offsets[:0]).hashes(), return_index=True)
         self.index, ids = pd.Index(hashes), ids.take(first)
-        self.ids, self.offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+        self.ids, self.offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy()).astype(np.int32)
 
 
 def _common_words(texts: DataFrame, is_joinable: np.ndarray, share_read: float, limit: int) -> DataFrame:
@@ -97,7 +98,7 @@ def encode_texts(
     texts = docs.select("doc_id", F.struct("doc_id", *carry).alias("row"), F.concat(lead, text).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     commonest = _common_words(texts.drop("row"), is_joinable, sample_bytes / size, common_words)
-    common = share(docs.sparkSession, _Lexicon(segment_words(commonest, model).toArrow()))
+    common = share(docs.sparkSession, _Lexicon(segment_words(deal_by_word(commonest), model).toArrow()))
     texts = texts.withColumn("bucket", F.pmod(F.hash("doc_id", "text"), F.lit(size // bucket_bytes + 1)))
 
     def list_rare_words(rows: Blocks) -> Blocks:
@@ -124,8 +125,10 @@ def encode_texts(
             encoded.append(pa.ListArray.from_arrays(by_word[words.offsets], tokens))
         return pa.table({"row": rows["row"], "ids": pa.chunked_array(encoded, pa.list_(pa.int32()))})
 
-    rare_words = materialise(map_blocks(texts.select("bucket", "text"), list_rare_words, "bucket int, word string"))
-    rare_words = rare_words.join(segment_words(rare_words, model), "word")
+    wanted = deal_by_word(map_blocks(texts.select("bucket", "text"), list_rare_words, "bucket int, word string"))
+    wanted = wanted.groupBy("word", F.floor(F.col("bucket") / _BUCKETS_PER_REQUEST))
+    requests = wanted.agg(F.collect_set("bucket").alias("buckets")).select("word", "buckets")
+    rare_words = segment_words(requests, model).select(F.explode("buckets").alias("bucket"), "word", "ids")
     # Texts make up most of the shuffle, and Spark's default codec hardly shrinks them.
     packed = with_computed(texts.select("bucket", "row", "text"), compress, "text binary", F.col("text"))
     schema = StructType([texts.schema["row"], StructField("ids", ArrayType(IntegerType()))])

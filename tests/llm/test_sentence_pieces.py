@@ -5,7 +5,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from getsuji.llm.lattice import segment_words
+from getsuji.llm.lattice import deal_by_word, segment_words
 from getsuji.llm.piece_table import load_piece_model
 from getsuji.llm.sentence_pieces import MODEL_FILE, decode_ids, encode_texts, piece_encodings
 from getsuji.llm.tables import read_documents, tokenizer_file
@@ -77,7 +77,8 @@ def test_odd_ids_decode_as_stated(spark):
 
 
 def test_the_lattice_runs_in_the_jvm_with_one_shuffle(spark):
-    plan = plan_of(segment_words(spark.range(9).selectExpr("string(id) AS word"), model_and_library()[0]))
+    words = deal_by_word(spark.range(9).selectExpr("string(id) AS word"))
+    plan = plan_of(segment_words(words, model_and_library()[0]))
     assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "InArrow" not in plan
 
 
