@@ -46,7 +46,9 @@ class AttentionModel:
 
     def __init__(self, contexts: np.ndarray, shape: AttentionShape, seed: int = 0):
         self.shape, self.boundary = shape, len(contexts) - 1
-        counts = contexts.sum(axis=1, dtype=np.float64) + 0.1
+        counts = contexts.sum(axis=1, dtype=np.float64)
+        # After Good and Turing, all unseen tokens together are about as likely as those that were seen once.
+        counts += (np.count_nonzero(counts == 1) + 1) / len(counts)
         self.class_of = cluster_tokens(contexts, shape.classes)
         class_counts = np.bincount(self.class_of, counts)
         self.log_share = np.log(counts / class_counts[self.class_of])
