@@ -6,7 +6,6 @@ documents with the same prefix. Its depth starts at `min_depth` and grows for as
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,10 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from getsuji.llm.arrays import mix, offsets_of, pack, unpack
+from getsuji.llm.arrays import mix, pack, runs, unpack
 from getsuji.llm.shingles import min_hashes
 
-_NEIGHBOURS = "left long, right long, shared long, size_ratio double, crowd long"
+_NEIGHBOURS = "doc_id long, neighbour long, shared long, size_ratio double, crowd long"
+
+
+def _common_prefix(labels: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading MinHash values each two labels share; -1 if they are of different trees."""
+    return np.logical_and.accumulate(labels == others, axis=1).sum(axis=1) - 1
 
 
 @dataclass(frozen=True)
@@ -43,11 +47,11 @@ class Forest:
         return pack(labels.ravel(), labels[0].size * np.arange(len(offsets)))
 
     def neighbours(self, sketches: DataFrame) -> DataFrame:
-        """The pairs `left` and `right` among sketches with a `doc_id`, `n_shingles` and `signature`, once per tree.
+        """Each `doc_id` with its `neighbour`s in every tree, for sketches with `n_shingles` and a `signature`.
 
-        `shared` is the length of a pair's common prefix, and `size_ratio` bounds its similarity. Where a region of the
-        least depth was too large to be paired in full, or may go on in another task, `crowd` names that region, and
-        each of its documents also has a row with itself. The orders are cut by range, so no crowd burdens one task.
+        `shared` is the length of their common prefix, and `size_ratio` bounds their similarity. Where a region of the
+        least depth is too large to be paired in full, or may go on in another task, `crowd` names that region, and
+        each of its documents has exactly one row. The orders are cut by range, so no crowd burdens one task.
         """
         size = 2 * (1 + self.max_depth)
         starts = F.explode(F.sequence(F.lit(1), F.lit(self.trees * size), F.lit(size)))
@@ -55,38 +59,38 @@ class Forest:
             F.substring("signature", F.col("start"), size).alias("label"), "doc_id", "n_shingles"
         )
         in_order = labels.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-        return in_order.mapInArrow(lambda runs: (pairs for run in runs for pairs in self._pairs(run)), _NEIGHBOURS)
-
-    def _pairs(self, run: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        labels = unpack(run["label"], np.uint16)[0].reshape(run.num_rows, -1)
-        ids, sizes = run["doc_id"].to_numpy(), run["n_shingles"].to_numpy()
-        with_next = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1
-
-        def is_overfull(depth: int) -> np.ndarray:
-            regions = offsets_of(with_next < depth)
-            return np.bincount(regions)[regions] > self.leaf_size
-
-        depths = sum(map(is_overfull, range(self.min_depth, self.max_depth)), np.full(len(ids), self.min_depth))
-        roots = np.zeros(len(ids), np.uint64)
-        for values in labels.T[: 1 + self.min_depth]:
-            roots = mix(roots + values + 1)
-        is_crowded = is_overfull(self.min_depth) | (roots == roots[0]) | (roots == roots[-1])
-
-        shared = np.full(len(ids), self.max_depth)
-        for gap in range(min(self.leaf_size, len(ids))):
-            if gap == 0:
-                rows = np.flatnonzero(is_crowded)
-            else:
-                # Next-door neighbours pair at the least depth too, which ties the leaves of a crowd together.
-                shared = np.minimum(shared[:-1], with_next[gap - 1 :])
-                rows = np.flatnonzero(shared >= (self.min_depth if gap == 1 else depths[:-gap]))
-            both = sizes[rows], sizes[rows + gap]
-            yield pa.record_batch(
-                {
-                    "left": np.minimum(ids[rows], ids[rows + gap]),
-                    "right": np.maximum(ids[rows], ids[rows + gap]),
-                    "shared": shared[rows],
-                    "size_ratio": np.minimum(*both) / np.maximum(*both),
-                    "crowd": pa.array(roots[rows].view(np.int64), mask=~is_crowded[rows]),
-                }
-            )
+        return in_order.mapInArrow(lambda batches: map(self._pair_up, batches), _NEIGHBOURS)
+
+    def _pair_up(self, run: pa.RecordBatch) -> pa.RecordBatch:
+        """The neighbours within one sorted run of labels."""
+        labels, rows = unpack(run["label"], np.uint16)[0].reshape(run.num_rows, -1), np.arange(run.num_rows)
+        with_previous = np.append(-1, _common_prefix(labels[1:], labels[:-1]))
+
+        def regions(depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The size of each row's region at that depth, and the row's place in it."""
+            sizes = np.diff(np.flatnonzero(with_previous < depth), append=len(rows))
+            return sizes.repeat(sizes), runs(sizes)[1]
+
+        size, place = regions(self.min_depth)
+        is_crowded = (size > self.leaf_size) | (rows == place) | (rows - place + size == len(rows))
+        deeper = sum(regions(depth)[0] > self.leaf_size for depth in range(self.min_depth, self.max_depth))
+
+        # In a small region a document meets all before it. In a crowd it meets the first of its leaf, and that one
+        # the document just before, which ties the leaves together. The very first has only itself.
+        back_in_crowd = np.minimum(np.maximum(regions(self.min_depth + deeper)[1] % self.leaf_size, 1), place)
+        own, turn = runs(np.where(is_crowded, 1, place))
+        other = own - np.where(is_crowded[own], back_in_crowd[own], turn + 1)
+
+        crowds = np.zeros(len(own), np.uint64)
+        for values in labels[own, : 1 + self.min_depth].T:
+            crowds = mix(crowds + values + 1)
+        ids, set_sizes = run["doc_id"].to_numpy(), run["n_shingles"].to_numpy()[np.stack([own, other])]
+        return pa.record_batch(
+            {
+                "doc_id": ids[own],
+                "neighbour": ids[other],
+                "shared": _common_prefix(labels[own], labels[other]),
+                "size_ratio": set_sizes.min(axis=0) / set_sizes.max(axis=0),
+                "crowd": pa.array(crowds.view(np.int64), mask=~is_crowded[own]),
+            }
+        )

@@ -49,9 +49,10 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 def _candidates(neighbours: DataFrame, percent: int) -> DataFrame:
     """Every pair of the small regions, and in crowds each document's pairs with the longest prefixes over all trees."""
-    pairs = neighbours.where((F.col("left") != F.col("right")) & (F.col("size_ratio") >= percent / 100))
+    pairs = neighbours.where((F.col("doc_id") != F.col("neighbour")) & (F.col("size_ratio") >= percent / 100))
     in_small_region = F.bool_or(F.col("crowd").isNull()).alias("in_small_region")
-    pairs = pairs.groupBy("left", "right").agg(F.sum("shared").alias("shared"), in_small_region)
+    ends = F.least("doc_id", "neighbour").alias("left"), F.greatest("doc_id", "neighbour").alias("right")
+    pairs = pairs.groupBy(*ends).agg(F.sum("shared").alias("shared"), in_small_region)
     closest_first = Window.partitionBy("doc_id").orderBy(F.desc("shared"), "left", "right")
     by_end = pairs.withColumn("doc_id", F.explode(F.array("left", "right")))
     ranked = by_end.withColumn("rank", F.row_number().over(closest_first))
@@ -66,8 +67,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _unsettled(neighbours: DataFrame, components: DataFrame) -> DataFrame:
     """`doc_id` and `component_id` of the documents in crowds that are not one component yet."""
-    members = neighbours.where(F.col("left") == F.col("right")).select(F.col("left").alias("doc_id"), "crowd")
-    members = with_components(members, components)
+    members = with_components(neighbours.where(F.col("crowd").isNotNull()).select("doc_id", "crowd"), components)
     crowds = summary_by(members, "crowd", (F.min("component_id") != F.max("component_id")).alias("is_mixed"))
     return members.join(crowds.where("is_mixed"), "crowd", "semi").select("doc_id", "component_id").distinct()
 
@@ -93,7 +93,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, for
 
     distinct = linkable.groupBy("digest").agg(*(F.min(x).alias(x) for x in ("doc_id", "n_shingles", "signature")))
     neighbours = materialise(forest.neighbours(distinct))
-    involved = neighbours.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
+    involved = neighbours.select(F.explode(F.array("doc_id", "neighbour")).alias("doc_id")).distinct()
     sets = materialise(_full_sets(texts, involved, width))
     components = find_components(materialise(_confirmed(_candidates(neighbours, percent), sets, percent).union(copies)))
 

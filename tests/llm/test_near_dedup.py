@@ -67,14 +67,23 @@ def test_exact_search_alone_finds_every_link_across_many_blocks(spark):
     assert_rows(found, [(n, component) for n, _, component, kept in by_brute_force(rows) if not kept])
 
 
-def test_a_crowd_gives_each_document_few_neighbours_per_tree(spark):
+def test_a_crowd_gives_each_document_one_neighbour_per_tree(spark):
     forest = Forest(trees=1)
     sketches = _sketches(documents(spark, enumerate(family(4, 600))).select("doc_id", "text"), forest, 5)
-    pairs = forest.neighbours(sketches).where("left != right").collect()
-    assert 200 < len(pairs) < 600 * forest.leaf_size
+    pairs = forest.neighbours(sketches).where("crowd IS NOT NULL").collect()
+    assert 200 < len(pairs) == len({pair.doc_id for pair in pairs})
     assert {pair.shared for pair in pairs} <= set(range(forest.min_depth, forest.max_depth + 1))
 
 
+def test_regions_deepen_only_where_they_are_crowded():
+    spelled = "000 110 120 130 211 212 213 221 221 222 222 222 222 900".split()
+    labels = [np.array([0, *map(int, label)], np.uint16).tobytes() for label in spelled]
+    run = pa.record_batch({"label": labels, "doc_id": range(14), "n_shingles": [9] * 14})
+    found = Forest(trees=1, min_depth=1, max_depth=3, leaf_size=3)._pair_up(run).to_pylist()
+    assert [(row["doc_id"], row["neighbour"]) for row in found if not row["crowd"]] == [(2, 1), (3, 2), (3, 1)]
+    assert [row["neighbour"] for row in found if row["crowd"]] == [0, 4, 4, 4, 6, 7, 8, 9, 9, 11, 13]
+
+
 def test_min_hashes_agree_as_often_as_the_sets_overlap():
     texts = [" ".join(f"w{n}" for n in range(start, start + 404)) for start in (0, 100)]
     one, other = min_hashes(*shingle_sets(pa.array(texts), 5), 4000)
