@@ -4,17 +4,16 @@ The heuristic is from Friesen and Langston, "Analysis of a compound bin packing
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from getsuji.llm.arrays import blocks, offsets_of, pack, runs, share, text_or_empty
+from getsuji.llm.arrays import Blocks, map_blocks, offsets_of, pack, runs, share, text_or_empty
 from getsuji.llm.subwords import SubwordEncoder
 from getsuji.llm.tables import read_documents, tokenizer_file
-from getsuji.operators.joins import look_up
 from getsuji.sources.scratch import materialise
 
 VOCABULARY = "word_bpe_49k.json"
@@ -94,8 +93,8 @@ def cut_into_pieces(
     """
     shared = share(docs.sparkSession, encoder)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
+    def cut(blocks: Blocks) -> Blocks:
+        for block in blocks:
             ids, offsets = shared.value.encode(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             doc, piece = runs(-(-sizes // capacity))
@@ -104,7 +103,7 @@ def cut_into_pieces(
             yield pa.record_batch({"doc_id": block["doc_id"].take(doc), **place, "ids": pack(ids, offsets_of(lengths))})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_blocks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = 1 << 14) -> DataFrame:
@@ -128,7 +127,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     groups = stored.select("number", "row.length", group.alias("group")).groupBy("group")
     places = materialise(groups.applyInArrow(place, "number long, sequence_id long, offset long"))
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return look_up(stored, places, ["number"]).select(row.alias("row")).select("row.*")
+    return stored.join(places, "number").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
