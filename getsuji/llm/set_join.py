@@ -5,12 +5,15 @@ rules out documents that only have boilerplate in common. Those that remain form
 outside the largest component are held against all sets, in blocks of bounded size; pairs are never listed.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from getsuji import settings
 from getsuji.llm.components import LINKS, contract, find_components
 from getsuji.operators.joins import look_up, summary_by
 from getsuji.sources.scratch import materialise
@@ -42,10 +45,16 @@ def _cells(members: DataFrame, block_shingles: int) -> DataFrame:
     """Deal the sets out to cells, so that every block of probes meets every block of its neighbourhood once."""
     weight = F.sum(F.greatest(F.size("shingles") / block_shingles, F.lit(1 / _BLOCK_SETS))).alias("weight")
     components = members.groupBy("neighbourhood", "component_id").agg(weight)
+    side = isqrt(settings.shuffle_partitions(members.sparkSession))
+
+    def blocks(full_blocks: Column) -> Column:
+        """Blocks shrink, down to a quarter, for as long as a neighbourhood has fewer cells than there are tasks."""
+        return F.floor(F.greatest(full_blocks, F.least(4 * full_blocks, F.lit(side)))) + 1
+
     layout = components.groupBy("neighbourhood").agg(
         F.max_by("component_id", "weight").alias("largest"),
-        F.ceil(F.sum("weight")).alias("target_blocks"),
-        (F.floor(F.sum("weight") - F.max("weight")) + 1).alias("probe_blocks"),
+        blocks(F.sum("weight")).alias("target_blocks"),
+        blocks(F.sum("weight") - F.max("weight")).alias("probe_blocks"),
     )
     members = look_up(members, materialise(layout), ["neighbourhood"])
 
