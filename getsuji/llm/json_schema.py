@@ -7,6 +7,9 @@ The keywords are `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from getsuji.functions.compact import value_for
+
+_OBJECT = "map<string,variant>"
 # The JSON type that each first character announces; anything else starts a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -15,49 +18,49 @@ def _item(path: Column, value: Column, schema: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
 
-def _keyword(item: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(item["schema"], f"$.{name}", kind)
-
-
-def _value(item: Column, kind: str) -> Column:
-    return F.try_variant_get(item["value"], "$", kind)
+def _as(variant: Column, kind: str, path: str = "$") -> Column:
+    return F.try_variant_get(variant, path, kind)
+
+
+def _breaks(value: Column, keyword: Column, rule: Column) -> Column:
+    """Whether a value breaks one keyword of its schema. Only that keyword's test is evaluated."""
+    spelled, number, length = F.to_json(value), _as(value, "double"), F.length(_as(value, "string"))
+    kind = F.coalesce(value_for(F.substring(spelled, 1, 1), _TYPES, "string"), F.lit("number"))
+    allowed = F.coalesce(_as(rule, "array<string>"), F.array(_as(rule, "string")))
+    passes_as_integer = F.array_contains(allowed, "integer") & (kind == "number") & (number % 1 == 0)
+    tests = {
+        "type": ~(passes_as_integer | F.array_contains(allowed, kind)),
+        "required": F.size(F.array_except(allowed, F.map_keys(_as(value, _OBJECT)))) > 0,
+        "enum": ~F.exists(_as(rule, "array<variant>"), lambda option: F.to_json(option) == spelled),
+        "minimum": (number < _as(rule, "double")) & (kind == "number"),
+        "maximum": (number > _as(rule, "double")) & (kind == "number"),
+        "minLength": (length < _as(rule, "long")) & (kind == "string"),
+        "maxLength": (length > _as(rule, "long")) & (kind == "string"),
+    }
+    return F.coalesce(*(F.when(keyword == name, test) for name, test in tests.items()))
 
 
 def _own_violations(item: Column) -> Column:
     """`<path>: <keyword>` for each keyword that the value itself breaks."""
-    spelled, number = F.to_json(item["value"]), _value(item, "double")
-    by_start = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
-    kind = F.coalesce(F.try_element_at(by_start, F.substring(spelled, 1, 1)), F.lit("number"))
-    kinds = F.array(kind, F.when((kind == "number") & (number % 1 == 0), "integer").otherwise(kind))
-    allowed = F.coalesce(_keyword(item, "type", "array<string>"), F.array(_keyword(item, "type", "string")))
-    length, keys = F.length(_value(item, "string")), F.map_keys(_value(item, "map<string,variant>"))
-    broken = {
-        "not allowed": F.to_json(item["schema"]) == "false",
-        "type": ~F.arrays_overlap(allowed, kinds),
-        "enum": ~F.exists(_keyword(item, "enum", "array<variant>"), lambda option: F.to_json(option) == spelled),
-        "minimum": (kind == "number") & (number < _keyword(item, "minimum", "double")),
-        "maximum": (kind == "number") & (number > _keyword(item, "maximum", "double")),
-        "minLength": (kind == "string") & (length < _keyword(item, "minLength", "long")),
-        "maxLength": (kind == "string") & (length > _keyword(item, "maxLength", "long")),
-        "required": F.size(F.array_except(_keyword(item, "required", "array<string>"), keys)) > 0,
-    }
-    named = (F.when(is_broken, F.concat(item["path"], F.lit(f": {name}"))) for name, is_broken in broken.items())
-    return F.array_compact(F.array(*named))
+    broken = F.map_filter(_as(item["schema"], _OBJECT), lambda keyword, rule: _breaks(item["value"], keyword, rule))
+    names = F.coalesce(F.map_keys(broken), F.when(~_as(item["schema"], "boolean"), F.lit(["not allowed"])), F.array())
+    return F.transform(names, lambda name: F.concat_ws(": ", item["path"], name))
 
 
 def _parts(item: Column) -> Column:
     """The members or elements of the value for which the schema has a schema in turn."""
+    path, value, schema = item["path"], item["value"], item["schema"]
 
     def member(entry: Column) -> Column:
-        named = F.try_element_at(_keyword(item, "properties", "map<string,variant>"), entry["key"])
-        schema = F.coalesce(named, _keyword(item, "additionalProperties", "variant"))
-        return _item(F.concat_ws(".", item["path"], entry["key"]), entry["value"], schema)
+        named = F.try_element_at(_as(schema, _OBJECT, "$.properties"), entry["key"])
+        own = F.coalesce(named, _as(schema, "variant", "$.additionalProperties"))
+        return _item(F.concat_ws(".", path, entry["key"]), entry["value"], own)
 
-    def element(value: Column, number: Column) -> Column:
-        return _item(F.format_string("%s[%d]", item["path"], number), value, _keyword(item, "items", "variant"))
+    def element(part: Column, number: Column) -> Column:
+        return _item(F.concat(path, F.lit("["), number, F.lit("]")), part, _as(schema, "variant", "$.items"))
 
-    members = F.transform(F.map_entries(_value(item, "map<string,variant>")), member)
-    parts = F.coalesce(members, F.transform(_value(item, "array<variant>"), element), F.array())
+    members = F.transform(F.map_entries(_as(value, _OBJECT)), member)
+    parts = F.coalesce(members, F.transform(_as(value, "array<variant>"), element), F.array())
     return F.filter(parts, lambda part: part["schema"].isNotNull())
 
 
