@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from getsuji.llm.arrays import text_or_empty
 from getsuji.llm.tables import read_table
-from getsuji.operators.joins import look_up, summary_by
+from getsuji.operators.joins import look_up
 from getsuji.sources.scratch import materialise
 
 _RESULT = ("keep_id", "group_size", "kept")
@@ -13,8 +13,8 @@ _RESULT = ("keep_id", "group_size", "kept")
 
 def _surviving_groups(keys: DataFrame) -> DataFrame:
     """The `length` and `prefix` of the groups that still hold several rows after the two cheap steps."""
-    shared_lengths = summary_by(keys, "length", F.count("*").alias("rows")).where(F.col("rows") > 1)
-    same_length = keys.join(shared_lengths, "length", "semi")
+    shared_lengths = materialise(keys.groupBy("length").count().where(F.col("count") > 1))
+    same_length = look_up(keys, shared_lengths, ["length"]).where(F.col("count").isNotNull())
     return same_length.groupBy("length", "prefix").count().where(F.col("count") > 1)
 
 
