@@ -63,7 +63,8 @@ def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
 
 def deal_by_word(rows: DataFrame) -> DataFrame:
     """Shuffle rows by `word` into all tasks. Grouping by word needs no other shuffle after that."""
-    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), "word")
+    # A word's edges take many times its own room, and are grouped in memory.
+    return rows.repartition(2 * settings.shuffle_partitions(rows.sparkSession), "word")
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:

@@ -5,15 +5,14 @@ words go through the relational lattice. The ids of a bounded number of common w
 all other words are sent to the buckets of documents that need them.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from getsuji.llm.arrays import (
     Blocks,
@@ -38,20 +37,37 @@ MODEL_FILE = "piece_bpe_32k.model"
 LONGEST_WORD_BYTES = 512
 # A rare word carries the buckets that need it through the lattice, at most so many at a time.
 _BUCKETS_PER_REQUEST = 4096
-
-
-def _cut_words(texts: pa.Array, is_joinable: np.ndarray) -> Words:
-    """Words that together hold every byte of the texts."""
-    data, offsets = unpack(texts)
-    is_start = np.ones(len(data) + 1, bool)
-    is_start[1:-1] = ~is_joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    is_start[offsets] = True
-    borders = np.flatnonzero(is_start)
-    if (extra_cuts := (np.diff(borders) - 1) // LONGEST_WORD_BYTES).any():
-        (word, number), characters = runs(extra_cuts), np.flatnonzero(data & 0xC0 != 0x80)
-        places = borders[word] + (number + 1) * LONGEST_WORD_BYTES
-        borders = np.union1d(borders, characters[np.searchsorted(characters, places, "right") - 1])
-    return Words(data, borders[:-1], np.diff(borders), np.searchsorted(borders, offsets))
+# With their number, this bounds the size of the broadcast.
+_COMMON_WORD_BYTES = 32
+
+
+class _Speller:
+    """What tasks need of a model to cut texts into words and to turn ids back into texts."""
+
+    def __init__(self, model: PieceModel):
+        self.is_joinable, self.lead = model.is_joinable, " " * model.adds_space
+        self.surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
+
+    def cut(self, texts: pa.Array) -> Words:
+        """Words that together hold every byte of the texts, and the space that the model puts before each text."""
+        spaced = pc.binary_join_element_wise(self.lead, pc.replace_substring(texts, SPACE_MARK, " "), "")
+        data, offsets = unpack(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = ~self.is_joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[offsets] = True
+        borders = np.flatnonzero(is_start)
+        if (extra_cuts := (np.diff(borders) - 1) // LONGEST_WORD_BYTES).any():
+            (word, number), characters = runs(extra_cuts), np.flatnonzero(data & 0xC0 != 0x80)
+            places = borders[word] + (number + 1) * LONGEST_WORD_BYTES
+            borders = np.union1d(borders, characters[np.searchsorted(characters, places, "right") - 1])
+        return Words(data, borders[:-1], np.diff(borders), np.searchsorted(borders, offsets))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text that each list of ids spells."""
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self.surfaces) - 1)
+        data, offsets = unpack(self.surfaces.take(ids))
+        spelled = pack(data, offsets[offsets_of(lists.value_lengths().to_numpy())]).to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(self.lead) for text in spelled], pa.string())
 
 
 class _Lexicon:
@@ -64,76 +80,84 @@ class _Lexicon:
         self.ids, self.offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy()).astype(np.int32)
 
 
-def _common_words(texts: DataFrame, is_joinable: np.ndarray, share_read: float, limit: int) -> DataFrame:
+def _common_words(texts: DataFrame, speller: _Speller, share_read: float, limit: int) -> DataFrame:
     """The commonest words of a sample. It decides only how a word's ids reach the documents, never what they are."""
 
     def count(sample: Blocks) -> Blocks:
-        for block in sample:
-            words = _cut_words(block["text"], is_joinable)
+        for words in (speller.cut(block["text"]) for block in sample):
             _, first, counts = np.unique(words.hashes(), return_index=True, return_counts=True)
             yield pa.record_batch({"word": words.spell(first).cast(pa.string()), "count": counts})
 
     counts = map_blocks(texts.where(draw("doc_id", "text") < share_read), count, "word string, count long")
-    totals = counts.where(F.octet_length("word") <= 32).groupBy("word").agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), "word").limit(limit)
+    totals = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES).groupBy("word").agg(F.sum("count").alias("sum"))
+    return deal_by_word(totals.orderBy(F.desc("sum"), "word").limit(limit).select("word"))
+
+
+def _rare_words(texts: DataFrame, speller: _Speller, common: Broadcast) -> DataFrame:
+    """Every other `word` of the texts, with the `buckets` in which it occurs."""
+
+    def list_words(rows: Blocks) -> Blocks:
+        for block in rows:
+            words = speller.cut(block["text"])
+            rare = np.flatnonzero(common.value.index.get_indexer(words.hashes()) < 0)
+            buckets = block["bucket"].take(np.searchsorted(words.offsets, rare, "right") - 1)
+            wanted = pa.table({"bucket": buckets, "word": words.spell(rare).cast(pa.string())})
+            yield from wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).to_batches()
+
+    listed = deal_by_word(map_blocks(texts, list_words, "bucket int, word string"))
+    requests = listed.groupBy("word", F.floor(F.col("bucket") / _BUCKETS_PER_REQUEST))
+    return requests.agg(F.collect_set("bucket").alias("buckets")).select("word", "buckets")
+
+
+def _compress(texts: pa.Array) -> list[list[bytes]]:
+    return [list(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()))]
+
+
+def _assemble(rows: pa.Table, speller: _Speller, common: _Lexicon, rare: _Lexicon) -> pa.Table:
+    """Put the ids of one bucket's compressed texts together from those of their words, and decode them again."""
+    ids, offsets = np.append(common.ids, rare.ids), np.append(common.offsets[:-1], len(common.ids) + rare.offsets)
+    texts, parts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()), pa.string()), []
+    for block in blocks(texts):
+        words = speller.cut(texts[block])
+        places = common.index.get_indexer(hashes := words.hashes())
+        if ((rare_places := rare.index.get_indexer(hashes[places < 0])) < 0).any():
+            raise ValueError("the documents changed while they were being encoded")
+        places[places < 0] = len(common.index) + rare_places
+        tokens, by_word = take_runs(ids, offsets[places], offsets[places + 1] - offsets[places])
+        encoded = pa.ListArray.from_arrays(by_word[words.offsets], tokens)
+        is_exact = pc.equal(speller.decode(encoded), texts[block])
+        parts.append(pa.table({"doc_id": rows["doc_id"][block], "ids": encoded, "round_trip": is_exact}))
+    return pa.concat_tables(parts)
 
 
 def encode_texts(
     docs: DataFrame,
     model: PieceModel,
-    carry: Sequence[Column] = (),
     common_words: int = 1 << 19,
     sample_bytes: int = 1 << 27,
     bucket_bytes: int = 1 << 21,
 ) -> DataFrame:
-    """`doc_id`, the columns in `carry` and the `ids` of every row's whole text, as SentencePiece itself gives them.
+    """`doc_id`, the `ids` of each row's whole text, and as `round_trip` whether decoding them gave that text back.
 
-    The one exception is a run of more than 512 bytes without any place to cut, such as a long rule of dashes. It is
-    segmented in parts, which still decode exactly. A null or empty text has no ids, and bytes that are not UTF-8
-    become U+FFFD. Every row is encoded, whether or not its `doc_id` is null or repeated. Other columns are left
-    behind, and an empty table gives an empty result.
+    The ids are those of SentencePiece itself, except in a run of more than 512 bytes without any place to cut, such
+    as a long rule of dashes. That is segmented in parts, which still decode exactly. A null or empty text has no ids,
+    and bytes that are not UTF-8 count as U+FFFD. Every row is encoded, whether or not its `doc_id` is null or
+    repeated. Other columns are left behind, and an empty table gives an empty result.
     """
-    text, is_joinable = F.replace(F.make_valid_utf8(text_or_empty()), F.lit(SPACE_MARK), F.lit(" ")), model.is_joinable
-    lead = F.when(text_or_empty() != "", " " * model.adds_space).otherwise("")
-    texts = docs.select("doc_id", F.struct("doc_id", *carry).alias("row"), F.concat(lead, text).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    commonest = _common_words(texts.drop("row"), is_joinable, sample_bytes / size, common_words)
-    common = share(docs.sparkSession, _Lexicon(segment_words(deal_by_word(commonest), model).toArrow()))
-    texts = texts.withColumn("bucket", F.pmod(F.hash("doc_id", "text"), F.lit(size // bucket_bytes + 1)))
+    speller, size = _Speller(model), docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    commonest = _common_words(texts, speller, sample_bytes / size, common_words)
+    common = share(docs.sparkSession, _Lexicon(segment_words(commonest, model).toArrow()))
 
-    def list_rare_words(rows: Blocks) -> Blocks:
-        for block in rows:
-            words = _cut_words(block["text"], is_joinable)
-            rare = np.flatnonzero(common.value.index.get_indexer(words.hashes()) < 0)
-            buckets = block["bucket"].take(np.searchsorted(words.offsets, rare, "right") - 1)
-            asked = pa.table({"bucket": buckets, "word": words.spell(rare).cast(pa.string())})
-            yield from asked.group_by(asked.column_names, use_threads=False).aggregate([]).to_batches()
-
-    def compress(block: pa.Array) -> list[list[bytes]]:
-        return [list(map(zstandard.ZstdCompressor().compress, block.cast(pa.binary()).to_pylist()))]
-
-    def assemble(rows: pa.Table, rare_words: pa.Table) -> pa.Table:
-        known, rare, unpacker, encoded = common.value, _Lexicon(rare_words), zstandard.ZstdDecompressor(), []
-        ids, offsets = np.append(known.ids, rare.ids), np.append(known.offsets[:-1], len(known.ids) + rare.offsets)
-        plain = pa.array(list(map(unpacker.decompress, rows["text"].to_pylist())), pa.large_binary())
-        for words in (_cut_words(plain[block], is_joinable) for block in blocks(plain)):
-            places = known.index.get_indexer(hashes := words.hashes())
-            if ((rare_places := rare.index.get_indexer(hashes[places < 0])) < 0).any():
-                raise ValueError("the documents changed while they were being encoded")
-            places[places < 0] = len(known.index) + rare_places
-            tokens, by_word = take_runs(ids, offsets[places], offsets[places + 1] - offsets[places])
-            encoded.append(pa.ListArray.from_arrays(by_word[words.offsets], tokens))
-        return pa.table({"row": rows["row"], "ids": pa.chunked_array(encoded, pa.list_(pa.int32()))})
-
-    wanted = deal_by_word(map_blocks(texts.select("bucket", "text"), list_rare_words, "bucket int, word string"))
-    wanted = wanted.groupBy("word", F.floor(F.col("bucket") / _BUCKETS_PER_REQUEST))
-    requests = wanted.agg(F.collect_set("bucket").alias("buckets")).select("word", "buckets")
-    rare_words = segment_words(requests, model).select(F.explode("buckets").alias("bucket"), "word", "ids")
+    texts = texts.withColumn("bucket", F.pmod(F.hash("doc_id", "text"), F.lit(size // bucket_bytes + 1)))
+    rare = segment_words(_rare_words(texts, speller, common), model)
+    answers = rare.select(F.explode("buckets").alias("bucket"), "word", "ids").groupBy("bucket")
     # Texts make up most of the shuffle, and Spark's default codec hardly shrinks them.
-    packed = with_computed(texts.select("bucket", "row", "text"), compress, "text binary", F.col("text"))
-    schema = StructType([texts.schema["row"], StructField("ids", ArrayType(IntegerType()))])
-    buckets = packed.groupBy("bucket").cogroup(rare_words.groupBy("bucket"))
-    return buckets.applyInArrow(assemble, schema).select("row.*", "ids")
+    buckets = with_computed(texts, _compress, "text binary", F.col("text")).groupBy("bucket").cogroup(answers)
+    return buckets.applyInArrow(
+        lambda rows, words: _assemble(rows, speller, common.value, _Lexicon(words)),
+        "doc_id long, ids array<int>, round_trip boolean",
+    )
 
 
 def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -142,21 +166,11 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     Null or no ids give the empty text, and control ids give nothing. An id that is null or not of the model, and
     bytes that are not UTF-8, give U+FFFD. As in SentencePiece, the mark U+2581 of the original comes back as a space.
     """
-    shared = share(rows.sparkSession, pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary()))
-    lead = " " * model.adds_space
-
-    def decode(lists: pa.Array) -> list[list[str]]:
-        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(shared.value) - 1)
-        data, offsets = unpack(shared.value.take(ids))
-        spelled = pack(data, offsets[offsets_of(lists.value_lengths().to_numpy())]).to_pylist()
-        return [[text.decode(errors="replace").removeprefix(lead) for text in spelled]]
-
-    return with_computed(rows, decode, "text string", F.coalesce(F.col("ids"), F.array()).cast("array<int>"))
+    speller, ids = _Speller(model), F.coalesce(F.col("ids"), F.array()).cast("array<int>")
+    return with_computed(rows, lambda lists: [speller.decode(lists)], "text string", ids)
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and tell whether that gave back its text."""
-    model, checksum = load_piece_model(tokenizer_file(MODEL_FILE)), F.xxhash64(text_or_empty())
-    decoded = decode_ids(encode_texts(read_documents(spark, data_dir), model, [checksum.alias("checksum")]), model)
-    is_same = checksum == F.col("checksum")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", is_same.alias("round_trip"))
+    encoded = encode_texts(read_documents(spark, data_dir), load_piece_model(tokenizer_file(MODEL_FILE)))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")

@@ -44,7 +44,7 @@ def test_sample_documents_get_the_ids_of_the_library_and_decode_exactly(spark, s
 def test_ids_do_not_depend_on_which_words_are_broadcast(spark, common_words):
     (model, library), texts = model_and_library(), tricky_texts()
     encoded = encode_texts(documents(spark, enumerate(texts)), model, common_words=common_words, bucket_bytes=2000)
-    assert dict(encoded.collect()) == dict(enumerate(library.encode(texts)))
+    assert dict(encoded.where("round_trip").select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
 
 
 def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path):
             piece.score = -choice.randint(8, 96) / 8
 
     (model, library), texts = model_and_library(changed_model(tmp_path, as_unigram)), tricky_texts()
-    for doc_id, ids in encode_texts(documents(spark, enumerate(texts)), model).collect():
+    for doc_id, ids, _ in encode_texts(documents(spark, enumerate(texts)), model).collect():
         assert library.decode(ids) == library.decode(library.encode(texts[doc_id]))
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(texts[doc_id])))
 
@@ -69,6 +69,11 @@ def test_odd_rows_decode_to_their_texts(spark):
     assert [row.ids for row in decoded if not row.text] == [[], []]
 
 
+def test_a_text_that_cannot_come_back_is_marked(spark):
+    encoded = encode_texts(documents(spark, [(1, "a b"), (2, "a\u2581b")]), model_and_library()[0])
+    assert dict(encoded.select("doc_id", "round_trip").collect()) == {1: True, 2: False}
+
+
 def test_odd_ids_decode_as_stated(spark):
     model, library = model_and_library()
     lists = [None, [], [1, *library.encode("hi"), 2], [None, -5, 99_999], [library.piece_to_id("<0xFF>")]]
