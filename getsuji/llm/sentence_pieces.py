@@ -2,7 +2,8 @@
 
 A text is cut into words wherever no piece can span the cut, so words can be segmented independently. The distinct
 words go through the relational lattice. The ids of a bounded number of common words are then broadcast, and those of
-all other words are sent to the buckets of documents that need them.
+all other words are sent to the buckets of documents that need them. A run too long for the lattice, such as a rule of
+thousands of dashes, is segmented whole by the same recurrence in the task that holds its document.
 """
 
 import numpy as np
@@ -20,7 +21,6 @@ from getsuji.llm.arrays import (
     map_blocks,
     offsets_of,
     pack,
-    runs,
     share,
     take_runs,
     text_or_empty,
@@ -28,13 +28,14 @@ from getsuji.llm.arrays import (
     with_computed,
 )
 from getsuji.llm.lattice import deal_by_word, segment_words
+from getsuji.llm.long_runs import RunSegmenter
 from getsuji.llm.piece_table import SPACE_MARK, PieceModel, load_piece_model
 from getsuji.llm.tables import draw, read_documents, tokenizer_file
 from getsuji.llm.words import Words
 
 MODEL_FILE = "piece_bpe_32k.model"
 # The fold's cost grows with the square of a word's length.
-LONGEST_WORD_BYTES = 512
+_LATTICE_WORD_BYTES = 512
 # A rare word carries the buckets that need it through the lattice, at most so many at a time.
 _BUCKETS_PER_REQUEST = 4096
 # With their number, this bounds the size of the broadcast.
@@ -56,10 +57,6 @@ class _Speller:
         is_start[1:-1] = ~self.is_joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_start[offsets] = True
         borders = np.flatnonzero(is_start)
-        if (extra_cuts := (np.diff(borders) - 1) // LONGEST_WORD_BYTES).any():
-            (word, number), characters = runs(extra_cuts), np.flatnonzero(data & 0xC0 != 0x80)
-            places = borders[word] + (number + 1) * LONGEST_WORD_BYTES
-            borders = np.union1d(borders, characters[np.searchsorted(characters, places, "right") - 1])
         return Words(data, borders[:-1], np.diff(borders), np.searchsorted(borders, offsets))
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -94,12 +91,13 @@ def _common_words(texts: DataFrame, speller: _Speller, share_read: float, limit:
 
 
 def _rare_words(texts: DataFrame, speller: _Speller, common: Broadcast) -> DataFrame:
-    """Every other `word` of the texts, with the `buckets` in which it occurs."""
+    """Every other `word` of the texts that the lattice can take, with the `buckets` in which it occurs."""
 
     def list_words(rows: Blocks) -> Blocks:
         for block in rows:
             words = speller.cut(block["text"])
-            rare = np.flatnonzero(common.value.index.get_indexer(words.hashes()) < 0)
+            is_common = common.value.index.get_indexer(words.hashes()) >= 0
+            rare = np.flatnonzero(~is_common & (words.lengths <= _LATTICE_WORD_BYTES))
             buckets = block["bucket"].take(np.searchsorted(words.offsets, rare, "right") - 1)
             wanted = pa.table({"bucket": buckets, "word": words.spell(rare).cast(pa.string())})
             yield from wanted.group_by(wanted.column_names, use_threads=False).aggregate([]).to_batches()
@@ -113,17 +111,24 @@ def _compress(texts: pa.Array) -> list[list[bytes]]:
     return [list(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()))]
 
 
-def _assemble(rows: pa.Table, speller: _Speller, common: _Lexicon, rare: _Lexicon) -> pa.Table:
+def _assemble(rows: pa.Table, speller: _Speller, common: _Lexicon, rare: _Lexicon, runs: RunSegmenter) -> pa.Table:
     """Put the ids of one bucket's compressed texts together from those of their words, and decode them again."""
     ids, offsets = np.append(common.ids, rare.ids), np.append(common.offsets[:-1], len(common.ids) + rare.offsets)
     texts, parts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()), pa.string()), []
     for block in blocks(texts):
         words = speller.cut(texts[block])
         places = common.index.get_indexer(hashes := words.hashes())
-        if ((rare_places := rare.index.get_indexer(hashes[places < 0])) < 0).any():
+        is_long = words.lengths > _LATTICE_WORD_BYTES
+        is_rare = (places < 0) & ~is_long
+        if ((rare_places := rare.index.get_indexer(hashes[is_rare])) < 0).any():
             raise ValueError("the documents changed while they were being encoded")
-        places[places < 0] = len(common.index) + rare_places
-        tokens, by_word = take_runs(ids, offsets[places], offsets[places + 1] - offsets[places])
+        places[is_rare] = len(common.index) + rare_places
+        starts, lengths = offsets[places], offsets[places + 1] - offsets[places]
+
+        walked = [runs.segment(run.decode()) for run in words.spell(np.flatnonzero(is_long)).to_pylist()]
+        lengths[is_long] = list(map(len, walked))
+        starts[is_long] = len(ids) + offsets_of(lengths[is_long])[:-1]
+        tokens, by_word = take_runs(np.concatenate([ids, *walked]) if walked else ids, starts, lengths)
         encoded = pa.ListArray.from_arrays(by_word[words.offsets], tokens)
         is_exact = pc.equal(speller.decode(encoded), texts[block])
         parts.append(pa.table({"doc_id": rows["doc_id"][block], "ids": encoded, "round_trip": is_exact}))
@@ -139,8 +144,7 @@ def encode_texts(
 ) -> DataFrame:
     """`doc_id`, the `ids` of each row's whole text, and as `round_trip` whether decoding them gave that text back.
 
-    The ids are those of SentencePiece itself, except in a run of more than 512 bytes without any place to cut, such
-    as a long rule of dashes. That is segmented in parts, which still decode exactly. A null or empty text has no ids,
+    The ids are those of SentencePiece itself, however long a text or a word is. A null or empty text has no ids,
     and bytes that are not UTF-8 count as U+FFFD. Every row is encoded, whether or not its `doc_id` is null or
     repeated. Other columns are left behind, and an empty table gives an empty result.
     """
@@ -154,8 +158,9 @@ def encode_texts(
     answers = rare.select(F.explode("buckets").alias("bucket"), "word", "ids").groupBy("bucket")
     # Texts make up most of the shuffle, and Spark's default codec hardly shrinks them.
     buckets = with_computed(texts, _compress, "text binary", F.col("text")).groupBy("bucket").cogroup(answers)
+    runs = share(docs.sparkSession, RunSegmenter(model))
     return buckets.applyInArrow(
-        lambda rows, words: _assemble(rows, speller, common.value, _Lexicon(words)),
+        lambda rows, words: _assemble(rows, speller, common.value, _Lexicon(words), runs.value),
         "doc_id long, ids array<int>, round_trip boolean",
     )
 

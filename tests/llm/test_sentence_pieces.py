@@ -6,6 +6,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from getsuji.llm.lattice import deal_by_word, segment_words
+from getsuji.llm.long_runs import RunSegmenter
 from getsuji.llm.piece_table import load_piece_model
 from getsuji.llm.sentence_pieces import MODEL_FILE, decode_ids, encode_texts, piece_encodings
 from getsuji.llm.tables import read_documents, tokenizer_file
@@ -33,6 +34,12 @@ def changed_model(folder, change):
     return folder / "changed.model"
 
 
+def as_unigram(proto):
+    proto.trainer_spec.model_type, choice = TrainerSpec.UNIGRAM, random.Random(1)
+    for piece in proto.pieces:
+        piece.score = -choice.randint(8, 96) / 8
+
+
 def test_sample_documents_get_the_ids_of_the_library_and_decode_exactly(spark, sample_dir):
     texts, library = dict(read_documents(spark, sample_dir).collect()), model_and_library()[1]
     rows = piece_encodings(spark, sample_dir).collect()
@@ -47,12 +54,22 @@ def test_ids_do_not_depend_on_which_words_are_broadcast(spark, common_words):
     assert dict(encoded.where("round_trip").select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
 
 
-def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path):
-    def as_unigram(proto):
-        proto.trainer_spec.model_type, choice = TrainerSpec.UNIGRAM, random.Random(1)
-        for piece in proto.pieces:
-            piece.score = -choice.randint(8, 96) / 8
+def test_runs_without_a_place_to_cut_get_the_ids_of_the_library(spark):
+    (model, library), choice = model_and_library(), random.Random(2)
+    texts = [f"a {mark * count} b {mark * 700}" for mark in " -lя" for count in (255, 510, 511, 512, 513, 3001)]
+    texts += ["".join(choice.choices(letters, k=20_000)) for letters in ("acgt", "aeinst", "-=")]
+    encoded = encode_texts(documents(spark, enumerate(texts)), model)
+    assert dict(encoded.where("round_trip").select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
 
+
+@pytest.mark.parametrize("change", [None, as_unigram])
+def test_the_walk_along_a_run_finds_the_path_of_the_lattice(spark, tmp_path, change):
+    model = model_and_library(change and changed_model(tmp_path, change))[0]
+    words, runs = spark.createDataFrame(sorted(set(tricky_texts())), "string").toDF("word"), RunSegmenter(model)
+    assert all(runs.segment(word).tolist() == ids for word, ids in segment_words(words, model).collect())
+
+
+def test_a_unigram_model_gets_the_best_scoring_path(spark, tmp_path):
     (model, library), texts = model_and_library(changed_model(tmp_path, as_unigram)), tricky_texts()
     for doc_id, ids, _ in encode_texts(documents(spark, enumerate(texts)), model).collect():
         assert library.decode(ids) == library.decode(library.encode(texts[doc_id]))
