@@ -1,82 +1,216 @@
 """Validation of JSON values against JSON Schemas that are themselves data, as one column expression.
 
-The keywords are `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`, `required`, `properties`,
-`additionalProperties` and `items`, at any depth. Others are ignored, as the standard asks for unknown ones.
+A fold goes down value and schema together, one level per step. Every option of an `anyOf`, `oneOf` or `not` opens a
+branch, and a second fold settles those choices from the innermost outwards. Findings and branches are trails:
+
+    finding = <branch>/<message in hexadecimal>    choice = <finding>/<hash>-<keyword>    branch = <choice>/<option>
+
+The outermost branch is the empty text. Annotations and unknown keywords are ignored, as the standard asks.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from getsuji.functions.compact import value_for
 
-_OBJECT = "map<string,variant>"
+_OBJECT, _ARRAY, _TEXTS = "map<string,variant>", "array<variant>", "array<string>"
 # The JSON type that each first character announces; anything else starts a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-
-
-def _item(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+# Keywords of the standard that constrain a value but are not evaluated. They are reported, so none passes in silence.
+UNCHECKED = (
+    "$dynamicRef",
+    "contains",
+    "dependentRequired",
+    "dependentSchemas",
+    "if",
+    "patternProperties",
+    "propertyNames",
+    "unevaluatedItems",
+    "unevaluatedProperties",
+)
+# Spark parses no JSON that is nested deeper.
+_DEEPEST_JSON = 1000
 
 
 def _as(variant: Column, kind: str, path: str = "$") -> Column:
     return F.try_variant_get(variant, path, kind)
 
 
-def _breaks(value: Column, keyword: Column, rule: Column) -> Column:
-    """Whether a value breaks one keyword of its schema. Only that keyword's test is evaluated."""
-    spelled, number, length = F.to_json(value), _as(value, "double"), F.length(_as(value, "string"))
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body, with the value computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _case(keyword: Column, cases: Mapping[str, Column]) -> Column:
+    """The case of this keyword, which alone is evaluated; null if it has none."""
+    return F.coalesce(*(F.when(keyword.isin(names.split()), case) for names, case in cases.items()))
+
+
+def _item(path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None) -> Column:
+    """A value to be held against a schema. `followed` has the references that led here since the value was reached."""
+    followed = F.array().cast(_TEXTS) if followed is None else followed
+    fields = {"path": path, "value": value, "schema": schema, "branch": branch, "followed": followed}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _finding(branch: Column, path: Column, problem: Column) -> Column:
+    return F.concat_ws("/", branch, F.hex(F.concat_ws(": ", path, problem)))
+
+
+def _parent(trail: Column) -> Column:
+    return F.regexp_replace(trail, "/[^/]*$", "")
+
+
+def _target(item: Column, reference: Column, root: Column) -> Column:
+    """The schema that a pointer names within the root; null if it leads elsewhere, nowhere or in a circle."""
+
+    def step(schema: Column, name: Column) -> Column:
+        member = F.try_element_at(_as(schema, _OBJECT), F.regexp_replace(F.regexp_replace(name, "~1", "/"), "~0", "~"))
+        return F.coalesce(member, F.get(_as(schema, _ARRAY), name.try_cast("int")))
+
+    names = F.split(reference, "/")
+    is_sound = (names[0] == "#") & ~F.array_contains(item["followed"], reference)
+    return F.when(is_sound, F.aggregate(F.slice(names, 2, F.size(names)), root, step))
+
+
+def _breaks(item: Column, keyword: Column, rule: Column, root: Column) -> Column:
+    """Whether the value itself breaks one keyword of its schema."""
+    value, bound, word = item["value"], _as(rule, "double"), _as(rule, "string")
+    spelled, elements, members = F.to_json(value), _as(value, _ARRAY), F.map_keys(_as(value, _OBJECT))
     kind = F.coalesce(value_for(F.substring(spelled, 1, 1), _TYPES, "string"), F.lit("number"))
-    allowed = F.coalesce(_as(rule, "array<string>"), F.array(_as(rule, "string")))
-    passes_as_integer = F.array_contains(allowed, "integer") & (kind == "number") & (number % 1 == 0)
+    number, text = F.when(kind == "number", _as(value, "double")), F.when(kind == "string", _as(value, "string"))
+    kinds, times = F.coalesce(_as(rule, _TEXTS), F.array(word)), F.try_divide(number, bound)
+    is_integer = F.array_contains(kinds, "integer") & (number % 1).eqNullSafe(0)
+    is_pattern = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), word).isNotNull()
     tests = {
-        "type": ~(passes_as_integer | F.array_contains(allowed, kind)),
-        "required": F.size(F.array_except(allowed, F.map_keys(_as(value, _OBJECT)))) > 0,
-        "enum": ~F.exists(_as(rule, "array<variant>"), lambda option: F.to_json(option) == spelled),
-        "minimum": (number < _as(rule, "double")) & (kind == "number"),
-        "maximum": (number > _as(rule, "double")) & (kind == "number"),
-        "minLength": (length < _as(rule, "long")) & (kind == "string"),
-        "maxLength": (length > _as(rule, "long")) & (kind == "string"),
+        "type": ~(F.array_contains(kinds, kind) | is_integer),
+        "required": F.array_size(F.array_except(_as(rule, _TEXTS), members)) > 0,
+        "enum": ~F.array_contains(F.transform(_as(rule, _ARRAY), lambda option: F.to_json(option)), spelled),
+        "const": F.to_json(rule) != spelled,
+        "minimum": number < bound,
+        "maximum": number > bound,
+        "exclusiveMinimum": number <= bound,
+        "exclusiveMaximum": number >= bound,
+        "multipleOf": _using(times, lambda times: F.abs(times - F.rint(times)) > 1e-15 * F.abs(times)),
+        "minLength": F.length(text) < bound,
+        "maxLength": F.length(text) > bound,
+        "pattern": F.when(is_pattern, ~F.regexp_like(text, word)).otherwise(True),
+        "minItems": F.array_size(elements) < bound,
+        "maxItems": F.array_size(elements) > bound,
+        "uniqueItems": _as(rule, "boolean")
+        & (F.array_size(F.array_distinct(F.transform(elements, lambda x: F.to_json(x)))) < F.array_size(elements)),
+        "minProperties": F.array_size(members) < bound,
+        "maxProperties": F.array_size(members) > bound,
+        "$ref": _target(item, word, root).isNull(),
     }
-    return F.coalesce(*(F.when(keyword == name, test) for name, test in tests.items()))
+    return F.when(keyword.isin(*tests), _case(keyword, tests)).otherwise(keyword.isin(*UNCHECKED))
+
 
+def _own_findings(item: Column, root: Column) -> Column:
+    def finding(keyword: Column) -> Column:
+        unchecked = _finding(F.lit(""), item["path"], F.concat(keyword, F.lit(" not checked")))
+        return F.when(keyword.isin(*UNCHECKED), unchecked).otherwise(_finding(item["branch"], item["path"], keyword))
 
-def _own_violations(item: Column) -> Column:
-    """`<path>: <keyword>` for each keyword that the value itself breaks."""
-    broken = F.map_filter(_as(item["schema"], _OBJECT), lambda keyword, rule: _breaks(item["value"], keyword, rule))
-    names = F.coalesce(F.map_keys(broken), F.when(~_as(item["schema"], "boolean"), F.lit(["not allowed"])), F.array())
-    return F.transform(names, lambda name: F.concat_ws(": ", item["path"], name))
+    broken = F.map_filter(_as(item["schema"], _OBJECT), lambda keyword, rule: _breaks(item, keyword, rule, root))
+    forbidden = F.when(~_as(item["schema"], "boolean"), F.lit(["not allowed"]))
+    return F.transform(F.coalesce(F.map_keys(broken), forbidden, F.array()), finding)
 
 
 def _parts(item: Column) -> Column:
-    """The members or elements of the value for which the schema has a schema in turn."""
-    path, value, schema = item["path"], item["value"], item["schema"]
+    """The members or elements of the value, each with its schema."""
+    path, value, schema, branch = item["path"], item["value"], item["schema"], item["branch"]
 
     def member(entry: Column) -> Column:
         named = F.try_element_at(_as(schema, _OBJECT, "$.properties"), entry["key"])
         own = F.coalesce(named, _as(schema, "variant", "$.additionalProperties"))
-        return _item(F.concat_ws(".", path, entry["key"]), entry["value"], own)
+        return _item(F.concat_ws(".", path, entry["key"]), entry["value"], own, branch)
 
     def element(part: Column, number: Column) -> Column:
-        return _item(F.concat(path, F.lit("["), number, F.lit("]")), part, _as(schema, "variant", "$.items"))
+        own = F.coalesce(F.get(_as(schema, _ARRAY, "$.prefixItems"), number), _as(schema, "variant", "$.items"))
+        return _item(F.concat(path, F.lit("["), number, F.lit("]")), part, own, branch)
 
-    members = F.transform(F.map_entries(_as(value, _OBJECT)), member)
-    parts = F.coalesce(members, F.transform(_as(value, "array<variant>"), element), F.array())
-    return F.filter(parts, lambda part: part["schema"].isNotNull())
+    return F.coalesce(F.transform(F.map_entries(_as(value, _OBJECT)), member), F.transform(_as(value, _ARRAY), element))
 
 
-def violations(value: Column, schema_text: Column) -> Column:
-    """What a variant breaks of a schema in JSON text, outermost first; nothing if either is null or unreadable.
+def _next_items(item: Column, root: Column) -> Column:
+    """The parts of the value that have a schema, and the value again for each schema that its own one brings in."""
+    path, value, branch, followed = item["path"], item["value"], item["branch"], item["followed"]
 
-    The fold checks one level of nesting per step, and a schema has fewer levels than it has parts between colons.
-    """
+    def brought_in(entry: Column) -> Column:
+        keyword, rule, reference = entry["key"], entry["value"], _as(entry["value"], "string")
+        schemas = F.coalesce(_as(rule, _ARRAY), F.array(rule))
+        tag = F.concat_ws("-", F.xxhash64(F.to_json(rule), F.to_json(value)), keyword)
+        referred = _item(path, value, _target(item, reference, root), branch, F.array_append(followed, reference))
+
+        def option(schema: Column, number: Column) -> Column:
+            return _item(path, value, schema, F.concat_ws("/", _finding(branch, path, keyword), tag, number), followed)
+
+        cases = {
+            "$ref": F.array(referred),
+            "allOf": F.transform(schemas, lambda schema: _item(path, value, schema, branch, followed)),
+            "anyOf oneOf not": F.transform(schemas, option),
+        }
+        return _case(keyword, cases)
+
+    lists = F.array_append(F.transform(F.map_entries(_as(item["schema"], _OBJECT)), brought_in), _parts(item))
+    items = F.coalesce(F.flatten(F.filter(lists, lambda some: some.isNotNull())), F.array())
+    return F.filter(items, lambda part: part["schema"].isNotNull())
+
+
+def _settled(found: Column, branches: Column) -> Column:
+    """The messages of the outermost branch, once each choice with the wrong number of sound options is a finding."""
 
-    def state(waiting: Column, found: Column) -> Column:
-        return F.struct(waiting.alias("waiting"), found.alias("found"))
+    def depth_of(trail: Column) -> Column:
+        return F.size(F.split(trail, "/"))
 
-    def descend(so_far: Column, _: Column) -> Column:
-        found = F.concat(so_far["found"], F.flatten(F.transform(so_far["waiting"], _own_violations)))
-        return state(F.flatten(F.transform(so_far["waiting"], _parts)), found)
+    def settle(so_far: Column, depth: Column) -> Column:
+        options = F.filter(branches, lambda branch: depth_of(branch) == depth)
+
+        def broken(met: Column) -> Column:
+            """`met` has a choice once for every option that holds, with repeats side by side."""
+            return F.concat(
+                F.filter(F.array_except(F.transform(options, _parent), met), lambda choice: ~choice.endswith("not")),
+                F.filter(met, lambda choice: choice.endswith("not")),
+                F.filter(met, lambda choice, place: choice.endswith("oneOf") & (choice == F.get(met, place + 1))),
+            )
+
+        sound = F.array_except(options, F.transform(so_far, _parent))
+        return F.array_union(so_far, F.transform(_using(F.transform(sound, _parent), broken), _parent))
+
+    depths = F.sort_array(F.array_distinct(F.transform(F.array_remove(branches, ""), depth_of)), asc=False)
+    outermost = F.filter(F.aggregate(depths, found, settle), lambda finding: _parent(finding) == "")
+    return F.transform(outermost, lambda finding: F.unhex(F.substring_index(finding, "/", -1)).cast("string"))
+
+
+def violations(value: Column, schema_text: Column) -> Column:
+    """`<path>: <keyword>` for all that a variant breaks of a schema in JSON text; none if either is null or unreadable.
+
+    A `pattern` that does not compile and a `$ref` that names no part of the schema count as broken. The keywords of
+    `UNCHECKED` give `<path>: <keyword> not checked`.
+    """
 
-    root = F.array(_item(F.lit("$"), value, F.try_parse_json(schema_text)))
-    start = state(F.filter(root, lambda item: item["value"].isNotNull()), F.array().cast("array<string>"))
-    return F.aggregate(F.split(F.coalesce(schema_text, F.lit("")), ":"), start, descend, lambda end: end["found"])
+    def state(waiting: Column, found: Column, branches: Column) -> Column:
+        return F.struct(waiting.alias("waiting"), found.alias("found"), branches.alias("branches"))
+
+    def validate(root: Column) -> Column:
+        def descend(so_far: Column, _: Column) -> Column:
+            waiting = so_far["waiting"]
+            below = state(
+                F.flatten(F.transform(waiting, lambda item: _next_items(item, root))),
+                F.concat(so_far["found"], F.flatten(F.transform(waiting, lambda item: _own_findings(item, root)))),
+                F.concat(so_far["branches"], waiting["branch"]),
+            )
+            return F.when(F.size(waiting) == 0, so_far).otherwise(below)
+
+        first = F.filter(F.array(_item(F.lit("$"), value, root, F.lit(""))), lambda item: item["value"].isNotNull())
+        start = state(first, F.array().cast(_TEXTS), F.array().cast(_TEXTS))
+        return F.aggregate(steps, start, descend, lambda end: _settled(end["found"], end["branches"]))
+
+    # A schema has fewer levels than parts between colons. Through references, every level of the value can meet all.
+    text = F.coalesce(schema_text, F.lit(""))
+    value_levels = F.size(F.split(F.to_json(value), r"[\[{]", _DEEPEST_JSON + 1))
+    passes = F.greatest(F.when(text.contains("$ref"), value_levels), F.lit(1))
+    steps = F.array_repeat(F.lit(0), F.size(F.split(text, ":")) * passes)
+    return _using(F.try_parse_json(schema_text), validate)
