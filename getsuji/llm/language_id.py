@@ -17,6 +17,12 @@ UNDETERMINED = "und"
 FOLDS = 4
 _LETTER = r"\p{L}"
 _PADDING = ord(" ")
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """What the network reads. A-Z are lower-cased, because too few texts are in capitals to learn those apart."""
+    return cut_windows(_LOWER_CASE.take(data), starts, ends, width, _PADDING)
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,7 @@ class LanguageIdentifier:
         counts = -(-np.diff(offsets) // stride)
         text, number = runs(counts)
         starts, ends = offsets[text] + number * stride, offsets[text + 1]
-        by_window = self.network.probabilities(cut_windows(data, starts, ends, self.window_bytes, _PADDING))
+        by_window = self.network.probabilities(_windows(data, starts, ends, self.window_bytes))
         votes = run_sums(by_window * np.minimum(ends - starts, stride)[:, None], offsets_of(counts))
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         languages = np.where(has_letter, np.array(self.languages)[votes.argmax(axis=1)], UNDETERMINED)
@@ -75,7 +81,7 @@ def train_language_identifier(
     network = ByteNetwork(len(languages), widths, filters_per_width)
     if examples.num_rows:
         data, offsets = unpack(examples["window"].combine_chunks())
-        network.fit(cut_windows(data, offsets[:-1], offsets[1:], window_bytes, _PADDING), labels, steps)
+        network.fit(_windows(data, offsets[:-1], offsets[1:], window_bytes), labels, steps)
     return LanguageIdentifier(network, languages.tolist(), window_bytes)
 
 

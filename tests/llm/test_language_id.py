@@ -49,6 +49,14 @@ def test_the_whole_text_decides_and_odd_rows_have_their_stated_results(spark):
     assert keep_identified(docs, identifier, min_score=0).collect() == docs.collect()[4:]
 
 
+def test_a_text_in_capitals_is_judged_like_any_other(spark):
+    texts = [prose(600, 40, language) for language in SYLLABLES]
+    docs = documents(spark, enumerate([*texts, *(text.encode().upper().decode() for text in texts)]))
+    found = identify_languages(docs, trained(spark)).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == [*SYLLABLES] * 2
+    assert np.allclose(*np.reshape([row.score for row in found], (2, -1)))
+
+
 def test_without_examples_nothing_is_determined(spark):
     empty = documents(spark, []).withColumn("lang", F.lit("en"))
     identifier = train_language_identifier(empty)
