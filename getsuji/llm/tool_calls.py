@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from getsuji.llm.json_schema import violations
-from getsuji.operators.joins import look_up, summary_by
+from getsuji.operators.joins import fits_broadcast, look_up, summary_by
 from getsuji.operators.sequences import Sequences
 from getsuji.sources.scratch import materialise
 
@@ -34,6 +34,16 @@ def _problems(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
 
 
+def _once_each(messages: DataFrame) -> DataFrame:
+    """The distinct rows, stored. Unless very many are repeated, only hashes and the repeated rows are shuffled."""
+    stored = materialise(messages.withColumn("hash", F.xxhash64(*messages.columns)))
+    repeated = materialise(stored.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if not fits_broadcast(repeated):
+        return materialise(stored.drop("hash").distinct())
+    single, several = (stored.join(F.broadcast(repeated), "hash", how).drop("hash") for how in ("anti", "semi"))
+    return single.union(materialise(several.distinct()))
+
+
 def _by_dependency(calls: Column) -> Column:
     """Kahn's topological sort of one message's calls: those `placed` in order, and those `waiting` on a cycle."""
 
@@ -103,7 +113,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     schemas for a tool the greater text holds. Other columns are ignored, and empty tables give an empty result.
     """
     messages = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
-    messages, is_result = materialise(messages.distinct()), F.col("role").eqNullSafe(TOOL_ROLE)
+    messages, is_result = _once_each(messages), F.col("role").eqNullSafe(TOOL_ROLE)
     calls = materialise(_ordered_calls(messages))
     results = messages.where(is_result).select("conv_id", "turn", "role", "text", _link("tool_call_id"))
     first = F.min(F.struct("turn", "step", "name")).alias("origin")
