@@ -1,6 +1,7 @@
 """Joining many rows to a smaller table when a few keys hold most of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ _SALT = "_salt"
 _SALTS = "_salts"
 _PIECES_PER_LARGE_GROUP = 10
 
+# A sieve of these proportions lets about one in two hundred of the other keys through.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+_BROADCAST_BYTES_PER_WORD = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether stored rows are small enough to be sent to every executor: first as files, then measured unpacked."""
@@ -46,6 +52,26 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT, _SALTS)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split the rows into those whose key may be in a stored table and those whose key is not.
+
+    Each key of the table sets a few bits in one word of a Bloom filter. That never outgrows the broadcast limit; with
+    very many keys it only lets more rows through to the exact step that follows. A null counts as equal to a null.
+    """
+    most_words = settings.limit(rows.sparkSession, settings.BROADCAST_BYTES) // _BROADCAST_BYTES_PER_WORD
+    words = max(min(table.count() // _KEYS_PER_WORD, most_words), 1)
+    digest, one = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), F.lit(1).cast("bigint")
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    marks = {
+        "_sieve_word": F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(words)),
+        "_own_bits": reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at) for at in places)),
+    }
+    sieve = table.withColumns(marks).groupBy("_sieve_word").agg(F.bit_or("_own_bits").alias("_set_bits"))
+    probed = rows.withColumns(marks).join(F.broadcast(sieve), "_sieve_word", "left")
+    passes = F.col("_set_bits").bitwiseAND(F.col("_own_bits")).eqNullSafe(F.col("_own_bits"))
+    return probed.where(passes).drop(*marks, "_set_bits"), probed.where(~passes).drop(*marks, "_set_bits")
+
+
 def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per key with the aggregates, to be joined back to rows among which a key can be crowded.
 

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from getsuji.operators.joins import sift
 from getsuji.sources.warehouse import Batch, Combine, Table
 
 _RANGES = 32
@@ -86,11 +87,16 @@ def upsert(
     if not table.exists():
         table.replace(kept, batch)
         return
+
+    def rewritten(stored: DataFrame) -> DataFrame:
+        candidates, untouched = sift(stored, changes, keys)
+        return kept.unionByName(candidates.join(changes, list(keys), "left_anti")).unionByName(untouched)
+
     # The changes are computed once and in full, even if the table has taken the batch already: a streaming
     # aggregate saves its state only when its output has been read to the end.
     changes.persist().count()
     try:
-        _rewrite(table, changes, lambda stored: kept.unionByName(stored.join(changes, list(keys), "left_anti")), batch)
+        _rewrite(table, changes, rewritten, batch)
     finally:
         changes.unpersist()
 

@@ -1,8 +1,9 @@
 """Keeping all cores busy, and no core busier than the others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji import settings
@@ -18,6 +19,23 @@ def scanned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes for each to hold its share of so many rows in memory, and at least one per core."""
+    return max(row_count // settings.limit(spark, settings.TASK_ROWS) + 1, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def short_scans(stored: DataFrame) -> Iterator[int]:
+    """Cut the scans of the block's actions into as many tasks as these stored rows need, and give that number.
+
+    Spark goes by stored bytes, and rows of repeated labels are some twenty times as large once they are unpacked.
+    """
+    spark = stored.sparkSession
+    tasks = tasks_for(spark, stored.count())
+    with settings.at_least(spark, "spark.sql.files.minPartitionNum", tasks):
+        yield tasks
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out over all cores before work that costs much more than reading.
 

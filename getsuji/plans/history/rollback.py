@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from getsuji.functions.periods import named_year
-from getsuji.operators.joins import look_up
+from getsuji.operators.joins import look_up, sift
 from getsuji.operators.merge import stored_like, upsert
+from getsuji.operators.partitions import short_scans
+from getsuji.operators.row_counts import count_rows
 from getsuji.plans.facts import newest
 from getsuji.plans.history.upserts import LABELS, LABELS_BY_AREA, as_labelled_cells
 from getsuji.sources.archive import read_table
@@ -18,14 +20,20 @@ QUARANTINED_ROWS = "quarantined_rows"
 _FIGURE = ["load_id", "row_id", "value"]
 
 
-def figures_of(observations: DataFrame) -> DataFrame:
-    """The figure in force for every cell by label, with the load and the row that brought it."""
-    return newest(as_labelled_cells(observations), LABELS_BY_AREA, *_FIGURE).drop("year")
+def figures_of(observations: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The figure in force for every cell by label, with the load and the row that brought it.
+
+    If only some cells are `wanted`, nearly all others are left out before the shuffle.
+    """
+    cells = as_labelled_cells(observations)
+    if wanted is not None:
+        cells, _ = sift(cells, wanted, LABELS)
+    return newest(cells, LABELS_BY_AREA, *_FIGURE).drop("year")
 
 
 def faulty_loads(observations: DataFrame, load_log: DataFrame) -> DataFrame:
     """The `load_id` of each load whose number of distinct rows contradicts an announcement."""
-    counted = observations.groupBy("load_id").agg(F.count_distinct("row_id").alias("rows"))
+    counted = count_rows(observations, "load_id").select("load_id", F.zeroifnull("distinct_rows").alias("rows"))
     return counted.join(load_log, "load_id").where(F.col("rows") != F.col("announced_rows")).select("load_id")
 
 
@@ -42,11 +50,12 @@ def roll_back(figures: Table, quarantine: Table, observations: DataFrame, loads:
         quarantine.append(set_aside.select(observations.columns))
 
     undone = look_up(figures.read(), loads, ["load_id"]).where(is_undone).drop("undone")
-    undone = undone.withColumnsRenamed({name: f"undone_{name}" for name in _FIGURE})
-    changes = materialise(undone.join(figures_of(rows.where(is_undone.isNull())), LABELS, "left"))
+    undone = materialise(undone.withColumnsRenamed({name: f"undone_{name}" for name in _FIGURE}))
+    changes = materialise(undone.join(figures_of(rows.where(is_undone.isNull()), undone), LABELS, "left"))
     is_restored = F.col("row_id").isNotNull()
     if not changes.isEmpty():
-        upsert(figures, changes.select(figures.read().columns), LABELS, keep=is_restored)
+        with short_scans(figures.read()):
+            upsert(figures, changes.select(figures.read().columns), LABELS, keep=is_restored)
     return changes.select(
         *LABELS,
         F.when(is_restored, "restored").otherwise("deleted").alias("action"),
@@ -61,6 +70,7 @@ def roll_back_faulty_loads(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse, observations = warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, "observations")
     figures = warehouse.table(LOADED_FIGURES, partition_by=named_year(F.col("period_label")), gather=False)
     if not figures.exists():
-        figures.replace(figures_of(observations))
+        with short_scans(observations):
+            figures.replace(figures_of(observations))
     loads = faulty_loads(observations, read_table(spark, data_dir, "load_log"))
     return roll_back(figures, warehouse.table(QUARANTINED_ROWS), observations, loads)

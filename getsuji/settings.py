@@ -1,15 +1,20 @@
 """Size limits that choose between physical plans."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 LARGE_GROUP_ROWS = "spark.getsuji.largeGroupRows"
 BROADCAST_BYTES = "spark.getsuji.broadcastBytes"
 WHOLE_FILE_BYTES = "spark.getsuji.wholeFileBytes"
+TASK_ROWS = "spark.getsuji.taskRows"
 
 _DEFAULTS = {
     LARGE_GROUP_ROWS: 500_000,
     BROADCAST_BYTES: 32 * 1024 * 1024,
     WHOLE_FILE_BYTES: 32 * 1024 * 1024,
+    TASK_ROWS: 500_000,
 }
 
 
@@ -21,3 +26,20 @@ def limit(spark: SparkSession, name: str) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def at_least(spark: SparkSession, name: str, number: int) -> Iterator[None]:
+    """Raise one of Spark's numeric settings for the actions in the block, unless the session has it that high."""
+    before = spark.conf.get(name, None)
+    if before is not None and int(before) >= number:
+        yield
+        return
+    spark.conf.set(name, number)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from getsuji import settings
 from getsuji.operators.partitions import scanned_bytes
 from getsuji.sources.catalog import point_view
 from getsuji.sources.filesystem import Location, OwnFolder
@@ -34,6 +35,8 @@ _TARGET = "target"
 FILE_BYTES = 128 * 1024 * 1024
 # So many folders of one partition that have been merged equally often are merged once more.
 _FOLDERS_PER_MERGE = 8
+# A task that has rows for so many subfolders opens no further file, and sorts the rest of its rows instead.
+_OPEN_FILES = 16
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -182,9 +185,11 @@ class Table:
             written = [folder]
         else:
             placed = rows.withColumn(_PARTITION, self._partition_name())
-            # Rebalancing gathers a small partition in one file and still spreads a large one over many tasks.
-            placed = placed.hint("rebalance", _PARTITION) if self._gather else placed
-            placed.write.partitionBy(_PARTITION).parquet(folder.path)
+            if self._gather:
+                # Rebalancing gathers a small partition in one file and still spreads a large one over many tasks.
+                placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder.path)
+            else:
+                _write_side_by_side(placed, _PARTITION, folder)
             written = [folder / name for name in folder.names()]
             _remove_if_empty(folder)
         self._commit(before, rows.schema, folder, written, batch, keep, times_merged)
@@ -242,6 +247,12 @@ class Table:
         self._last_seen = manifest
 
 
+def _write_side_by_side(rows: DataFrame, column: str, folder: OwnFolder) -> None:
+    """Write a subfolder per value. With a file open for each, a task need not hold its rows to sort them apart."""
+    with settings.at_least(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+        rows.write.partitionBy(column).parquet(folder.path)
+
+
 def _remove_if_empty(folder: OwnFolder) -> None:
     if not folder.holds("[!_.]*"):
         folder.remove()

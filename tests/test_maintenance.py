@@ -13,6 +13,7 @@ from getsuji.plans.models.peers import find_peers, industry_mixes
 from getsuji.sources.archive import read_table
 from getsuji.sources.filesystem import Location
 from tests.comparison import assert_rows, defined_result
+from tests.effort import measured, plain_session
 from tests.rows import frame, month, observation, write_tables
 
 
@@ -51,6 +52,19 @@ def test_a_rollback_leaves_the_figures_of_the_sound_loads_and_can_be_repeated(sp
     assert [table.folders() for table in warehouse.tables()] == folders
 
 
+def test_a_rollback_shuffles_the_untouched_cells_only_to_store_them(spark, tmp_path):
+    rows = [observation(area_code=str(area), row_id=area) for area in range(5000)]
+    rows += [observation(area_code=area, row_id=row_id, load_id=2) for area, row_id in [("7", 5000), ("new", 5001)]]
+    folder = write_tables(tmp_path, observations=rows, load_log=[{"load_id": 2, "announced_rows": 3}])
+    session = plain_session(spark)
+    settings_before = session.conf.getAll
+    with measured(session) as effort:
+        changes = rollback.roll_back_faulty_loads(session, folder)
+    assert_rows(changes.select("area_code", "restored_row_id"), [("7", 7), ("new", None)])
+    assert effort.shuffled_rows < 1.1 * len(rows)
+    assert session.conf.getAll == settings_before
+
+
 @pytest.mark.parametrize(("tables", "tolerance"), [("sample_dir", 0), ("sample_dir", 0.8), ("awkward_dir", 0.01)])
 def test_peers_are_as_similar_as_those_of_brute_force(request, spark, tables, tolerance):
     folder = request.getfixturevalue(tables)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from getsuji.operators.components import connected_components
-from getsuji.operators.joins import look_up, summary_by
+from getsuji.operators.joins import look_up, sift, summary_by
 from getsuji.operators.kmeans import fit_centres
 from getsuji.operators.links import chain_ends, roll_up
 from getsuji.operators.ordered_export import export_in_order
@@ -56,6 +56,15 @@ def test_look_up_is_a_left_join(session):
     assert_rows(look_up(rows, table, ["key"]), rows.join(table, "key", "left"))
 
 
+def test_sifting_loses_no_row_and_misses_no_key(session):
+    keys = [None, None, 3, *range(-200, 200)]
+    wanted = [None, 3, 3, *range(-200, 200, 7), 2**40]
+    rows = session.createDataFrame([(key,) for key in keys], "key int")
+    candidates, others = sift(rows, session.createDataFrame([(key,) for key in wanted], "key bigint"), ["key"])
+    assert_rows(candidates.union(others), rows)
+    assert not {row.key for row in others.collect()} & set(wanted)
+
+
 def test_spark_splits_a_crowded_key_when_summaries_are_joined_back(cramped_spark, capsys):
     session = cramped_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
