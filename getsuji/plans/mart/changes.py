@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from getsuji.functions.industries import LETTERS
 from getsuji.functions.periods import DAILY_RUN, JAPAN, time_bucket
+from getsuji.operators.grouping import combine_in_tasks
 from getsuji.operators.joins import look_up
+from getsuji.operators.partitions import short_scans
 from getsuji.plans.loading.records import good_records, read_landed_files
 from getsuji.plans.mart import transform
 from getsuji.sources.landing import data_lines
@@ -35,13 +37,24 @@ def _loaded_files(files: DataFrame) -> DataFrame:
 
 def _steps(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Per key and `run_date`, the `step` in the number of spans that hold, and that number as `copies`."""
+
+    def add_up(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("digest", *keys, "run_date").agg(F.sum("step").alias("step"))
+
     ends = spans.select(*keys, F.posexplode(F.array(*_SPAN)).alias("is_end", "run_date")).dropna(subset="run_date")
-    steps = ends.groupBy(*keys, "run_date").agg(F.sum(1 - 2 * F.col("is_end")).alias("step")).where("step != 0")
-    return steps.withColumn("copies", F.sum("step").over(Window.partitionBy(keys).orderBy("run_date")))
+    # Dealt out by the keys themselves, the rows would be shuffled again for the window if one of them is a double.
+    signed = ends.select(F.xxhash64(*keys).alias("digest"), *keys, "run_date", (1 - 2 * F.col("is_end")).alias("step"))
+    steps = combine_in_tasks(signed, ["digest"], add_up).where("step != 0")
+    copies = F.sum("step").over(Window.partitionBy("digest", *keys).orderBy("run_date"))
+    return steps.withColumn("copies", copies).drop("digest")
 
 
 def _name_spans(staged: DataFrame) -> DataFrame:
-    """Spans without overlap in which a letter has a certain name, and with a null name those in which it has none."""
+    """Spans without overlap in which a letter has a certain name, and with a null name those in which it has none.
+
+    A name's span is not cut where only the number of files that hold it changes: that can be on every run, and each
+    cut would repeat every row of the letter.
+    """
 
     def between_steps(steps: DataFrame, keys: list[str]) -> DataFrame:
         until = F.lead("run_date").over(Window.partitionBy(keys).orderBy("run_date"))
@@ -51,17 +64,20 @@ def _name_spans(staged: DataFrame) -> DataFrame:
     names = materialise(transform.category_names(staged, *_SPAN).where(F.col("large_category").isin(LETTERS)))
     at_first = names.select(*letter, F.lit(date(1900, 1, 1)).alias("run_date"), F.lit(0).alias("copies")).distinct()
     by_letter = _steps(names, letter).drop("step").unionByName(at_first)
-    named = between_steps(_steps(names, name), name).where("copies > 0")
+    comes_or_goes = _steps(names, name).where("copies = step OR copies = 0")
+    named = between_steps(comes_or_goes, name).where("copies > 0")
     return named.unionByName(between_steps(by_letter, letter).where("copies = 0"), True).drop("copies")
 
 
 def mart_changes(files: DataFrame) -> DataFrame:
     """For every run and mart row whose number of copies it changed, that number before and after."""
-    staged = materialise(transform.stage(good_records(data_lines(_loaded_files(files))), *_SPAN))
+    staged = materialise(transform.stage(good_records(data_lines(_loaded_files(files))), *_SPAN), short_files=True)
     named = look_up(transform.categorise(staged, *_SPAN), materialise(_name_spans(staged)), ["large_category"])
     spans = named.withColumns({"since": F.greatest("since", "named_since"), "until": F.least("until", "named_until")})
     overlaps = F.col("until").isNull() | (F.col("since") < F.col("until"))
-    return _steps(spans.where(overlaps), transform.MART_COLUMNS).select(
+    with short_scans(staged):
+        steps = materialise(_steps(spans.where(overlaps), transform.MART_COLUMNS))
+    return steps.select(
         "run_date",
         *transform.MART_COLUMNS,
         F.when(F.col("step") > 0, "added").otherwise("removed").alias("change"),

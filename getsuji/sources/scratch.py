@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from getsuji import settings
 from getsuji.sources.filesystem import Location, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -48,13 +49,14 @@ def temporary_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, short_files: bool = False) -> DataFrame:
     """Compute the rows once into a Parquet table.
 
     Unlike a checkpoint, it lets readers prune columns and tells the planner its true size, which keeps size
-    estimates from compounding in loops of self-joins.
+    estimates from compounding in loops of self-joins. With `short_files`, no file has more rows than a task should.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    options = {"maxRecordsPerFile": settings.limit(spark, settings.TASK_ROWS)} if short_files else {}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

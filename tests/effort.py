@@ -16,7 +16,7 @@ from getsuji import settings
 class Effort:
     shuffled_rows: int = 0
     most_rows_shuffled_to_a_task: int = 0
-    has_sorted: bool = False
+    has_sorted_to_write: bool = False
 
 
 def plain_session(spark: SparkSession, task_rows: int | None = None) -> SparkSession:
@@ -50,8 +50,9 @@ def measured(spark: SparkSession) -> Iterator[Effort]:
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     effort.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     effort.most_rows_shuffled_to_a_task = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
-    effort.has_sorted = any(_sorts(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event)
+    plans = [_operators(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event]
+    effort.has_sorted_to_write = any({"Sort", "WriteFiles"} <= plan for plan in plans)
 
 
-def _sorts(plan: dict) -> bool:
-    return plan["nodeName"] == "Sort" or any(map(_sorts, plan["children"]))
+def _operators(plan: dict) -> set[str]:
+    return {plan["nodeName"]}.union(*map(_operators, plan["children"]))
