@@ -10,6 +10,7 @@ from getsuji.functions import industries, periods
 from getsuji.functions.compact import once
 from getsuji.functions.numbers import array_sum, within
 from getsuji.functions.text import wholly_matches
+from getsuji.operators.partitions import tasks_for
 from getsuji.plans.facts import SERIES, clean_months, coded_rows, newest, newest_where
 from getsuji.sources.archive import PERSONS, read_table
 
@@ -107,7 +108,9 @@ def check_period_totals(observations: DataFrame) -> DataFrame:
     quarter = F.concat(year, F.element_at(F.lit(_QUARTERS), F.quarter(month)))
     covering = F.array(quarter, year, F.format_string("%d年度", periods.fiscal_year(month)))
     counts_for = F.when(month.isNull(), F.array("own_label")).otherwise(covering)
-    placed = figures.withColumn("period_label", F.explode(counts_for))
+    # A series has a bounded number of periods. Shuffled whole, its months travel once and not once for each total.
+    whole_series = figures.repartition(tasks_for(observations.sparkSession, observations.count()), *SERIES)
+    placed = whole_series.withColumn("period_label", F.explode(counts_for))
 
     monthly, months = F.when(month.isNotNull(), value), F.count(month)
     published = F.max(F.when(month.isNull(), value))

@@ -7,7 +7,7 @@ from getsuji.operators.grouping import distinct_in_tasks
 from getsuji.queries import QUERIES
 from tests.comparison import assert_as_defined, assert_rows
 from tests.effort import measured, plain_session
-from tests.rows import HEADER_LINE, csv_line, write_tables
+from tests.rows import HEADER_LINE, csv_line, observation, write_tables
 
 TASK_ROWS = 100
 
@@ -47,3 +47,13 @@ def test_a_zero_that_only_changes_its_sign_is_no_change_of_the_mart(spark, tmp_p
     folder = write_tables(tmp_path, landed_files=files)
     changes = QUERIES["mart_refresh_changes"](plain_session(spark, TASK_ROWS), folder)
     assert_rows(changes.select("value", "copies_before", "copies_after"), [(0.0, 0, TASK_ROWS)])
+
+
+def test_a_month_is_not_shuffled_once_for_each_total_that_covers_it(spark, tmp_path):
+    labels = ["2019年1月", "2019年4月", "2020年7月", "2019年"]
+    rows = [observation(period_label=label, area_code=str(area)) for area in range(600) for label in labels]
+    folder = write_tables(tmp_path, observations=rows)
+    # Each row travels to its cell and then to its series. The one more carries the number of rows.
+    assert effort_of(spark, "reconcile_period_totals", folder).shuffled_rows <= 2 * len(rows) + 1
+    checked = QUERIES["reconcile_period_totals"](plain_session(spark, TASK_ROWS), folder)
+    assert checked.rdd.getNumPartitions() >= len(rows) / TASK_ROWS
