@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from getsuji.operators.grouping import distinct_in_tasks
 from getsuji.operators.joins import sift
 from getsuji.sources.warehouse import Batch, Combine, Table
 
@@ -107,7 +108,7 @@ def append_unseen(table: Table, rows: DataFrame, id_column: str, batch: Batch |
     Ids rise with time, so limiting the search to the batch's ranges of ids skips nearly all stored files, even if
     a few old rows come again.
     """
-    unseen = rows.distinct()
+    unseen = distinct_in_tasks(rows)
     if table.exists():
         ids = F.col(id_column)
         stored = table.read().where(any_of([ids.between(*ends) for ends in covering_ranges(rows, ids)]))

@@ -7,7 +7,7 @@ from getsuji.operators.grouping import distinct_in_tasks
 from getsuji.queries import QUERIES
 from tests.comparison import assert_as_defined, assert_rows
 from tests.effort import measured, plain_session
-from tests.rows import HEADER_LINE, csv_line, observation, write_tables
+from tests.rows import HEADER_LINE, csv_line, observation, series, write_tables
 
 TASK_ROWS = 100
 
@@ -57,3 +57,14 @@ def test_a_month_is_not_shuffled_once_for_each_total_that_covers_it(spark, tmp_p
     assert effort_of(spark, "reconcile_period_totals", folder).shuffled_rows <= 2 * len(rows) + 1
     checked = QUERIES["reconcile_period_totals"](plain_session(spark, TASK_ROWS), folder)
     assert checked.rdd.getNumPartitions() >= len(rows) / TASK_ROWS
+
+
+def rows_with_copies():
+    rows = [row for area in range(100) for row in series(range(20), area=str(area))]
+    return rows + rows[::10]
+
+
+def test_a_large_batch_reaches_the_mart_in_small_tasks_and_unsorted(spark, tmp_path):
+    effort = effort_of(spark, "stream_mart", write_tables(tmp_path, observations=rows_with_copies()))
+    assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
+    assert not effort.has_sorted_to_write
