@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from getsuji.functions.compact import constant
-from getsuji.operators.partitions import scanned_bytes
+from getsuji.operators.partitions import scanned_bytes, short_scans
 from getsuji.sources.scratch import materialise
 
 # Spark numbers part files with five digits; with more files, name order would no longer be row order.
 _MOST_FILES = 100_000
-# Stored bytes per range. Unpacked for sorting they are many times as large.
+# Stored bytes per range, which bounds a range of long rows. Those of short rows are bounded by their number.
 _RANGE_BYTES = 32 * 1024 * 1024
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -25,8 +25,13 @@ def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataF
     writes one range of the order; only the sizes of the ranges are added up in one place.
     """
     # Stored, the rows are computed only once although the ranges are sampled, and their size is known.
-    spark, rows = rows.sparkSession, materialise(rows)
-    parts = min(max(scanned_bytes(rows) // _RANGE_BYTES + 1, spark.sparkContext.defaultParallelism), _MOST_FILES)
+    stored = materialise(rows, short_files=True)
+    with short_scans(stored) as tasks:
+        parts = min(max(scanned_bytes(stored) // _RANGE_BYTES + 1, tasks), _MOST_FILES)
+        return _write_ranges(stored, order, parts, folder)
+
+
+def _write_ranges(rows: DataFrame, order: Sequence[str], parts: int, folder: str) -> DataFrame:
     # The partition that a row came from breaks ties, so that a mass of equal rows can span several ranges.
     ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(parts, *order, "_origin")
     # Caching fixes the bounds of the ranges for both passes. A lost range is rebuilt within the same bounds.
@@ -40,4 +45,4 @@ def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataF
         numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
     finally:
         ordered.unpersist()
-    return spark.read.schema(numbered.schema).parquet(folder)
+    return rows.sparkSession.read.schema(numbered.schema).parquet(folder)
