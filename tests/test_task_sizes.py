@@ -73,3 +73,8 @@ def test_a_large_batch_reaches_the_mart_in_small_tasks_and_unsorted(spark, tmp_p
 def test_the_mart_is_exported_in_ranges_of_few_rows(spark, tmp_path):
     effort = effort_of(spark, "mart_ordered_export", write_tables(tmp_path, observations=rows_with_copies()))
     assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
+
+
+def test_the_staged_rows_are_exported_in_ranges_of_few_rows(spark, tmp_path):
+    effort = effort_of(spark, "staged_ordered_export", write_tables(tmp_path, observations=rows_with_copies()))
+    assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
