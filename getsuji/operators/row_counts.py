@@ -7,6 +7,7 @@ consecutive, so each task reduces its rows to a few words before the shuffle. Th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from getsuji.operators.grouping import distinct_in_tasks
 from getsuji.operators.joins import fits_broadcast
 from getsuji.sources.scratch import materialise
 
@@ -37,7 +38,7 @@ def without_copies(rows: DataFrame) -> DataFrame:
     words = rows.groupBy(word_of(row_id).alias("_word")).agg(has_copies.alias("has_copies"))
     affected = materialise(words.where("has_copies").select("_word"))
     if not fits_broadcast(affected):
-        return rows.distinct()
+        return distinct_in_tasks(rows)
     same_word = word_of(row_id) == F.col("_word")
     single, mixed = (rows.join(F.broadcast(affected), same_word, how) for how in ("left_anti", "left_semi"))
-    return single.union(mixed.distinct())
+    return single.union(distinct_in_tasks(mixed))

@@ -317,7 +317,7 @@ class Warehouse:
         if not due:
             return
         folder = (self.location / _DATA).new_folder("-".join(columns))
-        rows.withColumn(_TARGET, target).write.partitionBy(_TARGET).parquet(folder.path)
+        _write_side_by_side(rows.withColumn(_TARGET, target), _TARGET, folder)
         _remove_if_empty(folder)
         for table, before in due.items():
             share = folder / f"{_TARGET}={table.name}"

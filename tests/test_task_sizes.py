@@ -78,3 +78,11 @@ def test_the_mart_is_exported_in_ranges_of_few_rows(spark, tmp_path):
 def test_the_staged_rows_are_exported_in_ranges_of_few_rows(spark, tmp_path):
     effort = effort_of(spark, "staged_ordered_export", write_tables(tmp_path, observations=rows_with_copies()))
     assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
+
+
+def test_strict_staging_drops_copies_in_small_tasks_and_parts_its_tables_unsorted(spark, tmp_path):
+    # The thirteenth month is made up for the test, so that a row is quarantined.
+    rows = [*rows_with_copies(), observation(period_label="2022年13月")]
+    effort = effort_of(spark, "stage_monthly_strict", write_tables(tmp_path, observations=rows))
+    assert not effort.has_sorted_to_write
+    assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
