@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from getsuji.functions.compact import constant
@@ -12,8 +12,12 @@ from getsuji.sources.scratch import materialise
 
 # Spark numbers part files with five digits; with more files, name order would no longer be row order.
 _MOST_FILES = 100_000
-# Stored bytes per range, which bounds a range of long rows. Those of short rows are bounded by their number.
+# Stored bytes per range, on average. Ranges of short rows are bounded by their number.
 _RANGE_BYTES = 32 * 1024 * 1024
+# Unpacked text per range. A long label that repeats is stored once, but a sort holds it once for each of its rows.
+_RANGE_TEXT_BYTES = 64 * 1024 * 1024
+# Sampled rows per range, which makes a range's size vary by some 6%.
+_HITS_PER_RANGE = 300
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -22,27 +26,65 @@ def export_in_order(rows: DataFrame, order: Sequence[str], folder: str) -> DataF
     """Write the rows to a new folder of Parquet files whose name order is the row order, and read them back.
 
     The order is ascending with nulls first, and a leading `position` counts from 1. Each task sorts, counts and
-    writes one range of the order; only the sizes of the ranges are added up in one place.
+    writes one range of the order, which is bounded in rows and in bytes of text; only the bounds and sizes of the
+    ranges come together in one place.
     """
     # Stored, the rows are computed only once although the ranges are sampled, and their size is known.
     stored = materialise(rows, short_files=True)
     with short_scans(stored) as tasks:
-        parts = min(max(scanned_bytes(stored) // _RANGE_BYTES + 1, tasks), _MOST_FILES)
-        return _write_ranges(stored, order, parts, folder)
+        # A row's place in the scan breaks ties, so that a mass of equal rows can span several ranges.
+        keyed = stored.withColumn("_key", F.struct(*order, F.monotonically_increasing_id().alias("_origin")))
+        bounds = _lower_bounds(keyed, max(scanned_bytes(stored) // _RANGE_BYTES + 1, tasks))
+        ranges, parts = _cut_at(keyed, bounds)
+        return _write_ranges(ranges, order, parts, folder)
 
 
-def _write_ranges(rows: DataFrame, order: Sequence[str], parts: int, folder: str) -> DataFrame:
-    # The partition that a row came from breaks ties, so that a mass of equal rows can span several ranges.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(parts, *order, "_origin")
-    # Caching fixes the bounds of the ranges for both passes. A lost range is rebuilt within the same bounds.
-    ordered = ranges.drop("_origin").sortWithinPartitions(*order).persist()
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+
+
+def _lower_bounds(keyed: DataFrame, parts: int) -> DataFrame:
+    """One row with the sorted `bounds` of about so many ranges, and of more where the rows are long.
+
+    `repartitionByRange` gives all ranges equally many rows, so one of them would get all the long rows that sort
+    together. Here a row is sampled by the share of a range that it fills, and the sample is cut evenly.
+    """
+    range_rows = keyed.count() // parts + 1
+    hits = min(_HITS_PER_RANGE, range_rows)
+    lengths = (F.zeroifnull(F.octet_length(name)) for name, kind in keyed.dtypes if kind == "string")
+    share = F.greatest(F.lit(1 / range_rows), sum(lengths, F.lit(0)) / _RANGE_TEXT_BYTES)
+    sample = materialise(keyed.select("_key", share.alias("share")).where(F.rand(0) < hits * F.col("share")))
+    # The sample is sorted in as many tasks as it would fill ranges itself.
+    tasks = int(sample.agg(F.sum("share")).first()[0] or 0) + 1
+    in_order = sample.repartitionByRange(tasks, "_key").sortWithinPartitions("_key")
+    firsts = in_order.where(_row_in_partition() % hits == 0)
+    return materialise(firsts.agg(F.sort_array(F.collect_list("_key")).alias("bounds")))
+
+
+def _cut_at(keyed: DataFrame, bounds: DataFrame) -> tuple[DataFrame, int]:
+    """The rows in one partition per range, and the number of those. The first range is open at its lower end."""
+    last = max(bounds.select(F.size("bounds")).first()[0] - 1, 0)
+    number, placed = F.col("_range"), keyed.withColumn("_range", F.lit(0))
+    # A binary search for the last bound that the row has reached.
+    for bit in reversed(range(last.bit_length())):
+        further = number + (1 << bit)
+        has_reached = F.get(bounds.scalar(), further) <= F.col("_key")
+        placed = placed.withColumn("_range", F.when(has_reached, further).otherwise(number))
+    per_file = last // _MOST_FILES + 1
+    parts = last // per_file + 1
+    return placed.drop("_key").repartitionById(parts, (number / per_file).cast("int")).drop("_range"), parts
+
+
+def _write_ranges(ranges: DataFrame, order: Sequence[str], parts: int, folder: str) -> DataFrame:
+    # Cached, the ranges are sorted once for both passes. A lost range is rebuilt within the same bounds.
+    ordered = ranges.sortWithinPartitions(*order).persist()
     try:
         sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
         starts = list(accumulate((sizes.get(part, 0) for part in range(parts - 1)), initial=1))
         start = F.get(constant(starts, "array<bigint>"), F.spark_partition_id())
-        position = start + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+        position = start + _row_in_partition()
         numbered = ordered.select(position.alias("position"), "*")
         numbered.write.option("maxRecordsPerFile", 0).parquet(folder)
     finally:
         ordered.unpersist()
-    return rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return ranges.sparkSession.read.schema(numbered.schema).parquet(folder)

@@ -18,6 +18,7 @@ from getsuji.operators.ordered_export import export_in_order
 from getsuji.operators.row_counts import count_rows, without_copies
 from getsuji.operators.sequences import Sequences
 from tests.comparison import assert_rows
+from tests.effort import plain_session
 
 
 @pytest.fixture(params=["spark", "cramped_spark"])
@@ -116,6 +117,15 @@ def test_export_files_hold_the_rows_in_name_order(spark, tmp_path, monkeypatch,
     assert max(map(len, files)) < 600
 
 
+def test_an_export_joins_neighbouring_ranges_when_file_numbers_run_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("getsuji.operators.ordered_export._MOST_FILES", 3)
+    export_in_order(plain_session(spark, 100).range(1000, 0, -1), ["id"], str(tmp_path / "out"))
+
+    files = [pq.read_table(path).to_pylist() for path in sorted((tmp_path / "out").glob("*.parquet"))]
+    assert [row for file in files for row in file] == [{"position": no, "id": no} for no in range(1, 1001)]
+    assert len(files) == 3
+
+
 def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
     random = Random(3)
     path = random.sample(range(100), 100)

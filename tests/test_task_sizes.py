@@ -2,9 +2,12 @@
 
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from getsuji import settings
 from getsuji.operators.grouping import distinct_in_tasks
 from getsuji.queries import QUERIES
+from getsuji.sources.archive import read_table
 from tests.comparison import assert_as_defined, assert_rows
 from tests.effort import measured, plain_session
 from tests.rows import HEADER_LINE, csv_line, observation, series, write_tables
@@ -80,6 +83,21 @@ def test_the_staged_rows_are_exported_in_ranges_of_few_rows(spark, tmp_path):
     assert effort.most_rows_shuffled_to_a_task < 2 * TASK_ROWS
 
 
+def test_long_labels_that_sort_together_are_exported_in_ranges_of_little_text(spark, tmp_path):
+    # The note is made up for the test. It is stored once, and its 2,000 rows unpack to 200 MB.
+    note = F.when(F.col("industry") == "note", F.repeat(F.lit("note"), 25_000)).otherwise(F.col("industry"))
+    rows = [observation(industry="note"), *(observation(value=float(value)) for value in range(99))]
+    pattern = read_table(spark, write_tables(tmp_path, observations=rows), "observations")
+    copies = pattern.withColumn("area", F.explode(F.sequence(F.lit(1), F.lit(2000)).cast("array<string>")))
+    copies.withColumn("industry", note).write.parquet(str(tmp_path / "long" / "observations.parquet"))
+
+    exported = QUERIES["staged_ordered_export"](spark, str(tmp_path / "long"))
+    files = exported.groupBy(F.input_file_name()).agg(F.sum(F.octet_length("industry")).alias("text"))
+    assert max(file.text for file in files.collect()) < 100_000_000
+    noted = exported.where(F.length("industry") == 100_000).select("position", "area")
+    assert_rows(noted, list(enumerate(sorted(map(str, range(1, 2001))), 99 * 2000 + 1)))
+
+
 def test_strict_staging_drops_copies_in_small_tasks_and_parts_its_tables_unsorted(spark, tmp_path):
     # The thirteenth month is made up for the test, so that a row is quarantined.
     rows = [*rows_with_copies(), observation(period_label="2022年13月")]
